@@ -15,12 +15,6 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME_TEXT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
-def format_time(time: Column) -> Column:
-    """Write a time so that `parse_time` reads it back to the microsecond."""
-    wall_clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.date_format(wall_clock + F.lit(MICROSECOND) * F.unix_micros(time), TIME_FORMAT)
-
-
 def period_number(time: Column, length: timedelta) -> Column:
     """The number of the period that holds a time, counting periods of ``length`` from 1970."""
     micros, step = F.unix_micros(time), F.lit(length // MICROSECOND)

@@ -4,17 +4,16 @@ The score is the Mahalanobis distance from the benign mean. Flow statistics span
 magnitude, so they are put on a signed logarithmic scale first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.numbers import feature_array
+from flowwarden.models.matrices import as_matrix, matrix_column
 from flowwarden.operators.cleaning import drop_non_finite, feature_columns
 
 # Added to every variance, so that a feature that never varied in training still has a scale.
@@ -23,24 +22,22 @@ _RIDGE = 1e-3
 
 @dataclass(frozen=True, eq=False)
 class BenignProfile:
+    """The centre and shape of benign traffic, and the distance beyond which a flow is flagged."""
+
     features: Sequence[str]
     mean: np.ndarray
     whitening: np.ndarray
     cut_off: float
 
-    def distance(self) -> Column:
-        """How unusual a flow is; higher means further from benign traffic."""
-
-        def mahalanobis(scaled: pa.Array) -> pa.Array:
-            centred = scaled.flatten().to_numpy().reshape(-1, len(self.features)) - self.mean
-            # Unlike a BLAS product, einsum gives equal rows equal bits wherever they lie.
-            return pa.array(np.linalg.norm(np.einsum("nf,wf->nw", centred, self.whitening), axis=1))
-
-        return F.arrow_udf(mahalanobis, "double")(_log_scale(self.features))
+    def distances(self, flows: np.ndarray) -> np.ndarray:
+        """One distance per row of features."""
+        # Unlike a BLAS product, einsum gives equal rows equal bits wherever they lie.
+        whitened = np.einsum("nf,wf->nw", _log_scale(flows) - self.mean, self.whitening)
+        return np.linalg.norm(whitened, axis=1, keepdims=True)
 
     def score(self, flows: DataFrame) -> DataFrame:
-        """Add ``anomaly_score`` and whether it is ``flagged`` for exceeding the cut-off."""
-        scored = flows.withColumn("anomaly_score", self.distance())
+        """Add ``anomaly_score`` and whether the flow is ``flagged`` for exceeding the cut-off."""
+        scored = flows.withColumn("anomaly_score", matrix_column(self.distances, self.features)[0])
         return scored.withColumn("flagged", F.col("anomaly_score") > self.cut_off)
 
 
@@ -48,18 +45,37 @@ def fit_benign_profile(benign: DataFrame, false_alarm_rate: float = 0.01) -> Ben
     """Learn from benign flows, with a cut-off that about ``false_alarm_rate`` of them exceed."""
     features = feature_columns(benign)
     benign = drop_non_finite(benign, features)
-    vectors = benign.select(array_to_vector(_log_scale(features)).alias("vector"))
-    if len(vectors.take(2)) < 2:
-        raise ValueError("A benign profile needs at least two flows")
-    mean, std = vectors.select(Summarizer.metrics("mean", "std").summary(vectors.vector)).first()[0]
-    correlation = np.nan_to_num(Correlation.corr(vectors, "vector").first()[0].toArray())
-    covariance = correlation * np.outer(std.toArray(), std.toArray())
+    products = _summed_products(benign, features)
+    if not products[0, 0]:
+        raise ValueError("There are no benign flows to learn from")
+    mean = products[0, 1:] / products[0, 0]
+    covariance = products[1:, 1:] / products[0, 0] - np.outer(mean, mean)
     whitening = np.linalg.inv(np.linalg.cholesky(covariance + _RIDGE * np.eye(len(features))))
-    profile = BenignProfile(features, mean.toArray(), whitening, cut_off=np.inf)
-    distances = benign.select(profile.distance().alias("distance"))
-    cut_off = distances.agg(F.approx_percentile("distance", 1 - false_alarm_rate)).first()[0]
-    return replace(profile, cut_off=cut_off)
+    profile = BenignProfile(features, mean, whitening, cut_off=np.inf)
+    quantile = F.approx_percentile("anomaly_score", 1 - false_alarm_rate)
+    return replace(profile, cut_off=profile.score(benign).agg(quantile).first()[0])
+
+
+def _log_scale(flows: np.ndarray) -> np.ndarray:
+    return np.sign(flows) * np.log1p(np.abs(flows))
+
+
+def _summed_products(flows: DataFrame, features: Sequence[str]) -> np.ndarray:
+    """The sum of x·xᵀ over all flows, where x is a 1 followed by the scaled features.
+
+    That is the count, the sums and the second moments, from one pass.
+    """
+    size = len(features) + 1
 
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size, size))
+        for batch in batches:
+            x = np.insert(_log_scale(as_matrix(batch[0], size - 1)), 0, 1.0, axis=1)
+            sums += x.T @ x
+        yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
 
-def _log_scale(features: Sequence[str]) -> Column:
-    return F.transform(feature_array(features), lambda x: F.signum(x) * F.log1p(F.abs(x)))
+    parts = flows.select(feature_array(features).alias("features")).mapInArrow(
+        sum_partition, "cell bigint, part double"
+    )
+    cells = sorted(parts.groupBy("cell").sum("part").collect())
+    return np.array([total for _, total in cells] or np.zeros(size * size)).reshape(size, size)

@@ -1,32 +1,31 @@
 """Models kept as plain tables of nodes and coefficients, whatever tool fitted them."""
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.functions.numbers import all_finite, feature_array
-from flowwarden.functions.text import quoted
+from flowwarden.models.matrices import as_matrix, matrix_column
 from flowwarden.models.scoring import Classifier
 from flowwarden.sources.tables import collect_at_most, read_table
 
 # A model travels to every task, so its size is checked when it is loaded.
 MAX_MODELS = 100
 MAX_FOREST_NODES = 2_000_000
-_ROWS_PER_WALK = 512
+_ROWS_PER_WALK = 256
+# Linear scores are summed in units of this power of two. That loses no precision, and even the
+# largest finite feature cannot overflow before the greatest score has been subtracted.
+_SCORE_UNIT = 2.0**256
 
 
-def _as_matrix(rows: pa.Array, width: int) -> np.ndarray:
-    return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), width)
-
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def _at(table: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+    """``table[indexes]`` for indexes known to be in range; not checking them halves the time."""
+    return table.take(indexes, axis=0, mode="wrap")
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,7 +68,7 @@ class StoredForest:
             np.maximum(tested, 0),
             nodes.field("threshold").to_numpy(),
             children,
-            _as_matrix(nodes.field("class_shares"), len(labels)),
+            as_matrix(nodes.field("class_shares"), len(labels)),
         )
 
     def _levels(self, block: np.ndarray) -> Iterator[np.ndarray]:
@@ -78,8 +77,8 @@ class StoredForest:
         nodes, moved = np.repeat(self.roots[:, None], len(block), axis=1), True
         while moved:
             yield nodes
-            left = values.take(self.tested.take(nodes) + row_starts) <= self.thresholds.take(nodes)
-            previous, nodes = nodes, self.children.take(2 * nodes + left)
+            left = _at(values, _at(self.tested, nodes) + row_starts) <= _at(self.thresholds, nodes)
+            previous, nodes = nodes, _at(self.children.ravel(), 2 * nodes + left)
             moved = not np.array_equal(previous, nodes)
 
     def probabilities(self, flows: np.ndarray) -> np.ndarray:
@@ -87,8 +86,8 @@ class StoredForest:
         sums = np.empty((len(flows), len(self.labels)))
         for start in range(0, len(flows), _ROWS_PER_WALK):
             block = slice(start, start + _ROWS_PER_WALK)
-            *_, leaves = self._levels(flows[block])
-            sums[block] = self.shares.take(leaves, axis=0).sum(axis=0)
+            (leaves,) = deque(self._levels(flows[block]), maxlen=1)
+            sums[block] = _at(self.shares, leaves).sum(axis=0)
         return sums / len(self.roots)
 
     def contributions(self, flows: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -107,29 +106,12 @@ class StoredForest:
         return sums / len(self.roots)
 
     def with_probabilities(self, flows: DataFrame, output: str) -> DataFrame:
-        def forest_probabilities(features: pa.Array) -> pa.Array:
-            return _as_lists(self.probabilities(_as_matrix(features, len(self.features))))
-
-        return flows.withColumn(output, _once(forest_probabilities)(feature_array(self.features)))
-
-    def contribution_column(self, class_index: Column) -> Column:
-        """`contributions` as an array column in the model's feature order."""
-
-        def forest_contributions(features: pa.Array, classes: pa.Array) -> pa.Array:
-            matrix = _as_matrix(features, len(self.features))
-            return _as_lists(self.contributions(matrix, classes.to_numpy()))
-
-        return _once(forest_contributions)(feature_array(self.features), class_index)
-
-
-def _once(function):
-    """An Arrow UDF that the optimizer will not copy into the filters that use its result."""
-    return F.arrow_udf(function, "array<double>").asNondeterministic()
+        return flows.withColumn(output, matrix_column(self.probabilities, self.features))
 
 
 @dataclass(frozen=True)
 class StoredLinearModel:
-    """A softmax over scaled features, as SQL. It is undefined unless all features are finite."""
+    """A softmax over features divided by their deviation; undefined unless all are finite."""
 
     name: str
     features: Sequence[str]
@@ -138,34 +120,18 @@ class StoredLinearModel:
     coefficients: Sequence[Sequence[float]]
     intercepts: Sequence[float]
 
-    # Scores are summed in units of this power of two. That loses no precision, and even the
-    # largest finite feature cannot overflow before the greatest score has been subtracted.
-    UNIT = 2.0**256
-
-    def _score(self, intercept: float, coefficients: Sequence[float]) -> str:
-        terms = [
-            f"{coefficient / std / self.UNIT!r}D * {quoted(name)}"
-            for name, coefficient, std in zip(self.features, coefficients, self.stds, strict=True)
-            if std
-        ]
-        return " + ".join([f"{intercept / self.UNIT!r}D", *terms])
+    def probabilities(self, flows: np.ndarray) -> np.ndarray:
+        """One row of class probabilities per row of features, or of NaN where undefined."""
+        weights = np.array(self.coefficients) / [std or np.inf for std in self.stds]
+        values = np.where(np.isfinite(flows), flows, np.nan)
+        scores = np.einsum("nf,cf->nc", values, weights / _SCORE_UNIT)
+        scores += np.array(self.intercepts) / _SCORE_UNIT
+        behind = np.maximum(scores - scores.max(axis=1, keepdims=True), -1.0)
+        odds = np.exp(behind * _SCORE_UNIT)
+        return odds / odds.sum(axis=1, keepdims=True)
 
     def with_probabilities(self, flows: DataFrame, output: str) -> DataFrame:
-        scores = ", ".join(map(self._score, self.intercepts, self.coefficients))
-        classes = range(len(self.labels))
-        odds = ", ".join(
-            f"exp((_scores[{i}] - array_max(_scores)) * {self.UNIT!r}D)" for i in classes
-        )
-        total = " + ".join(f"_odds[{i}]" for i in classes)
-        shares = ", ".join(f"_odds[{i}] / _total" for i in classes)
-        # The generator keeps Catalyst from inlining the scores into every later use of them.
-        return (
-            flows.selectExpr("*", f"explode(array(array({scores}))) AS _scores")
-            .withColumn("_odds", F.expr(f"array({odds})"))
-            .withColumn("_total", F.expr(total))
-            .withColumn(output, F.when(all_finite(self.features), F.expr(f"array({shares})")))
-            .drop("_scores", "_odds", "_total")
-        )
+        return flows.withColumn(output, matrix_column(self.probabilities, self.features))
 
 
 def load_stored_models(spark: SparkSession, data_dir: str) -> dict[str, Classifier]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowwarden.functions.classes import attack_category
 from flowwarden.functions.numbers import all_finite, is_infinite, number_text
 from flowwarden.functions.text import quoted
+from flowwarden.operators.once import with_columns_once
 from flowwarden.schema import DEFAULT_TAXONOMY, LEAKAGE_COLUMNS, RATES, TARGET, Taxonomy
 
 
@@ -44,10 +45,15 @@ def _first_failed(rules: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(~keeps.eqNullSafe(True), name) for name, keeps in rules.items()))
 
 
-def cast_rate_columns(flows: DataFrame, columns: Sequence[str] = RATES) -> DataFrame:
-    """Read the rates as doubles. Those that are absent or already numbers are left alone."""
+def rate_numbers(flows: DataFrame, columns: Sequence[str] = RATES) -> dict[str, Column]:
+    """The rates that are still text, as doubles. Absent and numeric ones are skipped."""
     text = [name for name, kind in flows.dtypes if name in columns and kind == "string"]
-    return flows.withColumns({name: number_text(F.col(quoted(name))) for name in text})
+    return {name: number_text(F.col(quoted(name))) for name in text}
+
+
+def cast_rate_columns(flows: DataFrame, columns: Sequence[str] = RATES) -> DataFrame:
+    """Read the rates as doubles."""
+    return with_columns_once(flows, rate_numbers(flows, columns))
 
 
 def find_infinite_rates(flows: DataFrame, columns: Sequence[str] = RATES) -> DataFrame:

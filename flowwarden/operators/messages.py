@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.numbers import is_finite, nan_to_null, number_text, whole_number
 from flowwarden.functions.text import empty_to_null, quoted
-from flowwarden.functions.times import format_time, parse_time
+from flowwarden.functions.times import TIME_FORMAT, parse_time
 from flowwarden.operators.cleaning import cast_rate_columns
+from flowwarden.operators.once import with_columns_once
 from flowwarden.schema import FEATURES, FIVE_TUPLE, live_headers_of
 
 LIVE_IDENTITY = ("source_file", "flow_id", *FIVE_TUPLE, "ts")
@@ -29,8 +30,7 @@ def _with_object(messages: DataFrame, object_type: str) -> DataFrame:
     """Add ``_object``: the payload as ``object_type``, or null unless it is one JSON object.
 
     Spark's parser stops after the first value and ignores what follows, so the payload is read
-    as the head of an array that must go on with a mark made from the payload's own hash. The
-    array is then unpacked by a generator, which keeps later filters from parsing it again.
+    as the head of an array that must go on with a mark made from the payload's own hash.
     """
     text = F.col("payload").cast("string")
     mark = F.xxhash64("payload").cast("string")
@@ -46,7 +46,7 @@ def _with_object(messages: DataFrame, object_type: str) -> DataFrame:
     values = F.col("_values")
     whole = (F.size(values) == 2) & (F.get(values, 1)["source_file"] == mark)
     return (
-        messages.select("*", F.explode(F.array(parsed)).alias("_values"))
+        with_columns_once(messages, {"_values": parsed})
         .withColumn("_object", F.when(whole, F.get(values, 0)))
         .drop("_values")
     )
@@ -168,8 +168,6 @@ def encode_flows(flows: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
 
     def value(name: str) -> Column:
         column = F.col(quoted(name))
-        if kinds[name] == "timestamp":
-            return format_time(column)
         return nan_to_null(column) if kinds[name] in ("double", "float") else column
 
     names = dict.fromkeys([*LIVE_IDENTITY, *features])
@@ -178,8 +176,9 @@ def encode_flows(flows: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
 
 
 def encode_flow_json(members: Column) -> Column:
-    """A struct or map as one JSON object in which nulls are spelt out."""
-    return F.to_json(members, {"ignoreNullFields": "false"})
+    """A struct or map as one JSON object, with nulls spelt out and times in UTC."""
+    options = {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT, "timeZone": "UTC"}
+    return F.to_json(members, options)
 
 
 def describe_messages(messages: DataFrame) -> DataFrame:

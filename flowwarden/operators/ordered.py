@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 
 MAX_SLICES = 4_096
 MIN_SLICE_ROWS = 500
+_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -137,13 +138,14 @@ class OrderedGroups:
 
 
 def _cut_points(rows: DataFrame, position: Column, min_slice_rows: int) -> dict[int, list[str]]:
-    """Where to cut each group that clearly exceeds a task's share: sorted positions, as JSON."""
+    """Where to cut each group of more than two slices' worth: sorted positions, as JSON."""
     spark = rows.sparkSession
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
     row_count = rows.count()
-    slice_rows = max(min_slice_rows, math.ceil(row_count / min(tasks, MAX_SLICES)))
+    slices = min(tasks * _SLICES_PER_TASK, MAX_SLICES)
+    slice_rows = max(min_slice_rows, math.ceil(row_count / slices))
     if row_count <= slice_rows:
         return {}
     step = min(_SAMPLES_PER_SLICE, slice_rows)

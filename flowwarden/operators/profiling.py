@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.text import day_from_path, protocol_name, quoted
-from flowwarden.operators.cleaning import cast_rate_columns, feature_columns, valid_flows
+from flowwarden.operators.cleaning import (
+    cast_rate_columns,
+    feature_columns,
+    rate_numbers,
+    valid_flows,
+)
 from flowwarden.schema import DEFAULT_TAXONOMY, FIVE_TUPLE, PROTOCOL_NAMES, TARGET, Taxonomy
 
 
@@ -30,7 +35,8 @@ def query_flows(flows: DataFrame, sql: str, **parameters) -> DataFrame:
     markers for ``parameters``. Spark binds the table for this one statement only, so no view is
     left in the session, even after an error.
     """
-    return flows.sparkSession.sql(sql, args=parameters, flows=cast_rate_columns(flows))
+    typed = flows.withColumns(rate_numbers(flows))
+    return flows.sparkSession.sql(sql, args=parameters, flows=typed)
 
 
 def table_profile(flows: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from flowwarden.streaming.job import DEFAULT_TRIGGER, BatchwiseJob, cached
 log = logging.getLogger(__name__)
 
 _DELIVERY = "delivery_id bigint, file_path string, arrived_at timestamp"
+_ORIGIN = "source_file"
 _RETRIES_PER_BATCH = 1_000
 
 
@@ -147,7 +148,10 @@ class CaptureIntake(FileIntake):
 
 
 class CaptureMeter(CaptureIntake):
-    """Turns captures into headered flow CSV files in the inbox."""
+    """Turns captures into headered flow CSV files in the inbox.
+
+    The inbox knows no quoting, so the capture's name is URL-encoded in the ``source_file`` cell.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str, **options):
         super().__init__(spark, folder, **options)
@@ -157,8 +161,8 @@ class CaptureMeter(CaptureIntake):
     def hand_over(self, flows: DataFrame, batch_id: int) -> None:
         # Files are finished in the outbox and then renamed, so the inbox never shows half a file
         # and a replay moves only what is still waiting. Both must be on one file system.
-        batch = f"batch-{batch_id}"
-        write_once(self.outbox, batch, lambda path: write_flow_csv(flows, path))
+        batch, lines = f"batch-{batch_id}", flows.withColumn(_ORIGIN, F.url_encode(_ORIGIN))
+        write_once(self.outbox, batch, lambda path: write_flow_csv(lines, path))
         for name in (self.outbox / batch).names():
             if name.endswith(inbox.SUFFIX):
                 (self.outbox / batch / name).rename(self.inbox / f"flows-{batch_id}-{name}")
@@ -166,8 +170,9 @@ class CaptureMeter(CaptureIntake):
     def result(self) -> DataFrame:
         """The flows of the meter's files that lie in the inbox."""
         self.inbox.make_folder()
-        reader = self.spark.read.options(**CSV_OUTPUT, multiLine=True, pathGlobFilter="flows-*.csv")
-        return reader.csv(str(self.inbox), schema=f"{METERED_SCHEMA}, flow_id string")
+        reader = self.spark.read.options(**CSV_OUTPUT, pathGlobFilter="flows-*.csv")
+        lines = reader.csv(str(self.inbox), schema=f"{METERED_SCHEMA}, flow_id string")
+        return lines.withColumn(_ORIGIN, F.url_decode(_ORIGIN))
 
 
 class CapturePublisher(CaptureIntake):
