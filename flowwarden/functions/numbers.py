@@ -1,7 +1,7 @@
 """Numbers as flow meters write them, with their infinities and NaNs."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,17 @@ def number_text(text: Column) -> Column:
     return F.when(ordinary | text.rlike(NUMBER_TEXT), text.try_cast("double"))
 
 
+def number_array(texts: Column, read: Callable[[Column], Column] = number_text) -> Column:
+    """An array of number text as doubles.
+
+    Text made only of digits, signs, points and exponents casts exactly as `number_text` reads it.
+    That is checked once for the whole array, and ``read`` sees only the arrays that fail.
+    """
+    plain = F.concat_ws("", texts).rlike(r"\A[-+.0-9eE]*+\z")
+    one_by_one = F.transform(texts, read)
+    return F.when(plain, texts.try_cast("array<double>")).otherwise(one_by_one)
+
+
 def whole_number(value: Column) -> Column:
     """A double as an int if it is whole and fits 32 bits (443.0, but not 80.5), else null."""
     whole = value.try_cast("int")
@@ -55,11 +66,6 @@ def feature_array(columns: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(values)})")
 
 
-def nan_to_null(value: Column) -> Column:
-    """A double with NaN replaced by null."""
-    return F.when(~F.isnan(value), value)
-
-
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """A quotient that is 0 where the divisor is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.operators.detections import attacks_between_hosts
+from flowwarden.operators.joins import join_per_key
 from flowwarden.operators.profiling import count_flows
 from flowwarden.sources.storage import materialize
 
@@ -40,7 +41,8 @@ def attack_campaigns(predictions: DataFrame) -> DataFrame:
     sizes = members.groupBy("campaign").agg(
         F.count("*").alias("host_count"), F.sum("attacks").alias("attack_count")
     )
-    return members.join(sizes, "campaign").select("host", "campaign", "host_count", "attack_count")
+    sized = join_per_key(members, sizes, ["campaign"])
+    return sized.select("host", "campaign", "host_count", "attack_count")
 
 
 def connected_stars(edges: DataFrame) -> DataFrame:
@@ -60,15 +62,15 @@ def connected_stars(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each host's greater neighbours at the least host that it knows."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    rewired = edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
-    return rewired.distinct()
+    known = join_per_key(edges, least, ["low"], "left")
+    return known.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each host and its lesser neighbours at the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    rewired = edges.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low")
-    return rewired.distinct()
+    known = join_per_key(edges, least, ["high"])
+    return known.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -108,6 +110,7 @@ def attack_reach(predictions: DataFrame, internal_prefix: str = INTERNAL_PREFIX)
         .distinct()
     )
     from_inside = F.col("src_ip").startswith(internal_prefix)
+    entry_links, inner_links = links.where(~from_inside), links.where(from_inside)
 
     def arrivals(last_links: DataFrame, hops: int) -> DataFrame:
         return last_links.selectExpr(
@@ -115,12 +118,12 @@ def attack_reach(predictions: DataFrame, internal_prefix: str = INTERNAL_PREFIX)
         )
 
     hops = 1
-    reached = _earliest(arrivals(links.where(~from_inside), hops), hops)
+    reached = _earliest(arrivals(entry_links, hops), hops)
     while frontier_size := reached.where("improved").count():
         frontier = reached.where("improved").selectExpr("host AS src_ip", "reached_at AS since")
         if frontier_size <= MAX_BROADCAST_HOSTS:
             frontier = F.broadcast(frontier)
-        onward = links.where(from_inside).join(frontier, "src_ip").where("processed_at >= since")
+        onward = join_per_key(inner_links, frontier, ["src_ip"]).where("processed_at >= since")
         hops += 1
         reached = _earliest(reached.drop("improved").union(arrivals(onward, hops)), hops)
     return reached.drop("improved")

@@ -131,8 +131,8 @@ def usable_flows(
 def excluded_flows(flows: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """The flows that `usable_flows` leaves out, each with the first ``reason`` that applies."""
     rules = cleaning_rules(taxonomy) | {"non_finite_feature": all_finite(feature_columns(flows))}
-    judged = cast_rate_columns(flows).withColumn("reason", _first_failed(rules))
-    return judged.where(F.col("reason").isNotNull())
+    checked = cast_rate_columns(flows).withColumn("reason", _first_failed(rules))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def cleaning_funnel(flows: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:

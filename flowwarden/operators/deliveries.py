@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowwarden.operators.joins import join_per_key
+
 IGNORED, DUPLICATE, FAILED = "ignored", "duplicate", "failed"
 
 
@@ -30,10 +32,12 @@ def delivery_status(
         .groupBy("file_path")
         .agg(F.min(arrival).alias("_winner"))
     )
-    judged, repeated = inspected.join(winners, "file_path", "left"), arrival > F.col("_winner")
+    compared = join_per_key(inspected, winners, ["file_path"], "left")
+    repeated = arrival > F.col("_winner")
     if taken is not None:
         earlier = taken.select("file_path", F.lit(True).alias("_taken"))
-        judged, repeated = judged.join(earlier, "file_path", "left"), repeated | F.col("_taken")
+        compared = compared.join(earlier, "file_path", "left")
+        repeated = repeated | F.col("_taken")
     status = (
         F.when(~F.col("watched"), IGNORED)
         .when(repeated, DUPLICATE)
@@ -41,7 +45,7 @@ def delivery_status(
         .otherwise(accepted)
     )
     return (
-        judged.select(*inspected.columns, status.alias("status"))
+        compared.select(*inspected.columns, status.alias("status"))
         .withColumn("error", F.when(F.col("status") == FAILED, F.col("error")))
         .drop("watched")
     )

@@ -133,9 +133,13 @@ def flow_features(flow_packets: DataFrame) -> DataFrame:
         *_spread_of("gap", "flow_iat"),
         *(F.count_if(has_flag(flag)).cast("int").alias(f"{flag}_flag_count") for flag in TCP_FLAGS),
     )
+
+    def per_second(unit: str) -> Column:
+        return F.expr(f"try_divide((bigint(fwd_{unit}) + bwd_{unit}) * 1e6, flow_duration)")
+
     derived = {
-        "flow_bytes_s": F.expr("try_divide((fwd_bytes + bwd_bytes) * 1e6, flow_duration)"),
-        "flow_packets_s": F.expr("try_divide(fwd_packets * 1e6 + bwd_packets * 1e6, flow_duration)"),
+        "flow_bytes_s": per_second("bytes"),
+        "flow_packets_s": per_second("packets"),
         "total_tcp_flow_time": F.expr(f"if(protocol = {TCP}, flow_duration, 0)"),
     }
     return flows.withColumns(derived).select(

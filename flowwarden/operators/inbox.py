@@ -1,7 +1,7 @@
 """Unlabelled flow CSV files from the live inbox, one delivery per row.
 
 Meters differ in the order, padding and choice of their headers, and one bad line must keep its
-whole file back. Spark's CSV source binds cells by position and judges lines one by one, so the
+whole file back. Spark's CSV source binds cells by position and checks lines one by one, so the
 files are split here, with SQL expressions, and cells are bound by header name. Nothing is quoted.
 """
 
@@ -14,6 +14,7 @@ from flowwarden.functions.numbers import number_text
 from flowwarden.functions.text import quoted
 from flowwarden.operators.deliveries import delivery_status, if_status, is_watched
 from flowwarden.operators.messages import encode_flow_json, live_fields, live_keys
+from flowwarden.operators.once import with_columns_once
 from flowwarden.schema import FEATURES
 
 SUFFIX = ".csv"
@@ -27,28 +28,29 @@ _INT, _BIGINT, _DOUBLE, _STRING = range(len(_CELL_TYPES))
 def _with_lines(files: DataFrame) -> DataFrame:
     """Replace ``content`` by the trimmed ``headers`` and the non-empty data ``lines``."""
     text = F.replace(F.col("content").cast("string"), F.lit("\r\n"), F.lit("\n"))
-    lines = F.col("lines")
-    return (
-        files.withColumn("lines", F.array_remove(F.split(text, "\n"), ""))
-        .withColumn("headers", F.transform(F.split(F.get(lines, 0), ","), lambda h: F.trim(h)))
-        .withColumn("lines", F.slice(lines, 2, F.size(lines)))
-        .drop("content")
-    )
+    split = with_columns_once(files, {"lines": F.array_remove(F.split(text, "\n"), "")})
+    headers = F.transform(F.split(F.get("lines", 0), ","), lambda header: F.trim(header))
+    parts = {"headers": headers, "lines": F.slice("lines", 2, F.size("lines"))}
+    return with_columns_once(split.drop("content"), parts)
+
 
+def _with_cells(files: DataFrame, keep: Sequence[str], spread: bool) -> DataFrame:
+    """One row per data line of files with ``lines``: its ``line_no``, from 1, and its ``cells``.
 
-def _with_cells(files: DataFrame, *keep: str) -> DataFrame:
-    """One row per data line of files with ``lines``: its ``line_no``, from 1, and its ``cells``."""
+    Lines stay in the task that holds their file unless they are to be ``spread`` over all cores.
+    """
     lines = files.select(*keep, F.posexplode("lines").alias("place", "line"))
+    if spread:
+        lines = lines.repartition(files.sparkSession.sparkContext.defaultParallelism)
     return lines.selectExpr(*keep, "place + 1L AS line_no", "split(line, ',') AS cells")
 
 
 def inspect_inbox_files(deliveries: DataFrame) -> DataFrame:
     """Each delivery without its content, but with ``watched``, ``error`` and ``line_count``."""
-    width = F.size("headers")
-    overlong = F.exists("lines", lambda line: F.size(F.split(line, ",")) > width)
+    overlong = F.expr("exists(lines, line -> substring_index(line, ',', size(headers)) != line)")
     error = (
         F.when(F.col("headers").isNull(), "no header line")
-        .when(F.size(F.array_distinct("headers")) < width, "a header is repeated")
+        .when(F.size(F.array_distinct("headers")) < F.size("headers"), "a header is repeated")
         .when(overlong, "a line has more cells than the header")
     )
     return _with_lines(deliveries).select(
@@ -67,12 +69,15 @@ def inbox_ledger(inspected: DataFrame, taken: DataFrame | None = None) -> DataFr
     return ledger.withColumn("line_count", if_status(PUBLISHED, "line_count"))
 
 
-def inbox_flows(files: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def inbox_flows(
+    files: DataFrame, features: Sequence[str] = FEATURES, spread: bool = False
+) -> DataFrame:
     """One typed flow per data line of sound files. Missing columns and cells are null."""
     keys = [key for key in live_keys(features) if key != "source_file"]
     # Headers are searched once per file, not once per line.
     places = F.transform(F.lit(keys), lambda key: F.array_position("headers", key).cast("int") - 1)
-    lines = _with_cells(_with_lines(files).withColumn("places", places), "file_path", "places")
+    located = _with_lines(files).withColumn("places", places)
+    lines = _with_cells(located, ["file_path", "places"], spread)
     members = (f"get(cells, places[{i}]) AS {quoted(key)}" for i, key in enumerate(keys))
     bound = lines.selectExpr(
         "line_no", f"struct(file_path AS source_file, {', '.join(members)}) AS fields"
@@ -81,23 +86,32 @@ def inbox_flows(files: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     return flows.select("source_file", *map(quoted, flows.drop("source_file").columns))
 
 
-def inbox_messages(files: DataFrame) -> DataFrame:
+def inbox_messages(files: DataFrame, spread: bool = False) -> DataFrame:
     """One JSON ``message`` per data line of sound files, with its ``source_file`` and ``line_no``.
 
     A message has all of its file's headers. Cells travel as the text they were written in, so no
     digit is lost; empty, absent and NaN cells are explicit nulls.
     """
 
-    def member(header: Column, cell: Column) -> Column:
-        has_value = (cell != "") & (F.lower(F.trim(cell)) != "nan")
-        return F.struct(header.alias("key"), F.when(has_value, cell).alias("value"))
-
-    members = F.filter(F.zip_with("headers", "cells", member), lambda m: m["key"] != "source_file")
-    origin = F.struct(F.lit("source_file").alias("key"), F.col("file_path").alias("value"))
-    message = encode_flow_json(F.map_from_entries(F.concat(members, F.array(origin))))
-    return _with_cells(_with_lines(files), "file_path", "headers").select(
-        F.col("file_path").alias("source_file"), "line_no", message.alias("message")
+    def value(cell: Column) -> Column:
+        # Only text that sorts after the digits, or is padded, can spell NaN.
+        is_nan = ~cell.between("-", ":") & (F.lower(F.trim(cell)) == "nan")
+        return F.when((cell != "") & ~is_nan, cell)
+
+    # The file's name goes under a last key, or into the column that has that key already.
+    own_column = F.array_position("headers", "source_file")
+    keys = {
+        "keys": F.array_union("headers", F.lit(["source_file"])),
+        "origin": F.when(own_column > 0, own_column - 1).otherwise(F.size("headers")),
+    }
+    lines = _with_cells(_with_lines(files).withColumns(keys), ["file_path", *keys], spread)
+    cells = with_columns_once(lines, {"cells": F.transform("cells", value)})
+    values = F.transform(
+        "keys",
+        lambda _, i: F.when(i == F.col("origin"), F.col("file_path")).otherwise(F.get("cells", i)),
     )
+    message = encode_flow_json(F.map_from_arrays("keys", values)).alias("message")
+    return cells.select(F.col("file_path").alias("source_file"), "line_no", message)
 
 
 def infer_columns(files: DataFrame) -> DataFrame:

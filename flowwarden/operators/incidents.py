@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.times import MICROSECOND, micros_between, period_number
 from flowwarden.operators.detections import attacks_between_hosts
+from flowwarden.operators.joins import join_per_key
 from flowwarden.operators.ordered import OrderedGroups, max_before, sum_before
 from flowwarden.schema import PORTSCAN
 
@@ -65,7 +66,7 @@ def merge_bursts(bursts: DataFrame, gap: timedelta = INCIDENT_GAP) -> DataFrame:
 
 
 def attack_moments(predictions: DataFrame, horizon: timedelta = SCAN_HORIZON) -> DataFrame:
-    """Alerts counted per attack and ``processed_at``, with the ``period`` of ``horizon`` it is in."""
+    """Alerts counted per attack and time, each with the ``period`` of ``horizon`` it is in."""
     moments = attacks_between_hosts(predictions).groupBy(*ATTACK_KEYS, "processed_at")
     period = period_number(F.col("processed_at"), horizon)
     return moments.agg(F.count("*").alias("flow_count")).withColumn("period", period)
@@ -93,8 +94,7 @@ def scan_follow_ups(moments: DataFrame, horizon: timedelta = SCAN_HORIZON) -> Da
         micros_between(F.col("last_before"), time) <= within
     )
     follow_ups = (
-        moments.where(F.col("predicted_class") != PORTSCAN)
-        .join(bounds, cell)
+        join_per_key(moments.where(F.col("predicted_class") != PORTSCAN), bounds, cell)
         .where(follows)
         .groupBy(*ATTACK_KEYS, "period")
         .agg(
@@ -106,7 +106,7 @@ def scan_follow_ups(moments: DataFrame, horizon: timedelta = SCAN_HORIZON) -> Da
     # The earliest matching scan matches the first attack. A scan meets one row per class here.
     lead = micros_between(F.col("scanned_at"), F.col("first_attack_at"))
     return (
-        follow_ups.join(scans, cell)
+        join_per_key(scans, follow_ups, cell)
         .where(lead.between(0, within))
         .groupBy(*follow_ups.columns)
         .agg(F.min("scanned_at").alias("first_scan_at"))

@@ -3,13 +3,21 @@
 Nothing here shuffles except the census, and everything else works on streams as well.
 """
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.functions.numbers import is_finite, nan_to_null, number_text, whole_number
-from flowwarden.functions.text import empty_to_null, quoted
+from flowwarden.functions.numbers import (
+    all_finite,
+    feature_array,
+    is_finite,
+    number_array,
+    number_text,
+    whole_number,
+)
+from flowwarden.functions.text import quoted
 from flowwarden.functions.times import TIME_FORMAT, parse_time
 from flowwarden.operators.cleaning import cast_rate_columns
 from flowwarden.operators.once import with_columns_once
@@ -82,7 +90,7 @@ def live_fields(
     rows: DataFrame,
     keep: Sequence[str | Column],
     features: Sequence[str] = FEATURES,
-    read_number=number_text,
+    read_number: Callable[[Column], Column] = number_text,
     protocol_as_feature: bool = False,
 ) -> DataFrame:
     """Turn the text in ``fields`` into a typed flow: the ``keep`` columns, identity, features.
@@ -91,9 +99,8 @@ def live_fields(
     it is an int unless ``protocol_as_feature`` asks for the number just as it was sent.
     """
     numeric = list(dict.fromkeys([*_WHOLE_NUMBERS, *features]))
-    # One lambda over an array, because 25 inlined parsers make a method too long for the JIT.
-    texts = F.expr(f"array({', '.join(map(_field_text, numeric))})")
-    numbers = rows.withColumn("_numbers", F.transform(texts, read_number))
+    texts = rows.withColumn("_texts", F.expr(f"array({', '.join(map(_field_text, numeric))})"))
+    numbers = with_columns_once(texts, {"_numbers": number_array(F.col("_texts"), read_number)})
 
     def typed(name: str) -> Column:
         if name in numeric:
@@ -122,57 +129,48 @@ def check_messages(messages: DataFrame, features: Sequence[str]) -> DataFrame:
     ``reason`` is ``unreadable``, ``missing_feature`` (no key) or ``invalid_value`` (a key whose
     value is not finite). ``missing_features`` and ``invalid_features`` name the culprits.
     """
-    checked = _with_feature_states(decode_flow_json(messages), features)
-
-    def culprits(state: str) -> Column:
-        names = F.zip_with(
-            "_states", F.lit(list(features)), lambda found, name: F.when(found == state, name)
-        )
-        return F.when(F.col("data").isNotNull(), F.array_join(names, ","))
-
-    reason = (
-        F.when(F.col("data").isNull(), "unreadable")
-        .when(F.array_contains("_states", "missing"), "missing_feature")
-        .when(F.array_contains("_states", "invalid"), "invalid_value")
-    )
-    return checked.select(
-        *messages.columns,
-        reason.alias("reason"),
-        culprits("missing").alias("missing_features"),
-        culprits("invalid").alias("invalid_features"),
+    sound = F.col("readable") & all_finite(features)
+    # Only the few faulty messages are parsed a second time, to tell absent keys from bad values.
+    keys = F.map_keys(F.from_json(F.col("payload").cast("string"), "map<string, string>"))
+    decoded = decode_messages(messages, features, protocol_as_feature=True)
+    faulty = with_columns_once(decoded, {"_keys": F.when(F.col("readable") & ~sound, keys)})
+    required = F.from_json(
+        F.lit(json.dumps([{"name": name, "keys": live_headers_of(name)} for name in features])),
+        "array<struct<name: string, keys: array<string>>>",
     )
 
+    def culprits(key_present: bool) -> Column:
+        def name_if_faulty(feature: Column, value: Column) -> Column:
+            has_key = F.arrays_overlap(feature["keys"], "_keys")
+            return F.when(~is_finite(value) & (has_key == key_present), feature["name"])
 
-def _with_feature_states(decoded: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``_states``: ``missing``, ``invalid`` or ``valid`` for each feature."""
-    data = F.col("data")
+        names = F.array_join(F.zip_with(required, feature_array(features), name_if_faulty), ",")
+        return F.when(F.col("_keys").isNotNull(), names).when(F.col("readable"), "")
 
-    def state(preferred: Column, fallback: Column) -> Column:
-        text = F.coalesce(*(empty_to_null(data[key]) for key in (preferred, fallback)))
-        has_key = F.map_contains_key(data, preferred) | F.map_contains_key(data, fallback)
-        valid = F.exists(F.transform(F.array(text), _json_number), is_finite)
-        return F.when(valid, "valid").when(has_key, "invalid").otherwise("missing")
-
-    keys = [live_headers_of(name) for name in features]
-    preferred, fallback = F.lit([k[0] for k in keys]), F.lit([k[-1] for k in keys])
-    return decoded.withColumn("_states", F.zip_with(preferred, fallback, state))
+    reason = (
+        F.when(~F.col("readable"), "unreadable")
+        .when(F.col("missing_features") != "", "missing_feature")
+        .when(F.col("invalid_features") != "", "invalid_value")
+    )
+    named = {"missing_features": culprits(False), "invalid_features": culprits(True)}
+    return faulty.withColumns(named).select(*messages.columns, reason.alias("reason"), *named)
 
 
 def encode_flows(flows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add ``message``: each flow as live JSON, which `decode_messages` reads back.
+    """Add ``message``, each flow as JSON that `decode_messages` reads back, and its ``null_count``.
 
     Labels and row ids stay out. Null and NaN become explicit nulls and infinities survive.
     """
     typed = cast_rate_columns(flows)
-    kinds = dict(typed.dtypes)
+    fractional = {name for name, kind in typed.dtypes if kind in ("double", "float")}
 
-    def value(name: str) -> Column:
-        column = F.col(quoted(name))
-        return nan_to_null(column) if kinds[name] in ("double", "float") else column
+    def as_sent(name: str) -> str:
+        return f"nanvl({quoted(name)}, NULL)" if name in fractional else quoted(name)
 
-    names = dict.fromkeys([*LIVE_IDENTITY, *features])
-    members = [value(name).alias(live_headers_of(name)[0]) for name in names]
-    return typed.withColumn("message", encode_flow_json(F.struct(*members)))
+    values = {live_headers_of(name)[0]: as_sent(name) for name in (*LIVE_IDENTITY, *features)}
+    members = F.expr(f"struct({', '.join(f'{v} AS {quoted(key)}' for key, v in values.items())})")
+    nulls = F.expr(" + ".join(f"int({value} IS NULL)" for value in values.values()))
+    return typed.withColumns({"message": encode_flow_json(members), "null_count": nulls})
 
 
 def encode_flow_json(members: Column) -> Column:

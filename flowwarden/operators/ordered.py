@@ -71,7 +71,7 @@ class OrderedGroups:
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _sliced: bool
+    _sliced: tuple[int, ...]
 
     @classmethod
     def of(
@@ -91,7 +91,7 @@ class OrderedGroups:
             hashed = hashed.repartition(*keys, "_slice")
         elif keys:
             hashed = hashed.repartition(*keys)
-        return cls(hashed, tuple(keys), tuple(order), bool(cuts))
+        return cls(hashed, tuple(keys), tuple(order), tuple(cuts))
 
     @property
     def rows(self) -> DataFrame:
@@ -122,10 +122,9 @@ class OrderedGroups:
     def _earlier_slices(self, aggregates: dict[str, Running]) -> DataFrame:
         """For each slice of an oversized group, the aggregates over the slices before it."""
         order = F.struct(*self._order)
-        totals = (
-            self._rows.where(F.col("_slice") > 0)
-            .groupBy(*self._keys, "_slice")
-            .agg(*(agg.over_slice(agg.value, order).alias(name) for name, agg in aggregates.items()))
+        oversized = self._rows.where(F.col("_group").isin(*self._sliced))
+        totals = oversized.groupBy(*self._keys, "_slice").agg(
+            *(agg.over_slice(agg.value, order).alias(name) for name, agg in aggregates.items())
         )
         window = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(*_EARLIER_ROWS)
         carried = (
@@ -177,4 +176,4 @@ def _slice_number(rows: DataFrame, position: Column, cuts: dict[int, list[str]])
         return F.when(beyond, passed + stride).otherwise(passed)
 
     cuts_passed = F.aggregate(F.lit(halvings), F.lit(0), advance)
-    return F.when(F.col("_group").isin(*cuts), cuts_passed + 1).otherwise(0)
+    return F.when(F.col("_group").isin(*cuts), cuts_passed).otherwise(0)

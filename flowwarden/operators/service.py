@@ -63,4 +63,5 @@ def seed_counters(counters: DataFrame, name: str = SEEDED_COUNTER) -> DataFrame:
 def list_counters(counters: DataFrame) -> DataFrame:
     """The counters in the order of their names, numbered from 1."""
     listed = OrderedGroups.of(counters, [], ["counter_name"]).look_back(ahead=sum_before(F.lit(1)))
-    return listed.rows.selectExpr(*counters.columns, "int(ahead + 1) AS position").orderBy("position")
+    numbered = listed.rows.selectExpr(*counters.columns, "int(ahead + 1) AS position")
+    return numbered.orderBy("position")

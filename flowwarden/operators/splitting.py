@@ -11,7 +11,7 @@ SEED = 42
 
 
 def is_training(train: float = TRAIN_SHARE, seed: int = SEED, key: str = "id") -> Column:
-    """Whether a row falls on the training side, judged by a hash of its key alone.
+    """Whether a row falls on the training side, going by a hash of its key alone.
 
     Unlike a random split this does not change with file layout or task retries, and copies of a
     row never end up on both sides.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.times import micros_between
+from flowwarden.operators.joins import join_per_key
 from flowwarden.operators.messages import decode_flow_json, decode_messages
 from flowwarden.operators.ordered import OrderedGroups, last_before, sum_before
 from flowwarden.sources.storage import materialize
@@ -56,7 +57,7 @@ def publish_lag(messages: DataFrame) -> DataFrame:
         return F.min(F.when(reached, F.col("lag")))
 
     return (
-        ranked.rows.join(sizes, "source_file")
+        join_per_key(ranked.rows, sizes, ["source_file"])
         .groupBy("source_file", "message_count")
         .agg(
             F.min("lag").alias("min_lag_us"),

@@ -79,12 +79,12 @@ STREAM_SCAN_THEN_ATTACK = f"""
 
 TOP_ATTACKERS_BY_CLASS = f"""
     WITH {_ATTACKS}
-    SELECT predicted_class,
-           (row_number() OVER (PARTITION BY predicted_class ORDER BY count(*) DESC, src_ip))::INTEGER
-               AS position,
+    SELECT predicted_class, (row_number() OVER busiest)::INTEGER AS position,
            src_ip, count(*) AS flow_count, count(DISTINCT dst_ip) AS target_count,
            count(*) / sum(count(*)) OVER (PARTITION BY predicted_class) AS share
-    FROM attacks WHERE src_ip IS NOT NULL GROUP BY predicted_class, src_ip QUALIFY position <= 10
+    FROM attacks WHERE src_ip IS NOT NULL GROUP BY predicted_class, src_ip
+    WINDOW busiest AS (PARTITION BY predicted_class ORDER BY count(*) DESC, src_ip)
+    QUALIFY position <= 10
 """
 
 ATTACK_CAMPAIGN_COMPONENTS = f"""

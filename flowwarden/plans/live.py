@@ -51,12 +51,12 @@ def capture_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inbox_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From an outside meter's flow files, through messages, to attacks per file and pair of hosts."""
+    """From arriving flow files, through messages, to attacks per file and pair of hosts."""
     return _files_to_alerts(spark, data_dir, "inbox_files", InboxPublisher)
 
 
 def shadow_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the linear model beside the forest on the topic, and count where they agree and differ."""
-    models = load_stored_models(spark, data_dir)
-    job = ShadowComparison(spark, fresh_folder(spark, "shadow"), [models["forest"], models["linear"]])
+    """Run the linear model beside the forest on the topic, counting agreements and differences."""
+    saved = load_stored_models(spark, data_dir)
+    job = ShadowComparison(spark, fresh_folder(spark, "shadow"), [saved["forest"], saved["linear"]])
     return job.catch_up(stream_table(spark, data_dir, "flow_messages", spread=True))

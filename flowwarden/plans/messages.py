@@ -13,6 +13,7 @@ from flowwarden.schema import HEADERS
 from flowwarden.sources.storage import fresh_folder, materialize
 from flowwarden.sources.tables import read_table, stream_table
 from flowwarden.sources.topics import FolderTopic
+from flowwarden.streaming.delivery_check import check_delivery
 from flowwarden.streaming.intake import InboxLoader, InboxPublisher
 from flowwarden.streaming.messages import MessageGate, ResentFilter
 
@@ -20,9 +21,9 @@ from flowwarden.streaming.messages import MessageGate, ResentFilter
 _BACKFILL_MESSAGES_PER_FILE = 1_000_000
 
 
-def fresh_topic(spark: SparkSession) -> FolderTopic:
+def fresh_topic(spark: SparkSession, *tags: str) -> FolderTopic:
     """A folder that stands in for the flow topic during one run."""
-    return FolderTopic(spark, fresh_folder(spark, "topic"), _BACKFILL_MESSAGES_PER_FILE)
+    return FolderTopic(spark, fresh_folder(spark, "topic"), _BACKFILL_MESSAGES_PER_FILE, tags)
 
 
 def _inbox_ledger(deliveries: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def ingest_inbox_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_flow_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every line of the inbox once, and describe the messages that the topic then holds."""
-    topic = fresh_topic(spark)
+    topic = fresh_topic(spark, "source_file string", "line_no bigint")
     publisher = InboxPublisher(spark, fresh_folder(spark, "inbox-publisher"), topic)
     publisher.catch_up(stream_table(spark, data_dir, "inbox_files", spread=True))
     return describe_messages(topic.read()).select(
@@ -64,11 +65,27 @@ def publish_flow_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def broker_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the inbox through the flow topic and report per file what came out of it.
+
+    The topic is on the Kafka brokers named in ``spark.flowwarden.brokers``. Without that setting
+    a folder stands in, which proves nothing about a broker; ``transport`` says which it was.
+    """
+    brokers = spark.conf.get("spark.flowwarden.brokers", None)
+    report = check_delivery(
+        stream_table(spark, data_dir, "inbox_files", spread=True),
+        KafkaTopic(spark, brokers) if brokers else fresh_topic(spark),
+        fresh_folder(spark, "delivery-check"),
+        max_messages=_BACKFILL_MESSAGES_PER_FILE * spark.sparkContext.defaultParallelism,
+    )
+    return report.withColumn("transport", F.lit("kafka" if brokers else "folder"))
+
+
 def replay_flows_as_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the labelled history as live messages, and describe what the topic then holds."""
-    topic = fresh_topic(spark)
+    """Publish the labelled history as live messages, and list what the topic then holds."""
+    topic = fresh_topic(spark, "id bigint", "source_file string", "null_count int")
     replay_flows(read_labelled(spark, data_dir, spread=True), topic)
-    return describe_messages(topic.read()).select("id", "source_file", "null_count", "message")
+    return topic.read().selectExpr("id", "source_file", "null_count", "string(payload) AS message")
 
 
 def decode_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ INBOX_LINES = rf"""
                ends_with(file_path, '.csv') AND NOT contains(file_path, '/') AS watched
         FROM inbox_files
     ),
-    judged_files AS (
+    checked_files AS (
         SELECT *, len(lines) > 0
                   AND len(list_filter(records, lambda r: len(r) > len(headers))) = 0 AS sound
         FROM split_files
@@ -27,7 +27,7 @@ INBOX_LINES = rf"""
         SELECT *, CASE WHEN NOT watched THEN 'ignored'
                        WHEN bool_or(sound) OVER earlier THEN 'duplicate'
                        WHEN NOT sound THEN 'failed' ELSE 'published' END AS status
-        FROM judged_files
+        FROM checked_files
         WINDOW earlier AS (PARTITION BY file_path ORDER BY arrived_at, delivery_id
                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     ),
@@ -74,11 +74,21 @@ INGEST_INBOX_FLOWS = f"""
     WITH {INBOX_LINES} SELECT * REPLACE ({whole("protocol")} AS protocol) FROM inbox_flows
 """
 
+BROKER_DELIVERY = f"""
+    WITH {INBOX_LINES}
+    SELECT file_path AS source_file, len(records) AS published_count,
+           len(records) AS consumed_count, 0::BIGINT AS lost_count, 0::BIGINT AS surplus_count,
+           'folder' AS transport
+    FROM ledger WHERE status = 'published'
+"""
+
 DECODE_FLOW_MESSAGES = f"""
     WITH {LIVE_MESSAGES}
     SELECT * EXCLUDE (sent_at, payload) REPLACE ({whole("protocol")} AS protocol) FROM live
 """
 
+_FEATURE_KEYS = [list(live_headers_of(name)) for name in FEATURES]
+
 VALIDATE_FLOW_MESSAGES = f"""
     WITH {LIVE_MESSAGES},
     required AS (
@@ -88,18 +98,19 @@ VALIDATE_FLOW_MESSAGES = f"""
     ),
     checks AS (
         SELECT msg_offset, readable, feature, no,
-               NOT list_has_any(json_keys(object),
-                                {[list(live_headers_of(name)) for name in FEATURES]}[slot]) AS missing,
+               NOT list_has_any(json_keys(object), {_FEATURE_KEYS}[slot]) AS missing,
                NOT missing AND isfinite({FEATURE_VALUES}[slot]) IS NOT TRUE AS invalid
         FROM live JOIN objects USING (msg_offset), required
     )
     SELECT msg_offset,
            CASE WHEN NOT readable THEN 'unreadable' WHEN bool_or(missing) THEN 'missing_feature'
                 WHEN bool_or(invalid) THEN 'invalid_value' END AS reason,
-           CASE WHEN readable THEN coalesce(string_agg(feature, ',' ORDER BY no) FILTER (missing), '')
-               END AS missing_features,
-           CASE WHEN readable THEN coalesce(string_agg(feature, ',' ORDER BY no) FILTER (invalid), '')
-               END AS invalid_features
+           CASE WHEN readable
+                THEN coalesce(string_agg(feature, ',' ORDER BY no) FILTER (missing), '')
+           END AS missing_features,
+           CASE WHEN readable
+                THEN coalesce(string_agg(feature, ',' ORDER BY no) FILTER (invalid), '')
+           END AS invalid_features
     FROM checks GROUP BY msg_offset, readable HAVING reason IS NOT NULL
 """
 

@@ -6,8 +6,7 @@ from flowwarden.schema import TCP_FLAGS
 def _placed_packets(scope: str) -> str:
     return f"""
     connected AS (
-        SELECT *, list_sort([{{'ip': src_ip, 'port': src_port}}, {{'ip': dst_ip, 'port': dst_port}}])
-                      AS endpoints
+        SELECT *, list_sort([src_ip || ' ' || src_port, dst_ip || ' ' || dst_port]) AS endpoints
         FROM packets
     ),
     marked AS (
@@ -18,9 +17,9 @@ def _placed_packets(scope: str) -> str:
                               ORDER BY ts, source_file, packet_no)
     ),
     numbered AS (
-        SELECT *, count(*) FILTER (opens)
-                      OVER (ORDER BY {scope}, protocol, endpoints, ts, source_file, packet_no) AS flow
+        SELECT *, count(*) FILTER (opens) OVER so_far AS flow
         FROM marked
+        WINDOW so_far AS (ORDER BY {scope}, protocol, endpoints, ts, source_file, packet_no)
     ),
     placed AS (
         SELECT *, row_number() OVER whole AS position,
@@ -62,7 +61,8 @@ PACKET_FLOW_FEATURES = f"""
     ),
     gaps_and_flags AS (
         SELECT flow, coalesce(min(gap), 0) AS flow_iat_min, coalesce(max(gap), 0) AS flow_iat_max,
-               coalesce(avg(gap), 0) AS flow_iat_mean, coalesce(stddev_samp(gap), 0) AS flow_iat_std,
+               coalesce(avg(gap), 0) AS flow_iat_mean,
+               coalesce(stddev_samp(gap), 0) AS flow_iat_std,
                {_FLAG_COUNTS}
         FROM placed GROUP BY flow
     )
@@ -71,8 +71,10 @@ PACKET_FLOW_FEATURES = f"""
            fwd_bytes, bwd_bytes, lengths.* EXCLUDE (flow),
            (fwd_bytes + bwd_bytes) * 1e6 / nullif(flow_duration, 0) AS flow_bytes_s,
            (fwd_packets + bwd_packets) * 1e6 / nullif(flow_duration, 0) AS flow_packets_s,
-           gaps_and_flags.* EXCLUDE (flow), if(protocol = 6, flow_duration, 0) AS total_tcp_flow_time
-    FROM openers JOIN volumes USING (flow) JOIN lengths USING (flow) JOIN gaps_and_flags USING (flow)
+           gaps_and_flags.* EXCLUDE (flow),
+           if(protocol = 6, flow_duration, 0) AS total_tcp_flow_time
+    FROM openers JOIN volumes USING (flow) JOIN lengths USING (flow)
+    JOIN gaps_and_flags USING (flow)
 """
 
 TCP_HANDSHAKE_OUTCOMES = f"""

@@ -1,4 +1,4 @@
-"""Applying the saved models to the labelled history and judging them by it."""
+"""Applying the saved models to the labelled history and measuring them against it."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -54,7 +54,7 @@ MODEL_ACCURACY_F1 = f"""
 
 ALERT_THRESHOLD_SWEEP = f"""
     WITH {_SCORED},
-    judged AS (
+    outcomes AS (
         SELECT threshold_pct::INTEGER AS threshold_pct, attack_category != 'BENIGN' AS attack,
                predicted_category != 'BENIGN' AND {CONFIDENCE_PERCENT} >= threshold_pct AS alerts
         FROM range(0, 101, 5) AS thresholds(threshold_pct) LEFT JOIN forest_scored ON true
@@ -63,7 +63,7 @@ ALERT_THRESHOLD_SWEEP = f"""
            count(*) FILTER (NOT attack AND alerts) AS false_alerts,
            true_alerts / nullif(count(*) FILTER (attack), 0) AS detection_rate,
            false_alerts / nullif(count(*) FILTER (NOT attack), 0) AS false_alarm_rate
-    FROM judged GROUP BY threshold_pct
+    FROM outcomes GROUP BY threshold_pct
 """
 
 CONFIDENCE_CALIBRATION = f"""
@@ -124,10 +124,11 @@ EXPLAIN_LIVE_ALERTS = f"""
         LEFT JOIN credits USING (row_key, feature_no)
     )
     SELECT row_key AS msg_offset,
-           (row_number() OVER (PARTITION BY row_key ORDER BY contribution DESC, feature_no))::INTEGER
-               AS position,
+           (row_number() OVER strongest)::INTEGER AS position,
            predicted_category AS predicted_class, feature, contribution
-    FROM contributions QUALIFY position <= 3
+    FROM contributions
+    WINDOW strongest AS (PARTITION BY row_key ORDER BY contribution DESC, feature_no)
+    QUALIFY position <= 3
 """
 
 LIVE_FEATURE_DRIFT = f"""

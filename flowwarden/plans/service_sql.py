@@ -8,7 +8,8 @@ APPEND_API_EVENTS = """
 """
 
 LATEST_API_EVENTS = f"""
-    SELECT (row_number() OVER (ORDER BY created_at DESC NULLS LAST, id DESC))::INTEGER AS position, *
+    SELECT (row_number() OVER (ORDER BY created_at DESC NULLS LAST, id DESC))::INTEGER AS position,
+           *
     FROM ({APPEND_API_EVENTS}) QUALIFY position <= 5
 """
 

@@ -1,6 +1,7 @@
-"""A Spark session with the settings that the long-running jobs want."""
+"""Spark settings that the jobs prefer. The caller's own settings always win."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -8,11 +9,8 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # No summary ever forgets a key, so streaming state has to live on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # With many statistics a generated method can outgrow the JIT; fall back instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -24,3 +22,16 @@ def build_session(
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a while those of the ``settings`` that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

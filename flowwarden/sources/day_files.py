@@ -1,12 +1,14 @@
 """Headered flow CSV files: the labelled day files and the flow meter's output."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from flowwarden.functions.text import day_from_path, quoted, scanned_file
 from flowwarden.functions.times import TIME_FORMAT
-from flowwarden.schema import DAY_FILE_SCHEMA, column_name, header_of
+from flowwarden.schema import DAY_FILE_SCHEMA, LIVE_HEADERS, column_name, header_of
 
 # RFC 4180 quoting, UTC times, and padding that is part of the value.
 CSV_DIALECT = {
@@ -84,7 +86,15 @@ def with_source_file(
 
 def normalize_headers(flows: DataFrame) -> DataFrame:
     """Replace file headers, padded or not, by our column names."""
-    return flows.toDF(*map(column_name, flows.columns))
+    return apply_aliases(flows.toDF(*map(column_name, flows.columns)))
+
+
+def apply_aliases(flows: DataFrame, aliases: Mapping[str, str] = LIVE_HEADERS) -> DataFrame:
+    """Give columns that came under a live meter's header our name. If both exist, it wins."""
+    for name, alias in aliases.items():
+        if name in flows.columns and alias in flows.columns:
+            flows = flows.withColumn(name, F.coalesce(quoted(alias), quoted(name))).drop(alias)
+    return flows.withColumnsRenamed({alias: name for name, alias in aliases.items()})
 
 
 def with_file_headers(flows: DataFrame) -> DataFrame:

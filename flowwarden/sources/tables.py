@@ -37,7 +37,7 @@ TABLE_SCHEMAS = {
 ANY_FILE_AGE = "36500d"
 MAX_LABELS = 10_000
 _SPLIT_BYTES = 128 << 20
-_SPLITS_PER_CORE_AND_BATCH = 8
+_SPLITS_PER_CORE_AND_BATCH = 2
 
 
 def table_path(data_dir: str, name: str) -> str:

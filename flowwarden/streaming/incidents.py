@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flowwarden.functions.times import MICROSECOND, micros_between
 from flowwarden.operators import incidents
 from flowwarden.operators.incidents import ATTACK_KEYS, HOST_PAIR, INCIDENT_GAP, SCAN_HORIZON
+from flowwarden.operators.joins import join_per_key
 from flowwarden.sources.batch_tables import BatchTable, KeyedTable
 from flowwarden.streaming.job import BatchwiseJob, cached
 from flowwarden.streaming.neighbourhood import Neighbourhood
@@ -53,8 +54,8 @@ class IncidentTracker(BatchwiseJob):
             micros_between(F.col("ended_at"), F.col("new_from")),
             micros_between(F.col("new_until"), F.col("started_at")),
         )
-        touched = stored.join(spans, list(ATTACK_KEYS)).where(distance <= self.gap // MICROSECOND)
-        return touched.select(*stored.columns)
+        candidates = join_per_key(stored, spans, ATTACK_KEYS)
+        return candidates.where(distance <= self.gap // MICROSECOND).select(*stored.columns)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("ports")
@@ -86,7 +87,7 @@ class ScanFollowUps(BatchwiseJob):
         def around_new(rows: DataFrame, *shifts: int) -> DataFrame:
             periods = F.explode(F.array(*(F.col("period") + shift for shift in shifts)))
             cells = new.select(*HOST_PAIR, periods.alias("period")).distinct()
-            return rows.join(cells, cells.columns, "semi")
+            return join_per_key(rows, cells, cells.columns, "semi")
 
         # New alerts change their own period and the next, which in turn depend on the one before.
         near = Neighbourhood.of(new, "processed_at", reach=2 * self.horizon)

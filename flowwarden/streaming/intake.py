@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 _DELIVERY = "delivery_id bigint, file_path string, arrived_at timestamp"
 _ORIGIN = "source_file"
 _RETRIES_PER_BATCH = 1_000
+_LINES_WORTH_SPREADING = 20_000
 
 
 class FileIntake(BatchwiseJob):
@@ -59,7 +60,7 @@ class FileIntake(BatchwiseJob):
         """Look into each delivered file."""
 
     @abstractmethod
-    def judge(self, inspected: DataFrame, taken: DataFrame) -> DataFrame:
+    def decide(self, inspected: DataFrame, taken: DataFrame) -> DataFrame:
         """The ledger rows of a batch, given the paths that were accepted before it."""
 
     @abstractmethod
@@ -86,9 +87,9 @@ class FileIntake(BatchwiseJob):
         arrived = self._with_repaired(batch, earlier, taken)
         with cached(arrived.withColumn("content", F.col("content").cast("binary"))) as deliveries:
             with cached(self.inspect(deliveries)) as inspected:
-                self.ledger.append(batch_id, self.judge(inspected, taken))
-            verdicts = self.ledger.batch(batch_id)
-            files = deliveries.join(verdicts.select("delivery_id", "status", "error"), "delivery_id")
+                self.ledger.append(batch_id, self.decide(inspected, taken))
+            verdicts = self.ledger.batch(batch_id).select("delivery_id", "status", "error")
+            files = deliveries.join(verdicts, "delivery_id")
             self.archive.append(batch_id, files.where(F.col("status") == self.accepted))
             counts = dict(verdicts.groupBy("status").count().collect())
             if FAILED in counts:
@@ -134,7 +135,7 @@ class CaptureIntake(FileIntake):
     def inspect(self, deliveries: DataFrame) -> DataFrame:
         return captures.inspect_captures(deliveries)
 
-    def judge(self, inspected: DataFrame, taken: DataFrame) -> DataFrame:
+    def decide(self, inspected: DataFrame, taken: DataFrame) -> DataFrame:
         return captures.capture_status(inspected, taken)
 
     def consume(self, files: DataFrame, batch_id: int) -> None:
@@ -196,9 +197,16 @@ class InboxIntake(FileIntake):
     def inspect(self, deliveries: DataFrame) -> DataFrame:
         return inbox.inspect_inbox_files(deliveries)
 
-    def judge(self, inspected: DataFrame, taken: DataFrame) -> DataFrame:
+    def decide(self, inspected: DataFrame, taken: DataFrame) -> DataFrame:
         return inbox.inbox_ledger(inspected, taken)
 
+    def is_lopsided(self, batch_id: int) -> bool:
+        """Whether one file of a batch has so many lines that its task would hold up the rest."""
+        lines = self.ledger.batch(batch_id).agg(F.max("line_count"), F.sum("line_count"))
+        most, total = lines.first()
+        fair_share = total / self.spark.sparkContext.defaultParallelism
+        return most > max(_LINES_WORTH_SPREADING, fair_share)
+
 
 class InboxPublisher(InboxIntake):
     """Publishes every data line as one message."""
@@ -208,7 +216,7 @@ class InboxPublisher(InboxIntake):
         self.topic = topic
 
     def consume(self, files: DataFrame, batch_id: int) -> None:
-        self.topic.publish(inbox.inbox_messages(files), batch_id)
+        self.topic.publish(inbox.inbox_messages(files, self.is_lopsided(batch_id)), batch_id)
 
 
 class InboxLoader(InboxIntake):
@@ -226,7 +234,8 @@ class InboxLoader(InboxIntake):
         )
 
     def consume(self, files: DataFrame, batch_id: int) -> None:
-        self.flows.append(batch_id, inbox.inbox_flows(files, self.features))
+        flows = inbox.inbox_flows(files, self.features, self.is_lopsided(batch_id))
+        self.flows.append(batch_id, flows)
 
     def result(self) -> DataFrame:
         return self.flows.read()

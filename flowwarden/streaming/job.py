@@ -7,11 +7,20 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flowwarden.session import preferring
 from flowwarden.sources.batch_tables import KeyedTable, SnapshotTable
 
 DEFAULT_TRIGGER = "5 seconds"
 AVAILABLE_NOW = "available-now"
 
+# Late rows always count, so state never expires; it has to live on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming query and the folder that holds its checkpoint and its tables."""
@@ -32,10 +41,11 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, stream: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-        """Start or resume the job: at an interval, or with `AVAILABLE_NOW` until it has caught up."""
+        """Start or resume the job: at an interval, or with `AVAILABLE_NOW` just to catch up."""
         when = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
         writer = self.writer(stream).option("checkpointLocation", self.path("checkpoint"))
-        return writer.trigger(**when).start()
+        with preferring(stream.sparkSession, _STATE_ON_DISK):
+            return writer.trigger(**when).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the result."""
@@ -137,15 +147,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
-    """Stop the queries on the way out, also those started before a later one failed to start."""
-    with ExitStack() as cleanup:
+def start_all(queries: Iterable[StreamingQuery]) -> list[StreamingQuery]:
+    """Start the queries of a generator, all or none."""
+    with ExitStack() as undo:
         started = []
         for query in queries:
-            cleanup.callback(query.stop)
+            undo.callback(query.stop)
             started.append(query)
+        undo.pop_all()
+    return started
+
+
+@contextmanager
+def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """Keep queries running for the length of a block."""
+    started = start_all(queries)
+    try:
         yield started
+    finally:
+        for query in started:
+            query.stop()
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

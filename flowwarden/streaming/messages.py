@@ -16,7 +16,7 @@ from flowwarden.streaming.job import BatchwiseJob, SummaryJob, cached
 
 
 class MessageGate(BatchwiseJob):
-    """Puts each message either into ``passed``, unchanged, or into ``quarantine`` with its fault."""
+    """Puts each message into ``passed``, unchanged, or into ``quarantine`` with its fault."""
 
     def __init__(self, spark: SparkSession, folder: str, features: Sequence[str]):
         super().__init__(spark, folder)

@@ -13,6 +13,7 @@ from flowwarden.operators.flows import (
     five_tuple,
     with_connection,
 )
+from flowwarden.operators.joins import join_per_key
 from flowwarden.schema import PACKET_SCHEMA
 from flowwarden.sources.batch_tables import BatchTable, KeyedTable, SnapshotTable
 from flowwarden.sources.tables import small_table
@@ -29,7 +30,7 @@ class SensorFlows(BatchwiseJob):
 
     Each batch reopens only the stored flows that lie within the idle timeout of its packets. A
     flow that the new packets merely continue goes back in as a single row, so a long transfer
-    costs the same in every batch. A late packet may split a flow or turn it round, so such a
+    costs the same in every batch. A late packet may split a flow or reverse it, so such a
     flow is rebuilt from its stored packets.
     """
 
@@ -76,13 +77,13 @@ class SensorFlows(BatchwiseJob):
             micros_between(F.col("last_ts"), F.col("new_from")),
             micros_between(F.col("new_until"), F.col("ts")),
         )
-        touched = stored.join(spans, _SENSOR_CONNECTION).where(
+        touched = join_per_key(stored, spans, _SENSOR_CONNECTION).where(
             distance <= self.idle_timeout // MICROSECOND
         )
         verdicts = touched.groupBy(*_SENSOR_CONNECTION).agg(
             F.expr("bool_and(last_ts <= new_from AND greatest_file < least_new_file) AS continued")
         )
-        return touched.select(*stored.columns).join(verdicts, _SENSOR_CONNECTION)
+        return join_per_key(touched.select(*stored.columns), verdicts, _SENSOR_CONNECTION)
 
     def _packets_of(self, flows: DataFrame, batch_id: int) -> DataFrame:
         """The stored packets of flows that, within each connection, follow one another."""
@@ -93,7 +94,8 @@ class SensorFlows(BatchwiseJob):
             F.min(F.struct(*_PACKET_ORDER)).alias("first"), F.max("last_packet").alias("last")
         )
         inside = F.struct(*_PACKET_ORDER).between(F.col("first"), F.col("last"))
-        return packets.join(extents, _SENSOR_CONNECTION).where(inside).select(*packets.columns)
+        candidates = join_per_key(packets, extents, _SENSOR_CONNECTION)
+        return candidates.where(inside).select(*packets.columns)
 
     def _assemble(self, runs: DataFrame) -> DataFrame:
         placed = cut_into_flows(runs, "sensor", _PACKET_ORDER, self.idle_timeout, "last_ts")
@@ -153,7 +155,9 @@ class HeavyDestinations(BatchwiseJob):
 
     SCHEMA = "dst_ip string, packet_estimate bigint, total_packets bigint"
 
-    def __init__(self, spark: SparkSession, folder: str, share: float = 0.01, counters: int = 1_000):
+    def __init__(
+        self, spark: SparkSession, folder: str, share: float = 0.01, counters: int = 1_000
+    ):
         super().__init__(spark, folder)
         if share * (counters + 1) <= 1:
             raise ValueError(f"{counters} counters cannot find a share of {share}")

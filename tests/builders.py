@@ -201,7 +201,9 @@ def lose_last_commit(job: StreamJob) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def run_with_crash(make_job: Callable[[], StreamJob], feed: Feed, instalments: Sequence) -> DataFrame:
+def run_with_crash(
+    make_job: Callable[[], StreamJob], feed: Feed, instalments: Sequence
+) -> DataFrame:
     """Restart a job for each instalment, replaying the last batch but one on the way."""
     for place, rows in enumerate(instalments, start=1):
         job = make_job()

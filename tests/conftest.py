@@ -23,6 +23,21 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def set_all(settings: dict) -> None:
+        for key, value in settings.items():
+            changed.append(key)
+            spark.conf.set(key, value)
+
+    yield set_all
+    for key in changed:
+        spark.conf.unset(key)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Ten thousand labelled flows and the other tables to match."""

@@ -23,14 +23,16 @@ def test_plans_and_sql_print_or_store_their_results(spark, small_data_dir, tmp_p
     assert count == len(stored_rows(small_data_dir, "labelled_flows"))
 
 
-def test_the_commands_chain_from_captures_to_an_archive(spark, small_data_dir, tmp_path, monkeypatch):
+def test_commands_chain_from_captures_to_an_archive(spark, small_data_dir, tmp_path, monkeypatch):
     monkeypatch.setitem(cli._TRAINERS, "forest", partial(train_forest, numTrees=3, maxDepth=3))
-    table, bundle, captures, inbox, out = (tmp_path / name for name in "tbcio")
-    topic = ["--topic-dir", tmp_path / "topic"]
+    table, bundle, captures, inbox, out = (
+        tmp_path / name for name in ("table", "bundle", "captures", "inbox", "out")
+    )
+    flows, topic = f"{small_data_dir}/labelled_flows.parquet", ["--topic-dir", tmp_path / "topic"]
     captures.mkdir()
     (captures / "a.pcap").write_bytes(capture([frame(), frame(protocol=17)]))
 
-    run("prepare", f"{small_data_dir}/labelled_flows.parquet", table, "--format=parquet", "--keep-id")
+    run("prepare", flows, table, "--format=parquet", "--keep-id")
     run("train", table, bundle, "--format=parquet")
     run("meter", captures, inbox, tmp_path / "meter", *CATCH_UP)
     run("publish", inbox, tmp_path / "publisher", *topic, *CATCH_UP)

@@ -99,7 +99,7 @@ def test_a_freshly_served_forest_mostly_agrees_with_the_saved_one(spark, data_di
     assert len(saved.items() & set(map(tuple, served))) >= 0.85 * len(saved)
 
 
-def test_a_retrained_model_takes_over_where_scoring_stopped(spark, tmp_path, small_data_dir, forest):
+def test_a_new_model_takes_over_where_scoring_stopped(spark, tmp_path, small_data_dir, forest):
     messages = stored_rows(small_data_dir, "flow_messages")
     feed, bundle = Feed(spark, tmp_path / "feed", MESSAGE_SCHEMA), tmp_path / "bundle"
     log = PredictionLog(spark, str(tmp_path / "log"), forest)

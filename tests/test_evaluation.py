@@ -42,7 +42,8 @@ def test_accuracy_and_f1_equal_mllibs(spark):
 
 def test_an_alert_needs_its_rounded_confidence_to_reach_the_threshold(spark):
     rows = [("DDOS", "PORTSCAN", 0.545), ("DDOS", "DDOS", 0.5449), ("DDOS", "BENIGN", 1.0)]
-    sweep = {row[0]: row[1:] for row in rows_of(evaluation.threshold_sweep(table(spark, rows, SCORED)))}
+    report = evaluation.threshold_sweep(table(spark, rows, SCORED))
+    sweep = {row[0]: row[1:] for row in rows_of(report)}
     assert sorted(sweep) == list(range(0, 101, 5))
     assert [sweep[pct] for pct in (50, 55, 60)] == [(n, 0, n / 3, None) for n in (2, 1, 0)]
 
@@ -75,8 +76,9 @@ def test_auc_equals_the_share_of_pairs_won(spark):
 def test_drift_is_the_largest_gap_between_the_two_distributions(spark):
     rng = np.random.default_rng(5)
     old, new = np.round(rng.normal(0, 1, 3_000), 3), np.round(rng.normal(0.2, 2, 900), 3)
-    labelled = table(spark, [(x, 1.0, None) for x in old.tolist()], "x double, y double, z int")
-    live = table(spark, [(x, nan, None) for x in [*new.tolist(), inf, None]], "x double, y double, z int")
+    schema = "x double, y double, z int"
+    labelled = table(spark, [(x, 1.0, None) for x in old.tolist()], schema)
+    live = table(spark, [(x, nan, None) for x in [*new.tolist(), inf, None]], schema)
     distance = max(abs((old <= x).mean() - (new <= x).mean()) for x in [*old, *new])
     assert_same_rows(
         feature_drift(labelled, live, ["x", "y", "z"]),

@@ -1,4 +1,6 @@
+import re
 from datetime import UTC, date, datetime
+from itertools import product
 from math import inf, nan
 
 import pytest
@@ -30,6 +32,14 @@ def test_number_text_rejects_everything_else(spark):
     check(spark, numbers.number_text, "string", [(given, None) for given in [*texts, "1 2", "٣"]])
 
 
+def test_an_array_of_number_text_reads_like_its_elements(spark):
+    texts = ["".join(letters) for n in range(5) for letters in product("1.+-eEd ", repeat=n)]
+    literal = re.compile(r" *[+-]?(1+\.?1*|\.1+)([eE][+-]?1+)? *")
+    cases = [(given, float(given) if literal.fullmatch(given) else None) for given in texts]
+    check(spark, numbers.number_text, "string", cases)
+    check(spark, lambda given: numbers.number_array(F.array(given))[0], "string", cases)
+
+
 def test_whole_number_needs_a_whole_32_bit_value(spark):
     cases = [(443.0, 443), (-0.0, 0), (2.0**31 - 1, 2**31 - 1)]
     cases += [(given, None) for given in (80.5, 2.0**31, nan, inf, None)]

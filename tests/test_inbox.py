@@ -14,6 +14,7 @@ from flowwarden.plans.messages_sql import INBOX_LINES
 from flowwarden.sources.drop_folders import read_captures, watch_flow_csv
 from flowwarden.sources.tables import TABLE_SCHEMAS
 from flowwarden.sources.topics import FolderTopic
+from flowwarden.streaming.delivery_check import check_delivery
 from flowwarden.streaming.intake import CaptureMeter, InboxLoader, InboxPublisher
 from flowwarden.streaming.job import AVAILABLE_NOW, await_all, running
 from tests.builders import Feed, at, capture, frame, lose_last_commit, run_with_crash, table
@@ -145,7 +146,32 @@ def test_a_publisher_that_fails_midway_publishes_everything_once_on_restart(spar
     with pytest.raises(StreamingQueryException, match="the broker is down"):
         InboxPublisher(spark, folder, UnreachableTopic(spark, path)).catch_up(stream)
     InboxPublisher(spark, folder, FolderTopic(spark, path)).catch_up(stream)
-    assert_same_rows(FolderTopic(spark, path).read().select("source_file", "line_no"), [("a.csv", 1)])
+    (message,) = FolderTopic(spark, path).read().collect()
+    assert json.loads(message.payload) == {"Src IP": "a", "Dst Port": "80", "source_file": "a.csv"}
+
+
+def test_a_file_with_most_of_the_lines_is_spread_over_all_cores(spark, tmp_path):
+    huge = "Dst Port\n" + "".join(f"{no}\n" for no in range(1, 30_001))
+    stream = Feed(spark, tmp_path / "feed", SCHEMA).add([(1, "a.csv", at(1), huge)])
+    flows = InboxLoader(spark, str(tmp_path / "job")).catch_up(stream)
+    assert flows.count() == flows.where("dst_port = line_no").count() == 30_000
+    assert len(flows.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
+def test_the_delivery_check_shows_lost_and_repeated_messages(spark, tmp_path):
+    class UnreliableTopic(FolderTopic):
+        def publish(self, messages, batch_id):
+            resent = messages.where("source_file = 'b.csv'")
+            super().publish(messages.where("line_no = 1").union(resent), batch_id)
+
+    deliveries = [(1, "a.csv", at(1), SOUND + "b,22"), (2, "b.csv", at(2), SOUND)]
+    report = check_delivery(
+        Feed(spark, tmp_path / "feed", SCHEMA).add(deliveries),
+        UnreliableTopic(spark, str(tmp_path / "topic"), messages_per_file=1),
+        str(tmp_path / "job"),
+        max_messages=2,
+    )
+    assert_same_rows(report, [("a.csv", 2, 1, 1, 0), ("b.csv", 1, 2, 0, 1)])
 
 
 def test_a_watched_folder_yields_old_new_and_repaired_files_once(spark, tmp_path):
@@ -199,7 +225,8 @@ def test_the_meter_feeds_the_inbox_without_overwriting_or_repeating(spark, tmp_p
     metered = meter.catch_up(read_captures(spark, str(captures), streaming=True))
 
     assert earlier and all(path.read_bytes() == content for path, content in earlier.items())
-    assert_same_rows(metered.select("source_file", "fwd_packets"), [('a, "b".pcap', 2), ("c.pcap", 1)])
+    packets = [('a, "b".pcap', 2), ("c.pcap", 1)]
+    assert_same_rows(metered.select("source_file", "fwd_packets"), packets)
     assert_same_rows(meter.quarantine.read().select("file_path"), [("cut.pcap",)])
     loader = InboxLoader(spark, str(tmp_path / "loader"))
     loaded = loader.catch_up(watch_flow_csv(spark, str(flow_inbox)))

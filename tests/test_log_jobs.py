@@ -33,13 +33,6 @@ def feed(spark, tmp_path) -> Feed:
     return Feed(spark, tmp_path / "prediction_log.parquet", PREDICTION_SCHEMA)
 
 
-@pytest.fixture
-def tiny_arrow_batches(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
 @pytest.mark.parametrize("job", JOBS)
 def test_late_rows_restarts_and_replays_change_nothing(spark, tmp_path, feed, job):
     rows = random_alerts(300, seed=11)
@@ -102,7 +95,8 @@ def test_fanout_estimates_are_close_for_quiet_hosts_and_for_scanners(spark):
         assert services == pytest.approx(len(set(truth[source])), rel=0.05)
 
 
-def test_campaigns_span_long_paths_and_hubs(spark, tmp_path, tiny_arrow_batches):
+def test_campaigns_span_long_paths_and_hubs(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 4})
     path = random.Random(6).sample([f"p{i}" for i in range(60)], 60)
     rows = [alert(0, a, b) for a, b in zip(path, path[1:], strict=False)]
     rows += [alert(0, f"bot{i % 40}", "hub") for i in range(90)]

@@ -58,8 +58,8 @@ def test_anything_but_one_json_object_is_unreadable_and_all_null(spark):
 def test_bare_and_quoted_numbers_read_alike(spark):
     values = [1.5, "1.5", " 2e3 ", inf, "-inf", -inf, nan, "NaN", 2**70, "5d", "", None, True]
     wanted = [1.5, 1.5, 2000.0, inf, -inf, -inf, nan, nan, 2.0**70, None, None, None, None]
-    found = decoded(spark, [payload(fwd_bytes=value) for value in values], "msg_offset", "fwd_bytes")
-    assert_same_rows(found, enumerate(wanted))
+    bodies = [payload(fwd_bytes=value) for value in values]
+    assert_same_rows(decoded(spark, bodies, "msg_offset", "fwd_bytes"), enumerate(wanted))
 
 
 def test_ports_are_whole_numbers_or_null(spark):
@@ -70,7 +70,8 @@ def test_ports_are_whole_numbers_or_null(spark):
 
 def test_keys_match_exactly_and_text_stands_as_it_is(spark):
     bodies = [b'{"src ip": "a", " Dst IP": "b", "Flow ID": " x "}', b'{"Src IP": ""}']
-    assert decoded(spark, bodies, "src_ip", "dst_ip", "flow_id") == [(None, None, " x "), (None,) * 3]
+    found = decoded(spark, bodies, "src_ip", "dst_ip", "flow_id")
+    assert found == [(None, None, " x "), (None,) * 3]
 
 
 def test_the_live_header_wins_unless_it_is_absent_null_or_empty(spark):
@@ -119,7 +120,8 @@ def test_replayed_history_decodes_to_the_same_flows(spark, data_dir):
     flows = messages.decode_messages(replayed.selectExpr("id", "binary(message) AS payload"))
     originals = cast_rate_columns(read_labelled(spark, data_dir)).replace("", None)
     numbers = [f"nullif(double({name}), double('nan'))" for name in STATISTICS]
-    assert_same_rows(flows.select(*identity, *STATISTICS), originals.selectExpr(*identity, *numbers))
+    expected = originals.selectExpr(*identity, *numbers)
+    assert_same_rows(flows.select(*identity, *STATISTICS), expected)
 
 
 def test_the_census_counts_empty_objects_but_not_cut_ones(spark):

@@ -41,14 +41,11 @@ def test_results_are_the_same_with_and_without_slices(spark, keys, min_slice_row
     assert_same_rows(result.rows, by_hand(rows, keyed=bool(keys)))
 
 
-def test_no_task_gets_a_whole_hot_group(spark):
+def test_no_task_gets_a_whole_hot_group(spark, configure):
     rows = table(spark, skewed_rows(30_000), SCHEMA)
     groups = OrderedGroups.of(rows, ["key"], ["time", "no"]).look_back(n=sum_before(F.lit(1)))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        placed = groups.rows.select("key", "n", F.spark_partition_id().alias("task")).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    placed = groups.rows.select("key", "n", F.spark_partition_id().alias("task")).collect()
     hot = [row.task for row in placed if row.key == "hot"]
     assert max(map(hot.count, set(hot))) < len(hot) / 2
 

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowwarden.models.scoring import score_stream
 from flowwarden.operators import cleaning, detections, flows
+from flowwarden.operators.joins import join_per_key
 from flowwarden.plans.flows import label_category_counts, read_labelled
 from flowwarden.plans.scoring import read_forest
 from flowwarden.schema import PACKET_SCHEMA
@@ -61,6 +63,21 @@ def test_metering_ordinary_connections_takes_one_shuffle_and_one_sort(spark, pla
     assert (steps(plan, "Exchange"), steps(plan, "Sort")) == (1, 1)
 
 
+def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, configure, plan_of):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) AS key")
+    firsts = rows.groupBy("key").agg(F.min("id").alias("first"))
+    later = join_per_key(rows, firsts, ["key"]).where("id > first").groupBy("key").count()
+    assert dict(later.collect()) == {0: 53_333}
+    assert "SortMergeJoin(skew=true)" in plan_of(later)
+
+
 def test_filters_on_the_key_of_a_keyed_table_reach_its_files(spark, tmp_path, plan_of):
     stored = KeyedTable(spark, str(tmp_path), "day int, n int", ["day"])
     stored.merge(0, table(spark, [(1, 1)], stored.schema))

@@ -24,7 +24,10 @@ def small_forest() -> StoredForest:
     def leaf(attack: float) -> tuple:
         return split(-1, 0.0, -1, -1, attack)
 
-    trees = [[split(0, 5, 2, 1, 0.5), split(1, 6, 3, 4, 0.75), leaf(0), leaf(1), leaf(0.5)], [leaf(0.5)]]
+    trees = [
+        [split(0, 5, 2, 1, 0.5), split(1, 6, 3, 4, 0.75), leaf(0), leaf(1), leaf(0.5)],
+        [leaf(0.5)],
+    ]
     nodes = arrow_table(enumerate(trees), TABLE_SCHEMAS["forest_trees"])["nodes"].combine_chunks()
     return StoredForest.from_trees("forest", ["fwd_bytes", "protocol"], ["BENIGN", "DDOS"], nodes)
 
@@ -51,7 +54,8 @@ def test_the_linear_model_is_finite_for_huge_values_and_undefined_for_non_finite
 
 
 def test_each_model_keeps_its_own_order_of_labels(spark):
-    scored = scoring.predict_each([small_forest(), LINEAR], table(spark, [(1, 9.0, 6.0)] * 2, FLOWS))
+    flows = table(spark, [(1, 9.0, 6.0)] * 2, FLOWS)
+    scored = scoring.predict_each([small_forest(), LINEAR], flows)
     assert_same_rows(
         scored.select("model_name", "class_index", "predicted_category"),
         [("forest", 1, "DDOS"), ("linear", 0, "DDOS")] * 2,
