@@ -15,12 +15,15 @@ from flowwarden.jobs.training import flows_to_model_bundle, train_and_evaluate
 from flowwarden.models.bundle import load_model_bundle
 from flowwarden.models.selection import tune_forest, tuning_leaderboard
 from flowwarden.models.training import train_forest, train_logistic
+from flowwarden.operators.captures import decode_packets
 from flowwarden.operators.cleaning import usable_flows
 from flowwarden.operators.profiling import query_flows
 from flowwarden.operators.splitting import train_test_split
+from flowwarden.schema import PREDICTION_SCHEMA
 from flowwarden.session import build_session
 from flowwarden.sources.day_files import read_day_files
-from flowwarden.sources.tables import read_flows_parquet
+from flowwarden.sources.drop_folders import read_captures
+from flowwarden.sources.tables import read_flows_parquet, stream_parquet
 from flowwarden.sources.topics import (
     DEFAULT_BATCH_CAP,
     DEFAULT_TOPIC,
@@ -28,6 +31,7 @@ from flowwarden.sources.topics import (
     KafkaTopic,
     Topic,
 )
+from flowwarden.streaming import incidents, summaries
 from flowwarden.streaming.detection import Detector, run_files_to_alerts
 from flowwarden.streaming.intake import (
     CaptureMeter,
@@ -40,6 +44,13 @@ from flowwarden.streaming.job import AVAILABLE_NOW, DEFAULT_TRIGGER, await_all
 
 Options = argparse.Namespace
 _TRAINERS = {"forest": train_forest, "logistic": train_logistic}
+_FOLLOWERS = {
+    "timeline": summaries.ClassTimeline,
+    "targets": summaries.TargetAttackRates,
+    "attackers": summaries.AttackerLedger,
+    "incidents": incidents.IncidentTracker,
+    "scan-follow-ups": incidents.ScanFollowUps,
+}
 _SHOWN_ROWS = 200
 
 
@@ -88,6 +99,11 @@ def _archive(spark: SparkSession, options: Options) -> None:
     compact_prediction_log(spark.read.parquet(options.log), options.archive, options.dates)
 
 
+def _decode(spark: SparkSession, options: Options) -> None:
+    """Expand a folder of packet captures into a table of packet headers."""
+    _deliver(decode_packets(read_captures(spark, options.captures)), options)
+
+
 def _meter(spark: SparkSession, options: Options) -> None:
     """Watch a folder of packet captures and put their flows into the inbox as CSV files."""
     _watch(CaptureMeter(spark, options.job_dir, options.inbox), options.captures, options)
@@ -118,6 +134,17 @@ def _guard(spark: SparkSession, options: Options) -> None:
     )
 
 
+def _follow(spark: SparkSession, options: Options) -> None:
+    """Follow a prediction log with one of the jobs that condense it."""
+    job = _FOLLOWERS[options.job](spark, options.job_dir)
+    await_all([job.start(stream_parquet(spark, options.log, PREDICTION_SCHEMA), options.trigger)])
+
+
+def _show(spark: SparkSession, options: Options) -> None:
+    """Print or store what a job that follows the prediction log holds so far."""
+    _deliver(_FOLLOWERS[options.job](spark, options.job_dir).result(), options)
+
+
 def _flows(spark: SparkSession, options: Options) -> DataFrame:
     if options.format == "parquet":
         return read_flows_parquet(spark, options.flows)
@@ -157,7 +184,7 @@ def _deliver(result: DataFrame, options: Options) -> None:
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    names = ("flows", "output", "topic", "trigger", "files", "detector")
+    names = ("flows", "output", "topic", "trigger", "files", "detector", "follower")
     shared = {name: argparse.ArgumentParser(add_help=False) for name in names}
     shared["flows"].add_argument("flows", help="a folder of day files, or a Parquet table")
     shared["flows"].add_argument(
@@ -176,6 +203,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     )
     shared["files"].add_argument("--max-files", type=int, help="files per batch")
     shared["files"].add_argument("--consumed-dir", help="where to move the files that were read")
+    shared["follower"].add_argument("job", choices=list(_FOLLOWERS))
     detector = shared["detector"]
     detector.add_argument("--max-messages", type=int, default=DEFAULT_BATCH_CAP, help="0: no cap")
     detector.add_argument("--on-invalid", choices=["score", "flag", "drop"], default="score")
@@ -215,11 +243,14 @@ def build_parser() -> argparse.ArgumentParser:
     command(_replay, "", "flows topic")
     archive = command(_archive, "log archive")
     archive.add_argument("--dates", type=date.fromisoformat, nargs="+", help="default: all")
+    command(_decode, "captures", "output")
     command(_meter, "captures inbox job_dir", "trigger files")
     command(_publish, "inbox job_dir", "topic trigger files")
     command(_ingest, "inbox job_dir", "trigger files")
     command(_detect, "bundle job_dir", "topic trigger detector")
     command(_guard, "captures bundle job_dir", "topic trigger detector")
+    command(_follow, "log job_dir", "follower trigger")
+    command(_show, "job_dir", "follower output")
     return parser
 
 

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from flowwarden.operators.captures import capture_status, inspect_captures
 from flowwarden.operators.deliveries import FAILED
+from flowwarden.operators.joins import broadcast_if_few
 from flowwarden.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
 
 def audit_captures(captures: DataFrame, quarantine_path: str) -> DataFrame:
-    """Give every capture its status, and store the failed ones with their error and content."""
+    """Give every capture its status, and put the failed ones with their error in a new table."""
     inspected = inspect_captures(captures.withColumnRenamed("capture_id", "delivery_id"))
     statuses = capture_status(materialize(inspected)).withColumnRenamed("delivery_id", "capture_id")
     errors = statuses.where(F.col("status") == FAILED).select("capture_id", "error")
-    captures.join(errors, "capture_id").write.parquet(quarantine_path, mode="overwrite")
+    failed = captures.join(broadcast_if_few(errors, errors.count()), "capture_id")
+    failed.write.parquet(quarantine_path)
     log.info("Failed captures are in %s", quarantine_path)
     return statuses

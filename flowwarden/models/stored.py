@@ -126,6 +126,7 @@ class StoredLinearModel:
         values = np.where(np.isfinite(flows), flows, np.nan)
         scores = np.einsum("nf,cf->nc", values, weights / _SCORE_UNIT)
         scores += np.array(self.intercepts) / _SCORE_UNIT
+        # One unit behind is already hopeless, and more might not fit a double.
         behind = np.maximum(scores - scores.max(axis=1, keepdims=True), -1.0)
         odds = np.exp(behind * _SCORE_UNIT)
         return odds / odds.sum(axis=1, keepdims=True)

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.operators.detections import attacks_between_hosts
-from flowwarden.operators.joins import join_per_key
+from flowwarden.operators.joins import broadcast_if_few, join_per_key
 from flowwarden.operators.profiling import count_flows
 from flowwarden.sources.storage import materialize
 
 INTERNAL_PREFIX = "10."
-MAX_BROADCAST_HOSTS = 200_000
 
 
 def attack_campaigns(predictions: DataFrame) -> DataFrame:
@@ -121,8 +120,7 @@ def attack_reach(predictions: DataFrame, internal_prefix: str = INTERNAL_PREFIX)
     reached = _earliest(arrivals(entry_links, hops), hops)
     while frontier_size := reached.where("improved").count():
         frontier = reached.where("improved").selectExpr("host AS src_ip", "reached_at AS since")
-        if frontier_size <= MAX_BROADCAST_HOSTS:
-            frontier = F.broadcast(frontier)
+        frontier = broadcast_if_few(frontier, frontier_size)
         onward = join_per_key(inner_links, frontier, ["src_ip"]).where("processed_at >= since")
         hops += 1
         reached = _earliest(reached.drop("improved").union(arrivals(onward, hops)), hops)

@@ -94,7 +94,7 @@ def inbox_messages(files: DataFrame, spread: bool = False) -> DataFrame:
     """
 
     def value(cell: Column) -> Column:
-        # Only text that sorts after the digits, or is padded, can spell NaN.
+        # Cells that begin like a number, nearly all of them, skip the costlier test.
         is_nan = ~cell.between("-", ":") & (F.lower(F.trim(cell)) == "nan")
         return F.when((cell != "") & ~is_nan, cell)
 

@@ -1,10 +1,20 @@
-"""Joining rows to a summary of their own group when one group may be huge."""
+"""Joins that hold up when one side is huge or one key is hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if they were counted to be few; more are shuffled as usual.
+
+    Spark would find that out too, but only after shuffling the join's other side.
+    """
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
 
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"

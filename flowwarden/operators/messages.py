@@ -1,6 +1,6 @@
 """Flow messages: flat JSON objects whose keys are the headers of flow files.
 
-Nothing here shuffles except the census, and everything else works on streams as well.
+Nothing here shuffles, and everything works on streams as well.
 """
 
 import json
@@ -44,9 +44,8 @@ def _with_object(messages: DataFrame, object_type: str) -> DataFrame:
     mark = F.xxhash64("payload").cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(',{"source_file":"'), mark, F.lit('"}]'))
     # Beyond NaN, Infinity and -Infinity the parser also takes +Infinity, +INF and -INF.
-    foreign_token = (text.contains("INF") | text.contains("+Inf")) & F.regexp_replace(
-        text, _JSON_STRING, ""
-    ).rlike(r"INF|\+Inf")
+    suspicious = text.contains("INF") | text.contains("+Inf")
+    foreign_token = suspicious & F.regexp_replace(text, _JSON_STRING, "").rlike(r"INF|\+Inf")
     parsed = F.when(
         F.is_valid_utf8(text) & ~foreign_token,
         F.from_json(wrapped, f"array<{object_type}>", {"allowSingleQuotes": "false"}),

@@ -10,7 +10,7 @@ from flowwarden.plans.flows import read_labelled
 from flowwarden.plans.messages import fresh_topic
 from flowwarden.plans.scoring import read_forest
 from flowwarden.sources.storage import fresh_folder
-from flowwarden.sources.tables import read_taxonomy, stream_table
+from flowwarden.sources.tables import read_taxonomy, stream_deliveries, stream_table
 from flowwarden.streaming.detection import Detector, run_files_to_alerts
 from flowwarden.streaming.intake import CapturePublisher, InboxPublisher
 from flowwarden.streaming.job import AVAILABLE_NOW
@@ -28,7 +28,7 @@ def _files_to_alerts(
 ) -> DataFrame:
     publisher = kind(spark, fresh_folder(spark, "publisher"), fresh_topic(spark))
     detector = Detector(spark, fresh_folder(spark, "detector"), read_forest(spark, data_dir))
-    files = stream_table(spark, data_dir, table, spread=True)
+    files = stream_deliveries(spark, data_dir, table)
     run_files_to_alerts(files, publisher, detector, AVAILABLE_NOW, max_messages=None)
     return detector.attack_summary.result()
 

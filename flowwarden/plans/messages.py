@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from flowwarden.functions.numbers import number_text
 from flowwarden.jobs.replay import replay_flows
 from flowwarden.operators import inbox, topic_health
+from flowwarden.operators.joins import broadcast_if_few
 from flowwarden.operators.messages import decode_messages, describe_messages
 from flowwarden.plans.flows import read_labelled
 from flowwarden.plans.scoring import read_forest
 from flowwarden.schema import HEADERS
 from flowwarden.sources.storage import fresh_folder, materialize
-from flowwarden.sources.tables import read_table, stream_table
-from flowwarden.sources.topics import FolderTopic
+from flowwarden.sources.tables import read_table, stream_deliveries, stream_table
+from flowwarden.sources.topics import FolderTopic, KafkaTopic
 from flowwarden.streaming.delivery_check import check_delivery
 from flowwarden.streaming.intake import InboxLoader, InboxPublisher
 from flowwarden.streaming.messages import MessageGate, ResentFilter
@@ -40,20 +41,21 @@ def infer_inbox_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of the inbox files that count, whose headers differ."""
     deliveries = read_table(spark, data_dir, "inbox_files", spread=True)
     published = _inbox_ledger(deliveries).where(F.col("status") == inbox.PUBLISHED)
-    return inbox.infer_columns(deliveries.join(published, "delivery_id", "semi"))
+    chosen = broadcast_if_few(published.select("delivery_id"), published.count())
+    return inbox.infer_columns(deliveries.join(chosen, "delivery_id", "semi"))
 
 
 def ingest_inbox_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the inbox into one typed flow table."""
     loader = InboxLoader(spark, fresh_folder(spark, "inbox-loader"))
-    return loader.catch_up(stream_table(spark, data_dir, "inbox_files", spread=True))
+    return loader.catch_up(stream_deliveries(spark, data_dir, "inbox_files"))
 
 
 def publish_flow_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every line of the inbox once, and describe the messages that the topic then holds."""
     topic = fresh_topic(spark, "source_file string", "line_no bigint")
     publisher = InboxPublisher(spark, fresh_folder(spark, "inbox-publisher"), topic)
-    publisher.catch_up(stream_table(spark, data_dir, "inbox_files", spread=True))
+    publisher.catch_up(stream_deliveries(spark, data_dir, "inbox_files"))
     return describe_messages(topic.read()).select(
         "source_file",
         "line_no",
@@ -73,7 +75,7 @@ def broker_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     brokers = spark.conf.get("spark.flowwarden.brokers", None)
     report = check_delivery(
-        stream_table(spark, data_dir, "inbox_files", spread=True),
+        stream_deliveries(spark, data_dir, "inbox_files"),
         KafkaTopic(spark, brokers) if brokers else fresh_topic(spark),
         fresh_folder(spark, "delivery-check"),
         max_messages=_BACKFILL_MESSAGES_PER_FILE * spark.sparkContext.defaultParallelism,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowwarden.jobs.capture_audit import audit_captures
 from flowwarden.operators import captures, flows
 from flowwarden.sources.storage import fresh_folder
-from flowwarden.sources.tables import read_table, stream_table
+from flowwarden.sources.tables import read_table, stream_deliveries, stream_table
 from flowwarden.streaming.intake import CaptureMeter
 from flowwarden.streaming.packets import HeavyDestinations, SensorFlows
 
@@ -42,7 +42,7 @@ def tcp_handshake_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def meter_capture_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stream of captures into flow CSV files, and read those files back."""
     meter = CaptureMeter(spark, fresh_folder(spark, "meter"), fresh_folder(spark, "inbox"))
-    return meter.catch_up(stream_table(spark, data_dir, "captures", spread=True)).drop("flow_id")
+    return meter.catch_up(stream_deliveries(spark, data_dir, "captures")).drop("flow_id")
 
 
 def stream_flows_across_captures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ one checkpoint, so a table is kept in the same job folder as the checkpoint that
 """
 
 import uuid
+from collections import deque
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,16 +16,21 @@ from flowwarden.sources.storage import StoragePath
 from flowwarden.sources.tables import small_table
 
 
-def write_once(parent: StoragePath, name: str, write: Callable[[str], None]) -> bool:
-    """Make the folder ``parent/name`` appear whole. Returns False if it was there already."""
-    if (parent / name).exists():
+def write_once(folder: StoragePath, write: Callable[[str], None]) -> bool:
+    """Make a folder appear whole or not at all. Returns False if it was there already."""
+    if folder.exists():
         return False
-    pending = parent / f"_pending-{uuid.uuid4().hex}"
+    pending = folder.parent / f"_pending-{uuid.uuid4().hex}"
     write(str(pending))
-    pending.rename(parent / name)
+    pending.rename(folder)
     return True
 
 
+def _numbers_after(prefix: str, folder: StoragePath) -> list[int]:
+    names = (name for name in folder.names() if name.startswith(prefix))
+    return sorted(int(name.removeprefix(prefix)) for name in names)
+
+
 class BatchTable:
     """An append-only table with one folder per batch."""
 
@@ -36,12 +42,20 @@ class BatchTable:
     def append(self, batch_id: int, rows: DataFrame, **options) -> bool:
         """Store a batch's rows. Returns False, and changes nothing, if the batch is a replay."""
         writer = rows.select(*StructType.fromDDL(self.schema).names).write.options(**options)
-        return write_once(self.folder, f"batch_id={batch_id}", writer.parquet)
+        return write_once(self.batch_folder(batch_id), writer.parquet)
+
+    def batch_folder(self, batch_id: int) -> StoragePath:
+        """Where one batch's rows lie."""
+        return self.folder / f"batch_id={batch_id}"
+
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        """The stored batches in order, or those ``before`` one."""
+        stored = _numbers_after("batch_id=", self.folder)
+        return stored if before is None else [number for number in stored if number < before]
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch stored."""
-        path = self.folder / f"batch_id={batch_id}"
-        return self.spark.read.schema(self.schema).parquet(str(path))
+        return self.spark.read.schema(self.schema).parquet(str(self.batch_folder(batch_id)))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those stored ``before`` a batch."""
@@ -56,12 +70,12 @@ class BatchTable:
         return rows if before is None else rows.where(F.col("batch_id") < before)
 
 
-class KeyedTable:
-    """A table with one row per key, to which each batch writes only what it changed.
+class CompactedTable:
+    """An append-only table that its job also reads in every batch. No batch may be left out.
 
-    Reading picks every key's latest version; filters on key columns reach the Parquet scan.
-    Every ``compact_every`` batches the whole table is written into a new generation, so a read
-    opens a bounded number of folders. Earlier generations are left to the retention policy.
+    Every ``compact_every`` batches the whole table is rewritten as the opening of a new
+    generation, so a read lists a bounded number of folders. The copy is ordered by ``cluster_by``
+    so that filters on it still skip files. Earlier generations are left to the retention policy.
     """
 
     def __init__(
@@ -69,77 +83,101 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        keys: Sequence[str],
+        cluster_by: str,
         compact_every: int = 500,
     ):
         self.spark = spark
         self.folder = StoragePath(spark, path)
         self.schema = schema
-        self.keys = list(keys)
+        self.cluster_by = cluster_by
         self.compact_every = compact_every
 
+    def append(self, batch_id: int, rows: DataFrame) -> bool:
+        """Store a batch's rows. Returns False, and changes nothing, if the batch is a replay."""
+        generation = self._generation_of(batch_id)
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            whole = self._current(self._generation_of(batch_id - 1), batch_id)
+            generation.append(batch_id - 1, whole.orderBy(self.cluster_by))
+        return generation.append(batch_id, rows)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return self._generation_of(batch_id).batch(batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a batch."""
+        generation = self._newest() if before is None else self._generation_of(before - 1)
+        return self._current(generation, before)
+
+    def _current(self, generation: BatchTable, before: int | None) -> DataFrame:
+        return generation.read(before)
+
+    def _generation_of(self, batch_id: int) -> BatchTable:
+        number = max(batch_id, 0) // self.compact_every
+        return BatchTable(self.spark, str(self.folder / f"generation-{number}"), self.schema)
+
+    def _newest(self) -> BatchTable:
+        """The last generation whose opening copy is complete."""
+        number = max(_numbers_after("generation-", self.folder), default=0)
+        first_batch = number * self.compact_every
+        last = self._generation_of(first_batch)
+        is_open = last.batch_folder(first_batch - 1).exists()
+        return last if is_open else self._generation_of(first_batch - 1)
+
+
+class KeyedTable(CompactedTable):
+    """A table with one row per key, to which each batch writes only what it changed.
+
+    Reading picks every key's latest version. Filters on key columns reach the Parquet scan, and
+    the table is clustered by the first of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **options):
+        super().__init__(spark, path, f"{schema}, _removed boolean", keys[0], **options)
+        self.keys = keys
+
     def merge(self, batch_id: int, upserts: DataFrame, removals: DataFrame | None = None) -> bool:
         """Remove some keys, then insert or replace others. Returns False for a replayed batch."""
-        names = StructType.fromDDL(self.schema).names
-        changes = upserts.select(*names, F.lit(False).alias("_removed"))
+        changes = upserts.withColumn("_removed", F.lit(False))
         if removals is not None:
             tombstones = removals.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        number, place = divmod(max(batch_id, 0), self.compact_every)
-        generation = self._generation(number)
-        if number and not place:
-            whole = self.read(before=batch_id).withColumn("_removed", F.lit(False))
-            generation.append(batch_id - 1, whole)
-        return generation.append(batch_id, changes)
+        return self.append(batch_id, changes)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a batch."""
-        number = self._newest() if before is None else max(before - 1, 0) // self.compact_every
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"), "_removed")
-        return (
-            self._generation(number)
-            .read_numbered(before)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1 AND NOT _removed")
-            .drop("_age", "_removed", "batch_id")
-        )
-
-    def _generation(self, number: int) -> BatchTable:
-        path = str(self.folder / f"generation-{number}")
-        return BatchTable(self.spark, path, f"{self.schema}, _removed boolean")
-
-    def _newest(self) -> int:
-        """The last generation whose opening copy of the table is complete."""
-        names = [name for name in self.folder.names() if name.startswith("generation-")]
-        last = max((int(name.removeprefix("generation-")) for name in names), default=0)
-        opening = self._generation(last).folder / f"batch_id={last * self.compact_every - 1}"
-        return last if last == 0 or opening.exists() else last - 1
+        return super().read(before).drop("_removed")
+
+    def _current(self, generation: BatchTable, before: int | None) -> DataFrame:
+        versions = generation.read_numbered(before)
+        if len(generation.batch_ids(before)) > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"), "_removed")
+            versions = versions.withColumn("_age", F.row_number().over(newest_first))
+            versions = versions.where("_age = 1")
+        return versions.where("NOT _removed").drop("_age", "batch_id")
 
 
 class SnapshotTable:
     """A table that every batch rewrites whole.
 
-    Batches take turns between two folders, so the previous snapshot stays readable, also for a
-    replayed batch, while the next one is written.
+    The last few snapshots stay, for slow readers and for a replayed batch. An instance deletes
+    only snapshots that it wrote itself, so each restart leaves a few to the retention policy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.schema = schema
-        self.slots = [StoragePath(spark, path) / name for name in ("even", "odd")]
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 10):
+        self.snapshots = BatchTable(spark, path, schema)
+        self.keep = keep
+        self._written: deque[int] = deque()
 
-    def replace(self, batch_id: int, rows: DataFrame) -> None:
-        slot = self.slots[batch_id % 2]
-        rows.write.parquet(str(slot), mode="overwrite")
-        (slot / "_BATCH").write_text(str(batch_id))
+    def replace(self, batch_id: int, rows: DataFrame) -> bool:
+        """Store a batch's snapshot. Returns False, and changes nothing, for a replayed batch."""
+        if not self.snapshots.append(batch_id, rows):
+            return False
+        self._written.append(batch_id)
+        if len(self._written) > self.keep:
+            self.snapshots.batch_folder(self._written.popleft()).delete()
+        return True
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The latest complete snapshot, or the latest one ``before`` a batch."""
-        complete = {}
-        for slot in self.slots:
-            marker = (slot / "_BATCH").read_text() if (slot / "_BATCH").exists() else ""
-            if marker and (before is None or int(marker) < before):
-                complete[int(marker)] = slot
-        if not complete:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(str(complete[max(complete)]))
+        """The latest snapshot, or the latest one ``before`` a batch."""
+        batch_ids = self.snapshots.batch_ids(before)
+        return self.snapshots.batch(batch_ids[-1]) if batch_ids else self.snapshots.read(before)

@@ -52,7 +52,8 @@ class DropFolder:
         return self._deliveries(archive_ingested(reader, consumed_dir))
 
     def _deliveries(self, reader) -> DataFrame:
-        reader = reader.format("binaryFile").schema(_BINARY_FILES)
+        # A file may be withdrawn, or moved to the archive, between its listing and its reading.
+        reader = reader.format("binaryFile").schema(_BINARY_FILES).options(ignoreMissingFiles=True)
         files = reader.option("pathGlobFilter", f"*{self.suffix}").load(self.path)
         return files.select(
             F.xxhash64(scanned_file(), "modificationTime", "length").alias("delivery_id"),

@@ -20,6 +20,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self.spark, f"{self.location.rstrip('/')}/{name}")
 
+    @property
+    def parent(self) -> "StoragePath":
+        return StoragePath(self.spark, self._open()[1].getParent().toString())
+
     def _open(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -54,6 +58,11 @@ class StoragePath:
         if not file_system.rename(source, destination):
             raise OSError(f"Could not rename {self} to {target}")
 
+    def delete(self) -> None:
+        """Remove a folder. Only for folders that the caller wrote itself in this run."""
+        file_system, path = self._open()
+        file_system.delete(path, True)
+
     def read_text(self) -> str:
         file_system, path = self._open()
         stream = file_system.open(path)

@@ -55,9 +55,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one table of a data folder as a stream, in batches sized to the cluster."""
     batch_bytes = spark.sparkContext.defaultParallelism * _SPLITS_PER_CORE_AND_BATCH * _SPLIT_BYTES
+    return _stream(spark, data_dir, name, spread, maxBytesPerTrigger=batch_bytes)
+
+
+def stream_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of delivered files as a stream whose batches take all that has been stored.
+
+    Which delivery of a path counts depends on the order of arrival, and a table's files are in no
+    order, so a backlog must not be cut into batches by size.
+    """
+    return _stream(spark, data_dir, name, spread=True)
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str, spread: bool, **options) -> DataFrame:
     # A file stream wants a folder or a pattern; the braces make a lone file a pattern.
     pattern = f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
-    rows = stream_parquet(spark, pattern, TABLE_SCHEMAS[name], maxBytesPerTrigger=batch_bytes)
+    rows = stream_parquet(spark, pattern, TABLE_SCHEMAS[name], **options)
     return _spread(rows, table_path(data_dir, name)) if spread else rows
 
 

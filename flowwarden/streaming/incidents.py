@@ -13,7 +13,7 @@ from flowwarden.functions.times import MICROSECOND, micros_between
 from flowwarden.operators import incidents
 from flowwarden.operators.incidents import ATTACK_KEYS, HOST_PAIR, INCIDENT_GAP, SCAN_HORIZON
 from flowwarden.operators.joins import join_per_key
-from flowwarden.sources.batch_tables import BatchTable, KeyedTable
+from flowwarden.sources.batch_tables import CompactedTable, KeyedTable
 from flowwarden.streaming.job import BatchwiseJob, cached
 from flowwarden.streaming.neighbourhood import Neighbourhood
 
@@ -31,7 +31,7 @@ class IncidentTracker(BatchwiseJob):
             self.path("incidents"),
             f"{_ATTACK}, started_at timestamp, ended_at timestamp, flow_count bigint, "
             "port_count bigint, max_confidence double, ports array<int>",
-            keys=[*ATTACK_KEYS, "started_at", "ended_at"],
+            keys=["ended_at", "started_at", *ATTACK_KEYS],
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,17 +67,18 @@ class ScanFollowUps(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = SCAN_HORIZON):
         super().__init__(spark, folder)
         self.horizon = horizon
-        self.moments = BatchTable(
+        self.moments = CompactedTable(
             spark,
             self.path("moments"),
             f"{_ATTACK}, processed_at timestamp, flow_count bigint, period bigint",
+            cluster_by="processed_at",
         )
         self.table = KeyedTable(
             spark,
             self.path("follow_ups"),
             f"{_ATTACK}, period bigint, attack_count bigint, first_attack_at timestamp, "
             "last_attack_at timestamp, first_scan_at timestamp",
-            keys=[*ATTACK_KEYS, "period"],
+            keys=["period", *ATTACK_KEYS],
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

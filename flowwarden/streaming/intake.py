@@ -18,9 +18,10 @@ from flowwarden.functions.text import quoted
 from flowwarden.operators import captures, inbox
 from flowwarden.operators.deliveries import FAILED
 from flowwarden.operators.flows import IDLE_TIMEOUT, METERED_SCHEMA, meter_flows, with_flow_id
+from flowwarden.operators.joins import broadcast_if_few
 from flowwarden.operators.messages import encode_flows
 from flowwarden.schema import FEATURES
-from flowwarden.sources.batch_tables import BatchTable, write_once
+from flowwarden.sources.batch_tables import BatchTable, CompactedTable, write_once
 from flowwarden.sources.day_files import CSV_OUTPUT, write_flow_csv
 from flowwarden.sources.drop_folders import DropFolder
 from flowwarden.sources.storage import StoragePath
@@ -45,10 +46,11 @@ class FileIntake(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.watched: DropFolder | None = None
-        self.ledger = BatchTable(
+        self.ledger = CompactedTable(
             spark,
             self.path("ledger"),
             f"{_DELIVERY}, status string, error string, {self.ledger_counts}",
+            cluster_by="file_path",
         )
         self.archive = BatchTable(spark, self.path("archive"), f"{_DELIVERY}, content binary")
         self.quarantine = BatchTable(
@@ -84,17 +86,18 @@ class FileIntake(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.ledger.read(before=batch_id)
         taken = earlier.where(F.col("status") == self.accepted)
-        arrived = self._with_repaired(batch, earlier, taken)
-        with cached(arrived.withColumn("content", F.col("content").cast("binary"))) as deliveries:
-            with cached(self.inspect(deliveries)) as inspected:
-                self.ledger.append(batch_id, self.decide(inspected, taken))
-            verdicts = self.ledger.batch(batch_id).select("delivery_id", "status", "error")
-            files = deliveries.join(verdicts, "delivery_id")
-            self.archive.append(batch_id, files.where(F.col("status") == self.accepted))
-            counts = dict(verdicts.groupBy("status").count().collect())
-            if FAILED in counts:
-                self.quarantine.append(batch_id, files.where(F.col("status") == FAILED))
-                log.warning("%d files failed; see %s", counts[FAILED], self.quarantine.folder)
+        deliveries = self._with_repaired(batch, earlier, taken)
+        with cached(self.inspect(deliveries)) as inspected:
+            self.ledger.append(batch_id, self.decide(inspected, taken))
+        verdicts = self.ledger.batch(batch_id).select("delivery_id", "status", "error")
+        counts = dict(verdicts.groupBy("status").count().collect())
+        files = deliveries.withColumn("content", F.col("content").cast("binary"))
+        for status, table in ((self.accepted, self.archive), (FAILED, self.quarantine)):
+            if status in counts:
+                chosen = broadcast_if_few(verdicts.where(F.col("status") == status), counts[status])
+                table.append(batch_id, files.join(chosen, "delivery_id"))
+        if FAILED in counts:
+            log.warning("%d files failed; see %s", counts[FAILED], self.quarantine.folder)
         log.info("Batch %d: %s", batch_id, counts)
         if self.accepted in counts:
             self.consume(self.archive.batch(batch_id), batch_id)
@@ -162,11 +165,12 @@ class CaptureMeter(CaptureIntake):
     def hand_over(self, flows: DataFrame, batch_id: int) -> None:
         # Files are finished in the outbox and then renamed, so the inbox never shows half a file
         # and a replay moves only what is still waiting. Both must be on one file system.
-        batch, lines = f"batch-{batch_id}", flows.withColumn(_ORIGIN, F.url_encode(_ORIGIN))
-        write_once(self.outbox, batch, lambda path: write_flow_csv(lines, path))
-        for name in (self.outbox / batch).names():
+        outbox = self.outbox / f"batch-{batch_id}"
+        lines = flows.withColumn(_ORIGIN, F.url_encode(_ORIGIN))
+        write_once(outbox, lambda path: write_flow_csv(lines, path))
+        for name in outbox.names():
             if name.endswith(inbox.SUFFIX):
-                (self.outbox / batch / name).rename(self.inbox / f"flows-{batch_id}-{name}")
+                (outbox / name).rename(self.inbox / f"flows-{batch_id}-{name}")
 
     def result(self) -> DataFrame:
         """The flows of the meter's files that lie in the inbox."""

@@ -93,7 +93,8 @@ class SummaryJob(StreamJob):
         return writer.outputMode("complete").foreachBatch(self.emit)
 
     def emit(self, summary: DataFrame, batch_id: int) -> None:
-        self.table.replace(batch_id, summary)
+        if not self.table.replace(batch_id, summary):
+            advance_state(summary)
         if self.console_rows:
             print(f"{self.name} after batch {batch_id}")
             self.result().show(self.console_rows, truncate=False)
@@ -120,8 +121,7 @@ class UpsertJob(StreamJob):
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         if not self.table.merge(batch_id, changed):
-            # The table has this batch already, but the state only advances if the batch is run.
-            changed.write.format("noop").mode("append").save()
+            advance_state(changed)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -138,6 +138,11 @@ class BatchwiseJob(StreamJob):
         return stream.writeStream.foreachBatch(self.process)
 
 
+def advance_state(batch: DataFrame) -> None:
+    """Run a replayed batch whose output is stored already, since that is what commits its state."""
+    batch.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows at hand while they are read several times."""

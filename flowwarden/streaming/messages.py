@@ -12,7 +12,7 @@ from flowwarden.operators.messages import check_messages, project_payload
 from flowwarden.schema import MESSAGE_SCHEMA
 from flowwarden.sources.batch_tables import BatchTable
 from flowwarden.streaming.copies import first_copies
-from flowwarden.streaming.job import BatchwiseJob, SummaryJob, cached
+from flowwarden.streaming.job import BatchwiseJob, SummaryJob, advance_state, cached
 
 
 class MessageGate(BatchwiseJob):
@@ -63,13 +63,12 @@ class ResentFilter(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
-            # The state advances only if the batch is run, also when both tables have it already.
-            rows.count()
             tallies = rows.groupBy("source_file").agg(
                 F.count_if(F.isnull("payload")).alias("received"), F.count("payload").alias("kept")
             )
             self.passed.append(batch_id, rows.where("payload IS NOT NULL"))
-            self.tallies.append(batch_id, tallies)
+            if not self.tallies.append(batch_id, tallies):
+                advance_state(rows)
 
     def result(self) -> DataFrame:
         return (

@@ -47,14 +47,14 @@ class SensorFlows(BatchwiseJob):
             "last_packet struct<ts: timestamp, source_file: string, packet_no: bigint>, "
             "tcp_flags int, low_packets bigint, high_packets bigint, low_bytes bigint, "
             "high_bytes bigint, file_count bigint, greatest_file string",
-            keys=["source_file", "packet_no", "ts", "last_ts"],
+            keys=["last_ts", "ts", "source_file", "packet_no"],
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.packets.append(batch_id, batch)
         new = with_connection(self.packets.batch(batch_id))
         with cached(self._reopened(new, batch_id)) as reopened:
-            packets = new.unionByName(self._packets_of(reopened.where("NOT continued"), batch_id))
+            packets = self._with_packets_of(new, reopened.where("NOT continued"), batch_id)
             runs = _as_runs(packets).unionByName(
                 reopened.where("continued").drop("continued"), allowMissingColumns=True
             )
@@ -85,17 +85,19 @@ class SensorFlows(BatchwiseJob):
         )
         return join_per_key(touched.select(*stored.columns), verdicts, _SENSOR_CONNECTION)
 
-    def _packets_of(self, flows: DataFrame, batch_id: int) -> DataFrame:
-        """The stored packets of flows that, within each connection, follow one another."""
-        bounds = flows.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("last_ts"))).dropna()
-        during = Neighbourhood(bounds.collect()).overlaps("ts")
+    def _with_packets_of(self, new: DataFrame, flows: DataFrame, batch_id: int) -> DataFrame:
+        """Add the stored packets of flows that, within each connection, follow one another."""
+        start, end = flows.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("last_ts"))).first()
+        if start is None:
+            return new
+        during = Neighbourhood([(start, end)]).overlaps("ts")
         packets = with_connection(self.packets.read(before=batch_id).where(during))
         extents = flows.groupBy(*_SENSOR_CONNECTION).agg(
             F.min(F.struct(*_PACKET_ORDER)).alias("first"), F.max("last_packet").alias("last")
         )
         inside = F.struct(*_PACKET_ORDER).between(F.col("first"), F.col("last"))
         candidates = join_per_key(packets, extents, _SENSOR_CONNECTION)
-        return candidates.where(inside).select(*packets.columns)
+        return new.unionByName(candidates.where(inside).select(*new.columns))
 
     def _assemble(self, runs: DataFrame) -> DataFrame:
         placed = cut_into_flows(runs, "sensor", _PACKET_ORDER, self.idle_timeout, "last_ts")

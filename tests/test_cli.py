@@ -38,7 +38,13 @@ def test_commands_chain_from_captures_to_an_archive(spark, small_data_dir, tmp_p
     run("publish", inbox, tmp_path / "publisher", *topic, *CATCH_UP)
     run("detect", bundle, out, *topic, *CATCH_UP)
     run("archive", out / "predictions/log", tmp_path / "archive")
+    run("follow", "timeline", out / "predictions/log", tmp_path / "timeline", *CATCH_UP)
+    run("show", "timeline", tmp_path / "timeline", "--output", tmp_path / "minutes")
+    run("decode", captures, "--output", tmp_path / "packets")
 
+    minutes = spark.read.parquet(str(tmp_path / "minutes")).collect()
+    assert sum(row.flow_count for row in minutes) == 2
+    assert spark.read.parquet(str(tmp_path / "packets")).count() == 2
     assert FolderTopic(spark, str(tmp_path / "topic")).read().count() == 2
     archived = spark.read.parquet(str(tmp_path / "archive"))
     assert sorted(row.protocol for row in archived.collect()) == [6, 17]

@@ -42,7 +42,9 @@ def test_results_are_the_same_with_and_without_slices(spark, keys, min_slice_row
 
 
 def test_no_task_gets_a_whole_hot_group(spark, configure):
-    rows = table(spark, skewed_rows(30_000), SCHEMA)
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 999)) AS key", "timestamp_micros(5) AS time", "id AS no"
+    )
     groups = OrderedGroups.of(rows, ["key"], ["time", "no"]).look_back(n=sum_before(F.lit(1)))
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     placed = groups.rows.select("key", "n", F.spark_partition_id().alias("task")).collect()

@@ -80,5 +80,5 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, co
 
 def test_filters_on_the_key_of_a_keyed_table_reach_its_files(spark, tmp_path, plan_of):
     stored = KeyedTable(spark, str(tmp_path), "day int, n int", ["day"])
-    stored.merge(0, table(spark, [(1, 1)], stored.schema))
+    stored.merge(0, table(spark, [(1, 1)], "day int, n int"))
     assert "GreaterThan(day,5)" in plan_of(stored.read().where("day > 5"))

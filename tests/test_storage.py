@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from flowwarden.sources.batch_tables import BatchTable, KeyedTable, SnapshotTable
+from flowwarden.sources.batch_tables import BatchTable, CompactedTable, KeyedTable, SnapshotTable
 from flowwarden.sources.storage import StoragePath, fresh_folder, shared_folder
 from flowwarden.sources.tables import collect_at_most
 from tests.builders import table
@@ -60,6 +60,17 @@ def test_a_batch_appears_whole_or_not_at_all_and_only_once(spark, tmp_path):
     assert (stored.read().count(), stored.read(before=1).count()) == (2, 1)
 
 
+def test_compaction_keeps_every_row_and_survives_a_crash_before_its_copy(spark, tmp_path):
+    stored = CompactedTable(spark, str(tmp_path), SCHEMA, cluster_by="value", compact_every=2)
+    for batch_id in range(4):
+        stored.append(batch_id, table(spark, [("a", batch_id)] * 2, SCHEMA))
+    (tmp_path / "generation-2" / "_pending-crashed").mkdir(parents=True)
+    assert_same_rows(stored.read(), [("a", value) for value in range(4)] * 2)
+    stored.append(4, table(spark, [("b", 4)], SCHEMA))
+    assert (stored.read().count(), stored.read(before=3).count()) == (9, 6)
+    assert_same_rows(stored.batch(3), [("a", 3)] * 2)
+
+
 def test_a_keyed_table_keeps_the_latest_versions_across_compactions(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2)
     batches = [
@@ -80,11 +91,12 @@ def test_a_keyed_table_keeps_the_latest_versions_across_compactions(spark, tmp_p
     assert all("generation-2" in path for path in stored.read().inputFiles())
 
 
-def test_a_snapshot_survives_the_failure_of_the_next(spark, tmp_path):
-    stored = SnapshotTable(spark, str(tmp_path), SCHEMA)
-    for batch_id in range(3):
-        stored.replace(batch_id, table(spark, [("a", batch_id)], SCHEMA))
-    assert_same_rows(stored.read(before=2), [("a", 1)])
-    with pytest.raises(PySparkException):
-        stored.replace(3, spark.range(1).selectExpr("'a' AS key", "int(1 / id) AS value"))
-    assert_same_rows(stored.read(), [("a", 2)])
+def test_a_snapshot_table_deletes_only_old_snapshots_of_its_own(spark, tmp_path):
+    earlier_run, stored = (SnapshotTable(spark, str(tmp_path), SCHEMA, keep=2) for _ in range(2))
+    assert stored.read().isEmpty()
+    for batch_id, writer in enumerate([earlier_run, stored, stored, stored]):
+        assert writer.replace(batch_id, table(spark, [("a", batch_id)], SCHEMA))
+    assert not stored.replace(3, table(spark, [], SCHEMA))
+    assert stored.snapshots.batch_ids() == [0, 2, 3]
+    assert_same_rows(stored.read(), [("a", 3)])
+    assert_same_rows(stored.read(before=3), [("a", 2)])
