@@ -13,6 +13,7 @@ from flowwarden.jobs.preparation import prepare_training_table
 from flowwarden.jobs.replay import replay_flows
 from flowwarden.jobs.training import flows_to_model_bundle, train_and_evaluate
 from flowwarden.models.bundle import load_model_bundle
+from flowwarden.models.export import export_model_tables
 from flowwarden.models.selection import tune_forest, tuning_leaderboard
 from flowwarden.models.training import train_forest, train_logistic
 from flowwarden.operators.captures import decode_packets
@@ -89,6 +90,11 @@ def _tune(spark: SparkSession, options: Options) -> None:
     _deliver(tuning_leaderboard(results), options)
 
 
+def _export(spark: SparkSession, options: Options) -> None:
+    """Write a saved forest, and a linear model if given, as the model tables of a data folder."""
+    export_model_tables(spark, options.data_dir, options.forest, options.linear)
+
+
 def _replay(spark: SparkSession, options: Options) -> None:
     """Publish labelled flows as live messages."""
     replay_flows(_flows(spark, options), _topic(spark, options))
@@ -240,6 +246,8 @@ def build_parser() -> argparse.ArgumentParser:
     tune = command(_tune, "", "flows output")
     tune.add_argument("--depths", type=int, nargs="+", default=[8, 10, 12])
     tune.add_argument("--trees", type=int, nargs="+", default=[50, 100, 150])
+    export = command(_export, "forest data_dir")
+    export.add_argument("--linear", help="the bundle of a logistic model")
     command(_replay, "", "flows topic")
     archive = command(_archive, "log archive")
     archive.add_argument("--dates", type=date.fromisoformat, nargs="+", help="default: all")

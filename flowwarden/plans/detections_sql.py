@@ -49,7 +49,7 @@ STREAM_ATTACK_INCIDENTS = f"""
                                      ORDER BY processed_at)
     ),
     numbered AS (
-        SELECT *, count(*) FILTER (opens) OVER attack AS incident
+        SELECT *, sum(if(opens, 1, 0)) OVER attack AS incident
         FROM marked WINDOW attack AS (PARTITION BY src_ip, dst_ip, predicted_class
                                       ORDER BY processed_at)
     )

@@ -17,7 +17,7 @@ def _placed_packets(scope: str) -> str:
                               ORDER BY ts, source_file, packet_no)
     ),
     numbered AS (
-        SELECT *, count(*) FILTER (opens) OVER so_far AS flow
+        SELECT *, (sum(opens::INTEGER) OVER so_far)::BIGINT AS flow
         FROM marked
         WINDOW so_far AS (ORDER BY {scope}, protocol, endpoints, ts, source_file, packet_no)
     ),

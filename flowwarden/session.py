@@ -24,6 +24,12 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process and not on a cluster."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply for a while those of the ``settings`` that the session leaves open."""

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowwarden.session import is_local
+
 
 @dataclass(frozen=True)
 class StoragePath:
@@ -88,7 +90,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not (context.master == "local" or context.master.startswith("local[")):
+        if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="flowwarden-")
     if context.getCheckpointDir() is None:

@@ -7,19 +7,27 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flowwarden.session import preferring
+from flowwarden.session import is_local, preferring
 from flowwarden.sources.batch_tables import KeyedTable, SnapshotTable
 
 DEFAULT_TRIGGER = "5 seconds"
 AVAILABLE_NOW = "available-now"
 
-# Late rows always count, so state never expires; it has to live on disk and not on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How a query keeps its state unless the session says otherwise.
+
+    Late rows always count, so state never expires and has to live on disk, not on the heap. Its
+    number of partitions is fixed at the first start, and each of them costs time in every batch.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(cores, 200)),
+    }
 
 
 class StreamJob(ABC):
@@ -44,7 +52,7 @@ class StreamJob(ABC):
         """Start or resume the job: at an interval, or with `AVAILABLE_NOW` just to catch up."""
         when = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
         writer = self.writer(stream).option("checkpointLocation", self.path("checkpoint"))
-        with preferring(stream.sparkSession, _STATE_ON_DISK):
+        with preferring(stream.sparkSession, _state_settings(self.spark)):
             return writer.trigger(**when).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from flowwarden.session import preferring
 from flowwarden.sources.batch_tables import BatchTable, CompactedTable, KeyedTable, SnapshotTable
 from flowwarden.sources.storage import StoragePath, fresh_folder, shared_folder
 from flowwarden.sources.tables import collect_at_most
@@ -34,6 +35,14 @@ def test_the_clusters_shared_folder_is_used_and_never_guessed():
     assert shared_folder(laptop) == shared_folder(laptop)
 
 
+def test_preferred_settings_yield_to_the_session_and_do_not_last(spark, configure):
+    chosen, left_open = "spark.sql.files.maxRecordsPerFile", "spark.sql.files.minPartitionNum"
+    configure({chosen: "5"})
+    with preferring(spark, {chosen: "7", left_open: "7"}):
+        assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("5", "7")
+    assert (spark.conf.get(chosen), spark.conf.get(left_open, None)) == ("5", None)
+
+
 def test_a_table_that_should_be_small_is_never_cut(spark):
     assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):
