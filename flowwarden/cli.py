@@ -21,7 +21,7 @@ from flowwarden.operators.cleaning import usable_flows
 from flowwarden.operators.profiling import query_flows
 from flowwarden.operators.splitting import train_test_split
 from flowwarden.schema import PREDICTION_SCHEMA
-from flowwarden.session import build_session
+from flowwarden.session import SQL_DEFAULTS, build_session, preferring
 from flowwarden.sources.day_files import read_day_files
 from flowwarden.sources.drop_folders import read_captures
 from flowwarden.sources.tables import read_flows_parquet, stream_parquet
@@ -225,6 +225,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="flowwarden", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
     commands, shared = parser.add_subparsers(required=True, metavar="command"), _shared_options()
 
     def command(run: Callable, positionals: str, groups: str = "") -> argparse.ArgumentParser:
@@ -267,4 +268,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flowwarden").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(), options)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    spark = SparkSession.getActiveSession() or build_session(settings)
+    with preferring(spark, SQL_DEFAULTS):
+        options.run(spark, options)

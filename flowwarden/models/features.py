@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.classes import class_index, predicted_category
@@ -45,8 +45,14 @@ def assemble_features(flows: DataFrame, features: Sequence[str] | None = None) -
     return flows.withColumn("features", feature_array(features or feature_columns(flows)))
 
 
+def feature_vector(features: Sequence[str]) -> Column:
+    """The same values as an MLlib vector. Unlike `assembler` it accepts dots in column names."""
+    size = {"ml_attr": {"num_attrs": len(features)}}
+    return array_to_vector(feature_array(features)).alias("features", metadata=size)
+
+
 def assembler(features: Sequence[str]) -> VectorAssembler:
-    """The pipeline stage that does what `assemble_features` does, giving an MLlib vector."""
+    """The stage that builds `feature_vector` for those who use a saved pipeline on its own."""
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
 
 
@@ -63,7 +69,6 @@ def scale_features(flows: DataFrame, train: DataFrame) -> DataFrame:
     features = feature_columns(train)
     if train.isEmpty():
         return flows.withColumn("scaled_features", F.lit([0.0] * len(features)))
-    vector = array_to_vector(feature_array(features))
-    fitted = scaler().fit(train.select(vector.alias("features")))
-    scaled = fitted.transform(flows.withColumn("features", vector)).drop("features")
+    fitted = scaler().fit(train.select(feature_vector(features)))
+    scaled = fitted.transform(flows.select("*", feature_vector(features))).drop("features")
     return scaled.withColumn("scaled_features", vector_to_array("scaled_features"))

@@ -7,16 +7,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from flowwarden.models.matrices import as_matrix, matrix_column
 from flowwarden.models.scoring import Classifier
-from flowwarden.sources.tables import collect_at_most, read_table
+from flowwarden.sources.storage import StoragePath
+from flowwarden.sources.tables import collect_at_most, read_table, table_path
 
 # A model travels to every task, so its size is checked when it is loaded.
 MAX_MODELS = 100
-MAX_FOREST_NODES = 2_000_000
+MAX_FOREST_BYTES = 32 << 20
 _ROWS_PER_WALK = 256
 # Linear scores are summed in units of this power of two. That loses no precision, and even the
 # largest finite feature cannot overflow before the greatest score has been subtracted.
@@ -135,24 +135,27 @@ class StoredLinearModel:
         return flows.withColumn(output, matrix_column(self.probabilities, self.features))
 
 
-def load_stored_models(spark: SparkSession, data_dir: str) -> dict[str, Classifier]:
-    """The models of a folder's ``model_bundles`` table by name.
+def read_model_bundles(spark: SparkSession, data_dir: str) -> dict[str, Row]:
+    """The rows of a folder's ``model_bundles`` table by model name."""
+    bundles = collect_at_most(read_table(spark, data_dir, "model_bundles"), MAX_MODELS, "models")
+    return {bundle.model_name: bundle for bundle in sorted(bundles)}
 
-    A bundle without intercepts is a forest, whose trees are in ``forest_trees``.
-    """
+
+def load_stored_models(spark: SparkSession, data_dir: str) -> dict[str, Classifier]:
+    """A folder's models by name. One without intercepts is the forest in ``forest_trees``."""
     models = {}
-    bundles = collect_at_most(read_table(spark, data_dir, "model_bundles"), MAX_MODELS, "models")
-    for name, features, labels, stds, coefficients, intercepts in sorted(bundles):
-        if intercepts:
-            models[name] = StoredLinearModel(name, features, labels, stds, coefficients, intercepts)
+    for name, bundle in read_model_bundles(spark, data_dir).items():
+        if bundle.intercepts:
+            models[name] = StoredLinearModel(*bundle)
         else:
-            trees = _fetch_trees(read_table(spark, data_dir, "forest_trees"))
-            models[name] = StoredForest.from_trees(name, features, labels, trees)
+            lists = bundle.feature_names, bundle.label_names
+            models[name] = StoredForest.from_trees(name, *lists, _fetch_trees(spark, data_dir))
     return models
 
 
-def _fetch_trees(trees: DataFrame) -> pa.ListArray:
-    nodes = trees.agg(F.sum(F.size("nodes"))).first()[0]
-    if not nodes or nodes > MAX_FOREST_NODES:
-        raise ValueError(f"A forest needs 1 to {MAX_FOREST_NODES} nodes, not {nodes or 0}")
-    return trees.toArrow().sort_by("tree_id")["nodes"].combine_chunks()
+def _fetch_trees(spark: SparkSession, data_dir: str) -> pa.ListArray:
+    _, size = StoragePath(spark, table_path(data_dir, "forest_trees")).size()
+    if size > MAX_FOREST_BYTES:
+        raise ValueError(f"A forest may take {MAX_FOREST_BYTES} bytes, but this one takes {size}")
+    trees = read_table(spark, data_dir, "forest_trees").toArrow()
+    return trees.sort_by("tree_id")["nodes"].combine_chunks()

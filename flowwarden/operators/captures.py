@@ -2,11 +2,12 @@
 
 A record's place in a capture depends on the lengths of all records before it, which SQL cannot
 express. Tasks therefore walk their captures in Python and read the header fields of all packets
-of a file at once with NumPy. Parallelism comes from the number of files.
+of a batch at once with NumPy. Parallelism comes from the number of files.
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,17 +31,18 @@ _MAGIC_NUMBERS = {
 }
 _FILE_HEADER, _RECORD_HEADER, _ETHERNET_HEADER = 24, 16, 14
 _MIN_IP_HEADER, _MIN_TCP_HEADER, _DATAGRAM_HEADER = 20, 20, 8
-_LINK_ETHERNET, _ETHER_TYPE_IPV4 = 1, 0x0800
+_LONGEST_HEADERS = 128
+_LINK_ETHERNET, _ETHER_TYPE_IPV4, _FRAGMENT_OFFSET = 1, 0x0800, 0x1FFF
 
 _DECODED = pa.schema(
     [
         ("capture_id", pa.int64()),
-        ("source_file", pa.string()),
         ("packet_no", pa.int64()),
-        ("micros", pa.int64()),
-        ("src_address", pa.int64()),
-        ("dst_address", pa.int64()),
+        ("source_file", pa.string()),
+        ("ts", pa.int64()),
+        ("src_ip", pa.int64()),
         ("src_port", pa.int32()),
+        ("dst_ip", pa.int64()),
         ("dst_port", pa.int32()),
         ("protocol", pa.int32()),
         ("payload_len", pa.int32()),
@@ -49,106 +51,131 @@ _DECODED = pa.schema(
 )
 
 
-class UnsoundCapture(ValueError):
-    """The file is not a whole classic pcap capture of an Ethernet link."""
+class _Layout(NamedTuple):
+    """Where a capture's records start and how to read them. An unsound one has an ``error``."""
 
+    starts: Sequence[int] = ()
+    big_endian: bool = False
+    ticks_per_microsecond: int = 1
+    error: str | None = None
 
-class _Records(NamedTuple):
-    starts: np.ndarray
-    byte_order: str
-    ticks_per_microsecond: int
 
-
-def _find_records(content: bytes) -> _Records:
+def _find_records(content: bytes) -> _Layout:
     if len(content) < _FILE_HEADER:
-        raise UnsoundCapture("the file header is incomplete")
+        return _Layout(error="the file header is incomplete")
     if content[:4] not in _MAGIC_NUMBERS:
-        raise UnsoundCapture("not a classic pcap file")
+        return _Layout(error="not a classic pcap file")
     byte_order, ticks = _MAGIC_NUMBERS[content[:4]]
     word_at = struct.Struct(byte_order + "I").unpack_from
     if word_at(content, 20)[0] != _LINK_ETHERNET:
-        raise UnsoundCapture("the link type is not Ethernet")
+        return _Layout(error="the link type is not Ethernet")
     starts, start, last_start = [], _FILE_HEADER, len(content) - _RECORD_HEADER
     while start <= last_start:
         starts.append(start)
         start += _RECORD_HEADER + word_at(content, start + 8)[0]
     if start != len(content):
-        raise UnsoundCapture("the last record is cut short")
-    return _Records(np.array(starts, dtype=np.int64), byte_order, ticks)
-
-
-def _read_packets(content: bytes) -> tuple[dict[str, np.ndarray], int]:
-    """The header fields of a capture's decodable packets, and its number of records."""
-    starts, byte_order, ticks = _find_records(content)
-
-    def read(layout: str, offsets: np.ndarray) -> np.ndarray:
-        """The unsigned number at each offset. Past the end it is junk, which is masked below."""
-        count = len(content) - np.dtype(layout).itemsize + 1
-        at_every_byte = np.ndarray((count,), layout, content, strides=(1,))
-        return at_every_byte[np.minimum(offsets, count - 1)].astype(np.int64)
-
-    ip = starts + _RECORD_HEADER + _ETHERNET_HEADER
-    version, ip_words = np.divmod(read("u1", ip), 16)
-    ip_header, protocol = ip_words * 4, read("u1", ip + 9)
-    transport, is_tcp = ip + ip_header, protocol == TCP
-    needed = _ETHERNET_HEADER + ip_header + np.where(is_tcp, _MIN_TCP_HEADER, _DATAGRAM_HEADER)
-    decodable = (
-        (read(byte_order + "u4", starts + 8) >= needed)
-        & (read(">u2", ip - 2) == _ETHER_TYPE_IPV4)
-        & (version == 4)
-        & (ip_header >= _MIN_IP_HEADER)
-        & (read(">u2", ip + 6) & 0x1FFF == 0)
-        & (is_tcp | (protocol == UDP) | (protocol == ICMP))
-    )
-    transport_header = np.where(is_tcp, read("u1", transport + 12) // 16 * 4, _DATAGRAM_HEADER)
-    seconds, fraction = read(byte_order + "u4", starts), read(byte_order + "u4", starts + 4)
-    fields = {
-        "packet_no": np.arange(1, len(starts) + 1),
-        "micros": seconds * 1_000_000 + fraction // ticks,
-        "src_address": read(">u4", ip + 12),
-        "dst_address": read(">u4", ip + 16),
-        "src_port": np.where(protocol == ICMP, 0, read(">u2", transport)),
-        "dst_port": np.where(protocol == ICMP, 0, read(">u2", transport + 2)),
-        "protocol": protocol,
-        "payload_len": np.maximum(read(">u2", ip + 2) - ip_header - transport_header, 0),
-        "tcp_flags": np.where(is_tcp, read("u1", transport + 13), 0),
-    }
-    return {name: values[decodable] for name, values in fields.items()}, len(starts)
+        return _Layout(error="the last record is cut short")
+    return _Layout(starts, byte_order == ">", ticks)
+
+
+class _Records:
+    """All records of a batch of captures, as arrays with one entry per record."""
+
+    def __init__(self, contents: pa.Array):
+        files = contents.to_pylist()
+        starts, big_endian, ticks, self.errors = zip(*map(_find_records, files), strict=True)
+        self.per_file = np.array([len(found) for found in starts])
+        self.file = np.repeat(np.arange(len(files)), self.per_file)
+        self.big_endian, self.ticks = np.take(big_endian, self.file), np.take(ticks, self.file)
+        # Fields are read before a record is known to hold them; the padding keeps that in range.
+        self.data = b"".join([*files, bytes(_LONGEST_HEADERS)])
+        file_starts = np.cumsum([0, *map(len, files)])
+        self.start = np.fromiter(chain(*starts), np.int64) + file_starts[self.file]
+        self.ip = self.start + _RECORD_HEADER + _ETHERNET_HEADER
+        self.ip_header = self._read("u1", self.ip) % 16 * 4
+        self.protocol = self._read("u1", self.ip + 9)
+
+    def _read(self, kind: str, offsets: np.ndarray) -> np.ndarray:
+        count = len(self.data) - np.dtype(kind).itemsize + 1
+        at_every_byte = np.ndarray((count,), kind, self.data, strides=(1,))
+        return at_every_byte[offsets].astype(np.int64)
+
+    def _header_word(self, offset: int) -> np.ndarray:
+        offsets = self.start + offset
+        return np.where(self.big_endian, self._read(">u4", offsets), self._read("<u4", offsets))
+
+    def decodable(self) -> np.ndarray:
+        """Which records hold the whole headers of an IPv4 TCP, UDP or ICMP packet."""
+        transport_header = np.where(self.protocol == TCP, _MIN_TCP_HEADER, _DATAGRAM_HEADER)
+        return (
+            (self._header_word(8) >= _ETHERNET_HEADER + self.ip_header + transport_header)
+            & (self._read(">u2", self.ip - 2) == _ETHER_TYPE_IPV4)
+            & (self._read("u1", self.ip) // 16 == 4)
+            & (self.ip_header >= _MIN_IP_HEADER)
+            & (self._read(">u2", self.ip + 6) & _FRAGMENT_OFFSET == 0)
+            & np.isin(self.protocol, (ICMP, TCP, UDP))
+        )
+
+    def fields(self) -> dict[str, np.ndarray]:
+        """The header fields, which mean nothing for a record that is not `decodable`."""
+        transport = self.ip + self.ip_header
+        is_tcp, has_ports = self.protocol == TCP, self.protocol != ICMP
+        tcp_header = self._read("u1", transport + 12) // 16 * 4
+        headers = self.ip_header + np.where(is_tcp, tcp_header, _DATAGRAM_HEADER)
+        in_earlier_files = np.cumsum(self.per_file) - self.per_file
+        return {
+            "packet_no": np.arange(len(self.file)) - in_earlier_files[self.file] + 1,
+            "ts": self._header_word(0) * 1_000_000 + self._header_word(4) // self.ticks,
+            "src_ip": self._read(">u4", self.ip + 12),
+            "src_port": self._read(">u2", transport) * has_ports,
+            "dst_ip": self._read(">u4", self.ip + 16),
+            "dst_port": self._read(">u2", transport + 2) * has_ports,
+            "protocol": self.protocol,
+            "payload_len": np.maximum(self._read(">u2", self.ip + 2) - headers, 0),
+            "tcp_flags": self._read("u1", transport + 13) * is_tcp,
+        }
 
 
 def _decode_captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for capture_id, file_path, content in zip(*batch.columns, strict=True):
-            try:
-                packets, _ = _read_packets(content.as_py())
-            except UnsoundCapture:
-                continue
-            count = len(packets["packet_no"])
-            origin = {
-                "capture_id": pa.repeat(capture_id, count),
-                "source_file": pa.repeat(file_path, count),
-            }
-            yield pa.RecordBatch.from_pydict(origin | packets, _DECODED)
-
-
-def _inspect(content: bytes) -> dict:
-    try:
-        packets, records = _read_packets(content)
-    except UnsoundCapture as problem:
-        return {"error": str(problem)}
-    count = len(packets["packet_no"])
-    error = None if count else "no IPv4 TCP, UDP or ICMP packet"
-    return {"error": error, "packet_count": count, "skipped_count": records - count}
+        records = _Records(batch["content"])
+        origin = {
+            "capture_id": batch["capture_id"].take(records.file),
+            "source_file": batch["file_path"].take(records.file),
+        }
+        packets = pa.RecordBatch.from_pydict(origin | records.fields(), _DECODED)
+        yield packets.filter(records.decodable())
 
 
 def _inspect_all(contents: pa.Array) -> pa.Array:
-    fields = {"error": pa.string(), "packet_count": pa.int64(), "skipped_count": pa.int64()}
-    return pa.array([_inspect(content.as_py()) for content in contents], pa.struct(fields))
+    records = _Records(contents)
+    packets = np.bincount(records.file[records.decodable()], minlength=len(contents))
+    errors = [
+        error or (None if count else "no IPv4 TCP, UDP or ICMP packet")
+        for error, count in zip(records.errors, packets, strict=True)
+    ]
+    return pa.StructArray.from_arrays(
+        [pa.array(errors, pa.string()), packets, records.per_file - packets],
+        ["error", "packet_count", "skipped_count"],
+    )
 
 
-def _dotted(address: str) -> Column:
-    octets = (f"string(shiftright({address}, {shift}) & 255)" for shift in (24, 16, 8, 0))
-    return F.expr(f"concat_ws('.', {', '.join(octets)})")
+def decode_headers(captures: DataFrame) -> DataFrame:
+    """`decode_packets` with the addresses as numbers, which are cheaper to shuffle and sort."""
+    watched = captures.where(is_watched(SUFFIX)).select("capture_id", "file_path", "content")
+    decoded = watched.mapInArrow(_decode_captures, from_arrow_schema(_DECODED))
+    return decoded.withColumn("ts", F.timestamp_micros("ts"))
+
+
+def with_dotted_addresses(rows: DataFrame) -> DataFrame:
+    """Write the numbers in ``src_ip`` and ``dst_ip`` as dotted text."""
+
+    def dotted(address: str) -> Column:
+        texts = "cast(sequence(0, 255) AS array<string>)"
+        octets = (f"{texts}[shiftright({address}, {shift}) & 255]" for shift in (24, 16, 8, 0))
+        return F.expr(f"concat_ws('.', {', '.join(octets)})")
+
+    return rows.withColumns({name: dotted(name) for name in ("src_ip", "dst_ip")})
 
 
 def decode_packets(captures: DataFrame) -> DataFrame:
@@ -158,21 +185,7 @@ def decode_packets(captures: DataFrame) -> DataFrame:
     that end inside a header are skipped. ``payload_len`` comes from the IP header, so it is
     right although captures keep only the start of each frame.
     """
-    watched = captures.where(is_watched(SUFFIX)).select("capture_id", "file_path", "content")
-    decoded = watched.mapInArrow(_decode_captures, from_arrow_schema(_DECODED))
-    return decoded.select(
-        "capture_id",
-        "packet_no",
-        "source_file",
-        F.timestamp_micros("micros").alias("ts"),
-        _dotted("src_address").alias("src_ip"),
-        "src_port",
-        _dotted("dst_address").alias("dst_ip"),
-        "dst_port",
-        "protocol",
-        "payload_len",
-        "tcp_flags",
-    )
+    return with_dotted_addresses(decode_headers(captures))
 
 
 def inspect_captures(deliveries: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.numbers import number_text
 from flowwarden.jobs.replay import replay_flows
+from flowwarden.models.stored import read_model_bundles
 from flowwarden.operators import inbox, topic_health
 from flowwarden.operators.joins import broadcast_if_few
 from flowwarden.operators.messages import decode_messages, describe_messages
 from flowwarden.plans.flows import read_labelled
-from flowwarden.plans.scoring import read_forest
 from flowwarden.schema import HEADERS
 from flowwarden.sources.storage import fresh_folder, materialize
 from flowwarden.sources.tables import read_table, stream_deliveries, stream_table
@@ -98,7 +98,7 @@ def decode_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that the forest would score on missing or invalid values."""
-    features = read_forest(spark, data_dir).features
+    features = read_model_bundles(spark, data_dir)["forest"].feature_names
     gate = MessageGate(spark, fresh_folder(spark, "message-gate"), features)
     quarantine = gate.catch_up(stream_table(spark, data_dir, "flow_messages", spread=True))
     return quarantine.drop("sent_at", "payload")

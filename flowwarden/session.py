@@ -1,27 +1,21 @@
-"""Spark settings that the jobs prefer. The caller's own settings always win."""
+"""The Spark session, and settings that jobs prefer where the caller has chosen none."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
     # With many statistics a generated method can outgrow the JIT; fall back instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
-def build_session(
-    app_name: str = "flowwarden", settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start a session. Whatever ``spark-submit`` or ``settings`` says wins over the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session without Spark's web page, unless ``settings`` turn it on."""
+    options = {"spark.ui.enabled": "false", **(settings or {})}
+    return SparkSession.builder.appName("flowwarden").config(map=options).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

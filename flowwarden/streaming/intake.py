@@ -142,9 +142,10 @@ class CaptureIntake(FileIntake):
         return captures.capture_status(inspected, taken)
 
     def consume(self, files: DataFrame, batch_id: int) -> None:
-        decoded = captures.decode_packets(files.withColumnRenamed("delivery_id", "capture_id"))
+        decoded = captures.decode_headers(files.withColumnRenamed("delivery_id", "capture_id"))
         with cached(decoded) as packets:
-            self.hand_over(with_flow_id(meter_flows(packets, self.idle_timeout)), batch_id)
+            flows = captures.with_dotted_addresses(meter_flows(packets, self.idle_timeout))
+            self.hand_over(with_flow_id(flows), batch_id)
 
     @abstractmethod
     def hand_over(self, flows: DataFrame, batch_id: int) -> None:

@@ -1,5 +1,6 @@
 """What all streaming jobs share, and the four ways in which they store their results."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -12,6 +13,7 @@ from flowwarden.sources.batch_tables import KeyedTable, SnapshotTable
 
 DEFAULT_TRIGGER = "5 seconds"
 AVAILABLE_NOW = "available-now"
+_CONSOLE = threading.Lock()
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
@@ -104,8 +106,9 @@ class SummaryJob(StreamJob):
         if not self.table.replace(batch_id, summary):
             advance_state(summary)
         if self.console_rows:
-            print(f"{self.name} after batch {batch_id}")
-            self.result().show(self.console_rows, truncate=False)
+            with _CONSOLE:
+                print(f"{self.name} after batch {batch_id}")
+                self.result().show(self.console_rows, truncate=False)
 
     def result(self) -> DataFrame:
         return self.table.read()

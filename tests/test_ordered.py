@@ -34,7 +34,8 @@ def by_hand(rows: list[tuple], keyed: bool) -> list[tuple]:
 @pytest.mark.parametrize("min_slice_rows", [1, 10_000])
 def test_results_are_the_same_with_and_without_slices(spark, keys, min_slice_rows):
     rows, value = skewed_rows(), F.col("value")
-    groups = OrderedGroups.of(table(spark, rows, SCHEMA), keys, ["time", "no"], min_slice_rows)
+    scattered = table(spark, rows, SCHEMA).repartition(3)
+    groups = OrderedGroups.of(scattered, keys, ["time", "no"], min_slice_rows)
     result = groups.look_back(total=sum_before(value), top=max_before(value)).look_back(
         last=last_before(value)
     )

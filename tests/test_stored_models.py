@@ -1,7 +1,10 @@
+import subprocess
+import sys
 from math import exp, inf, nan
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from flowwarden.models import scoring
@@ -93,6 +96,16 @@ def test_alerts_are_explained_and_ties_keep_the_models_order(spark):
     )
 
 
+def test_a_model_runs_in_a_process_that_lacks_this_package(tmp_path):
+    task = (
+        "import pickle, sys, numpy; sys.modules['flowwarden'] = None; "
+        "print(pickle.load(sys.stdin.buffer)(numpy.array([[9.0, 6.0]])))"
+    )
+    shipped = cloudpickle.dumps(small_forest().probabilities)
+    printed = subprocess.check_output([sys.executable, "-c", task], input=shipped, cwd=tmp_path)
+    assert printed.strip() == b"[[0.25 0.75]]"
+
+
 def test_contributions_and_the_mean_root_share_add_up_to_the_probability(spark, small_data_dir):
     forest, rng = load_stored_models(spark, small_data_dir)["forest"], np.random.default_rng(0)
     flows = rng.choice([0, 1, 60, 1e3, 1e6, nan, -inf], (1_000, len(forest.features)))
