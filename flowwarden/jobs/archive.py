@@ -4,9 +4,8 @@ import logging
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flowwarden.functions.times import utc_date
 
@@ -32,7 +31,7 @@ def compact_prediction_log(
         .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
         .parquet(path, mode="overwrite", partitionBy="log_date")
     )
-    archive = _read_archive(predictions.sparkSession, path, dated.schema)
+    archive = predictions.sparkSession.read.schema(dated.schema).parquet(path)
     stored = _rows_per_date(archive.where(F.col("log_date").isin(list(expected))))
     if stored != expected:
         raise RuntimeError(f"The archive holds {stored} rows per date, but the log has {expected}")
@@ -51,7 +50,3 @@ def _on_dates(dated: DataFrame, dates: list[date]) -> DataFrame:
 
 def _rows_per_date(dated: DataFrame) -> dict[date, int]:
     return dict(dated.groupBy("log_date").count().collect())
-
-
-def _read_archive(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)

@@ -58,6 +58,7 @@ def cut_into_flows(
     order: Sequence[str],
     idle_timeout: timedelta = IDLE_TIMEOUT,
     end_time: str = "ts",
+    split_hot: bool = True,
 ) -> DataFrame:
     """Add to connected packets their ``position`` in their flow, their ``gap`` and ``first``.
 
@@ -65,7 +66,7 @@ def cut_into_flows(
     the microseconds since the flow's previous packet. A row may also stand for a run of packets
     that are known to be in one flow; ``end_time`` then names the time of the run's last packet.
     """
-    groups = OrderedGroups.of(packets, [scope, *CONNECTION], order).look_back(
+    groups = OrderedGroups.of(packets, [scope, *CONNECTION], order, split_hot).look_back(
         _previous_time=last_before(F.col(end_time)),
         _after_reset=last_before(has_flag("rst")),
         _place=sum_before(F.lit(1)),
@@ -87,15 +88,16 @@ def cut_into_flows(
     )
 
 
-def assemble_flows(packets: DataFrame, idle_timeout: timedelta = IDLE_TIMEOUT) -> DataFrame:
+def assemble_flows(
+    packets: DataFrame, idle_timeout: timedelta = IDLE_TIMEOUT, split_hot: bool = True
+) -> DataFrame:
     """Place every packet in a flow within its capture file.
 
     Adds ``first_packet_no``, which together with ``source_file`` names the flow, the packet's
     ``position`` from 1, ``is_forward`` and ``gap``. Endpoints are those of `with_connection`.
     """
-    placed = cut_into_flows(
-        with_connection(packets), "source_file", ["ts", "packet_no"], idle_timeout
-    )
+    connected, order = with_connection(packets), ["ts", "packet_no"]
+    placed = cut_into_flows(connected, "source_file", order, idle_timeout, split_hot=split_hot)
     first = {"first_packet_no": F.col("first.packet_no"), "opened_low": F.col("first.from_low")}
     return placed.withColumns(first).drop("first")
 
@@ -147,9 +149,11 @@ def flow_features(flow_packets: DataFrame) -> DataFrame:
     )
 
 
-def meter_flows(packets: DataFrame, idle_timeout: timedelta = IDLE_TIMEOUT) -> DataFrame:
-    """Assemble and measure the flows of a packet table."""
-    return flow_features(assemble_flows(packets, idle_timeout))
+def meter_flows(
+    packets: DataFrame, idle_timeout: timedelta = IDLE_TIMEOUT, split_hot: bool = True
+) -> DataFrame:
+    """Assemble and measure the flows of a packet table; see `OrderedGroups` for ``split_hot``."""
+    return flow_features(assemble_flows(packets, idle_timeout, split_hot))
 
 
 def with_flow_id(flows: DataFrame) -> DataFrame:

@@ -79,13 +79,16 @@ class OrderedGroups:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        min_slice_rows: int = MIN_SLICE_ROWS,
+        split_hot: bool = True,
     ) -> "OrderedGroups":
-        """Group a table. It is read more than once, so store it first if it is costly."""
+        """Group a table. It is read more than once, so store it first if it is costly.
+
+        A caller who knows that no group is oversized can turn ``split_hot`` off and save that.
+        """
         # The hash leads the sort: it tells groups apart sooner than names with a common prefix.
         hashed = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
         position = F.struct("_group", *order)
-        cuts = _cut_points(hashed, position, min_slice_rows)
+        cuts = _cut_points(hashed, position) if split_hot else {}
         if cuts:
             hashed = hashed.withColumn("_slice", _slice_number(hashed, position, cuts))
             hashed = hashed.repartition(*keys, "_slice")
@@ -136,7 +139,7 @@ class OrderedGroups:
         )
 
 
-def _cut_points(rows: DataFrame, position: Column, min_slice_rows: int) -> dict[int, list[str]]:
+def _cut_points(rows: DataFrame, position: Column) -> dict[int, list[str]]:
     """Where to cut each group of more than two slices' worth: sorted positions, as JSON."""
     spark = rows.sparkSession
     tasks = max(
@@ -144,7 +147,7 @@ def _cut_points(rows: DataFrame, position: Column, min_slice_rows: int) -> dict[
     )
     row_count = rows.count()
     slices = min(tasks * _SLICES_PER_TASK, MAX_SLICES)
-    slice_rows = max(min_slice_rows, math.ceil(row_count / slices))
+    slice_rows = max(MIN_SLICE_ROWS, math.ceil(row_count / slices))
     if row_count <= slice_rows:
         return {}
     step = min(_SAMPLES_PER_SLICE, slice_rows)

@@ -87,6 +87,14 @@ TOP_ATTACKERS_BY_CLASS = f"""
     QUALIFY position <= 10
 """
 
+# What the fan-out plan estimates.
+EXACT_SOURCE_FANOUT = """
+    SELECT src_ip, count(*) AS flow_count, count(DISTINCT dst_ip) AS host_count,
+           count(DISTINCT (dst_ip, dst_port)) AS service_count
+    FROM prediction_log
+    WHERE src_ip IS NOT NULL AND dst_ip IS NOT NULL AND dst_port IS NOT NULL GROUP BY src_ip
+"""
+
 ATTACK_CAMPAIGN_COMPONENTS = f"""
     WITH RECURSIVE {_ATTACKS},
     edges AS (SELECT src_ip AS a, dst_ip AS b FROM links UNION SELECT dst_ip, src_ip FROM links),

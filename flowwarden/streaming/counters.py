@@ -1,11 +1,12 @@
 """The monitored service's counters, kept up to date from its stream of requests."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from flowwarden.operators import service
 from flowwarden.sources.batch_tables import BatchTable
 from flowwarden.streaming.copies import first_copies
-from flowwarden.streaming.job import UpsertJob, cached
+from flowwarden.streaming.job import DEFAULT_TRIGGER, UpsertJob, cached
 
 _BEFORE_FIRST_BATCH = -1
 
@@ -21,15 +22,19 @@ class RequestCounters(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame):
         super().__init__(spark, folder)
-        self.initial = BatchTable(spark, self.path("initial"), self.schema)
-        self.initial.append(_BEFORE_FIRST_BATCH, service.seed_counters(initial))
-        self.table.merge(_BEFORE_FIRST_BATCH, self.initial.read())
+        self.initial = initial
+        self.opening = BatchTable(spark, self.path("opening"), self.schema)
+
+    def start(self, stream: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+        self.opening.append(_BEFORE_FIRST_BATCH, service.seed_counters(self.initial))
+        self.table.merge(_BEFORE_FIRST_BATCH, self.opening.read())
+        return super().start(stream, trigger)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         return service.sum_counters(first_copies(service.request_hits(stream), ["request_id"]))
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        # The state holds all hits so far, so they go on top of the initial values, not the stored.
+        # The state holds all hits so far, so they go on top of the opening values, not the stored.
         with cached(changed) as hits:
-            start = self.initial.read().join(hits, "counter_name", "semi")
-            super().upsert(service.merge_counters(hits, start), batch_id)
+            opening = self.opening.read().join(hits, "counter_name", "semi")
+            super().upsert(service.merge_counters(hits, opening), batch_id)

@@ -8,6 +8,7 @@ the archive, so a replayed batch works on exactly the same files.
 import logging
 from abc import abstractmethod
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ log = logging.getLogger(__name__)
 _DELIVERY = "delivery_id bigint, file_path string, arrived_at timestamp"
 _ORIGIN = "source_file"
 _RETRIES_PER_BATCH = 1_000
-_LINES_WORTH_SPREADING = 20_000
+_ROWS_WORTH_SPREADING = 20_000
 
 
 class FileIntake(BatchwiseJob):
@@ -41,15 +42,17 @@ class FileIntake(BatchwiseJob):
 
     suffix: str
     accepted: str
-    ledger_counts: str
+    # What the ledger counts in each file; first comes the number of rows that the file yields.
+    ledger_counts: Sequence[str]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.watched: DropFolder | None = None
+        counts = ", ".join(f"{name} bigint" for name in self.ledger_counts)
         self.ledger = CompactedTable(
             spark,
             self.path("ledger"),
-            f"{_DELIVERY}, status string, error string, {self.ledger_counts}",
+            f"{_DELIVERY}, status string, error string, {counts}",
             cluster_by="file_path",
         )
         self.archive = BatchTable(spark, self.path("archive"), f"{_DELIVERY}, content binary")
@@ -117,6 +120,13 @@ class FileIntake(BatchwiseJob):
         names = [row.file_path for row in repaired.select("file_path").take(_RETRIES_PER_BATCH)]
         return batch.unionByName(present.where(F.col("file_path").isin(names)))
 
+    def is_lopsided(self, batch_id: int) -> bool:
+        """Whether one file of a batch has so many rows that a single task must not get them all."""
+        size = self.ledger_counts[0]
+        most, total = self.ledger.batch(batch_id).agg(F.max(size), F.sum(size)).first()
+        fair_share = total / self.spark.sparkContext.defaultParallelism
+        return most > max(_ROWS_WORTH_SPREADING, fair_share)
+
     def result(self) -> DataFrame:
         return self.ledger.read()
 
@@ -126,7 +136,7 @@ class CaptureIntake(FileIntake):
 
     suffix = captures.SUFFIX
     accepted = captures.PROCESSED
-    ledger_counts = "packet_count bigint, skipped_count bigint"
+    ledger_counts = ("packet_count", "skipped_count")
 
     def __init__(self, spark: SparkSession, folder: str, idle_timeout: timedelta = IDLE_TIMEOUT):
         super().__init__(spark, folder)
@@ -142,10 +152,12 @@ class CaptureIntake(FileIntake):
         return captures.capture_status(inspected, taken)
 
     def consume(self, files: DataFrame, batch_id: int) -> None:
-        decoded = captures.decode_headers(files.withColumnRenamed("delivery_id", "capture_id"))
-        with cached(decoded) as packets:
-            flows = captures.with_dotted_addresses(meter_flows(packets, self.idle_timeout))
-            self.hand_over(with_flow_id(flows), batch_id)
+        packets = captures.decode_headers(files.withColumnRenamed("delivery_id", "capture_id"))
+        # No connection is larger than its capture, so usually there is no hot one to look for.
+        lopsided = self.is_lopsided(batch_id)
+        with cached(packets) if lopsided else nullcontext():
+            flows = meter_flows(packets, self.idle_timeout, split_hot=lopsided)
+            self.hand_over(with_flow_id(captures.with_dotted_addresses(flows)), batch_id)
 
     @abstractmethod
     def hand_over(self, flows: DataFrame, batch_id: int) -> None:
@@ -197,7 +209,7 @@ class InboxIntake(FileIntake):
 
     suffix = inbox.SUFFIX
     accepted = inbox.PUBLISHED
-    ledger_counts = "line_count bigint"
+    ledger_counts = ("line_count",)
 
     def inspect(self, deliveries: DataFrame) -> DataFrame:
         return inbox.inspect_inbox_files(deliveries)
@@ -205,13 +217,6 @@ class InboxIntake(FileIntake):
     def decide(self, inspected: DataFrame, taken: DataFrame) -> DataFrame:
         return inbox.inbox_ledger(inspected, taken)
 
-    def is_lopsided(self, batch_id: int) -> bool:
-        """Whether one file of a batch has so many lines that its task would hold up the rest."""
-        lines = self.ledger.batch(batch_id).agg(F.max("line_count"), F.sum("line_count"))
-        most, total = lines.first()
-        fair_share = total / self.spark.sparkContext.defaultParallelism
-        return most > max(_LINES_WORTH_SPREADING, fair_share)
-
 
 class InboxPublisher(InboxIntake):
     """Publishes every data line as one message."""

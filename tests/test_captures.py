@@ -9,8 +9,9 @@ from flowwarden.operators.captures import decode_packets
 from flowwarden.plans import packets as plans
 from flowwarden.sources.drop_folders import read_captures
 from flowwarden.sources.tables import TABLE_SCHEMAS
+from flowwarden.streaming.intake import CaptureMeter
 from tests import brute_force
-from tests.builders import CLIENT, SERVER, SYN, at, capture, frame, stored_rows, table
+from tests.builders import CLIENT, RST, SERVER, SYN, Feed, at, capture, frame, stored_rows, table
 from tests.compare import assert_same_rows, records_of
 
 GOOD = capture([frame(), frame(ether_type=0x0806)])
@@ -105,6 +106,16 @@ def test_a_folder_of_captures_decodes_like_the_table(spark, tmp_path):
     assert_same_rows(packets.select("source_file", "packet_no"), [("a 100%.pcap", 1)])
 
 
+def test_a_capture_that_is_one_huge_connection_is_metered_whole(spark, tmp_path):
+    frames = [frame(flags=RST * (i in (9_000, 9_001)), payload_len=i % 7) for i in range(25_000)]
+    rows = deliveries(("huge.pcap", capture(frames)), ("a.pcap", GOOD))
+    meter = CaptureMeter(spark, str(tmp_path / "job"), str(tmp_path / "inbox"))
+    flows = meter.catch_up(Feed(spark, tmp_path / "feed", TABLE_SCHEMAS["captures"]).add(rows))
+    expected = [tuple(row.values()) for row in brute_force.capture_flows(rows)]
+    assert len(expected) == 4
+    assert_same_rows(flows.drop("flow_id"), expected)
+
+
 def test_stored_captures_decode_as_they_do_by_hand(spark, data_dir):
     expected = packets_by_hand(stored_rows(data_dir, "captures"))
     assert_same_rows(plans.decode_packets(spark, data_dir), expected)

@@ -14,7 +14,7 @@ from flowwarden.plans import detections_sql
 from flowwarden.schema import PREDICTION_SCHEMA
 from flowwarden.streaming import incidents, summaries
 from tests.builders import Feed, alert, arrow_table, at, random_alerts, run_with_crash, table
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 
 JOBS = {
     summaries.AttackLog: detections_sql.STREAM_ATTACK_LOG,
@@ -95,6 +95,13 @@ def test_fanout_estimates_are_close_for_quiet_hosts_and_for_scanners(spark):
         assert services == pytest.approx(len(set(truth[source])), rel=0.05)
 
 
+def test_fanout_of_the_stored_log_is_close_to_the_exact_counts(spark, data_dir):
+    exact = duckdb_over(data_dir).sql(detections_sql.EXACT_SOURCE_FANOUT).fetchall()
+    estimated = rows_of(plans.approx_source_fanout(spark, data_dir))
+    for found, wanted in zip(sorted(estimated), sorted(exact), strict=True):
+        assert found[:2] == wanted[:2] and found[2:] == pytest.approx(wanted[2:], rel=0.05)
+
+
 def test_campaigns_span_long_paths_and_hubs(spark, tmp_path, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 4})
     path = random.Random(6).sample([f"p{i}" for i in range(60)], 60)

@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows
 SCHEMA = "key string, time timestamp, no bigint, value bigint"
 
 
-def skewed_rows(count: int = 3_000) -> list[tuple]:
+def skewed_rows(count: int = 9_000) -> list[tuple]:
     """A third of the rows share one key and one time, and another third have a null key."""
     rng = random.Random(1)
     rows = []
@@ -31,11 +31,11 @@ def by_hand(rows: list[tuple], keyed: bool) -> list[tuple]:
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-@pytest.mark.parametrize("min_slice_rows", [1, 10_000])
-def test_results_are_the_same_with_and_without_slices(spark, keys, min_slice_rows):
+@pytest.mark.parametrize("split_hot", [True, False])
+def test_results_are_the_same_with_and_without_slices(spark, keys, split_hot):
     rows, value = skewed_rows(), F.col("value")
     scattered = table(spark, rows, SCHEMA).repartition(3)
-    groups = OrderedGroups.of(scattered, keys, ["time", "no"], min_slice_rows)
+    groups = OrderedGroups.of(scattered, keys, ["time", "no"], split_hot)
     result = groups.look_back(total=sum_before(value), top=max_before(value)).look_back(
         last=last_before(value)
     )
