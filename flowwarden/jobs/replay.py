@@ -1,5 +1,7 @@
 """Sending recorded flows through the live side again."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,11 @@ from flowwarden.operators.messages import encode_flows
 from flowwarden.sources.topics import Topic
 
 
-def replay_flows(flows: DataFrame, topic: Topic, batch_id: int = 0) -> None:
+def replay_flows(flows: DataFrame, topic: Topic, batch_name: str | None = None) -> None:
     """Publish labelled flows as a live meter would have, to backfill a topic or try a detector.
 
-    A folder topic takes each ``batch_id`` once, so repeating a replay there adds nothing.
+    A folder topic takes each ``batch_name`` once, so a named replay is safe to retry there.
     """
     origin = "source_file" if "source_file" in flows.columns else "file_name"
     live = flows.withColumn("source_file", base_name(F.col(origin)))
-    topic.publish(encode_flows(live, feature_columns(flows)), batch_id)
+    topic.publish(encode_flows(live, feature_columns(flows)), batch_name or f"replay-{uuid4()}")

@@ -201,7 +201,7 @@ class CapturePublisher(CaptureIntake):
         self.topic = topic
 
     def hand_over(self, flows: DataFrame, batch_id: int) -> None:
-        self.topic.publish(encode_flows(flows), batch_id)
+        self.topic.publish(encode_flows(flows), self.batch_name(batch_id))
 
 
 class InboxIntake(FileIntake):
@@ -226,7 +226,8 @@ class InboxPublisher(InboxIntake):
         self.topic = topic
 
     def consume(self, files: DataFrame, batch_id: int) -> None:
-        self.topic.publish(inbox.inbox_messages(files, self.is_lopsided(batch_id)), batch_id)
+        messages = inbox.inbox_messages(files, self.is_lopsided(batch_id))
+        self.topic.publish(messages, self.batch_name(batch_id))
 
 
 class InboxLoader(InboxIntake):

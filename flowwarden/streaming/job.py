@@ -1,5 +1,6 @@
 """What all streaming jobs share, and the four ways in which they store their results."""
 
+import json
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowwarden.session import is_local, preferring
 from flowwarden.sources.batch_tables import KeyedTable, SnapshotTable
+from flowwarden.sources.storage import StoragePath
 
 DEFAULT_TRIGGER = "5 seconds"
 AVAILABLE_NOW = "available-now"
@@ -79,7 +81,7 @@ class LogJob(StreamJob):
 
 
 class SummaryJob(StreamJob):
-    """Emits the whole of `aggregate` after every batch, as a table named like the query.
+    """Emits the whole of `aggregate` after every batch, as a table called ``name``.
 
     With ``console_rows`` that many rows are printed as well, with no cell shortened.
     """
@@ -99,7 +101,7 @@ class SummaryJob(StreamJob):
     def aggregate(self, stream: DataFrame) -> DataFrame: ...
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self.aggregate(stream).writeStream.queryName(self.name)
+        writer = self.aggregate(stream).writeStream.queryName(f"{self.name} in {self.folder}")
         return writer.outputMode("complete").foreachBatch(self.emit)
 
     def emit(self, summary: DataFrame, batch_id: int) -> None:
@@ -148,6 +150,11 @@ class BatchwiseJob(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process)
 
+    def batch_name(self, batch_id: int) -> str:
+        """A batch's name for sinks that other jobs share. The query id outlasts restarts."""
+        metadata = StoragePath(self.spark, self.path("checkpoint/metadata")).read_text()
+        return f"{json.loads(metadata)['id']}-{batch_id}"
+
 
 def advance_state(batch: DataFrame) -> None:
     """Run a replayed batch whose output is stored already, since that is what commits its state."""

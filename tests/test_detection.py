@@ -63,7 +63,8 @@ def test_the_outputs_run_together_until_any_one_ends(spark, tmp_path, small_data
     feed = Feed(spark, tmp_path / "feed", MESSAGE_SCHEMA)
     detector = Detector(spark, str(tmp_path / "out"), forest)
     with running(detector.start(feed.add([]), SOON)) as queries:
-        assert [query.name for query in queries[2:]] == ["prediction_summary", "attack_summary"]
+        names = [query.name.split()[0] for query in queries[2:]]
+        assert names == ["prediction_summary", "attack_summary"]
         feed.add(stored_rows(small_data_dir, "flow_messages"))
         for query in queries * 2:
             query.processAllAvailable()

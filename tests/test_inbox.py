@@ -138,7 +138,7 @@ def test_names_stay_taken_across_batches_restarts_and_replays(spark, tmp_path):
 
 def test_a_publisher_that_fails_midway_publishes_everything_once_on_restart(spark, tmp_path):
     class UnreachableTopic(FolderTopic):
-        def publish(self, messages, batch_id):
+        def publish(self, messages, batch_name):
             raise ConnectionError("the broker is down")
 
     stream = Feed(spark, tmp_path / "feed", SCHEMA).add([(1, "a.csv", at(1), SOUND)])
@@ -150,6 +150,18 @@ def test_a_publisher_that_fails_midway_publishes_everything_once_on_restart(spar
     assert json.loads(message.payload) == {"Src IP": "a", "Dst Port": "80", "source_file": "a.csv"}
 
 
+def test_two_publishers_share_a_topic_and_a_replay_adds_nothing(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"), tags=["source_file string"])
+    for site in ("north", "south"):
+        publisher = InboxPublisher(spark, str(tmp_path / site / "job"), topic)
+        feed = Feed(spark, tmp_path / site / "feed", SCHEMA)
+        stream = feed.add([(1, f"{site}.csv", at(1), SOUND)])
+        publisher.catch_up(stream)
+    lose_last_commit(publisher)
+    publisher.catch_up(stream)
+    assert_same_rows(topic.read().select("source_file"), [("north.csv",), ("south.csv",)])
+
+
 def test_a_file_with_most_of_the_lines_is_spread_over_all_cores(spark, tmp_path):
     huge = "Dst Port\n" + "".join(f"{no}\n" for no in range(1, 30_001))
     stream = Feed(spark, tmp_path / "feed", SCHEMA).add([(1, "a.csv", at(1), huge)])
@@ -160,9 +172,9 @@ def test_a_file_with_most_of_the_lines_is_spread_over_all_cores(spark, tmp_path)
 
 def test_the_delivery_check_shows_lost_and_repeated_messages(spark, tmp_path):
     class UnreliableTopic(FolderTopic):
-        def publish(self, messages, batch_id):
+        def publish(self, messages, batch_name):
             resent = messages.where("source_file = 'b.csv'")
-            super().publish(messages.where("line_no = 1").union(resent), batch_id)
+            super().publish(messages.where("line_no = 1").union(resent), batch_name)
 
     deliveries = [(1, "a.csv", at(1), SOUND + "b,22"), (2, "b.csv", at(2), SOUND)]
     report = check_delivery(

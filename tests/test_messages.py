@@ -180,8 +180,8 @@ def test_a_payload_is_passed_on_once_however_late_it_is_resent(spark, tmp_path):
 def test_a_folder_topic_takes_each_batch_once_and_hands_out_capped_batches(spark, tmp_path):
     topic = topics.FolderTopic(spark, str(tmp_path / "topic"), messages_per_file=2)
     batch = spark.range(10, numPartitions=1).select(F.to_json(F.struct("id")).alias("message"))
-    topic.publish(batch, batch_id=0)
-    topic.publish(batch, batch_id=0)
+    topic.publish(batch, "first")
+    topic.publish(batch, "first")
     writer = topic.subscribe(max_messages=4).writeStream.format("noop").trigger(availableNow=True)
     query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
     query.awaitTermination()
