@@ -4,14 +4,10 @@ Both searches repeat until nothing changes. Each step is checkpointed to shared
 plan stays short and a lost executor costs one step at most.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowwarden.operators.components import connected_stars
 from flowwarden.operators.detections import attacks_between_hosts
 from flowwarden.operators.joins import broadcast_if_few, join_per_key
 from flowwarden.operators.profiling import count_flows
@@ -44,56 +40,6 @@ def attack_campaigns(predictions: DataFrame) -> DataFrame:
     return sized.select("host", "campaign", "host_count", "attack_count")
 
 
-def connected_stars(edges: DataFrame) -> DataFrame:
-    """Rewire edges ``high > low`` until every host points at the least host of its component.
-
-    This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), which needs few steps even for long paths. Minima are pre-aggregated, so a
-    host with a third of all edges is never gathered in one task.
-    """
-    while True:
-        edges = materialize(edges.mapInArrow(_local_stars, "high string, low string"))
-        if _are_stars(edges):
-            return edges
-        edges = _small_star(_large_star(edges))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each host's greater neighbours at the least host that it knows."""
-    least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    known = join_per_key(edges, least, ["low"], "left")
-    return known.selectExpr("high", "coalesce(least, low) AS low").distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each host and its lesser neighbours at the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    known = join_per_key(edges, least, ["high"])
-    return known.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every host that points at another is on no further edge."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (host, points)")
-    unsettled = ends.groupBy("host").agg(F.expr("bool_or(points) AND count(*) > 1 AS unsettled"))
-    return unsettled.where("unsettled").isEmpty()
-
-
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A combiner: replace each batch of edges by stars that connect the same hosts."""
-    for batch in batches:
-        hosts = pc.unique(pa.concat_arrays(batch.columns)).sort()
-        high, low = (pc.index_in(ends, hosts).to_numpy() for ends in batch.columns)
-        root = np.arange(len(hosts))
-        while (root[high] != root[low]).any():
-            pair = np.sort([root[high], root[low]], axis=0)
-            np.minimum.at(root, pair[1], pair[0])
-            while (root != root[root]).any():
-                root = root[root]
-        rim = np.flatnonzero(root != np.arange(len(hosts)))
-        yield pa.record_batch({"high": hosts.take(rim), "low": hosts.take(root[rim])})
-
-
 def attack_reach(predictions: DataFrame, internal_prefix: str = INTERNAL_PREFIX) -> DataFrame:
     """The internal hosts that a chain of attacks from outside gets to, moving forward in time.
 

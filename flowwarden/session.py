@@ -24,6 +24,12 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks the session is set up to deal a shuffle out to."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply for a while those of the ``settings`` that the session leaves open."""

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowwarden.session import is_local
+from flowwarden.session import is_local, preferring
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,11 @@ class StoragePath:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The location with its scheme, for readers that know nothing of Hadoop's defaults."""
+        file_system, path = self._open()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._open()
         return file_system.exists(path)
@@ -107,3 +114,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, as a compressed table whose readers scan only the columns they need.
+
+    Nothing can depend on the shuffles behind a written table, so Spark is asked to free them.
+    """
+    spark = rows.sparkSession
+    path = fresh_folder(spark, purpose)
+    with preferring(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
