@@ -15,20 +15,23 @@ from flowwarden.sources.storage import stored
 EDGES_PER_TASK = 500_000
 
 
-def connected_stars(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_stars(edges: DataFrame, edges_per_task: int | None = EDGES_PER_TASK) -> DataFrame:
     """Rewire edges ``high > low`` until every node points at the least node of its component.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), which needs few steps even for long paths. Before each step, every task
-    contracts an even share of at most about ``edges_per_task`` edges. Minima are pre-aggregated,
-    so a node with a third of all edges is never gathered in one task. Each step is stored in the
-    shared folder, so a lost executor costs one step at most.
+    contracts an even share of at most about ``edges_per_task`` edges; with None that is skipped
+    and no Python runs in tasks. Minima are pre-aggregated, so a node with a third of all edges is
+    never gathered in one task. Each step is stored, so a lost executor costs one step at most.
     """
     while True:
         edges = stored(edges.select("high", "low"), "edges")
-        shares = max(1, math.ceil(edges.count() / edges_per_task))
-        edges = stored(edges.repartition(shares).mapInArrow(_contract, edges.schema), "stars")
-        if shares == 1 or _are_stars(edges):
+        if edges_per_task:
+            shares = max(1, math.ceil(edges.count() / edges_per_task))
+            edges = stored(edges.repartition(shares).mapInArrow(_contract, edges.schema), "stars")
+            if shares == 1:
+                return edges
+        if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
 
