@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+DOCUMENT_KEY = "struct<unnumbered: boolean, doc_id: bigint, variant: bigint>"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -23,9 +24,6 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
 
-DOCUMENT_KEY = "struct<unnumbered: boolean, doc_id: bigint, variant: bigint>"
-
-
 def document_key() -> Column:
     """What orders documents and tells them apart, even where ids repeat or are null.
 
@@ -39,6 +37,11 @@ def document_key() -> Column:
     )
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Just each row's `document_key`, as ``document``, and its ``text`` with null read as empty."""
+    return docs.select(document_key().alias("document"), text_or_empty().alias("text"))
+
+
 def set_aside(rows: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
     """Hide the names of all but the ``used`` columns, so that none clashes with a working column.
 

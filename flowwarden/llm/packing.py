@@ -36,10 +36,10 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    load_codec = share_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = load_codec()
+        codec = tokenizer.codec()
         for batch in portions(batches):
             data, offsets = flat(codec.encode(batch["text"], end_id))
             sizes = np.diff(offsets) // ID_TYPE.itemsize

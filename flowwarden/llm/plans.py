@@ -6,16 +6,92 @@ They report digests in place of texts and ids, so that two runs or two systems c
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.llm.corpus import text_or_empty
+from flowwarden.llm.chunked_bpe import decode_documents, encode_documents
+from flowwarden.llm.corpus import text_or_empty, words_of
+from flowwarden.llm.lines import remove_repeated_lines
 from flowwarden.llm.packing import cut_into_pieces, pack_pieces
+from flowwarden.llm.quality import calibrate_cutoffs, judge_quality
 from flowwarden.llm.sharding import shard_documents
+from flowwarden.llm.simhash import near_duplicate_groups
+from flowwarden.llm.substrings import remove_duplicate_spans
 from flowwarden.llm.token_files import read_token_files, write_token_files
+from flowwarden.llm.tokens import ID_TYPE
+from flowwarden.llm.urls import UrlRule, judge_urls, learn_templates, url_path
+from flowwarden.operators.joins import join_per_key
 from flowwarden.sources.storage import fresh_folder
 from flowwarden.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 SHARDS = 16
+URL_RULES = (
+    UrlRule("block", "net", "/"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures and verdict, with cutoffs certified per language on ``labels``."""
+    docs = read_table(spark, data_dir, "documents", spread=True)
+    cutoffs = calibrate_cutoffs(docs, read_table(spark, data_dir, "labels"))
+    return judge_quality(docs, cutoffs).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by `URL_RULES` or else by its path template.
+
+    A page whose last path segment is a document's id shows that document and takes its quality
+    label. Other pages are unlabelled.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    shown = F.regexp_extract(url_path(), r"/([0-9]+)(\.html|/)?$", 1).try_cast("long")
+    labels = read_table(spark, data_dir, "labels").groupBy(F.col("doc_id").cast("long").alias("shown"))
+    labels = labels.agg((F.max("quality") == 1).alias("good"))
+    labelled = join_per_key(pages.withColumn("shown", shown), labels, ["shown"], "left")
+    return judge_urls(pages, learn_templates(labelled), URL_RULES).drop("url")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that came earlier in the same or nearly the same form."""
+    kept = remove_repeated_lines(_texts(spark, data_dir))
+    return kept.select("doc_id", "n_lines", "n_removed_lines", "text")
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash and the smallest id that links of up to three bits lead to."""
+    groups = near_duplicate_groups(_texts(spark, data_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 13-word runs of earlier ones, and what is left."""
+    kept = F.sha2(F.array_join(words_of(text_or_empty()), " "), 256).alias("kept_sha256")
+    cut = remove_duplicate_spans(_texts(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", kept)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document, reusing shared chunks, and decode it again."""
+    return decode_documents(encode_documents(_texts(spark, data_dir))).select(
+        "doc_id",
+        (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        "n_chunks",
+        "n_shared_chunks",
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,10 +76,10 @@ def write_token_files(
         raise FileExistsError(folder)
     (store / "files").make_folder()
     files_uri = (store / "files").uri()
-    load_codec = share_tokenizer(spark, tokenizer_path)
+    tokenizer = share_tokenizer(spark, tokenizer_path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, part = load_codec(), TaskContext.get().partitionId()
+        codec, part = tokenizer.codec(), TaskContext.get().partitionId()
         width = 2 if max(codec.greatest_id(), end_id) < 1 << 16 else 4
         file_system, root = FileSystem.from_uri(files_uri)
         documents = chain.from_iterable(

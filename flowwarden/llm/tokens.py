@@ -2,11 +2,12 @@
 
 import json
 import os
-from collections.abc import Callable
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -24,8 +25,19 @@ _LIBRARY_CALL_BYTES = 32 << 10
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 
-def share_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[[], "Codec"]:
-    """Send a ``tokenizer.json`` to the executors; tasks call the result to get a `Codec`.
+@dataclass(frozen=True)
+class SharedTokenizer:
+    """A tokenizer on its way to tasks. It is ``byte_level`` if each token stands for fixed bytes."""
+
+    definition: Broadcast
+    byte_level: bool
+
+    def codec(self) -> "Codec":
+        return Codec(self.definition.value, self.byte_level)
+
+
+def share_tokenizer(spark: SparkSession, path: str | None = None) -> SharedTokenizer:
+    """Send a ``tokenizer.json`` to the executors, once.
 
     ``path`` is a local file or a URI. It defaults to the byte-level vocabulary in the folder that
     the environment variable ``TOKENIZER_DIR`` names.
@@ -34,9 +46,7 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[[]
     text = StoragePath(spark, path).read_text() if "://" in path else Path(path).read_text("utf-8")
     if len(text.encode()) > MAX_DEFINITION_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer")
-    byte_level = _is_byte_level(json.loads(text))
-    definition = spark.sparkContext.broadcast(text)
-    return lambda: Codec(definition.value, byte_level)
+    return SharedTokenizer(spark.sparkContext.broadcast(text), _is_byte_level(json.loads(text)))
 
 
 def word_stops(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -56,8 +66,8 @@ def word_stops(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class Codec:
     """Encodes and decodes as the library does without special tokens, truncation or padding.
 
-    ``byte_level`` says that every token stands for fixed bytes of the text. Where such a tokenizer
-    also splits at word ends, the library sees each distinct word once and Arrow does the rest.
+    Where a byte-level tokenizer splits at word ends, the library sees each distinct word once and
+    Arrow does the rest.
     """
 
     def __init__(self, definition: str, byte_level: bool):
@@ -143,6 +153,7 @@ def _is_byte_level(definition: dict) -> bool:
     return (
         model.get("type") == "BPE"
         and not any(model.get(extra) for extra in extras)
+        and sum(len(token) == 1 for token in model["vocab"]) >= 256
         and not definition.get("normalizer")
         and splitter.get("type") == (definition.get("decoder") or {}).get("type") == "ByteLevel"
         and not splitter["add_prefix_space"]
