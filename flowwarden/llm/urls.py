@@ -2,9 +2,9 @@
 
 A path is a walk down its host's tree, one segment per level. Numbers and long hexadecimal ids
 become ``{n}`` and ``{id}``, and segments that few pages use are pooled as ``{rare}``. Sibling
-branches whose share of good pages does not differ significantly from the others' are merged into
-``*``, subtrees and all. The walk ends at a template, which is rejected if its labelled pages are
-mostly bad, after smoothing towards the host and from there towards the corpus.
+branches whose share of good pages does not differ significantly from that of the best-labelled one
+are merged with it into ``*``, subtrees and all. The walk ends at a template, which is rejected if
+its labelled pages are mostly bad, after smoothing towards the host and on towards the corpus.
 
 The tree is grown by joins and aggregates over counted path shapes, so no host is ever gathered in
 one task. Everything is Spark SQL.
@@ -131,16 +131,20 @@ def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame
     children = shapes.where("segment IS NOT NULL").groupBy(*_NODE, "segment").agg(*_sums())
     pooled = F.when(F.col("pages") < settings.min_pages, "{rare}").otherwise(F.col("segment"))
     children = stored(children.withColumn("branch", pooled), "path-segments")
-    parents = children.groupBy(*_NODE).agg(F.struct(*_sums()).alias("parent"))
-    branches = join_per_key(children.groupBy(*_NODE, "branch").agg(*_sums()), parents, _NODE)
+    branches = children.groupBy(*_NODE, "branch").agg(*_sums())
+    parents = branches.groupBy(*_NODE).agg(
+        F.max(F.struct("labelled", "good")).alias("main"), F.count("*").alias("branches")
+    )
+    branches = join_per_key(branches, parents, _NODE)
 
-    # The two-proportion test of a branch against its siblings, squared and without divisions.
-    own, good, all_labelled, all_good = (
-        F.col(name).cast("double") for name in ("labelled", "good", "parent.labelled", "parent.good")
+    # The two-proportion test of a branch against the main one, squared and without divisions.
+    own, own_good, main, main_good = (
+        F.col(name).cast("double") for name in ("labelled", "good", "main.labelled", "main.good")
     )
-    spread = own * (all_labelled - own) * all_good * (all_labelled - all_good)
-    gap = (good * all_labelled - all_good * own) ** 2 * all_labelled
-    stays = (gap > settings.min_z_score**2 * spread) | (F.col("pages") == F.col("parent.pages"))
+    labelled, good = own + main, own_good + main_good
+    gap = (own_good * main - main_good * own) ** 2 * labelled
+    spread = own * main * good * (labelled - good)
+    stays = (gap > settings.min_z_score**2 * spread) | (F.col("branches") == 1)
     steps = branches.select(*_NODE, "branch", F.when(stays, F.col("branch")).otherwise("*").alias("step"))
     steps = join_per_key(children, steps, [*_NODE, "branch"]).select(*_NODE, "segment", "step")
     walked = join_per_key(shapes, steps, [*_NODE, "segment"], "left")
