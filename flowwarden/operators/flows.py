@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.times import MICROSECOND, micros_between
-from flowwarden.operators.ordered import OrderedGroups, last_before, sum_before
+from flowwarden.operators.ordered import OrderedGroups
 from flowwarden.schema import FIVE_TUPLE, FLOW_COLUMNS, RATES, STATISTICS, TCP, TCP_FLAGS
 
 IDLE_TIMEOUT = timedelta(seconds=120)
@@ -66,26 +66,19 @@ def cut_into_flows(
     the microseconds since the flow's previous packet. A row may also stand for a run of packets
     that are known to be in one flow; ``end_time`` then names the time of the run's last packet.
     """
-    groups = OrderedGroups.of(packets, [scope, *CONNECTION], order, split_hot).look_back(
-        _previous_time=last_before(F.col(end_time)),
-        _after_reset=last_before(has_flag("rst")),
-        _place=sum_before(F.lit(1)),
-    )
-    silence = micros_between(F.col("_previous_time"), F.col("ts"))
-    continues = (silence <= idle_timeout // MICROSECOND) & ~F.col("_after_reset")
-    opener = F.when(F.col("gap").isNull(), F.struct(*order, "from_low", "_place"))
-    groups = groups.with_columns(gap=F.when(continues, silence))
-    return (
-        groups.look_back(first=last_before(opener))
-        .rows.withColumn("first", F.coalesce(opener, "first"))
-        .withColumns(
-            {
-                "position": F.expr("_place - first._place + 1"),
-                "is_forward": F.expr("from_low = first.from_low"),
-            }
-        )
-        .drop("_previous_time", "_after_reset", "_place")
-    )
+    ending = F.col(end_time).alias("end"), has_flag("rst").alias("reset")
+
+    def continues(earlier: Column, later: Column) -> Column:
+        silence = micros_between(earlier["end"], later["ts"])
+        return (silence <= idle_timeout // MICROSECOND) & ~earlier["reset"]
+
+    connections = OrderedGroups.of(packets, [scope, *CONNECTION], order, split_hot)
+    placed = connections.runs(F.struct(*order, "from_low", *ending), continues)
+    derived = {
+        "gap": micros_between(F.col("previous.end"), F.col("ts")),
+        "is_forward": F.expr("from_low = first.from_low"),
+    }
+    return placed.withColumns(derived).drop("previous")
 
 
 def assemble_flows(

@@ -9,14 +9,17 @@ slices over. The sample only decides where the cuts go; results are exact wherev
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-MAX_SLICES = 4_096
+from flowwarden.functions.arrays import count_at_most
+from flowwarden.operators.joins import broadcast_if_few
+from flowwarden.session import task_count
+
 MIN_SLICE_ROWS = 500
+MAX_SLICE_ROWS = 20_000_000
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -64,14 +67,14 @@ def last_before(value: Column) -> Running:
 class OrderedGroups:
     """Rows grouped by ``keys`` and totally ordered within each group by ``order``.
 
-    All look-backs on one instance share a single shuffle and sort. Where no group is oversized,
-    a later ``groupBy`` on the keys reuses that shuffle too.
+    All look-backs on one instance share a single scan and shuffle. Where no group is oversized,
+    they share the sort too, and a later ``groupBy`` on the keys needs no shuffle of its own.
     """
 
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _sliced: tuple[int, ...]
+    _cut_count: int
 
     @classmethod
     def of(
@@ -88,95 +91,141 @@ class OrderedGroups:
         # The hash leads the sort: it tells groups apart sooner than names with a common prefix.
         hashed = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
         position = F.struct("_group", *order)
-        cuts = _cut_points(hashed, position) if split_hot else {}
+        cuts = _cut_points(hashed, position) if split_hot else []
         if cuts:
             hashed = hashed.withColumn("_slice", _slice_number(hashed, position, cuts))
-            hashed = hashed.repartition(*keys, "_slice")
+            hashed = _shared_by_all_readers(hashed.repartition(*keys, "_slice"))
         elif keys:
             hashed = hashed.repartition(*keys)
-        return cls(hashed, tuple(keys), tuple(order), tuple(cuts))
+        return cls(hashed, tuple(keys), tuple(order), len(cuts))
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop("_group", "_slice")
 
-    def with_columns(self, **columns: Column) -> "OrderedGroups":
-        """Add ordinary columns, for later look-backs to use."""
-        return replace(self, _rows=self._rows.withColumns(columns))
-
     def look_back(self, **aggregates: Running) -> "OrderedGroups":
         """Add one column per aggregate, computed over the earlier rows of each row's group."""
-        part = [*self._keys, "_slice"] if self._sliced else self._keys
-        window = Window.partitionBy("_group", *part).orderBy(*self._order)
-        window = window.rowsBetween(*_EARLIER_ROWS)
+        window = self._window().rowsBetween(*_EARLIER_ROWS)
         rows = self._rows.withColumns(
             {name: agg.over_window(agg.value).over(window) for name, agg in aggregates.items()}
         )
-        if self._sliced:
-            # One row per slice, so at most a few thousand whatever the size of the table.
-            carried = F.broadcast(self._earlier_slices(aggregates))
-            rows = rows.join(carried, F.struct(*part) == F.col("_part"), "left")
-        totals = {
-            name: agg.combine(F.col("_carried")[name] if self._sliced else F.lit(None), F.col(name))
-            for name, agg in aggregates.items()
-        }
-        return replace(self, _rows=rows.withColumns(totals).drop("_part", "_carried"))
-
-    def _earlier_slices(self, aggregates: dict[str, Running]) -> DataFrame:
-        """For each slice of an oversized group, the aggregates over the slices before it."""
-        order = F.struct(*self._order)
-        oversized = self._rows.where(F.col("_group").isin(*self._sliced))
-        totals = oversized.groupBy(*self._keys, "_slice").agg(
-            *(agg.over_slice(agg.value, order).alias(name) for name, agg in aggregates.items())
-        )
-        window = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(*_EARLIER_ROWS)
-        carried = (
-            agg.over_window(F.col(name)).over(window).alias(name)
-            for name, agg in aggregates.items()
-        )
-        return totals.select(
-            F.struct(*self._keys, "_slice").alias("_part"), F.struct(*carried).alias("_carried")
+        carried = dict.fromkeys(aggregates, F.lit(None))
+        if self._cut_count:
+            order, earlier = F.struct(*self._order), self._slice_order().rowsBetween(*_EARLIER_ROWS)
+            totals = self._per_slice(
+                self._rows,
+                *(agg.over_slice(agg.value, order).alias(name) for name, agg in aggregates.items()),
+            )
+            before = {n: agg.over_window(F.col(n)).over(earlier) for n, agg in aggregates.items()}
+            rows = self._with_carried(rows, totals, **before)
+            carried = {name: F.col("_carried")[name] for name in aggregates}
+        whole = {name: agg.combine(carried[name], F.col(name)) for name, agg in aggregates.items()}
+        return replace(self, _rows=rows.withColumns(whole).drop("_carried"))
+
+    def runs(self, marks: Column, continues: Callable[[Column, Column], Column]) -> DataFrame:
+        """Cut each group into runs, wherever a row does not continue the one before it.
+
+        ``continues`` judges by the ``marks`` of the two rows, a struct. Adds the marks of the run's
+        ``first`` row and of the ``previous`` one, which is null at a run's start, and the row's
+        ``position`` in the run, from 1. Runs are cut inside each slice, and only those that span a
+        cut are stitched, from one summary row per slice.
+        """
+        window = self._window()
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+        here = F.struct(marks.alias("marks"), F.col("_place").alias("place"))
+        opener = F.when(~continues(F.col("previous"), marks), here)
+        rows = self._rows.withColumns(
+            {"previous": F.lag(marks).over(window), "_place": F.count("*").over(so_far)}
+        ).withColumns(
+            {"_inner": F.last(opener, True).over(so_far), "_head": F.first(here).over(so_far)}
         )
+        start, previous = F.coalesce("_inner", "_head"), F.col("previous")
+        if self._cut_count:
+            slices = self._per_slice(
+                rows,
+                F.count("*").alias("size"),
+                F.max_by(marks, "_place").alias("tail"),
+                F.max_by("_inner", "_place").alias("inner"),
+                F.first("_head").alias("head"),
+            )
+            earlier = self._slice_order().rowsBetween(*_EARLIER_ROWS)
+            slices = slices.withColumns(
+                {
+                    "ahead": F.zeroifnull(F.sum("size").over(earlier)),
+                    "previous": F.lag("tail").over(self._slice_order()),
+                }
+            )
+            joined = F.coalesce(continues(F.col("previous"), F.col("head.marks")), F.lit(False))
+            own = F.coalesce("inner", F.when(~joined, F.col("head")))
+            open_run = F.last(_shifted(own, F.col("ahead")), True).over(earlier)
+            inherited = F.when(joined, _shifted(open_run, -F.col("ahead")))
+            rows = self._with_carried(rows, slices, start=inherited, previous=F.col("previous"))
+            start = F.coalesce("_inner", "_carried.start", "_head")
+            previous = F.coalesce("previous", "_carried.previous")
+        position = F.col("_place") - start["place"] + 1
+        previous = F.when(position > 1, previous)
+        cut = rows.withColumns({"first": start.marks, "previous": previous, "position": position})
+        return cut.drop("_group", "_slice", "_place", "_inner", "_head", "_carried")
+
+    def _window(self) -> WindowSpec:
+        part = [*self._keys, "_slice"] if self._cut_count else self._keys
+        return Window.partitionBy("_group", *part).orderBy(*self._order)
+
+    def _slice_order(self) -> WindowSpec:
+        return Window.partitionBy(*self._keys).orderBy("_slice")
+
+    def _per_slice(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        return rows.where("_slice IS NOT NULL").groupBy(*self._keys, "_slice").agg(*aggregates)
+
+    def _with_carried(self, rows: DataFrame, slices: DataFrame, **carried: Column) -> DataFrame:
+        """Hand each row, in ``_carried``, what its slice takes over from the earlier ones."""
+        part = F.struct(*self._keys, "_slice")
+        values = F.struct(*(value.alias(name) for name, value in carried.items()))
+        per_slice = slices.select(part.alias("_part"), values.alias("_carried"))
+        per_slice = broadcast_if_few(per_slice, 2 * self._cut_count)
+        return rows.join(per_slice, part == F.col("_part"), "left").drop("_part")
+
+
+def _shifted(start: Column, rows: Column) -> Column:
+    return start.withField("place", start["place"] + rows)
+
+
+def _shared_by_all_readers(shuffled: DataFrame) -> DataFrame:
+    """Make all branches of a plan read one and the same shuffle.
+
+    Catalyst would push each branch's filters and projections below it, and then scan and shuffle
+    once per branch. It moves neither past a nondeterministic filter that names every column.
+    """
+    return shuffled.where((F.spark_partition_id() >= 0) | (F.xxhash64("*") == 0))
 
 
-def _cut_points(rows: DataFrame, position: Column) -> dict[int, list[str]]:
-    """Where to cut each group of more than two slices' worth: sorted positions, as JSON."""
-    spark = rows.sparkSession
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
+def _cut_points(rows: DataFrame, position: Column) -> list[Row]:
+    """Where to cut each group of more than two slices' worth: its hash and a position as JSON.
+
+    There are a few slices for every task, and more if they would be above `MAX_SLICE_ROWS`.
+    """
     row_count = rows.count()
-    slices = min(tasks * _SLICES_PER_TASK, MAX_SLICES)
-    slice_rows = max(MIN_SLICE_ROWS, math.ceil(row_count / slices))
+    fair_rows = math.ceil(row_count / (task_count(rows.sparkSession) * _SLICES_PER_TASK))
+    slice_rows = min(max(MIN_SLICE_ROWS, fair_rows), MAX_SLICE_ROWS)
     if row_count <= slice_rows:
-        return {}
+        return []
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = (
+    group = Window.partitionBy("position._group").orderBy("position")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cuts = (
         rows.select(position.alias("position"))
         .sample(step / slice_rows, seed=0)
-        .orderBy("position")
-        .limit(2 * _SAMPLES_PER_SLICE * MAX_SLICES)
-        .select("position._group", F.to_json("position", _EXACT_TIMES))
-        .collect()
+        .withColumns({"place": F.row_number().over(group), "size": F.count("*").over(whole_group)})
+        .where(f"size > {2 * step} AND place % {step} = 0")
+        .select("position._group", "place", F.to_json("position", _EXACT_TIMES).alias("text"))
     )
-    cuts = {}
-    for group, members in groupby(sample, key=lambda row: row[0]):
-        positions = [text for _, text in members]
-        if len(positions) > 2 * step:
-            cuts[group] = positions[step::step]
-    return cuts
+    return sorted(cuts.collect())
 
 
-def _slice_number(rows: DataFrame, position: Column, cuts: dict[int, list[str]]) -> Column:
-    """0 in a group that stays whole, else a number that grows along the group's order."""
-    texts = [text for positions in cuts.values() for text in positions]
+def _slice_number(rows: DataFrame, position: Column, cuts: list[Row]) -> Column:
+    """Null in a group that stays whole, else a number that grows along the group's order."""
     position_type = rows.select(position).schema[0].dataType
-    points = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(position_type), _EXACT_TIMES)
-    halvings = [1 << bit for bit in reversed(range(len(texts).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        beyond = F.get(points, passed + stride - 1) <= position
-        return F.when(beyond, passed + stride).otherwise(passed)
-
-    cuts_passed = F.aggregate(F.lit(halvings), F.lit(0), advance)
-    return F.when(F.col("_group").isin(*cuts), cuts_passed).otherwise(0)
+    texts = F.lit(f"[{','.join(cut.text for cut in cuts)}]")
+    points = F.from_json(texts, ArrayType(position_type), _EXACT_TIMES)
+    oversized = F.expr(f"_group IN ({', '.join({f'{cut[0]}L' for cut in cuts})})")
+    return F.when(oversized, count_at_most(points, len(cuts), position))

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from flowwarden.operators import ordered
 from flowwarden.operators.ordered import OrderedGroups, last_before, max_before, sum_before
 from tests.builders import at, table
 from tests.compare import assert_same_rows
@@ -53,6 +54,14 @@ def test_no_task_gets_a_whole_hot_group(spark, configure):
     assert max(map(hot.count, set(hot))) < len(hot) / 2
 
 
+def test_slices_stay_below_their_row_limit_however_few_tasks_there_are(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_SLICE_ROWS", 4)
+    groups = OrderedGroups.of(spark.range(20_000), [], ["id"])
+    assert groups._cut_count == 5_000
+    runs = groups.runs(F.struct("id"), lambda _, later: later["id"] % 10 > 0)
+    assert runs.where("position = id % 10 + 1 AND first.id = id - id % 10").count() == 20_000
+
+
 def test_an_empty_table_stays_empty(spark):
     groups = OrderedGroups.of(table(spark, [], SCHEMA), ["key"], ["no"])
     assert groups.look_back(n=sum_before(F.lit(1))).rows.isEmpty()

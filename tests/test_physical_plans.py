@@ -13,7 +13,7 @@ from flowwarden.plans.scoring import read_forest
 from flowwarden.schema import PACKET_SCHEMA
 from flowwarden.sources.batch_tables import KeyedTable
 from flowwarden.sources.tables import read_table
-from tests.builders import packet, table
+from tests.builders import packet, random_packets, table
 
 
 @pytest.fixture
@@ -63,6 +63,15 @@ def test_metering_ordinary_connections_takes_one_shuffle_and_one_sort(spark, pla
     assert (steps(plan, "Exchange"), steps(plan, "Sort")) == (1, 1)
 
 
+def test_a_hot_connection_is_metered_from_one_scan_and_one_shuffle(spark, tmp_path, capsys):
+    table(spark, random_packets(6_000, seed=5), PACKET_SCHEMA).write.parquet(f"{tmp_path}/packets")
+    metered = flows.meter_flows(spark.read.parquet(f"{tmp_path}/packets"))
+    metered.collect()
+    metered.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert (executed.count("FileScan"), executed.count("ReusedExchange")) == (1, 1)
+
+
 def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, configure, plan_of):
     configure(
         {
