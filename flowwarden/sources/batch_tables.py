@@ -4,17 +4,23 @@ Like Spark's own streaming checkpoints they rely on renames being atomic. Batch
 one checkpoint, so a table is kept in the same job folder as the checkpoint that feeds it.
 """
 
+import json
 import uuid
 from collections import deque
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowwarden.sources.storage import StoragePath
 from flowwarden.sources.tables import small_table
 
+_PARTITIONS = "_partitions.json"
+
+# Says of a partition's number whether it is to be read.
+Wanted = Callable[[int], bool]
+
 
 def write_once(folder: StoragePath, write: Callable[[str], None]) -> bool:
     """Make a folder appear whole or not at all. Returns False if it was there already."""
@@ -39,10 +45,10 @@ class BatchTable:
         self.folder = StoragePath(spark, path)
         self.schema = schema
 
-    def append(self, batch_id: int, rows: DataFrame, **options) -> bool:
+    def append(self, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
         """Store a batch's rows. Returns False, and changes nothing, if the batch is a replay."""
-        writer = rows.select(*StructType.fromDDL(self.schema).names).write.options(**options)
-        return write_once(self.batch_folder(batch_id), writer.parquet)
+        writer = rows.select(*StructType.fromDDL(self.schema).names).write
+        return write_once(self.batch_folder(batch_id), writer.partitionBy(*partition_by).parquet)
 
     def batch_folder(self, batch_id: int) -> StoragePath:
         """Where one batch's rows lie."""
@@ -73,9 +79,11 @@ class BatchTable:
 class CompactedTable:
     """An append-only table that its job also reads in every batch. No batch may be left out.
 
-    Every ``compact_every`` batches the whole table is rewritten as the opening of a new
-    generation, so a read lists a bounded number of folders. The copy is ordered by ``cluster_by``
-    so that filters on it still skip files. Earlier generations are left to the retention policy.
+    ``compact_every`` batches make a generation. When one ends, its rows are merged into the
+    partitions that they belong to, and all other partitions are left alone. ``partition`` numbers
+    them, by event hour for instance; without it each generation is a partition of its own. Merged
+    files are ordered by ``cluster_by``, so filters on it skip files. What a merge supersedes is
+    left to the retention policy.
     """
 
     def __init__(
@@ -84,52 +92,77 @@ class CompactedTable:
         path: str,
         schema: str,
         cluster_by: str,
-        compact_every: int = 500,
+        partition: Column | None = None,
+        compact_every: int = 100,
     ):
         self.spark = spark
         self.folder = StoragePath(spark, path)
         self.schema = schema
         self.cluster_by = cluster_by
+        self.partition = partition
         self.compact_every = compact_every
 
     def append(self, batch_id: int, rows: DataFrame) -> bool:
         """Store a batch's rows. Returns False, and changes nothing, if the batch is a replay."""
         generation = self._generation_of(batch_id)
-        if batch_id > 0 and batch_id % self.compact_every == 0:
-            whole = self._current(self._generation_of(batch_id - 1), batch_id)
-            generation.append(batch_id - 1, whole.orderBy(self.cluster_by))
-        return generation.append(batch_id, rows)
+        if generation > 0 and batch_id % self.compact_every == 0:
+            write_once(self._merged(generation - 1), lambda path: self._merge(generation - 1, path))
+        return self._batches(generation).append(batch_id, rows)
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch stored."""
-        return self._generation_of(batch_id).batch(batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a batch."""
-        generation = self._newest() if before is None else self._generation_of(before - 1)
-        return self._current(generation, before)
-
-    def _current(self, generation: BatchTable, before: int | None) -> DataFrame:
-        return generation.read(before)
-
-    def _generation_of(self, batch_id: int) -> BatchTable:
-        number = max(batch_id, 0) // self.compact_every
-        return BatchTable(self.spark, str(self.folder / f"generation-{number}"), self.schema)
-
-    def _newest(self) -> BatchTable:
-        """The last generation whose opening copy is complete."""
-        number = max(_numbers_after("generation-", self.folder), default=0)
-        first_batch = number * self.compact_every
-        last = self._generation_of(first_batch)
-        is_open = last.batch_folder(first_batch - 1).exists()
-        return last if is_open else self._generation_of(first_batch - 1)
+        return self._batches(self._generation_of(batch_id)).batch(batch_id)
+
+    def read(self, before: int | None = None, partitions: Wanted = lambda _: True) -> DataFrame:
+        """The table as it is, or as it was ``before`` a batch.
+
+        A reader who filters the rows anyway can say which merged ``partitions`` are worth listing.
+        """
+        if before is None:
+            generation = max(_numbers_after("generation-", self.folder), default=0)
+        else:
+            generation = self._generation_of(before - 1)
+        return self._versions(generation, before, partitions).drop("batch_id")
+
+    def _versions(self, generation: int, before: int | None, wanted: Wanted) -> DataFrame:
+        """A generation's rows and those of the wanted partitions before it, with ``batch_id``."""
+        rows = self._batches(generation).read_numbered(before)
+        paths = [
+            str(self._merged(merged_in) / f"part={part}")
+            for part, merged_in in self._partitions(generation - 1).items()
+            if wanted(part)
+        ]
+        return rows.union(self.spark.read.schema(rows.schema).parquet(*paths)) if paths else rows
+
+    def _merge(self, generation: int, path: str) -> None:
+        part = F.lit(generation) if self.partition is None else F.zeroifnull(self.partition)
+        touched = self._batches(generation).read().select(part).distinct()
+        changed = {number for (number,) in touched.collect()}
+        rows = self._versions(generation, None, changed.__contains__).withColumn("part", part)
+        rows.orderBy("part", self.cluster_by).write.partitionBy("part").parquet(path)
+        partitions = self._partitions(generation - 1) | dict.fromkeys(changed, generation)
+        (StoragePath(self.spark, path) / _PARTITIONS).write_text(json.dumps([*partitions.items()]))
+
+    def _partitions(self, generation: int) -> dict[int, int]:
+        """Each partition at the end of a generation, with the generation that last merged it."""
+        listing = self._merged(generation) / _PARTITIONS
+        return dict(json.loads(listing.read_text())) if generation >= 0 else {}
+
+    def _generation_of(self, batch_id: int) -> int:
+        return max(batch_id, 0) // self.compact_every
+
+    def _batches(self, generation: int) -> BatchTable:
+        return BatchTable(self.spark, str(self.folder / f"generation-{generation}"), self.schema)
+
+    def _merged(self, generation: int) -> StoragePath:
+        return self.folder / f"merged-{generation}"
 
 
 class KeyedTable(CompactedTable):
     """A table with one row per key, to which each batch writes only what it changed.
 
     Reading picks every key's latest version. Filters on key columns reach the Parquet scan, and
-    the table is clustered by the first of them.
+    the table is clustered by the first of them. A ``partition`` may depend on the keys alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **options):
@@ -144,16 +177,16 @@ class KeyedTable(CompactedTable):
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         return self.append(batch_id, changes)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return super().read(before).drop("_removed")
-
-    def _current(self, generation: BatchTable, before: int | None) -> DataFrame:
-        versions = generation.read_numbered(before)
-        if len(generation.batch_ids(before)) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"), "_removed")
-            versions = versions.withColumn("_age", F.row_number().over(newest_first))
-            versions = versions.where("_age = 1")
-        return versions.where("NOT _removed").drop("_age", "batch_id")
+    def read(self, before: int | None = None, partitions: Wanted = lambda _: True) -> DataFrame:
+        return super().read(before, partitions).where("NOT _removed").drop("_removed")
+
+    def _versions(self, generation: int, before: int | None, wanted: Wanted) -> DataFrame:
+        versions = super()._versions(generation, before, wanted)
+        if generation == 0 and len(self._batches(generation).batch_ids(before)) <= 1:
+            return versions
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"), "_removed")
+        aged = versions.withColumn("_age", F.row_number().over(newest_first))
+        return aged.where("_age = 1").drop("_age")
 
 
 class SnapshotTable:

@@ -15,7 +15,7 @@ from flowwarden.operators.incidents import ATTACK_KEYS, HOST_PAIR, INCIDENT_GAP,
 from flowwarden.operators.joins import join_per_key
 from flowwarden.sources.batch_tables import CompactedTable, KeyedTable
 from flowwarden.streaming.job import BatchwiseJob, cached
-from flowwarden.streaming.neighbourhood import Neighbourhood
+from flowwarden.streaming.neighbourhood import Neighbourhood, event_hour
 
 _ATTACK = "src_ip string, dst_ip string, predicted_class string"
 
@@ -32,6 +32,7 @@ class IncidentTracker(BatchwiseJob):
             f"{_ATTACK}, started_at timestamp, ended_at timestamp, flow_count bigint, "
             "port_count bigint, max_confidence double, ports array<int>",
             keys=["ended_at", "started_at", *ATTACK_KEYS],
+            partition=event_hour("ended_at"),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -46,7 +47,8 @@ class IncidentTracker(BatchwiseJob):
         """The stored incidents that lie within the gap of new alerts of the same attack."""
         # A burst is shorter than the gap, so twice the gap from its start covers its reach.
         near = Neighbourhood.of(bursts, "started_at", reach=2 * self.gap)
-        stored = self.table.read(before=batch_id).where(near.overlaps("started_at", "ended_at"))
+        stored = self.table.read(batch_id, near.begins_by)
+        stored = stored.where(near.overlaps("started_at", "ended_at"))
         spans = bursts.groupBy(*ATTACK_KEYS).agg(
             F.min("started_at").alias("new_from"), F.max("ended_at").alias("new_until")
         )
@@ -72,6 +74,7 @@ class ScanFollowUps(BatchwiseJob):
             self.path("moments"),
             f"{_ATTACK}, processed_at timestamp, flow_count bigint, period bigint",
             cluster_by="processed_at",
+            partition=event_hour("processed_at"),
         )
         self.table = KeyedTable(
             spark,
@@ -79,6 +82,7 @@ class ScanFollowUps(BatchwiseJob):
             f"{_ATTACK}, period bigint, attack_count bigint, first_attack_at timestamp, "
             "last_attack_at timestamp, first_scan_at timestamp",
             keys=["period", *ATTACK_KEYS],
+            partition=F.col("period"),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -92,7 +96,7 @@ class ScanFollowUps(BatchwiseJob):
 
         # New alerts change their own period and the next, which in turn depend on the one before.
         near = Neighbourhood.of(new, "processed_at", reach=2 * self.horizon)
-        history = self.moments.read(before=batch_id + 1).where(near.overlaps("processed_at"))
+        history = self.moments.read(batch_id + 1, near.touches).where(near.overlaps("processed_at"))
         follow_ups = incidents.scan_follow_ups(around_new(history, -1, 0, 1), self.horizon)
         self.table.merge(batch_id, around_new(follow_ups, 0, 1))
 

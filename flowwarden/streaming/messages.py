@@ -10,7 +10,7 @@ from flowwarden.functions.text import empty_to_null, quoted
 from flowwarden.models.scoring import Classifier, model_agreement
 from flowwarden.operators.messages import check_messages, project_payload
 from flowwarden.schema import MESSAGE_SCHEMA
-from flowwarden.sources.batch_tables import BatchTable
+from flowwarden.sources.batch_tables import BatchTable, CompactedTable
 from flowwarden.streaming.copies import first_copies
 from flowwarden.streaming.job import BatchwiseJob, SummaryJob, advance_state, cached
 
@@ -46,9 +46,8 @@ class ResentFilter(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.passed = BatchTable(spark, self.path("passed"), MESSAGE_SCHEMA)
-        self.tallies = BatchTable(
-            spark, self.path("tallies"), "source_file string, received bigint, kept bigint"
-        )
+        tally = "source_file string, received bigint, kept bigint"
+        self.tallies = CompactedTable(spark, self.path("tallies"), tally, "source_file")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         readable = project_payload(stream, []).where("fields IS NOT NULL")

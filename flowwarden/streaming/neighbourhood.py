@@ -12,6 +12,12 @@ from flowwarden.functions.times import MICROSECOND, period_number
 
 _MAX_STRETCHES = 32
 _STRETCH = timedelta(hours=6)
+_HOUR = timedelta(hours=1)
+
+
+def event_hour(time: str) -> Column:
+    """The partition of a stored row, by the hour of one of its times."""
+    return period_number(F.col(time), _HOUR)
 
 
 @dataclass(frozen=True)
@@ -24,9 +30,12 @@ class Neighbourhood:
     stretches: list[tuple[int, int]]
 
     @classmethod
-    def of(cls, batch: DataFrame, time: str, reach: timedelta) -> "Neighbourhood":
-        micros = F.unix_micros(time)
-        bounds = (F.min(micros).alias("start"), F.max(micros).alias("end"))
+    def of(
+        cls, batch: DataFrame, time: str, reach: timedelta, until: str | None = None
+    ) -> "Neighbourhood":
+        """All within ``reach`` of each row's ``time``, or of its span up to ``until``."""
+        first, last = F.min(F.unix_micros(time)), F.max(F.unix_micros(until or time))
+        bounds = (first.alias("start"), last.alias("end"))
         periods = batch.groupBy(period_number(F.col(time), _STRETCH)).agg(*bounds)
         stretches = periods.select("start", "end").take(_MAX_STRETCHES + 1)
         if len(stretches) > _MAX_STRETCHES:
@@ -34,6 +43,15 @@ class Neighbourhood:
         margin = reach // MICROSECOND
         return cls([(start - margin, end + margin) for start, end in stretches])
 
+    def touches(self, hour: int) -> bool:
+        """Whether an `event_hour` has a part in any stretch."""
+        step = _HOUR // MICROSECOND
+        return any(low // step <= hour <= high // step for low, high in self.stretches)
+
+    def begins_by(self, hour: int) -> bool:
+        """Whether a span of time that ends in an `event_hour` could touch any stretch."""
+        return any(low // (_HOUR // MICROSECOND) <= hour for low, _ in self.stretches)
+
     def overlaps(self, start: str, end: str | None = None) -> Column:
         """Whether a row's time, or its span of time, touches a stretch. Parquet can test this."""
         tests = (

@@ -15,10 +15,10 @@ from flowwarden.operators.flows import (
 )
 from flowwarden.operators.joins import join_per_key
 from flowwarden.schema import PACKET_SCHEMA
-from flowwarden.sources.batch_tables import BatchTable, KeyedTable, SnapshotTable
+from flowwarden.sources.batch_tables import CompactedTable, KeyedTable, SnapshotTable
 from flowwarden.sources.tables import small_table
 from flowwarden.streaming.job import BatchwiseJob, cached
-from flowwarden.streaming.neighbourhood import Neighbourhood
+from flowwarden.streaming.neighbourhood import Neighbourhood, event_hour
 
 _SENSOR_CONNECTION = ["sensor", *CONNECTION]
 _PACKET_ORDER = ["ts", "source_file", "packet_no"]
@@ -31,13 +31,18 @@ class SensorFlows(BatchwiseJob):
     Each batch reopens only the stored flows that lie within the idle timeout of its packets. A
     flow that the new packets merely continue goes back in as a single row, so a long transfer
     costs the same in every batch. A late packet may split a flow or reverse it, so such a
-    flow is rebuilt from its stored packets.
+    flow is rebuilt from its stored packets, which are kept by the hour so that only its own hours
+    are read. ``layout`` holds options for both stored tables.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, idle_timeout: timedelta = IDLE_TIMEOUT):
+    def __init__(
+        self, spark: SparkSession, folder: str, idle_timeout: timedelta = IDLE_TIMEOUT, **layout
+    ):
         super().__init__(spark, folder)
         self.idle_timeout = idle_timeout
-        self.packets = BatchTable(spark, self.path("packets"), PACKET_SCHEMA)
+        self.packets = CompactedTable(
+            spark, self.path("packets"), PACKET_SCHEMA, "ts", event_hour("ts"), **layout
+        )
         self.table = KeyedTable(
             spark,
             self.path("flows"),
@@ -48,6 +53,8 @@ class SensorFlows(BatchwiseJob):
             "tcp_flags int, low_packets bigint, high_packets bigint, low_bytes bigint, "
             "high_bytes bigint, file_count bigint, greatest_file string",
             keys=["last_ts", "ts", "source_file", "packet_no"],
+            partition=event_hour("last_ts"),
+            **layout,
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,7 +74,7 @@ class SensorFlows(BatchwiseJob):
         none falls inside a stored flow and no file is counted twice.
         """
         near = Neighbourhood.of(new, "ts", reach=self.idle_timeout)
-        stored = self.table.read(before=batch_id).where(near.overlaps("ts", "last_ts"))
+        stored = self.table.read(batch_id, near.begins_by).where(near.overlaps("ts", "last_ts"))
         spans = new.groupBy(*_SENSOR_CONNECTION).agg(
             F.min("ts").alias("new_from"),
             F.max("ts").alias("new_until"),
@@ -87,16 +94,15 @@ class SensorFlows(BatchwiseJob):
 
     def _with_packets_of(self, new: DataFrame, flows: DataFrame, batch_id: int) -> DataFrame:
         """Add the stored packets of flows that, within each connection, follow one another."""
-        start, end = flows.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("last_ts"))).first()
-        if start is None:
+        spans = Neighbourhood.of(flows, "ts", timedelta(0), until="last_ts")
+        if not spans.stretches:
             return new
-        during = Neighbourhood([(start, end)]).overlaps("ts")
-        packets = with_connection(self.packets.read(before=batch_id).where(during))
+        packets = self.packets.read(batch_id, spans.touches).where(spans.overlaps("ts"))
         extents = flows.groupBy(*_SENSOR_CONNECTION).agg(
             F.min(F.struct(*_PACKET_ORDER)).alias("first"), F.max("last_packet").alias("last")
         )
         inside = F.struct(*_PACKET_ORDER).between(F.col("first"), F.col("last"))
-        candidates = join_per_key(packets, extents, _SENSOR_CONNECTION)
+        candidates = join_per_key(with_connection(packets), extents, _SENSOR_CONNECTION)
         return new.unionByName(candidates.where(inside).select(*new.columns))
 
     def _assemble(self, runs: DataFrame) -> DataFrame:

@@ -115,6 +115,21 @@ def test_late_packets_join_split_and_turn_stored_flows(spark, tmp_path):
     )
 
 
+def test_a_late_packet_reads_only_the_stored_packets_of_its_own_hour(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "packets.parquet", PACKET_SCHEMA)
+    job = SensorFlows(spark, str(tmp_path / "job"), compact_every=2)
+    for day in range(3):
+        times = [(24 * day + hour) * 3_600 + 600 + after for hour in range(24) for after in (0, 9)]
+        job.catch_up(feed.add([packet(time, time) for time in times]))
+    hours = sorted((tmp_path / "job/packets").glob("merged-*/part=*"))
+    assert len(hours) == 48
+    # Made-up damage to every other hour, which would fail the job if it were read.
+    for file in (file for hour in hours if hour != hours[5] for file in hour.glob("*.parquet")):
+        file.write_bytes(b"not Parquet")
+    result = job.catch_up(feed.add([packet(1, 5 * 3_600 + 605, RST)]))
+    assert_matches_sql(result, packets_sql.STREAM_FLOWS_ACROSS_CAPTURES, str(tmp_path))
+
+
 def assert_finds_heavy_destinations(result, packets: list[dict]) -> None:
     counts, total = Counter(row["dst_ip"] for row in packets), len(packets)
     rows = rows_of(result)

@@ -73,15 +73,28 @@ def test_compaction_keeps_every_row_and_survives_a_crash_before_its_copy(spark,
     stored = CompactedTable(spark, str(tmp_path), SCHEMA, cluster_by="value", compact_every=2)
     for batch_id in range(4):
         stored.append(batch_id, table(spark, [("a", batch_id)] * 2, SCHEMA))
-    (tmp_path / "generation-2" / "_pending-crashed").mkdir(parents=True)
+    (tmp_path / "_pending-crashed").mkdir()
     assert_same_rows(stored.read(), [("a", value) for value in range(4)] * 2)
     stored.append(4, table(spark, [("b", 4)], SCHEMA))
     assert (stored.read().count(), stored.read(before=3).count()) == (9, 6)
     assert_same_rows(stored.batch(3), [("a", 3)] * 2)
 
 
-def test_a_keyed_table_keeps_the_latest_versions_across_compactions(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2)
+def test_compaction_rewrites_only_the_partitions_that_changed(spark, tmp_path):
+    stored = CompactedTable(spark, str(tmp_path), SCHEMA, "key", F.col("value"), compact_every=2)
+    values = [[0, 1], [2], [3], [1], [], [], [4]]
+    for batch_id, own in enumerate(values):
+        stored.append(batch_id, table(spark, [("a", value) for value in own], SCHEMA))
+    merged = sorted(f"{path.parent.name[-1]}:{path.name[-1]}" for path in tmp_path.glob("*/part=*"))
+    assert merged == ["0:0", "0:1", "0:2", "1:1", "1:3"]
+    assert_same_rows(stored.read(), [("a", value) for own in values for value in own])
+    assert_same_rows(stored.read(partitions=lambda part: part == 1), [("a", 1), ("a", 1), ("a", 4)])
+
+
+@pytest.mark.parametrize("partition", [None, "ascii(key)"])
+def test_a_keyed_table_keeps_the_latest_versions_across_compactions(spark, tmp_path, partition):
+    layout = {"partition": partition and F.expr(partition), "compact_every": 2}
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], **layout)
     batches = [
         ({"a": 0, "b": 0, None: 0}, []),
         ({"a": 1}, ["a", "b"]),
@@ -97,7 +110,7 @@ def test_a_keyed_table_keeps_the_latest_versions_across_compactions(spark, tmp_p
         assert_same_rows(stored.read(before=batch_id), state.items())
         state = {key: value for key, value in state.items() if key not in removals} | upserts
         assert_same_rows(stored.read(), state.items())
-    assert all("generation-2" in path for path in stored.read().inputFiles())
+    assert all("generation-2" in path or "merged-" in path for path in stored.read().inputFiles())
 
 
 def test_a_snapshot_table_deletes_only_old_snapshots_of_its_own(spark, tmp_path):
