@@ -1,19 +1,25 @@
 """The graph that detected attacks draw between hosts.
 
-Both searches repeat until nothing changes. Each step is checkpointed to shared storage, so its
+Both searches repeat until nothing changes. Each step is written to shared storage, so its
 plan stays short and a lost executor costs one step at most.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flowwarden.operators.components import connected_stars
 from flowwarden.operators.detections import attacks_between_hosts
 from flowwarden.operators.joins import broadcast_if_few, join_per_key
 from flowwarden.operators.profiling import count_flows
-from flowwarden.sources.storage import materialize
+from flowwarden.sources.storage import materialize, stored
 
 INTERNAL_PREFIX = "10."
+# Dead links are dropped once comparing with the recent arrivals costs about as much as that.
+_MAX_RECENT_STEPS = 16
+_LINKS_PER_RECENT_ARRIVAL = 4
+_FEW_ARRIVALS = 1_000
 
 
 def attack_campaigns(predictions: DataFrame) -> DataFrame:
@@ -46,40 +52,57 @@ def attack_reach(predictions: DataFrame, internal_prefix: str = INTERNAL_PREFIX)
     ``reached_at`` is the earliest end of any such chain and ``hops`` the length of the shortest,
     which need not be the same chain. Step n extends only the hosts that step n - 1 reached
     sooner than before, since arriving earlier is the only thing that opens new links.
+
+    A step stores nothing but its improvements. Now and then the links that end no sooner than a
+    known arrival are dropped, and those arrivals then need not be looked at again.
     """
     # A chain that leaves the network could as well start there, so only inward links matter.
-    links = materialize(
+    links = stored(
         attacks_between_hosts(predictions)
         .where(F.col("dst_ip").startswith(internal_prefix))
-        .select("src_ip", "dst_ip", "processed_at")
+        .selectExpr("src_ip", "dst_ip AS host", "processed_at AS reached_at")
         .distinct()
+        .sortWithinPartitions("src_ip"),
+        "attack-links",
     )
     from_inside = F.col("src_ip").startswith(internal_prefix)
-    entry_links, inner_links = links.where(~from_inside), links.where(from_inside)
-
-    def arrivals(last_links: DataFrame, hops: int) -> DataFrame:
-        return last_links.selectExpr(
-            "dst_ip AS host", "processed_at AS reached_at", f"{hops} AS hops"
-        )
-
-    hops = 1
-    reached = _earliest(arrivals(entry_links, hops), hops)
-    while frontier_size := reached.where("improved").count():
-        frontier = reached.where("improved").selectExpr("host AS src_ip", "reached_at AS since")
-        frontier = broadcast_if_few(frontier, frontier_size)
-        onward = join_per_key(inner_links, frontier, ["src_ip"]).where("processed_at >= since")
-        hops += 1
-        reached = _earliest(reached.drop("improved").union(arrivals(onward, hops)), hops)
-    return reached.drop("improved")
-
-
-def _earliest(arrivals: DataFrame, hops: int) -> DataFrame:
-    """Each host's best arrival, and whether the chains of ``hops`` links ``improved`` on it."""
-    before = F.min(F.when(F.col("hops") < hops, F.col("reached_at")))
-    return materialize(
-        arrivals.groupBy("host").agg(
-            F.min("reached_at").alias("reached_at"),
-            F.min("hops").alias("hops"),
-            (~F.min("reached_at").eqNullSafe(before)).alias("improved"),
-        )
-    )
+    onward, links = links.where(~from_inside), links.where(from_inside)
+    link_count, steps, recent, recent_rows = links.count(), [], [], 0
+    while True:
+        frontier, size = _improvements(onward, len(steps) + 1, recent)
+        steps.append(frontier)
+        if not size:
+            best = (F.min(name).alias(name) for name in ("reached_at", "hops"))
+            return _together(steps).groupBy("host").agg(*best)
+        recent, recent_rows = [*recent, frontier], recent_rows + size
+        many = max(_FEW_ARRIVALS, link_count / _LINKS_PER_RECENT_ARRIVAL)
+        if recent_rows >= many or len(recent) > _MAX_RECENT_STEPS:
+            links = _still_useful(links, recent, recent_rows)
+            link_count, recent, recent_rows = links.count(), [], 0
+        sources = frontier.selectExpr("host AS src_ip", "reached_at AS since")
+        onward = join_per_key(links, broadcast_if_few(sources, size), ["src_ip"])
+        onward = onward.where("reached_at >= since")
+
+
+def _improvements(
+    last_links: DataFrame, hops: int, recent: list[DataFrame]
+) -> tuple[DataFrame, int]:
+    """The hosts that chains of ``hops`` links reach sooner than any before, and their number."""
+    arrivals = last_links.select("host", "reached_at", F.lit(hops).alias("hops"))
+    best = F.min(F.struct("reached_at", "hops")).alias("best")
+    earliest = _together([*recent, arrivals]).groupBy("host").agg(best)
+    improved = earliest.select("host", "best.*").where(F.col("hops") == hops)
+    counter = Observation()
+    frontier = stored(improved.observe(counter, F.count("*").alias("size")), "attack-frontier")
+    return frontier, counter.get["size"]
+
+
+def _still_useful(links: DataFrame, recent: list[DataFrame], rows: int) -> DataFrame:
+    known = _together(recent).groupBy("host").agg(F.min("reached_at").alias("known"))
+    compared = join_per_key(links, broadcast_if_few(known, rows), ["host"], "left")
+    useful = compared.where("known IS NULL OR reached_at < known")
+    return stored(useful.drop("known"), "attack-links")
+
+
+def _together(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda some, more: some.union(more), tables)

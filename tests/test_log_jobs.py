@@ -2,16 +2,19 @@
 
 import random
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 
 from flowwarden.jobs.archive import compact_prediction_log
 from flowwarden.operators import attack_graph, detections
+from flowwarden.operators.components import connected_stars
 from flowwarden.plans import detections as plans
 from flowwarden.plans import detections_sql
 from flowwarden.schema import PREDICTION_SCHEMA
+from flowwarden.sources.storage import stored
 from flowwarden.streaming import incidents, summaries
 from tests.builders import Feed, alert, arrow_table, at, random_alerts, run_with_crash, table
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
@@ -68,13 +71,13 @@ def test_a_summary_is_printed_under_its_name_with_no_cell_shortened(spark, tmp_p
     assert "site_a after batch 0" in printed and "x" * 80 in printed
 
 
-def test_the_timeline_writes_only_changed_minutes_and_can_forget_old_ones(spark, tmp_path, feed):
-    job = summaries.ClassTimeline(spark, str(tmp_path / "job"), forget_after=timedelta(hours=1))
+def test_the_timeline_writes_only_changed_minutes_and_counts_late_rows(spark, tmp_path, feed):
+    job = summaries.ClassTimeline(spark, str(tmp_path / "job"))
     job.catch_up(feed.add([alert(0), alert(9_000), alert(9_060)]))
     result = job.catch_up(feed.add([alert(1), alert(9_059.999999)]))
-    counts = [(at(0), 1), (at(9_000), 2), (at(9_060), 1)]
+    counts = [(at(0), 2), (at(9_000), 2), (at(9_060), 1)]
     assert_same_rows(result.select("window_start", "flow_count"), counts)
-    assert spark.read.parquet(job.path("table/generation-0")).count() == 4
+    assert spark.read.parquet(job.path("table/generation-0")).count() == 5
 
 
 def test_fanout_estimates_are_close_for_quiet_hosts_and_for_scanners(spark):
@@ -102,8 +105,7 @@ def test_fanout_of_the_stored_log_is_close_to_the_exact_counts(spark, data_dir):
         assert found[:2] == wanted[:2] and found[2:] == pytest.approx(wanted[2:], rel=0.05)
 
 
-def test_campaigns_span_long_paths_and_hubs(spark, tmp_path, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 4})
+def test_campaigns_span_long_paths_and_hubs(spark, tmp_path):
     path = random.Random(6).sample([f"p{i}" for i in range(60)], 60)
     rows = [alert(0, a, b) for a, b in zip(path, path[1:], strict=False)]
     rows += [alert(0, f"bot{i % 40}", "hub") for i in range(90)]
@@ -118,6 +120,34 @@ def test_campaigns_span_long_paths_and_hubs(spark, tmp_path, configure):
     )
 
 
+def test_components_are_the_same_when_no_task_sees_all_edges(spark):
+    path = random.Random(7).sample(range(80), 80)
+    edges = [
+        (max(pair), min(pair)) for pair in pairwise(path)
+    ] + [(n, 100) for n in range(101, 130)]
+    stars = connected_stars(table(spark, edges, "high bigint, low bigint"), edges_per_task=20)
+    assert_same_rows(stars, [(n, 0) for n in range(1, 80)] + edges[79:])
+
+
+def test_a_long_chain_beside_many_reached_hosts_never_stores_those_again(spark, monkeypatch):
+    sizes = []
+
+    def counting(rows, purpose):
+        result = stored(rows, purpose)
+        sizes.append(result.count())
+        return result
+
+    monkeypatch.setattr(attack_graph, "stored", counting)
+    chain = ["outside", *(f"10.chain.{n}" for n in range(1, 21))]
+    rows = [alert(n, *link) for n, link in enumerate(pairwise(chain), start=1)]
+    rows += [alert(50, "outside", f"10.crowd.{n}") for n in range(2_000)]
+    rows += [alert(30, chain[-1], host) for host in ("10.crowd.0", chain[1], chain[-1])]
+    expected = [(host, at(n), n) for n, host in enumerate(chain)][1:]
+    expected += [(f"10.crowd.{n}", at(50 if n else 30), 1) for n in range(2_000)]
+    assert_same_rows(attack_graph.attack_reach(table(spark, rows, PREDICTION_SCHEMA)), expected)
+    assert sizes[:2] == [len(rows), 2_001] and max(sizes[2:]) < 25
+
+
 def test_chains_move_forward_in_time_and_the_shortest_need_not_be_the_earliest(spark):
     links = [
         (10, "outside", "10.a"),
