@@ -31,12 +31,13 @@ def preview(
 def query_flows(flows: DataFrame, sql: str, **parameters) -> DataFrame:
     """Run an analyst's SQL over the flows, with the rates read as numbers.
 
-    The statement names the table ``{flows}``, doubles any other brace, and may use ``:name``
-    markers for ``parameters``. Spark binds the table for this one statement only, so no view is
-    left in the session, even after an error.
+    The statement names the table ``{flows}`` and may use ``:name`` markers for ``parameters``.
+    Other braces mean what they always do. Spark binds the table for this one statement only, so no
+    view is left in the session, even after an error.
     """
     typed = flows.withColumns(rate_numbers(flows))
-    return flows.sparkSession.sql(sql, args=parameters, flows=typed)
+    literal = (part.replace("{", "{{").replace("}", "}}") for part in sql.split("{flows}"))
+    return flows.sparkSession.sql("{flows}".join(literal), args=parameters, flows=typed)
 
 
 def table_profile(flows: DataFrame) -> DataFrame:

@@ -101,6 +101,8 @@ def test_an_analysts_sql_takes_parameters_and_leaves_no_view(spark, dirty):
     views = spark.catalog.listTables()
     sql = "SELECT id FROM {flows} WHERE flow_packets_s < :limit"
     assert ids(profiling.query_flows(dirty, sql, limit=0)) == [9]
+    braces = "SELECT id FROM {flows} WHERE id = 9 AND src_ip RLIKE '^[0-9]{1,3}[.]' AND '{' < '}}'"
+    assert ids(profiling.query_flows(dirty, braces)) == [9]
     with pytest.raises(AnalysisException):
         profiling.query_flows(dirty, "SELECT nothing FROM {flows}")
     assert spark.catalog.listTables() == views
