@@ -8,15 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from flowwarden.models.matrices import as_matrix, matrix_column
 from flowwarden.models.scoring import Classifier
-from flowwarden.sources.storage import StoragePath
-from flowwarden.sources.tables import collect_at_most, read_table, table_path
+from flowwarden.sources.tables import collect_at_most, read_table
 
-# A model travels to every task, so its size is checked when it is loaded.
+# A model is broadcast, so its size in memory is checked before it is fetched.
 MAX_MODELS = 100
-MAX_FOREST_BYTES = 32 << 20
+MAX_FOREST_BYTES = 128 << 20
 _ROWS_PER_WALK = 256
 # Linear scores are summed in units of this power of two. That loses no precision, and even the
 # largest finite feature cannot overflow before the greatest score has been subtracted.
@@ -149,13 +149,15 @@ def load_stored_models(spark: SparkSession, data_dir: str) -> dict[str, Classifi
             models[name] = StoredLinearModel(*bundle)
         else:
             lists = bundle.feature_names, bundle.label_names
-            models[name] = StoredForest.from_trees(name, *lists, _fetch_trees(spark, data_dir))
+            trees = _fetch_trees(spark, data_dir, len(bundle.label_names))
+            models[name] = StoredForest.from_trees(name, *lists, trees)
     return models
 
 
-def _fetch_trees(spark: SparkSession, data_dir: str) -> pa.ListArray:
-    _, size = StoragePath(spark, table_path(data_dir, "forest_trees")).size()
+def _fetch_trees(spark: SparkSession, data_dir: str, classes: int) -> pa.ListArray:
+    trees = read_table(spark, data_dir, "forest_trees")
+    # Eight bytes for a tree's root, and for a node's feature, threshold, children and shares.
+    size = trees.agg(F.sum(8 + 8 * (4 + classes) * F.size("nodes").cast("bigint"))).first()[0] or 0
     if size > MAX_FOREST_BYTES:
         raise ValueError(f"A forest may take {MAX_FOREST_BYTES} bytes, but this one takes {size}")
-    trees = read_table(spark, data_dir, "forest_trees").toArrow()
-    return trees.sort_by("tree_id")["nodes"].combine_chunks()
+    return trees.toArrow().sort_by("tree_id")["nodes"].combine_chunks()

@@ -7,7 +7,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from flowwarden.models import scoring
+from flowwarden.models import scoring, stored
 from flowwarden.models.explain import explain_alerts
 from flowwarden.models.stored import StoredForest, StoredLinearModel, load_stored_models
 from flowwarden.sources.tables import TABLE_SCHEMAS
@@ -113,3 +113,11 @@ def test_contributions_and_the_mean_root_share_add_up_to_the_probability(spark,
     baseline = forest.shares[forest.roots].mean(axis=0)[classes]
     explained = baseline + forest.contributions(flows, classes).sum(axis=1)
     assert np.allclose(explained, forest.probabilities(flows)[np.arange(len(flows)), classes])
+
+
+def test_a_forest_is_measured_by_its_arrays_not_its_file(spark, small_data_dir, monkeypatch):
+    forest = load_stored_models(spark, small_data_dir)["forest"]
+    size = sum(getattr(part, "nbytes", 0) for part in vars(forest).values())
+    monkeypatch.setattr(stored, "MAX_FOREST_BYTES", size - 1)
+    with pytest.raises(ValueError, match=f"this one takes {size}"):
+        load_stored_models(spark, small_data_dir)
