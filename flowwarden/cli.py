@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.jobs.archive import compact_prediction_log
+from flowwarden.jobs.evidence import export_evidence
 from flowwarden.jobs.preparation import prepare_training_table
 from flowwarden.jobs.replay import replay_flows
 from flowwarden.jobs.training import flows_to_model_bundle, train_and_evaluate
@@ -110,19 +111,27 @@ def _decode(spark: SparkSession, options: Options) -> None:
     _deliver(decode_packets(read_captures(spark, options.captures)), options)
 
 
+def _evidence(spark: SparkSession, options: Options) -> None:
+    """Cut the packets of each detected attack out of a folder of captures, into small captures."""
+    model = load_model_bundle(spark, options.bundle)
+    _deliver(export_evidence(spark, options.captures, model, options.evidence_dir), options)
+
+
 def _meter(spark: SparkSession, options: Options) -> None:
     """Watch a folder of packet captures and put their flows into the inbox as CSV files."""
-    _watch(CaptureMeter(spark, options.job_dir, options.inbox), options.captures, options)
+    meter = CaptureMeter(spark, options.job_dir, options.inbox, **_caps(options))
+    _watch(meter, options.captures, options)
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
     """Watch the flow inbox and publish every line as a message."""
-    _watch(InboxPublisher(spark, options.job_dir, _topic(spark, options)), options.inbox, options)
+    publisher = InboxPublisher(spark, options.job_dir, _topic(spark, options), **_caps(options))
+    _watch(publisher, options.inbox, options)
 
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Watch the flow inbox and append every line to a typed flow table."""
-    _watch(InboxLoader(spark, options.job_dir), options.inbox, options)
+    _watch(InboxLoader(spark, options.job_dir, **_caps(options)), options.inbox, options)
 
 
 def _detect(spark: SparkSession, options: Options) -> None:
@@ -178,8 +187,12 @@ def _detector(spark: SparkSession, options: Options) -> Detector:
     )
 
 
+def _caps(options: Options) -> dict[str, int | None]:
+    return {"max_files": options.max_files, "max_bytes": options.max_bytes}
+
+
 def _watch(job: FileIntake, folder: str, options: Options) -> None:
-    await_all([job.watch(folder, options.trigger, options.max_files, options.consumed_dir)])
+    await_all([job.watch(folder, options.trigger, options.processed_dir, options.failed_dir)])
 
 
 def _deliver(result: DataFrame, options: Options) -> None:
@@ -207,8 +220,10 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     shared["trigger"].add_argument(
         "--trigger", default=DEFAULT_TRIGGER, help=f"an interval, or {AVAILABLE_NOW} to catch up"
     )
-    shared["files"].add_argument("--max-files", type=int, help="files per batch")
-    shared["files"].add_argument("--consumed-dir", help="where to move the files that were read")
+    shared["files"].add_argument("--max-files", type=int, help="files to consume at once")
+    shared["files"].add_argument("--max-bytes", type=int, help="bytes to consume at once")
+    shared["files"].add_argument("--processed-dir", help="where to move the files that are done")
+    shared["files"].add_argument("--failed-dir", help="where to move the files that are broken")
     shared["follower"].add_argument("job", choices=list(_FOLLOWERS))
     detector = shared["detector"]
     detector.add_argument("--max-messages", type=int, default=DEFAULT_BATCH_CAP, help="0: no cap")
@@ -253,6 +268,7 @@ def build_parser() -> argparse.ArgumentParser:
     archive = command(_archive, "log archive")
     archive.add_argument("--dates", type=date.fromisoformat, nargs="+", help="default: all")
     command(_decode, "captures", "output")
+    command(_evidence, "captures bundle evidence_dir", "output")
     command(_meter, "captures inbox job_dir", "trigger files")
     command(_publish, "inbox job_dir", "topic trigger files")
     command(_ingest, "inbox job_dir", "trigger files")

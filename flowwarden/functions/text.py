@@ -37,13 +37,12 @@ def day_from_path(path: Column) -> Column:
     return F.when(path.endswith(".csv"), F.left(name, F.length(name) - 4)).otherwise("")
 
 
-def scanned_file(basename: bool = True) -> Column:
-    """The name or path of the file that a row was scanned from, as the file system spells it.
+def scanned_file() -> Column:
+    """The path of the file that a row was scanned from, as the file system spells it.
 
     Spark reports it URL-encoded but leaves ``+`` alone, which a URL decoder reads as a space.
     """
-    encoded = F.col("_metadata.file_name" if basename else "_metadata.file_path")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 def protocol_name(protocol: Column) -> Column:

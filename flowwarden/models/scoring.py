@@ -100,7 +100,7 @@ def score_stream(
     message_features: Sequence[str] = FEATURES,
     clock: Column | None = None,
 ) -> DataFrame:
-    """One prediction record per message, with the ``model_name`` that made it.
+    """One prediction record per message, with its ``msg_partition`` if any and the ``model_name``.
 
     A forest gives a confident class even to an unreadable message. By default every message is
     scored all the same, so that a broken feature cannot hide an attack. ``on_invalid="flag"``
@@ -114,7 +114,8 @@ def score_stream(
     if on_invalid == "drop":
         scored = scored.where("valid")
     extra = ["model_name", "valid"] if on_invalid == "flag" else ["model_name"]
-    return prediction_record(scored, *extra, clock=clock)
+    partition = [name for name in messages.columns if name == "msg_partition"]
+    return prediction_record(scored, *partition, *extra, clock=clock)
 
 
 def model_agreement(messages: DataFrame, models: Sequence[Classifier]) -> DataFrame:

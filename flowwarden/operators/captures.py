@@ -188,12 +188,35 @@ def decode_packets(captures: DataFrame) -> DataFrame:
     return with_dotted_addresses(decode_headers(captures))
 
 
+def stem(name: str) -> Column:
+    """The capture's name in a column, without its suffix."""
+    return F.left(name, F.length(name) - len(SUFFIX))
+
+
+def inspection(content: Column) -> Column:
+    """A capture's ``error``, if any, and its ``packet_count`` and ``skipped_count`` of records."""
+    found = "error string, packet_count bigint, skipped_count bigint"
+    return F.arrow_udf(_inspect_all, found)(content)
+
+
+def chosen_records(content: Column, packet_nos: Column) -> Column:
+    """A sound capture cut down to its header and the records with the given numbers."""
+
+    def choose(contents: pa.Array, numbers: pa.Array) -> pa.Array:
+        cuts = []
+        for whole, chosen in zip(contents.to_pylist(), numbers.to_pylist(), strict=True):
+            edges = [0, *_find_records(whole).starts, len(whole)]
+            cuts.append(b"".join(whole[edges[no] : edges[no + 1]] for no in (0, *chosen)))
+        return pa.array(cuts, pa.binary())
+
+    return F.arrow_udf(choose, "binary")(content, packet_nos)
+
+
 def inspect_captures(deliveries: DataFrame) -> DataFrame:
     """Each delivery without its content, but with ``watched``, ``error`` and its record counts."""
-    inspect = F.arrow_udf(_inspect_all, "error string, packet_count bigint, skipped_count bigint")
     watched = is_watched(SUFFIX) & (F.length("content") > 0)
-    return deliveries.withColumn("found", inspect("content")).select(
-        "delivery_id", "file_path", "arrived_at", watched.alias("watched"), "found.*"
+    return deliveries.withColumn("found", inspection(F.col("content"))).select(
+        *deliveries.drop("content").columns, watched.alias("watched"), "found.*"
     )
 
 

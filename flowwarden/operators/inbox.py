@@ -54,9 +54,7 @@ def inspect_inbox_files(deliveries: DataFrame) -> DataFrame:
         .when(overlong, "a line has more cells than the header")
     )
     return _with_lines(deliveries).select(
-        "delivery_id",
-        "file_path",
-        "arrived_at",
+        *deliveries.drop("content").columns,
         is_watched(SUFFIX).alias("watched"),
         error.alias("error"),
         F.size("lines").cast("bigint").alias("line_count"),

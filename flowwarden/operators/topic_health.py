@@ -69,12 +69,14 @@ def publish_lag(messages: DataFrame) -> DataFrame:
 
 
 def lost_offsets(messages: DataFrame) -> DataFrame:
-    """The ranges of offsets missing between the messages of one topic partition."""
-    seen = messages.select("msg_offset", "sent_at")
-    neighbours = OrderedGroups.of(seen, [], ["msg_offset"]).look_back(
+    """The ranges of offsets missing between messages, per ``msg_partition`` if they have one."""
+    partition = [name for name in messages.columns if name == "msg_partition"]
+    seen = messages.select(*partition, "msg_offset", "sent_at")
+    neighbours = OrderedGroups.of(seen, partition, ["msg_offset"]).look_back(
         lower=last_before(F.struct("msg_offset", "sent_at"))
     )
     return neighbours.rows.where("msg_offset > lower.msg_offset + 1").selectExpr(
+        *partition,
         "lower.msg_offset + 1 AS first_missing",
         "msg_offset - 1 AS last_missing",
         "msg_offset - 1 - lower.msg_offset AS missing_count",

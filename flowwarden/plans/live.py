@@ -2,34 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowwarden.jobs.evidence import export_evidence
 from flowwarden.jobs.training import train_and_evaluate
 from flowwarden.models.bundle import load_model_bundle
 from flowwarden.models.scoring import Classifier
 from flowwarden.models.stored import load_stored_models
 from flowwarden.plans.flows import read_labelled
-from flowwarden.plans.messages import fresh_topic
+from flowwarden.plans.messages import batch_cap, capped_topic
 from flowwarden.plans.scoring import read_forest
 from flowwarden.sources.storage import fresh_folder
-from flowwarden.sources.tables import read_taxonomy, stream_deliveries, stream_table
+from flowwarden.sources.tables import read_table, read_taxonomy, stream_deliveries, stream_table
 from flowwarden.streaming.detection import Detector, run_files_to_alerts
-from flowwarden.streaming.intake import CapturePublisher, InboxPublisher
-from flowwarden.streaming.job import AVAILABLE_NOW
+from flowwarden.streaming.intake import CaptureMeter, CapturePublisher, InboxPublisher
+from flowwarden.streaming.job import AVAILABLE_NOW, await_all
 from flowwarden.streaming.messages import ShadowComparison
+from flowwarden.streaming.tracing import trace_captures
 
 
 def _detect(spark: SparkSession, data_dir: str, model: Classifier) -> DataFrame:
+    if cap := batch_cap(spark):
+        # A table's files hold any number of messages, so only a topic can keep to a cap.
+        topic, recorded = capped_topic(spark), read_table(spark, data_dir, "flow_messages")
+        topic.publish(recorded.withColumnRenamed("payload", "message"), "recorded")
+        messages = topic.subscribe(cap)
+    else:
+        messages = stream_table(spark, data_dir, "flow_messages", spread=True)
     detector = Detector(spark, fresh_folder(spark, "detector"), model)
-    detector.run(stream_table(spark, data_dir, "flow_messages", spread=True), AVAILABLE_NOW)
-    return detector.predictions.result().drop("model_name")
+    detector.run(messages, AVAILABLE_NOW)
+    return detector.predictions.result().drop("msg_partition", "model_name")
 
 
 def _files_to_alerts(
     spark: SparkSession, data_dir: str, table: str, kind: type[CapturePublisher | InboxPublisher]
 ) -> DataFrame:
-    publisher = kind(spark, fresh_folder(spark, "publisher"), fresh_topic(spark))
+    publisher = kind(spark, fresh_folder(spark, "publisher"), capped_topic(spark))
     detector = Detector(spark, fresh_folder(spark, "detector"), read_forest(spark, data_dir))
     files = stream_deliveries(spark, data_dir, table)
-    run_files_to_alerts(files, publisher, detector, AVAILABLE_NOW, max_messages=None)
+    run_files_to_alerts(files, publisher, detector, AVAILABLE_NOW, batch_cap(spark))
     return detector.attack_summary.result()
 
 
@@ -55,6 +64,25 @@ def inbox_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _files_to_alerts(spark, data_dir, "inbox_files", InboxPublisher)
 
 
+def trace_alerts_to_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run meter, publisher and detector one by one, and trace each capture through all three."""
+    inbox, topic = fresh_folder(spark, "inbox"), capped_topic(spark)
+    meter = CaptureMeter(spark, fresh_folder(spark, "meter"), inbox)
+    await_all([meter.start(stream_deliveries(spark, data_dir, "captures"), AVAILABLE_NOW)])
+    publisher = InboxPublisher(spark, fresh_folder(spark, "publisher"), topic)
+    await_all([publisher.watch(inbox, AVAILABLE_NOW)])
+    detector = Detector(spark, fresh_folder(spark, "detector"), read_forest(spark, data_dir))
+    detector.run(topic.subscribe(batch_cap(spark)), AVAILABLE_NOW)
+    return trace_captures(meter, publisher, topic.read(), detector)
+
+
+def export_alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a small capture of each attack that the saved forest finds, and describe the files."""
+    captures, forest = read_table(spark, data_dir, "captures"), read_forest(spark, data_dir)
+    written = export_evidence(spark, captures, forest, fresh_folder(spark, "evidence"))
+    return written.drop("evidence_file")
+
+
 def shadow_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the linear model beside the forest on the topic, counting agreements and differences."""
     saved = load_stored_models(spark, data_dir)

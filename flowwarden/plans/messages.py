@@ -1,5 +1,7 @@
 """The flow inbox and the flow topic."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,18 +15,28 @@ from flowwarden.plans.flows import read_labelled
 from flowwarden.schema import HEADERS
 from flowwarden.sources.storage import fresh_folder, materialize
 from flowwarden.sources.tables import read_table, stream_deliveries, stream_table
-from flowwarden.sources.topics import FolderTopic, KafkaTopic
+from flowwarden.sources.topics import DEFAULT_BATCH_CAP, DEFAULT_TOPIC, FolderTopic, KafkaTopic
 from flowwarden.streaming.delivery_check import check_delivery
 from flowwarden.streaming.intake import InboxLoader, InboxPublisher
 from flowwarden.streaming.messages import MessageGate, ResentFilter
 
-# Plans work through a whole history at once, so their topics hold large files.
-_BACKFILL_MESSAGES_PER_FILE = 1_000_000
+_FILES_PER_BATCH = 8
+
+
+def batch_cap(spark: SparkSession) -> int:
+    """The most messages that plans consume at once: ``spark.flowwarden.batchCap``, 0 for all."""
+    return int(spark.conf.get("spark.flowwarden.batchCap", str(DEFAULT_BATCH_CAP)))
 
 
 def fresh_topic(spark: SparkSession, *tags: str) -> FolderTopic:
-    """A folder that stands in for the flow topic during one run."""
-    return FolderTopic(spark, fresh_folder(spark, "topic"), _BACKFILL_MESSAGES_PER_FILE, tags)
+    """A folder that stands in for the flow topic during one run, and is then read whole."""
+    return FolderTopic(spark, fresh_folder(spark, "topic"), 0, tags)
+
+
+def capped_topic(spark: SparkSession) -> FolderTopic:
+    """Such a folder for consumers that keep to the `batch_cap`."""
+    messages_per_file = math.ceil(batch_cap(spark) / _FILES_PER_BATCH)
+    return FolderTopic(spark, fresh_folder(spark, "topic"), messages_per_file)
 
 
 def _inbox_ledger(deliveries: DataFrame) -> DataFrame:
@@ -70,15 +82,16 @@ def publish_flow_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def broker_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the inbox through the flow topic and report per file what came out of it.
 
-    The topic is on the Kafka brokers named in ``spark.flowwarden.brokers``. Without that setting
-    a folder stands in, which proves nothing about a broker; ``transport`` says which it was.
+    The topic ``spark.flowwarden.topic`` is on the Kafka brokers in ``spark.flowwarden.brokers``.
+    Without brokers a folder stands in, which proves nothing about one; ``transport`` says which.
     """
     brokers = spark.conf.get("spark.flowwarden.brokers", None)
+    name = spark.conf.get("spark.flowwarden.topic", DEFAULT_TOPIC)
     report = check_delivery(
         stream_deliveries(spark, data_dir, "inbox_files"),
-        KafkaTopic(spark, brokers) if brokers else fresh_topic(spark),
+        KafkaTopic(spark, brokers, name) if brokers else capped_topic(spark),
         fresh_folder(spark, "delivery-check"),
-        max_messages=_BACKFILL_MESSAGES_PER_FILE * spark.sparkContext.defaultParallelism,
+        batch_cap(spark),
     )
     return report.withColumn("transport", F.lit("kafka" if brokers else "folder"))
 

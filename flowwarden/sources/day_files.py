@@ -1,14 +1,17 @@
 """Headered flow CSV files: the labelled day files and the flow meter's output."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
 
+from flowwarden.functions.numbers import number_text
 from flowwarden.functions.text import day_from_path, quoted, scanned_file
 from flowwarden.functions.times import TIME_FORMAT
 from flowwarden.schema import DAY_FILE_SCHEMA, LIVE_HEADERS, column_name, header_of
+from flowwarden.sources.storage import StoragePath, fresh_folder
+from flowwarden.sources.whole_files import copy_files, write_files
 
 # RFC 4180 quoting, UTC times, and padding that is part of the value.
 CSV_DIALECT = {
@@ -19,6 +22,13 @@ CSV_DIALECT = {
 }
 CSV_OUTPUT = {**CSV_DIALECT, "header": True, "timestampFormat": TIME_FORMAT, "emptyValue": ""}
 _UNPARSED = "_unparsed_line"
+# Hadoop's checksum layer over local disks fails on a name with a colon.
+_NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+# A file whose name Spark would skip is copied under its own path, with a "+" before the name.
+_UNHIDDEN = r"\A.*/unhidden-\p{XDigit}{32}/([^/]+)(.*/)\+([^/]+)\z"
 
 
 def read_flows_csv(
@@ -28,45 +38,84 @@ def read_flows_csv(
 
     CSV binds cells by position, so a file whose headers differ from ``schema``, or come in
     another order, fails the job instead of silently swapping values. Headers may be padded.
-    Without a schema the types are inferred, which costs a second pass over the files.
+    A whole number may be written as ``443.0``. Any other cell that a job reads and that does not
+    fit its column fails the job too, naming the file; only an empty cell is null. Without a schema
+    the types are inferred, which costs a second pass over the files.
 
-    Set ``multi_line`` if quoted cells may hold line breaks; files are then not split over tasks.
+    Files of any name are read, but not subfolders that begin with ``_`` or ``.``. Set
+    ``multi_line`` if quoted cells may hold line breaks; files are then not split over tasks.
     """
-    reader = spark.read.options(
-        **CSV_DIALECT, multiLine=multi_line, pathGlobFilter="*.csv", recursiveFileLookup=True
+    paths = [path, *_unhidden_copies(spark, path)]
+    reader = spark.read.options(**CSV_DIALECT, **_NO_LOCAL_CHECKSUMS).options(
+        multiLine=multi_line, pathGlobFilter="*.csv", recursiveFileLookup=True
     )
     if schema is None:
         return normalize_headers(
-            reader.csv(path, header=True, inferSchema=True, enforceSchema=False)
+            reader.csv(paths, header=True, inferSchema=True, enforceSchema=False)
         )
+    declared = StructType.fromDDL(schema)
+    # Spark parses the first typed column itself, and fails on it in a header line.
+    first, *typed = (field for field in declared if not isinstance(field.dataType, StringType))
+    numbers = [field for field in typed if isinstance(field.dataType, NumericType)]
+    scanned = [StructField(f.name, StringType()) if f in numbers else f for f in declared]
     lines = reader.csv(
-        path, schema=f"{schema}, {_UNPARSED} string", columnNameOfCorruptRecord=_UNPARSED
+        paths, StructType(scanned).add(_UNPARSED, "string"), columnNameOfCorruptRecord=_UNPARSED
     )
-    return lines.where(_is_data_line(StructType.fromDDL(schema))).drop(_UNPARSED)
+    flows = lines.where(_is_data_line(declared, first.name)).drop(_UNPARSED)
+    return flows.withColumns({field.name: _number_cell(field) for field in numbers})
+
+
+def _unhidden_copies(spark: SparkSession, path: str) -> list[str]:
+    """A folder with a visible copy of each CSV file that Spark would skip, if there are any."""
+
+    def hidden_among(found: list[tuple[StoragePath, bool]]) -> Iterator[StoragePath]:
+        for entry, is_folder in found:
+            if is_folder:
+                children = entry.children()
+                yield from hidden_among([c for c in children if c[1] != c[0].is_hidden])
+            elif entry.is_hidden and entry.location.endswith(".csv"):
+                yield entry
+
+    if not (hidden := list(hidden_among(StoragePath(spark, path).matches()))):
+        return []
+    staging, copies = StoragePath(spark, fresh_folder(spark, "unhidden")), {}
+    for file in hidden:
+        folder, _, name = file.location.replace(":", "", 1).rpartition("/")
+        copies[file.uri()] = (staging / f"{folder}/+{name}").uri()
+    copy_files(spark, copies)
+    return [str(staging)]
 
 
-def _is_data_line(schema: StructType) -> Column:
-    """False for the expected header, true for data, and an error for any other header.
+def _is_data_line(schema: StructType, typed: str) -> Column:
+    """True for sound data, false for the expected header, and an error for anything else.
 
     Spark's own header check cannot ignore padding without also trimming the values, so header
     lines are read as rows and known by the text in a column that is not text. Asking for the
     file's name also keeps later filters from moving ahead of this one and hiding a header.
     """
-    typed = next(field.name for field in schema if not isinstance(field.dataType, StringType))
     expected = ",".join(header_of(name) for name in schema.names)
-    line = F.col(_UNPARSED)
+    line, file = F.col(_UNPARSED), F.input_file_name()
     tidied = F.regexp_replace(F.btrim(line, F.lit(' \t\r"\ufeff')), r'[ \t"]*,[ \t"]*', ",")
-    complaint = F.format_string(
-        "Header mismatch in %s: expected [%s] but found [%s]",
-        F.input_file_name(),
-        F.lit(expected),
-        line,
-    )
-    return (
-        F.when(F.col(quoted(typed)).isNotNull() | line.isNull(), True)
-        .when(tidied == expected, False)
-        .otherwise(F.raise_error(complaint))
-    )
+    mismatch = "Header mismatch in %s: expected [%s] but found [%s]"
+    complaint = F.when(
+        F.isnull(quoted(typed)), F.format_string(mismatch, file, F.lit(expected), line)
+    ).otherwise(F.format_string("Malformed line in %s: [%s]", file, line))
+    known = F.when(line.isNull(), True).when(tidied == expected, False)
+    return known.otherwise(F.raise_error(complaint))
+
+
+def _number_cell(field: StructField) -> Column:
+    """Number text as its column's type; null if it is empty, an error if it does not fit."""
+    text = F.col(quoted(field.name))
+    if isinstance(field.dataType, IntegralType):
+        exact = text.try_cast("decimal(38, 18)")
+        whole = F.when(exact % 1 == 0, exact.try_cast(field.dataType))
+        number = F.coalesce(text.try_cast(field.dataType), whole)
+    else:
+        number = number_text(text).cast(field.dataType)
+    header = F.lit(header_of(field.name))
+    complaint = F.format_string("Malformed %s in %s: [%s]", header, "_metadata.file_path", text)
+    return F.coalesce(number, F.when(F.trim(text) != "", F.raise_error(complaint)))
 
 
 def read_day_files(
@@ -81,7 +130,10 @@ def with_source_file(
     scanned: DataFrame, basename: bool = True, column: str = "source_file"
 ) -> DataFrame:
     """Tag rows fresh from a file scan with their file's name, or with its whole path."""
-    return scanned.withColumn(column, scanned_file(basename))
+    path = scanned_file()
+    original = F.when(path.contains("/+"), F.regexp_replace(path, _UNHIDDEN, "$1:$2$3"))
+    path = F.coalesce(original, path)
+    return scanned.withColumn(column, F.substring_index(path, "/", -1) if basename else path)
 
 
 def normalize_headers(flows: DataFrame) -> DataFrame:
@@ -97,15 +149,22 @@ def apply_aliases(flows: DataFrame, aliases: Mapping[str, str] = LIVE_HEADERS) -
     return flows.withColumnsRenamed({alias: name for name, alias in aliases.items()})
 
 
-def with_file_headers(flows: DataFrame) -> DataFrame:
-    """Replace our column names by the headers of flow files."""
-    return flows.toDF(*map(header_of, flows.columns))
+def write_flow_csv(flows: DataFrame, folder: str, name_column: str) -> None:
+    """Add flows to a folder as headered CSV files, each flow to the file that its column names.
 
+    Tasks write the files and name them when they are complete. A file that is there already is
+    left alone, so writing the same flows again changes nothing.
+    """
+    columns = flows.drop(name_column).columns
+    options = {key: str(value) for key, value in CSV_OUTPUT.items() if key != "header"}
 
-def write_flow_csv(flows: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
-    """Add flows to a folder as headered CSV files, leaving the files already there alone.
+    def line(*cells: Column) -> Column:
+        return F.concat(F.to_csv(F.struct(*cells), options), F.lit("\n"))
 
-    The inbox reads each file whole, so files are kept to a few tens of megabytes.
-    """
-    writer = with_file_headers(flows).write.options(**CSV_OUTPUT, maxRecordsPerFile=rows_per_file)
-    writer.csv(folder, mode="append")
+    header = line(*(F.lit(header_of(name)) for name in columns))
+    lines = flows.select(
+        F.col(name_column).alias("file_path"), line(*map(quoted, columns)).alias("content")
+    )
+    is_first = F.row_number().over(Window.partitionBy("file_path").orderBy("content")) == 1
+    content = F.concat_ws("", F.when(is_first, header), "content")
+    write_files(lines.withColumn("content", content), folder)

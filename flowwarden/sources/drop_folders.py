@@ -1,41 +1,37 @@
 """Folders into which other programs drop whole files, read as deliveries.
 
-A delivery is one row per file: ``delivery_id``, ``file_path``, ``arrived_at`` and ``content``.
-Writers must give a file its final name only when it is complete. Subfolders are not entered,
-and Spark does not see empty files or names that begin with ``.`` or ``_``.
+A delivery is one row per file: ``delivery_id``, ``file_path``, ``arrived_at`` and ``content``. It
+is known by the file's name, time and length, so a file that is put there anew is a new delivery.
+Writers must give a file its final suffix only when it is complete. Subfolders are not entered.
 """
 
+import base64
+import json
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from flowwarden.functions.text import scanned_file
 from flowwarden.sources.storage import StoragePath
-from flowwarden.sources.tables import ANY_FILE_AGE
-
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def ingest_once(reader: DataStreamReader) -> DataStreamReader:
-    """Read each file name once, however old the file and even if the folder is moved."""
-    return reader.options(fileNameOnly=True, maxFileAge=ANY_FILE_AGE)
-
-
-def ingest_rate_limit(reader: DataStreamReader, limit: int | None) -> DataStreamReader:
-    """Take at most ``limit`` files per batch; the others wait for later batches."""
-    return reader.option("maxFilesPerTrigger", limit) if limit else reader
-
-
-def archive_ingested(reader: DataStreamReader, folder: str | None) -> DataStreamReader:
-    """Have Spark move consumed files to ``folder``, a batch later, to keep listings short."""
-    return reader.options(cleanSource="archive", sourceArchiveDir=folder) if folder else reader
+from flowwarden.sources.whole_files import (
+    LISTING_SCHEMA,
+    Entry,
+    entries_in,
+    list_files,
+    reading_tasks,
+    with_content,
+)
 
 
 @dataclass(frozen=True)
 class DropFolder:
-    """The files with one suffix in one folder."""
+    """The files with one suffix in one folder, however old and whatever they are called."""
 
     spark: SparkSession
     path: str
@@ -43,24 +39,17 @@ class DropFolder:
 
     def read(self) -> DataFrame:
         """The deliveries that lie in the folder now."""
-        return self._deliveries(self.spark.read)
-
-    def watch(self, max_files: int | None = None, consumed_dir: str | None = None) -> DataFrame:
-        """A stream of the deliveries that lie in the folder now or arrive later."""
-        StoragePath(self.spark, self.path).make_folder()
-        reader = ingest_rate_limit(ingest_once(self.spark.readStream), max_files)
-        return self._deliveries(archive_ingested(reader, consumed_dir))
-
-    def _deliveries(self, reader) -> DataFrame:
-        # A file may be withdrawn, or moved to the archive, between its listing and its reading.
-        reader = reader.format("binaryFile").schema(_BINARY_FILES).options(ignoreMissingFiles=True)
-        files = reader.option("pathGlobFilter", f"*{self.suffix}").load(self.path)
-        return files.select(
-            F.xxhash64(scanned_file(), "modificationTime", "length").alias("delivery_id"),
-            scanned_file().alias("file_path"),
-            F.col("modificationTime").alias("arrived_at"),
-            "content",
-        )
+        listing = list_files(self.spark, self.path)
+        return _deliveries(listing.where(F.col("file_path").endswith(self.suffix)))
+
+    def watch(self) -> DataFrame:
+        """A stream that offers once each delivery that lies in the folder now or arrives later."""
+        folder = StoragePath(self.spark, self.path)
+        folder.make_folder()
+        self.spark.dataSource.register(FolderChanges)
+        reader = self.spark.readStream.format(FolderChanges.name()).schema(LISTING_SCHEMA)
+        cores = self.spark.sparkContext.defaultParallelism
+        return _deliveries(reader.load(folder=folder.uri(), suffix=self.suffix, cores=cores))
 
 
 def read_captures(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -74,3 +63,54 @@ def watch_flow_csv(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the ``*.csv`` files of a folder, in the shape of the inbox table."""
     deliveries = DropFolder(spark, folder, ".csv").watch()
     return deliveries.withColumn("content", F.col("content").cast("string"))
+
+
+class FolderChanges(DataSource):
+    """A streaming source that lists the files which are new or changed in a folder."""
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        folder, suffix, cores = (self.options[name] for name in ("folder", "suffix", "cores"))
+        return _ChangeReader(folder, suffix, int(cores), to_arrow_schema(schema))
+
+
+@dataclass
+class _ChangeReader(DataSourceStreamReader):
+    """An offset is the folder's packed listing, and a batch is the difference between two.
+
+    So a replayed batch names the same files, an idle trigger costs one listing, and nothing is
+    remembered of files that have been moved away.
+    """
+
+    folder: str
+    suffix: str
+    cores: int
+    schema: pa.Schema
+
+    def initialOffset(self) -> dict:
+        return _as_offset([])
+
+    def latestOffset(self) -> dict:
+        return _as_offset([e for e in entries_in(self.folder) if e[0].endswith(self.suffix)])
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        new = sorted(_entries_of(end) - _entries_of(start))
+        tasks = reading_tasks(new, self.cores)
+        return [InputPartition(new[task::tasks]) for task in range(tasks)]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        if rows := [(*entry, self.folder) for entry in partition.value]:
+            yield pa.record_batch(list(zip(*rows, strict=True)), schema=self.schema)
+
+
+def _as_offset(entries: list[Entry]) -> dict:
+    packed = zlib.compress(json.dumps(sorted(entries)).encode())
+    return {"listing": base64.b64encode(packed).decode()}
+
+
+def _entries_of(offset: dict) -> set[Entry]:
+    return set(map(tuple, json.loads(zlib.decompress(base64.b64decode(offset["listing"])))))
+
+
+def _deliveries(listing: DataFrame) -> DataFrame:
+    delivery_id = F.xxhash64("file_path", "arrived_at", "byte_count").alias("delivery_id")
+    return with_content(listing).select(delivery_id, "file_path", "arrived_at", "content")

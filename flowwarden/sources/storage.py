@@ -28,6 +28,11 @@ class StoragePath:
     def parent(self) -> "StoragePath":
         return StoragePath(self.spark, self._open()[1].getParent().toString())
 
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's file sources pass over this name."""
+        return self.location.rpartition("/")[2].startswith(("_", "."))
+
     def _open(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -54,6 +59,21 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def children(self) -> list[tuple["StoragePath", bool]]:
+        """What lies in this folder, and whether each is a folder."""
+        file_system, path = self._open()
+        return self._described(file_system.listStatus(path))
+
+    def matches(self) -> list[tuple["StoragePath", bool]]:
+        """What this path matches as a pattern, and whether each is a folder."""
+        file_system, path = self._open()
+        return self._described(file_system.globStatus(path) or [])
+
+    def _described(self, statuses) -> list[tuple["StoragePath", bool]]:
+        return [
+            (StoragePath(self.spark, s.getPath().toString()), s.isDirectory()) for s in statuses
+        ]
+
     def make_folder(self) -> None:
         file_system, path = self._open()
         file_system.mkdirs(path)

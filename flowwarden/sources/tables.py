@@ -52,17 +52,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return _spread(rows, table_path(data_dir, name)) if spread else rows
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input keeps every core of the cluster busy for one batch."""
+    return spark.sparkContext.defaultParallelism * _SPLITS_PER_CORE_AND_BATCH * _SPLIT_BYTES
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one table of a data folder as a stream, in batches sized to the cluster."""
-    batch_bytes = spark.sparkContext.defaultParallelism * _SPLITS_PER_CORE_AND_BATCH * _SPLIT_BYTES
-    return _stream(spark, data_dir, name, spread, maxBytesPerTrigger=batch_bytes)
+    return _stream(spark, data_dir, name, spread, maxBytesPerTrigger=batch_bytes(spark))
 
 
 def stream_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of delivered files as a stream whose batches take all that has been stored.
 
     Which delivery of a path counts depends on the order of arrival, and a table's files are in no
-    order, so a backlog must not be cut into batches by size.
+    order, so the intake has to see a whole backlog before it cuts it into lots.
     """
     return _stream(spark, data_dir, name, spread=True)
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from flowwarden.operators.inbox import PUBLISHED
 from flowwarden.operators.messages import project_payload
+from flowwarden.sources.batch_tables import write_once
+from flowwarden.sources.storage import StoragePath
 from flowwarden.sources.topics import DEFAULT_BATCH_CAP, Topic
 from flowwarden.streaming.intake import InboxPublisher
 from flowwarden.streaming.job import UpsertJob
@@ -27,11 +29,21 @@ def check_delivery(
     """Publish a stream of inbox files, consume the topic from its start, and compare per file.
 
     Consumers pass over lost data silently and publishers may send a batch twice; here both show,
-    as ``lost_count`` and ``surplus_count``.
+    as ``lost_count`` and ``surplus_count``. What the topic held before the first run on this
+    ``folder`` does not count.
     """
     spark = deliveries.sparkSession
+    consumer, messages = TopicTally(spark, f"{folder}/consumer"), topic.subscribe(max_messages)
+    earlier = StoragePath(spark, f"{folder}/earlier")
+    write_once(earlier, lambda path: consumer.catch_up(messages).write.parquet(path))
     ledger = InboxPublisher(spark, f"{folder}/publisher", topic).catch_up(deliveries)
-    tally = TopicTally(spark, f"{folder}/consumer").catch_up(topic.subscribe(max_messages))
+    before = spark.read.schema(consumer.schema).parquet(str(earlier))
+    tally = (
+        consumer.catch_up(messages)
+        .union(before.withColumn("consumed_count", -F.col("consumed_count")))
+        .groupBy("source_file")
+        .agg(F.sum("consumed_count").alias("consumed_count"))
+    )
     return (
         ledger.where(F.col("status") == PUBLISHED)
         .selectExpr("file_path AS source_file", "line_count AS published_count")

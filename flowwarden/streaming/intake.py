@@ -1,17 +1,19 @@
 """Jobs that take in dropped files: the flow meter and the publishers.
 
-Every batch first records a verdict for each delivery in the ``ledger``, then keeps accepted files
-in the ``archive`` and failed ones, with their error, in the ``quarantine``. The real work reads
-the archive, so a replayed batch works on exactly the same files.
+A batch first settles a verdict for each delivery, on rows without the content. It then stores all
+deliveries in one write, divided by status: accepted files make up the ``archive`` and failed ones,
+with their error, the ``quarantine``. The real work reads the archive in lots of capped size, so a
+backlog comes out bit by bit, and a replayed batch carries on with the lot at which it stopped.
 """
 
 import logging
 from abc import abstractmethod
 from collections.abc import Sequence
 from contextlib import nullcontext
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,44 +23,66 @@ from flowwarden.operators.deliveries import FAILED
 from flowwarden.operators.flows import IDLE_TIMEOUT, METERED_SCHEMA, meter_flows, with_flow_id
 from flowwarden.operators.joins import broadcast_if_few
 from flowwarden.operators.messages import encode_flows
+from flowwarden.operators.ordered import OrderedGroups, sum_before
 from flowwarden.schema import FEATURES
 from flowwarden.sources.batch_tables import BatchTable, CompactedTable, write_once
 from flowwarden.sources.day_files import CSV_OUTPUT, write_flow_csv
-from flowwarden.sources.drop_folders import DropFolder
+from flowwarden.sources.drop_folders import read_captures, watch_flow_csv
 from flowwarden.sources.storage import StoragePath
+from flowwarden.sources.tables import batch_bytes
 from flowwarden.sources.topics import Topic
+from flowwarden.sources.whole_files import list_files, move_files, name_after, with_content
 from flowwarden.streaming.job import DEFAULT_TRIGGER, BatchwiseJob, cached
 
 log = logging.getLogger(__name__)
 
-_DELIVERY = "delivery_id bigint, file_path string, arrived_at timestamp"
+_DELIVERY = "delivery_id bigint, file_path string, arrived_at timestamp, byte_count bigint"
 _ORIGIN = "source_file"
-_RETRIES_PER_BATCH = 1_000
 _ROWS_WORTH_SPREADING = 20_000
 
 
+@dataclass(frozen=True)
+class Lot:
+    """Accepted files that are consumed together."""
+
+    batch_id: int
+    number: int
+    files: DataFrame
+    file_count: int
+    # Whether one file has so many of the rows that a single task must not get them all.
+    lopsided: bool
+
+
 class FileIntake(BatchwiseJob):
-    """Accepts the first sound delivery of each path, also across restarts, and consumes it."""
+    """Accepts the first sound delivery of each path, also across restarts, and consumes it.
+
+    A lot has at most ``max_files`` files, and at most ``max_bytes`` before its last one. By default
+    that is a few splits for every core.
+    """
 
-    suffix: str
     accepted: str
     # What the ledger counts in each file; first comes the number of rows that the file yields.
     ledger_counts: Sequence[str]
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_files: int | None = None,
+        max_bytes: int | None = None,
+    ):
         super().__init__(spark, folder)
-        self.watched: DropFolder | None = None
+        self.max_files = max_files
+        self.max_bytes = max_bytes or batch_bytes(spark)
+        self.folders: dict[str, str] = {}
         counts = ", ".join(f"{name} bigint" for name in self.ledger_counts)
-        self.ledger = CompactedTable(
-            spark,
-            self.path("ledger"),
-            f"{_DELIVERY}, status string, error string, {counts}",
-            cluster_by="file_path",
-        )
-        self.archive = BatchTable(spark, self.path("archive"), f"{_DELIVERY}, content binary")
-        self.quarantine = BatchTable(
-            spark, self.path("quarantine"), f"{_DELIVERY}, error string, content binary"
-        )
+        verdict = f"{_DELIVERY}, status string, error string, {counts}"
+        self.ledger = CompactedTable(spark, self.path("ledger"), verdict, cluster_by="file_path")
+        self.files = BatchTable(spark, self.path("files"), f"{verdict}, content binary, lot bigint")
+
+    @abstractmethod
+    def deliveries_in(self, path: str) -> DataFrame:
+        """The stream of this job's kind of file in a drop folder."""
 
     @abstractmethod
     def inspect(self, deliveries: DataFrame) -> DataFrame:
@@ -69,79 +93,128 @@ class FileIntake(BatchwiseJob):
         """The ledger rows of a batch, given the paths that were accepted before it."""
 
     @abstractmethod
-    def consume(self, files: DataFrame, batch_id: int) -> None:
-        """Do the job's work on the files that a batch accepted."""
+    def consume(self, lot: Lot) -> None:
+        """Do the job's work on some accepted files. Doing so twice must change nothing."""
 
     def watch(
         self,
         path: str,
         trigger: str = DEFAULT_TRIGGER,
-        max_files: int | None = None,
-        consumed_dir: str | None = None,
+        processed_dir: str | None = None,
+        failed_dir: str | None = None,
     ) -> StreamingQuery:
-        """Start on the files that lie in a folder or arrive there, ``max_files`` per batch.
+        """Start on the files that lie in a folder or arrive there.
 
-        With a ``consumed_dir`` the files are moved there once the job is done with them.
+        Accepted files move to ``processed_dir`` once their rows are written, and failed ones to
+        ``failed_dir``. Without such a folder they stay, like duplicates and ignored files.
         """
-        self.watched = DropFolder(self.spark, path, self.suffix)
-        return self.start(self.watched.watch(max_files, consumed_dir), trigger)
+        folders = {"drop": path, "processed": processed_dir, "failed": failed_dir}
+        self.folders = {role: folder for role, folder in folders.items() if folder}
+        return self.start(self.deliveries_in(path), trigger)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.ledger.read(before=batch_id)
-        taken = earlier.where(F.col("status") == self.accepted)
-        deliveries = self._with_repaired(batch, earlier, taken)
-        with cached(self.inspect(deliveries)) as inspected:
-            self.ledger.append(batch_id, self.decide(inspected, taken))
-        verdicts = self.ledger.batch(batch_id).select("delivery_id", "status", "error")
-        counts = dict(verdicts.groupBy("status").count().collect())
-        files = deliveries.withColumn("content", F.col("content").cast("binary"))
-        for status, table in ((self.accepted, self.archive), (FAILED, self.quarantine)):
-            if status in counts:
-                chosen = broadcast_if_few(verdicts.where(F.col("status") == status), counts[status])
-                table.append(batch_id, files.join(chosen, "delivery_id"))
-        if FAILED in counts:
-            log.warning("%d files failed; see %s", counts[FAILED], self.quarantine.folder)
-        log.info("Batch %d: %s", batch_id, counts)
-        if self.accepted in counts:
-            self.consume(self.archive.batch(batch_id), batch_id)
-
-    def _with_repaired(self, batch: DataFrame, earlier: DataFrame, taken: DataFrame) -> DataFrame:
-        """Add the files that were delivered anew under a name that has only failed so far.
-
-        A file stream never offers a name twice, so these ride along with the next batches.
-        """
-        if self.watched is None:
-            return batch
-        failed = earlier.where(F.col("status") == FAILED).join(taken, "file_path", "anti")
-        if failed.isEmpty():
-            return batch
-        present = self.watched.read()
-        repaired = present.join(failed, "file_path", "semi").join(earlier, "delivery_id", "anti")
-        names = [row.file_path for row in repaired.select("file_path").take(_RETRIES_PER_BATCH)]
-        return batch.unionByName(present.where(F.col("file_path").isin(names)))
-
-    def is_lopsided(self, batch_id: int) -> bool:
-        """Whether one file of a batch has so many rows that a single task must not get them all."""
-        size = self.ledger_counts[0]
-        most, total = self.ledger.batch(batch_id).agg(F.max(size), F.sum(size)).first()
-        fair_share = total / self.spark.sparkContext.defaultParallelism
-        return most > max(_ROWS_WORTH_SPREADING, fair_share)
+        if not self.files.batch_folder(batch_id).exists():
+            self._store(batch, batch_id)
+        files, size = self.files.batch(batch_id), self.ledger_counts[0]
+        self.ledger.append(batch_id, files)
+        lots = files.groupBy("lot", "status").agg(F.count("*"), F.max(size), F.sum(size))
+        for number, status, file_count, most_rows, rows in sorted(lots.collect()):
+            level = logging.WARNING if status == FAILED else logging.INFO
+            log.log(level, "Batch %d, lot %d: %d files %s", batch_id, number, file_count, status)
+            own = files.where((F.col("lot") == number) & (F.col("status") == status))
+            done = self.files.batch_folder(batch_id) / f"_consumed-{number}"
+            if status == FAILED:
+                self._move(own, "failed")
+            elif status == self.accepted and not done.exists():
+                fair_share = rows / self.spark.sparkContext.defaultParallelism
+                lopsided = most_rows > max(_ROWS_WORTH_SPREADING, fair_share)
+                self.consume(Lot(batch_id, number, own, file_count, lopsided))
+                self._move(own, "processed")
+                done.write_text("")
+
+    def archive(self) -> DataFrame:
+        """The accepted deliveries with their content."""
+        return self.files.read().where(F.col("status") == self.accepted)
+
+    def quarantine(self) -> DataFrame:
+        """The failed deliveries with their content and their ``error``."""
+        return self.files.read().where(F.col("status") == FAILED)
+
+    def whereabouts(self) -> DataFrame:
+        """Every file that lies in the ``drop``, ``processed`` or ``failed`` folder of `watch`."""
+        listed = None
+        for role, folder in self.folders.items():
+            own = list_files(self.spark, folder, recursive=True).withColumn("role", F.lit(role))
+            listed = own if listed is None else listed.union(own)
+        moved_name = F.when(F.col("role") != "drop", F.substring_index("file_path", "/", -1))
+        return with_content(listed).select(
+            F.col("role").alias("folder"),
+            F.coalesce(moved_name, "file_path").alias("file_path"),
+            "byte_count",
+            F.md5("content").alias("content_md5"),
+        )
 
     def result(self) -> DataFrame:
         return self.ledger.read()
 
+    def taken(self, deliveries: DataFrame, count: int, batch_id: int) -> DataFrame:
+        """Those paths of so many deliveries that an earlier batch has accepted."""
+        earlier = self.ledger.read(before=batch_id).where(F.col("status") == self.accepted)
+        paths = broadcast_if_few(deliveries.select("file_path"), count)
+        return earlier.select("file_path").join(paths, "file_path", "semi")
+
+    def lot_name(self, lot: Lot) -> str:
+        """A lot's name for sinks that other jobs share."""
+        return f"{self.batch_name(lot.batch_id)}-{lot.number}"
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        """Settle the verdicts of a batch and write them, with the content that is worth keeping."""
+        sized = batch.withColumn("byte_count", F.octet_length("content").cast("bigint"))
+        with cached(self.inspect(sized)) as inspected:
+            paths = F.min("file_path"), F.max("file_path")
+            count, size, *ends = inspected.agg(F.count("*"), F.sum("byte_count"), *paths).first()
+            # Most names carry a time, so their range rules out nearly all of the ledger's files.
+            taken = self.taken(inspected, count, batch_id).where(F.col("file_path").between(*ends))
+            verdicts = self._in_lots(self.decide(inspected, taken), count, size or 0)
+            contents = batch.select("delivery_id", F.col("content").cast("binary"))
+            kept = F.when(F.col("status").isin(self.accepted, FAILED), F.col("content"))
+            files = contents.join(broadcast_if_few(verdicts, count), "delivery_id")
+            self.files.append(batch_id, files.withColumn("content", kept), ["status", "lot"])
+
+    def _in_lots(self, verdicts: DataFrame, count: int, size: int) -> DataFrame:
+        """Add ``lot``, which rises in order of arrival whenever one of the caps is reached."""
+        max_files = self.max_files or count
+        if count <= max_files and size <= self.max_bytes:
+            return verdicts.withColumn("lot", F.lit(0))
+        counted = (F.col("status") == self.accepted).cast("bigint")
+        queue = OrderedGroups.of(verdicts, [], ["arrived_at", "delivery_id"]).look_back(
+            files_ahead=sum_before(counted), bytes_ahead=sum_before(counted * F.col("byte_count"))
+        )
+        lot = f"files_ahead div {max_files} + bytes_ahead div {self.max_bytes}"
+        return queue.rows.withColumn("lot", F.expr(lot))
+
+    def _move(self, files: DataFrame, role: str) -> None:
+        if role in self.folders:
+            drop = F.lit(StoragePath(self.spark, self.folders["drop"]).uri()).alias("folder")
+            listing = files.select("file_path", "arrived_at", "byte_count", drop)
+            move_files(listing, self.folders[role])
+
 
 class CaptureIntake(FileIntake):
     """Takes in packet captures and meters their flows, which end where their capture ends."""
 
-    suffix = captures.SUFFIX
     accepted = captures.PROCESSED
     ledger_counts = ("packet_count", "skipped_count")
 
-    def __init__(self, spark: SparkSession, folder: str, idle_timeout: timedelta = IDLE_TIMEOUT):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, idle_timeout: timedelta = IDLE_TIMEOUT, **caps
+    ):
+        super().__init__(spark, folder, **caps)
         self.idle_timeout = idle_timeout
 
+    def deliveries_in(self, path: str) -> DataFrame:
+        return read_captures(self.spark, path, streaming=True)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch.withColumnRenamed("capture_id", "delivery_id"), batch_id)
 
@@ -151,21 +224,20 @@ class CaptureIntake(FileIntake):
     def decide(self, inspected: DataFrame, taken: DataFrame) -> DataFrame:
         return captures.capture_status(inspected, taken)
 
-    def consume(self, files: DataFrame, batch_id: int) -> None:
-        packets = captures.decode_headers(files.withColumnRenamed("delivery_id", "capture_id"))
+    def consume(self, lot: Lot) -> None:
+        packets = captures.decode_headers(lot.files.withColumnRenamed("delivery_id", "capture_id"))
         # No connection is larger than its capture, so usually there is no hot one to look for.
-        lopsided = self.is_lopsided(batch_id)
-        with cached(packets) if lopsided else nullcontext():
-            flows = meter_flows(packets, self.idle_timeout, split_hot=lopsided)
-            self.hand_over(with_flow_id(captures.with_dotted_addresses(flows)), batch_id)
+        with cached(packets) if lot.lopsided else nullcontext():
+            flows = meter_flows(packets, self.idle_timeout, split_hot=lot.lopsided)
+            self.hand_over(with_flow_id(captures.with_dotted_addresses(flows)), lot)
 
     @abstractmethod
-    def hand_over(self, flows: DataFrame, batch_id: int) -> None:
-        """Pass a batch's flows on to the next stage."""
+    def hand_over(self, flows: DataFrame, lot: Lot) -> None:
+        """Pass a lot's flows on to the next stage."""
 
 
 class CaptureMeter(CaptureIntake):
-    """Turns captures into headered flow CSV files in the inbox.
+    """Turns each capture into one headered flow CSV file in the inbox, named after the capture.
 
     The inbox knows no quoting, so the capture's name is URL-encoded in the ``source_file`` cell.
     """
@@ -173,17 +245,21 @@ class CaptureMeter(CaptureIntake):
     def __init__(self, spark: SparkSession, folder: str, inbox_dir: str, **options):
         super().__init__(spark, folder, **options)
         self.inbox = StoragePath(spark, inbox_dir)
-        self.outbox = StoragePath(spark, self.path("outbox"))
-
-    def hand_over(self, flows: DataFrame, batch_id: int) -> None:
-        # Files are finished in the outbox and then renamed, so the inbox never shows half a file
-        # and a replay moves only what is still waiting. Both must be on one file system.
-        outbox = self.outbox / f"batch-{batch_id}"
-        lines = flows.withColumn(_ORIGIN, F.url_encode(_ORIGIN))
-        write_once(outbox, lambda path: write_flow_csv(lines, path))
-        for name in outbox.names():
-            if name.endswith(inbox.SUFFIX):
-                (outbox / name).rename(self.inbox / f"flows-{batch_id}-{name}")
+
+    def hand_over(self, flows: DataFrame, lot: Lot) -> None:
+        names = lot.files.select(F.col("file_path").alias(_ORIGIN), _csv_file())
+        named = flows.join(broadcast_if_few(names, lot.file_count), _ORIGIN)
+        lines = named.withColumn(_ORIGIN, F.url_encode(_ORIGIN))
+        write_flow_csv(lines, str(self.inbox), "csv_file")
+
+    def csv_files(self) -> DataFrame:
+        """Each processed capture with the name under which later stages know its flows."""
+        processed = self.ledger.read().where(F.col("status") == self.accepted)
+        return processed.select(
+            F.col("delivery_id").alias("capture_id"),
+            F.col("file_path").alias("capture_file"),
+            _csv_file(),
+        )
 
     def result(self) -> DataFrame:
         """The flows of the meter's files that lie in the inbox."""
@@ -200,17 +276,19 @@ class CapturePublisher(CaptureIntake):
         super().__init__(spark, folder, **options)
         self.topic = topic
 
-    def hand_over(self, flows: DataFrame, batch_id: int) -> None:
-        self.topic.publish(encode_flows(flows), self.batch_name(batch_id))
+    def hand_over(self, flows: DataFrame, lot: Lot) -> None:
+        self.topic.publish(encode_flows(flows), self.lot_name(lot))
 
 
 class InboxIntake(FileIntake):
     """Takes in flow CSV files."""
 
-    suffix = inbox.SUFFIX
     accepted = inbox.PUBLISHED
     ledger_counts = ("line_count",)
 
+    def deliveries_in(self, path: str) -> DataFrame:
+        return watch_flow_csv(self.spark, path)
+
     def inspect(self, deliveries: DataFrame) -> DataFrame:
         return inbox.inspect_inbox_files(deliveries)
 
@@ -221,32 +299,39 @@ class InboxIntake(FileIntake):
 class InboxPublisher(InboxIntake):
     """Publishes every data line as one message."""
 
-    def __init__(self, spark: SparkSession, folder: str, topic: Topic):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, topic: Topic, **caps):
+        super().__init__(spark, folder, **caps)
         self.topic = topic
 
-    def consume(self, files: DataFrame, batch_id: int) -> None:
-        messages = inbox.inbox_messages(files, self.is_lopsided(batch_id))
-        self.topic.publish(messages, self.batch_name(batch_id))
+    def consume(self, lot: Lot) -> None:
+        self.topic.publish(inbox.inbox_messages(lot.files, lot.lopsided), self.lot_name(lot))
 
 
 class InboxLoader(InboxIntake):
     """Appends every data line to a typed flow table."""
 
-    def __init__(self, spark: SparkSession, folder: str, features: Sequence[str] = FEATURES):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, features: Sequence[str] = FEATURES, **caps
+    ):
+        super().__init__(spark, folder, **caps)
         self.features = features
         statistics = "".join(f", {quoted(name)} double" for name in features if name != "protocol")
         self.flows = BatchTable(
             spark,
             self.path("flows"),
             "source_file string, line_no bigint, flow_id string, src_ip string, src_port int, "
-            f"dst_ip string, dst_port int, protocol int, ts timestamp{statistics}",
+            f"dst_ip string, dst_port int, protocol int, ts timestamp{statistics}, lot bigint",
         )
 
-    def consume(self, files: DataFrame, batch_id: int) -> None:
-        flows = inbox.inbox_flows(files, self.features, self.is_lopsided(batch_id))
-        self.flows.append(batch_id, flows)
+    def consume(self, lot: Lot) -> None:
+        flows = inbox.inbox_flows(lot.files, self.features, lot.lopsided)
+        write_once(self.flows.batch_folder(lot.batch_id) / f"lot={lot.number}", flows.write.parquet)
 
     def result(self) -> DataFrame:
-        return self.flows.read()
+        return self.flows.read().drop("lot")
+
+
+def _csv_file() -> Column:
+    """The same name on every replay, and another for a like-named capture of another meter."""
+    stem = name_after(captures.stem("file_path"), "delivery_id", "arrived_at", "byte_count")
+    return F.concat(F.lit("flows-"), stem, F.lit(inbox.SUFFIX)).alias("csv_file")

@@ -57,6 +57,9 @@ class StreamJob(ABC):
         when = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
         writer = self.writer(stream).option("checkpointLocation", self.path("checkpoint"))
         with preferring(stream.sparkSession, _state_settings(self.spark)):
+            # With some sources, a run that only catches up ends after replaying such a batch.
+            if trigger == AVAILABLE_NOW and self._stopped_inside_a_batch():
+                await_all([writer.trigger(**when).start()])
             return writer.trigger(**when).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -64,6 +67,11 @@ class StreamJob(ABC):
         await_all([self.start(stream, AVAILABLE_NOW)])
         return self.result()
 
+    def _stopped_inside_a_batch(self) -> bool:
+        checkpoint = StoragePath(self.spark, self.path("checkpoint"))
+        planned = [int(name) for name in (checkpoint / "offsets").names() if name.isdigit()]
+        return bool(planned) and not (checkpoint / f"commits/{max(planned)}").exists()
+
 
 class LogJob(StreamJob):
     """Appends the rows of `transform` to a Parquet log, which other jobs can follow."""

@@ -80,6 +80,30 @@ def capture_verdicts(captures: list[dict]) -> list[tuple[dict, str, list]]:
 
 def capture_flows(captures: list[dict]) -> list[dict]:
     """The measured flows of all processed captures."""
+    return [{"source_file": path, **_measure(packets)} for path, packets in _cut_flows(captures)]
+
+
+def evidence_files(captures: list[dict], predict) -> list[tuple]:
+    """Per processed capture and class of attack: its flows, its packets and their capture."""
+    attacks = defaultdict(list)
+    for path, packets in _cut_flows(captures):
+        if (predicted := predict(_measure(packets))) != "BENIGN":
+            attacks[path, predicted].append({packet["packet_no"] for packet in packets})
+    verdicts = capture_verdicts(captures)
+    contents = {row["file_path"]: row["content"] for row, s, _ in verdicts if s == "processed"}
+    files = []
+    for (path, predicted), flows in attacks.items():
+        whole, wanted = contents[path], set().union(*flows)
+        cut, start, number = whole[:24], 24, 1
+        while start < len(whole):
+            length = int.from_bytes(whole[start + 8 :][:4], "big" if whole[0] == 0xA1 else "little")
+            cut += whole[start : start + 16 + length] * (number in wanted)
+            start, number = start + 16 + length, number + 1
+        files.append((path, predicted, len(flows), len(wanted), cut))
+    return files
+
+
+def _cut_flows(captures: list[dict]) -> list[tuple[str, list[dict]]]:
     connections = defaultdict(list)
     for row, status, records in capture_verdicts(captures):
         for p in filter(None, records if status == "processed" else []):
@@ -94,7 +118,7 @@ def capture_flows(captures: list[dict]) -> list[dict]:
                 flows.append((path, []))
             flows[-1][1].append(p)
             previous = p
-    return [{"source_file": path, **_measure(packets)} for path, packets in flows]
+    return flows
 
 
 def _measure(packets: list[dict]) -> dict:

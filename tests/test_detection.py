@@ -1,28 +1,33 @@
 """The live side from end to end."""
 
+import shutil
 import threading
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 from functools import partial
+from hashlib import md5
 
+import pyarrow.parquet as pq
 import pytest
 
 from flowwarden.functions.numbers import all_finite
-from flowwarden.models.bundle import load_model_bundle
+from flowwarden.jobs.evidence import export_evidence
+from flowwarden.models.bundle import load_model_bundle, save_model_bundle
 from flowwarden.models.scoring import score_stream
 from flowwarden.models.training import train_forest
 from flowwarden.operators import detections
 from flowwarden.operators.messages import decode_messages
-from flowwarden.plans import live, live_sql
-from flowwarden.plans.flows import read_labelled
+from flowwarden.plans import live, live_sql, messages_sql
+from flowwarden.plans.flows import read_labelled, read_usable
+from flowwarden.plans.messages import broker_delivery
 from flowwarden.plans.scoring import read_forest
 from flowwarden.schema import FEATURES, MESSAGE_SCHEMA
-from flowwarden.sources.tables import read_table
-from flowwarden.streaming.detection import Detector, PredictionLog
+from flowwarden.sources.tables import TABLE_SCHEMAS, read_table
+from flowwarden.streaming.detection import Detector
 from flowwarden.streaming.job import AVAILABLE_NOW, await_any, running
-from flowwarden.streaming.redeploy import LiveScorer
+from flowwarden.streaming.redeploy import LiveDetector
 from tests import brute_force
-from tests.builders import Feed, lose_last_commit, stored_rows, table
+from tests.builders import Feed, arrow_table, lose_last_commit, stored_rows, table
 from tests.compare import assert_matches_sql, assert_same_rows
 
 SOON = "100 milliseconds"
@@ -46,6 +51,17 @@ def test_every_message_is_logged_with_the_saved_forests_prediction(spark, data_d
     assert_matches_sql(log.drop("processed_at"), live_sql.PREDICTIONS_WITHOUT_TIME, data_dir)
 
 
+@pytest.mark.parametrize("cap", [0, 64])
+def test_the_batch_cap_is_kept_and_changes_no_row(spark, small_data_dir, configure, cap):
+    configure({"spark.flowwarden.batchCap": cap})
+    log = live.live_detection(spark, small_data_dir)
+    sizes = [row[1] for row in log.groupBy("processed_at").count().collect()]
+    assert (len(sizes) > 2 and max(sizes) <= cap) if cap else len(sizes) == 1
+    assert_matches_sql(log.drop("processed_at"), live_sql.PREDICTIONS_WITHOUT_TIME, small_data_dir)
+    report = broker_delivery(spark, small_data_dir)
+    assert_matches_sql(report, messages_sql.BROKER_DELIVERY, small_data_dir)
+
+
 def test_all_four_outputs_resume_after_a_crash(spark, tmp_path, small_data_dir, forest):
     messages = stored_rows(small_data_dir, "flow_messages")
     feed = Feed(spark, tmp_path / "feed", MESSAGE_SCHEMA)
@@ -54,7 +70,7 @@ def test_all_four_outputs_resume_after_a_crash(spark, tmp_path, small_data_dir,
     for job in vars(crashed).values():
         lose_last_commit(job)
     resumed.run(feed.add(messages[90:]), AVAILABLE_NOW)
-    log = resumed.predictions.result().drop("processed_at", "model_name")
+    log = resumed.predictions.result().drop("processed_at", "msg_partition", "model_name")
     assert_matches_sql(log, live_sql.PREDICTIONS_WITHOUT_TIME, small_data_dir)
     assert_outputs_agree(resumed)
 
@@ -81,9 +97,50 @@ def test_a_model_that_needs_more_than_messages_carry_is_refused(spark, tmp_path,
         Detector(spark, str(tmp_path), demanding)
 
 
-def test_captures_raise_the_alerts_worked_out_by_hand(spark, data_dir):
+def forest_by_hand(data_dir: str):
     (bundle,) = [row for row in stored_rows(data_dir, "model_bundles") if not row["intercepts"]]
-    predict = partial(brute_force.forest_class, bundle, stored_rows(data_dir, "forest_trees"))
+    return partial(brute_force.forest_class, bundle, stored_rows(data_dir, "forest_trees"))
+
+
+def test_captures_with_awkward_names_are_traced_through_three_services(spark, data_dir, tmp_path):
+    names = [
+        "_a.pcap", ".a.pcap", "10:00.pcap", "10,00.pcap", '"é".pcap', ".pcap", "x" * 250 + ".pcap"
+    ]
+    captures = stored_rows(data_dir, "captures")[:12]
+    for row, name in zip(captures, names, strict=False):
+        row["file_path"] = name
+    pq.write_table(arrow_table(captures, TABLE_SCHEMAS["captures"]), tmp_path / "captures.parquet")
+    for name in ("model_bundles", "forest_trees"):
+        shutil.copy(f"{data_dir}/{name}.parquet", tmp_path)
+    predict, classes = forest_by_hand(data_dir), defaultdict(list)
+    for flow in brute_force.capture_flows(captures):
+        classes[flow["source_file"]].append(predict(flow))
+    traced = live.trace_alerts_to_captures(spark, str(tmp_path)).collect()
+    assert len({row.csv_file for row in traced if row.csv_file.endswith(".csv")}) == len(traced)
+    assert_same_rows(
+        [(row.capture_file, *row[3:]) for row in traced],
+        [(name, *[len(own)] * 3, len(own) - own.count("BENIGN")) for name, own in classes.items()],
+    )
+
+
+def test_evidence_files_hold_the_very_records_of_the_attacks(spark, data_dir, tmp_path):
+    captures, predict = stored_rows(data_dir, "captures"), forest_by_hand(data_dir)
+    expected = brute_force.evidence_files(captures, predict)
+    assert_same_rows(
+        live.export_alert_evidence(spark, data_dir),
+        [(*row[:-1], len(row[-1]), md5(row[-1]).hexdigest()) for row in expected],
+    )
+    for row, status, _ in brute_force.capture_verdicts(captures):
+        if status == "processed":
+            (tmp_path / row["file_path"]).write_bytes(row["content"])
+    report = export_evidence(spark, str(tmp_path), read_forest(spark, data_dir), f"{tmp_path}/out")
+    assert expected and {
+        (*row[:2], (tmp_path / "out" / row.evidence_file).read_bytes()) for row in report.collect()
+    } == {(*row[:2], row[-1]) for row in expected}
+
+
+def test_captures_raise_the_alerts_worked_out_by_hand(spark, data_dir):
+    predict = forest_by_hand(data_dir)
     flows = brute_force.capture_flows(stored_rows(data_dir, "captures"))
     counts = Counter((f["source_file"], f["src_ip"], f["dst_ip"], predict(f)) for f in flows)
     expected = [(*key, count) for key, count in counts.items() if key[-1] != "BENIGN"]
@@ -100,25 +157,31 @@ def test_a_freshly_served_forest_mostly_agrees_with_the_saved_one(spark, data_di
     assert len(saved.items() & set(map(tuple, served))) >= 0.85 * len(saved)
 
 
-def test_a_new_model_takes_over_where_scoring_stopped(spark, tmp_path, small_data_dir, forest):
+def test_a_new_model_takes_over_where_scoring_stopped(spark, tmp_path, small_data_dir):
     messages = stored_rows(small_data_dir, "flow_messages")
-    feed, bundle = Feed(spark, tmp_path / "feed", MESSAGE_SCHEMA), tmp_path / "bundle"
-    log = PredictionLog(spark, str(tmp_path / "log"), forest)
-    scorer = LiveScorer(log, feed.add(messages[:70]), SOON)
-    retrain = partial(
-        scorer.retrain,
-        read_labelled(spark, small_data_dir),
-        str(bundle),
-        trainer=partial(train_forest, numTrees=5, maxDepth=4),
-    )
-    try:
-        scorer.query.processAllAvailable()
-        assert not retrain(min_f1=0.999) and scorer.query.isActive and not bundle.exists()
-        assert retrain(min_f1=0.5)
-        stream = feed.add(messages[70:])
-        scorer.query.processAllAvailable()
-    finally:
-        scorer.query.stop()
-    models = [(forest, messages[:70]), (load_model_bundle(spark, str(bundle)), messages[70:])]
+    feed, path = Feed(spark, tmp_path / "feed", MESSAGE_SCHEMA), str(tmp_path / "bundle")
+    fit, flows = partial(train_forest, numTrees=5, maxDepth=4), read_labelled(spark, small_data_dir)
+    save_model_bundle(spark, fit(read_usable(spark, small_data_dir), maxDepth=2), path)
+    first = load_model_bundle(spark, path)
+    detector = Detector(spark, str(tmp_path / "out"), first)
+
+    def fit_under_traffic(train):
+        feed.add(messages[40:90])
+        model = fit(train)
+        running_detector.settle()
+        return model
+
+    with LiveDetector(detector, feed.add(messages[:40]), SOON) as running_detector:
+        assert not running_detector.retrain(flows, path, min_f1=0.999, trainer=fit)
+        assert load_model_bundle(spark, path).name == first.name
+        assert running_detector.retrain(flows, path, min_f1=0.5, trainer=fit_under_traffic)
+        stream = feed.add(messages[90:])
+        running_detector.settle()
+    detector.run(stream, AVAILABLE_NOW)
+    second = load_model_bundle(spark, path)
+    models = [(first, messages[:90]), (second, messages[90:])]
     old, new = (score_stream(table(spark, rows, MESSAGE_SCHEMA), model) for model, rows in models)
-    assert_same_rows(log.catch_up(stream).drop("processed_at"), old.union(new).drop("processed_at"))
+    log = detector.predictions.result().drop("processed_at", "msg_partition")
+    assert second.name != first.name
+    assert_same_rows(log, old.union(new).drop("processed_at"))
+    assert_outputs_agree(detector)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 import time
 from math import inf, nan
 
@@ -129,9 +130,9 @@ def test_names_stay_taken_across_batches_restarts_and_replays(spark, tmp_path):
         flows.select("source_file", "line_no", "src_ip"),
         [("a.csv", 1, "a"), ("b.csv", 1, "b"), ("b.csv", 2, "b")],
     )
-    assert_same_rows(loader().archive.read().select("delivery_id"), [(1,), (4,)])
+    assert_same_rows(loader().archive().select("delivery_id"), [(1,), (4,)])
     assert_same_rows(
-        loader().quarantine.read().select("error", "content"),
+        loader().quarantine().select("error", "content"),
         [("a line has more cells than the header", OVERLONG.encode())],
     )
 
@@ -186,41 +187,93 @@ def test_the_delivery_check_shows_lost_and_repeated_messages(spark, tmp_path):
     assert_same_rows(report, [("a.csv", 2, 1, 1, 0), ("b.csv", 1, 2, 0, 1)])
 
 
-def test_a_watched_folder_yields_old_new_and_repaired_files_once(spark, tmp_path):
-    folder = tmp_path / "inbox"
-    (folder / "old").mkdir(parents=True)
+def test_the_delivery_check_ignores_what_an_earlier_run_left_on_the_topic(spark, tmp_path):
+    stream = Feed(spark, tmp_path / "feed", SCHEMA).add([(1, "a.csv", at(1), SOUND)])
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    InboxPublisher(spark, str(tmp_path / "earlier"), topic).catch_up(stream)
+    assert_same_rows(check_delivery(stream, topic, str(tmp_path / "job")), [("a.csv", 1, 1, 0, 0)])
 
-    def deliver(name: str, content: str, age_days: int = 0) -> None:
-        (folder / name).write_text(content)
-        os.utime(folder / name, (time.time() - age_days * 86_400,) * 2)
 
-    def load() -> list[tuple]:
-        loader = InboxLoader(spark, str(tmp_path / "job"))
-        await_all([loader.watch(str(folder), AVAILABLE_NOW, max_files=2)])
-        return sorted(rows_of(loader.result().select("source_file")))
+def test_a_shuffled_backlog_is_consumed_in_capped_lots_and_resumed_midway(spark, tmp_path):
+    lots = []
 
-    for name in ("new 100%.csv", "new.csv.tmp", "old/nested.csv"):
-        deliver(name, SOUND)
-    deliver("broken.csv", OVERLONG)
-    assert load() == [("new 100%.csv",)]
-    deliver("ancient.csv", SOUND, age_days=4_000)
-    deliver("broken.csv", SOUND)
-    deliver("new 100%.csv", SOUND + "b,22\n")
-    assert load() == [("ancient.csv",), ("broken.csv",), ("new 100%.csv",)]
+    class FlakyTopic(FolderTopic):
+        def publish(self, messages, batch_name):
+            lots.append(sorted(row.source_file for row in messages.collect()))
+            if len(lots) == 2:
+                raise ConnectionError("the broker is down")
+            super().publish(messages, batch_name)
 
+    deliveries = [
+        (i, f"{i % 7}.csv", at(i), OVERLONG if i < 7 else f"n\n{i:02}") for i in range(21)
+    ]
+    random.Random(1).shuffle(deliveries)
+    feed, topic = Feed(spark, tmp_path / "feed", SCHEMA), FlakyTopic(spark, str(tmp_path / "topic"))
+    *_, stream = (feed.add(deliveries[part::3]) for part in range(3))
+    publisher = InboxPublisher(spark, str(tmp_path / "job"), topic, max_bytes=12)
+    with pytest.raises(StreamingQueryException, match="the broker is down"):
+        publisher.catch_up(stream)
+    publisher.catch_up(stream)
+    assert lots == [[f"{n}.csv" for n in names] for names in ("012", "345", "345", "6")]
+    assert sorted(
+        int(json.loads(row.payload)["n"]) for row in topic.read().collect()
+    ) == [*range(7, 14)]
+    again = table(spark, [("3.csv",), ("new.csv",)], "file_path string")
+    assert_same_rows(publisher.taken(again, 2, batch_id=1), [("3.csv",)])
 
-def test_consumed_files_are_moved_out_of_a_watched_folder(spark, tmp_path):
-    folder, consumed = tmp_path / "inbox", tmp_path / "consumed"
-    folder.mkdir()
-    for age, name in enumerate(["second.csv", "first.csv"]):
+
+def test_a_watched_folder_yields_every_file_once_whatever_its_name_or_age(spark, tmp_path):
+    folder = tmp_path / "in box"
+    (folder / "old").mkdir(parents=True)
+    names = ["new 100%.csv", "_a.csv", ".a.csv", "10:00.csv", "[é]*.csv", "ancient.csv"]
+    for name in (*names, "new.csv.tmp", "old/nested.csv"):
         (folder / name).write_text(SOUND)
-        os.utime(folder / name, (time.time() - 60 * age,) * 2)
+    (folder / "empty.csv").touch()
+    os.utime(folder / "ancient.csv", (time.time() - 4_000 * 86_400,) * 2)
+    loader = InboxLoader(spark, str(tmp_path / "job"), max_files=4)
+    await_all([loader.watch(str(folder), AVAILABLE_NOW)])
+    (folder / "_a.csv").write_text(SOUND + "b,22\n")
+    await_all([loader.watch(str(folder), AVAILABLE_NOW)])
+    assert_same_rows(loader.result().select("source_file"), [(name,) for name in names])
+    assert sorted(row[1] for row in loader.flows.read().groupBy("lot").count().collect()) == [2, 4]
+    assert_same_rows(
+        loader.ledger.read().where("status != 'published'").select("file_path", "status"),
+        [("empty.csv", "failed"), ("_a.csv", "duplicate")],
+    )
+
+
+def test_any_number_of_repaired_files_is_taken_without_another_arrival(spark, tmp_path):
+    folder, loader = tmp_path / "inbox", InboxLoader(spark, str(tmp_path / "job"))
+    folder.mkdir()
+    for content, loaded in ((OVERLONG, 0), (SOUND, 1_001)):
+        for number in range(1_001):
+            (folder / f"{number}.csv").write_text(content)
+        flows = loader.catch_up(watch_flow_csv(spark, str(folder)))
+        assert flows.count() == flows.select("source_file").distinct().count() == loaded
+
+
+def test_a_running_job_moves_processed_and_failed_files_apart_and_overwrites_none(spark, tmp_path):
+    folder, processed, failed = (tmp_path / name for name in ("inbox", "processed", "failed"))
     loader = InboxLoader(spark, str(tmp_path / "job"))
-    with running([loader.watch(str(folder), "100 milliseconds", 1, str(consumed))]) as (query,):
-        query.processAllAvailable()
-    assert not (folder / "first.csv").exists()
-    assert [path.read_text() for path in consumed.rglob("first.csv")] == [SOUND]
-    assert loader.result().count() == 2
+    query = loader.watch(str(folder), "100 milliseconds", str(processed), str(failed))
+    with running([query]):
+        for content in (OVERLONG, "", SOUND, SOUND * 2):
+            (folder / "unfinished").write_text(content)
+            (folder / "unfinished").rename(folder / "_10:00.csv")
+            query.processAllAvailable()
+            query.processAllAvailable()
+    found = {str(path.relative_to(tmp_path)): path.read_text() for path in tmp_path.rglob("*.csv")}
+    assert found == {
+        "failed/_10:00.csv": OVERLONG,
+        "failed/copy-2/_10:00.csv": "",
+        "processed/_10:00.csv": SOUND,
+        "inbox/_10:00.csv": SOUND * 2,
+    }
+    assert loader.result().count() == 1
+    assert_same_rows(
+        loader.whereabouts().select("folder", "file_path"),
+        [(role, "_10:00.csv") for role in ("drop", "processed", "failed", "failed")],
+    )
 
 
 def test_the_meter_feeds_the_inbox_without_overwriting_or_repeating(spark, tmp_path):
@@ -233,13 +286,13 @@ def test_the_meter_feeds_the_inbox_without_overwriting_or_repeating(spark, tmp_p
     meter.catch_up(read_captures(spark, str(captures), streaming=True))
     earlier = {path: path.read_bytes() for path in flow_inbox.glob("*.csv")}
     lose_last_commit(meter)
-    (captures / "c.pcap").write_bytes(capture([frame(protocol=17)]))
+    (captures / "_10:00.pcap").write_bytes(capture([frame(protocol=17)]))
     metered = meter.catch_up(read_captures(spark, str(captures), streaming=True))
 
     assert earlier and all(path.read_bytes() == content for path, content in earlier.items())
-    packets = [('a, "b".pcap', 2), ("c.pcap", 1)]
+    packets = [('a, "b".pcap', 2), ("_10:00.pcap", 1)]
     assert_same_rows(metered.select("source_file", "fwd_packets"), packets)
-    assert_same_rows(meter.quarantine.read().select("file_path"), [("cut.pcap",)])
+    assert_same_rows(meter.quarantine().select("file_path"), [("cut.pcap",)])
     loader = InboxLoader(spark, str(tmp_path / "loader"))
     loaded = loader.catch_up(watch_flow_csv(spark, str(flow_inbox)))
     assert_same_rows(

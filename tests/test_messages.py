@@ -3,6 +3,7 @@
 import json
 from math import inf, nan
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowwarden.operators import messages, topic_health
@@ -177,15 +178,43 @@ def test_a_payload_is_passed_on_once_however_late_it_is_resent(spark, tmp_path):
     assert_same_rows(job().passed.read().select("payload"), [(first,), (other,), (nameless,)])
 
 
+def batch_sizes(messages, checkpoint) -> list[int]:
+    writer = messages.writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(checkpoint))
+    query.awaitTermination()
+    return [progress.numInputRows for progress in query.recentProgress]
+
+
+def numbered_messages(spark, count: int, partitions: int):
+    return spark.range(count, numPartitions=partitions).selectExpr("to_json(struct(id)) AS message")
+
+
 def test_a_folder_topic_takes_each_batch_once_and_hands_out_capped_batches(spark, tmp_path):
     topic = topics.FolderTopic(spark, str(tmp_path / "topic"), messages_per_file=2)
-    batch = spark.range(10, numPartitions=1).select(F.to_json(F.struct("id")).alias("message"))
-    topic.publish(batch, "first")
-    topic.publish(batch, "first")
-    writer = topic.subscribe(max_messages=4).writeStream.format("noop").trigger(availableNow=True)
-    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
-    query.awaitTermination()
-    assert [progress.numInputRows for progress in query.recentProgress] == [4, 4, 2]
+    topic.publish(numbered_messages(spark, 10, 1), "first")
+    topic.publish(numbered_messages(spark, 10, 1), "first")
+    assert batch_sizes(topic.subscribe(max_messages=4), tmp_path / "checkpoint") == [4, 4, 2]
+
+
+def test_a_folder_topic_fills_its_batches_and_refuses_a_cap_it_cannot_keep(spark, tmp_path):
+    topic = topics.FolderTopic(spark, str(tmp_path / "topic"))
+    topic.publish(numbered_messages(spark, 40, 4), "few")
+    assert batch_sizes(topic.subscribe(), tmp_path / "checkpoint") == [40]
+    topic.publish(numbered_messages(spark, 12_000, 7), "many")
+    sizes = batch_sizes(topic.subscribe(), tmp_path / "checkpoint")
+    assert len(sizes) == 3 and max(sizes) <= 5_000 and sum(sizes) == 12_000
+    assert topic.read().select("msg_partition", "msg_offset").distinct().count() == 12_040
+    assert topic_health.lost_offsets(topic.read()).isEmpty()
+    with pytest.raises(ValueError, match="holds 500 messages"):
+        topics.FolderTopic(spark, str(tmp_path / "topic"), messages_per_file=10).subscribe(100)
+
+
+def test_offsets_are_lost_within_a_partition_not_between_two(spark):
+    rows = [
+        (partition, offset, at(0), None) for partition, offset in [(0, 1), (0, 3), (1, 2), (2, 9)]
+    ]
+    lost = topic_health.lost_offsets(table(spark, rows, topics.TOPIC_SCHEMA))
+    assert_same_rows(lost.select("msg_partition", "first_missing", "last_missing"), [(0, 2, 2)])
 
 
 def test_a_kafka_topic_is_read_from_the_start_in_capped_batches_despite_lost_data(spark):
@@ -205,5 +234,6 @@ def test_a_kafka_topic_is_read_from_the_start_in_capped_batches_despite_lost_dat
 def test_kafka_records_are_keyless_utf8(spark):
     records = topics.to_kafka_records(table(spark, [('{"a": "é"}', 1)], "message string, n int"))
     assert records.columns == ["value"]
-    delivered = records.withColumns({"offset": F.lit(7), "timestamp": F.lit(at(1))})
-    assert rows_of(topics.from_kafka_records(delivered)) == [(7, at(1), '{"a": "é"}'.encode())]
+    place = {"partition": F.lit(2), "offset": F.lit(7), "timestamp": F.lit(at(1))}
+    delivered = records.withColumns(place)
+    assert rows_of(topics.from_kafka_records(delivered)) == [(2, 7, at(1), '{"a": "é"}'.encode())]
