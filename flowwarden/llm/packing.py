@@ -3,6 +3,8 @@
 The rule (Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing", 2006) counts the open
 sequences by the gap that they have left, and puts each piece where the sum of the squared counts
 becomes smallest. That keeps gaps of many sizes on offer, so most sequences are filled exactly.
+A corpus, unlike the endless stream of the paper, comes to an end at which unused gaps are waste;
+so a new sequence is opened only for a piece that fits no open one.
 """
 
 import math
@@ -99,6 +101,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, lot_size: int = PIECES_PER_LOT
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
@@ -106,7 +109,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
         )
     )
 
@@ -117,14 +120,14 @@ class SumOfSquares:
     def __init__(self, capacity: int, first_sequence: int = 0):
         self._capacity = capacity
         self._next_sequence = first_sequence
-        self._counts = np.zeros(capacity + 1, np.int64)
+        self._counts = np.zeros(capacity, np.int64)
         self._open: list[list[int]] = [[] for _ in range(capacity)]
 
     def place(self, length: int) -> tuple[int, int]:
         """The sequence and offset for a piece. Among equally good gaps the tightest wins."""
         if not length or not 0 < length <= self._capacity:
             raise ValueError(f"A piece of length {length} fits no sequence of {self._capacity}")
-        gap = length if length == self._capacity else self._best_gap(length)
+        gap = self._best_gap(length)
         if gap == self._capacity:
             sequence = self._next_sequence
             self._next_sequence += 1
@@ -138,8 +141,9 @@ class SumOfSquares:
 
     def _best_gap(self, length: int) -> int:
         taken, left = self._counts[length:], self._counts[:-length]
-        change = (2 * left + 1) - (2 * taken - 1.0)
-        change[:-1][taken[:-1] == 0] = np.inf
-        # Neither full sequences nor the unopened ones, whose gap is the capacity, are counted.
-        change[[0, -1]] -= 1
+        if not taken.any():
+            return self._capacity
+        change = np.where(taken > 0, (2 * left + 1) - (2 * taken - 1), np.inf)
+        # An exact fit leaves a full sequence, which is not counted.
+        change[0] -= 1
         return length + int(change.argmin())
