@@ -45,7 +45,8 @@ def link_within_cells(
         across = _across_tiles(tiled.where("tiles > 1"), stars, weight, tile_rows)
         stars = connected_stars(stars.union(_links(across, members.columns, verify)))
     else:
-        stars = connected_stars(_links(members.withColumn("tile", F.lit(0)), members.columns, verify))
+        whole = members.withColumn("tile", F.lit(0))
+        stars = connected_stars(_links(whole, members.columns, verify))
     return stars.toDF("node", "root")
 
 
@@ -81,10 +82,10 @@ def _across_tiles(crowd: DataFrame, stars: DataFrame, weight: Column, tile_rows:
 
     waiting = visits(strips, lambda strip: strip * tiles + F.col("tile"), False)
     searching = visits(tiles, lambda tile: _share(strips) * tiles + tile, True)
-    inside = F.col("root") == F.col("largest")
+    own = F.when(F.col("root") == F.col("largest"), waiting).otherwise(F.concat(waiting, searching))
     return (
         join_per_key(crowd, largest.where("strips > 0"), ["cell"])
-        .withColumn("visit", F.explode(F.when(inside, waiting).otherwise(F.concat(waiting, searching))))
+        .withColumn("visit", F.explode(own))
         .withColumns({"tile": F.col("visit.tile"), "resident": F.col("visit.resident")})
     )
 

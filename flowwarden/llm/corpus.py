@@ -49,7 +49,9 @@ def set_aside(rows: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., Dat
     names and then the ``added`` ones. An added column replaces an original of the same name.
     """
     names = rows.columns
-    slots = [name.lower() if name.lower() in used else f"_aside_{i}" for i, name in enumerate(names)]
+    slots = [
+        name.lower() if name.lower() in used else f"_aside_{i}" for i, name in enumerate(names)
+    ]
 
     def restore(result: DataFrame, *added: str) -> DataFrame:
         originals = zip(slots, names, strict=True)

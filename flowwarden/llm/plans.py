@@ -57,8 +57,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     shown = F.regexp_extract(url_path(), r"/([0-9]+)(\.html|/)?$", 1).try_cast("long")
-    labels = read_table(spark, data_dir, "labels").groupBy(F.col("doc_id").cast("long").alias("shown"))
-    labels = labels.agg((F.max("quality") == 1).alias("good"))
+    labels = (
+        read_table(spark, data_dir, "labels")
+        .groupBy(F.col("doc_id").cast("long").alias("shown"))
+        .agg((F.max("quality") == 1).alias("good"))
+    )
     labelled = join_per_key(pages.withColumn("shown", shown), labels, ["shown"], "left")
     return judge_urls(pages, learn_templates(labelled), URL_RULES).drop("url")
 

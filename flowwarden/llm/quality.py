@@ -167,7 +167,7 @@ def binomial_p_value(errors: Column, trials: Column, rate: float) -> Column:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, stratum: str, rules: Sequence[Rule]) -> DataFrame:
-    """The labelled texts that pass the base rules, with the step at which each rule rejects them."""
+    """Labelled texts that pass the base rules, with the step at which each rule rejects them."""
     verdicts = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
     texts = docs.select("doc_id", "text", _stratum(stratum))
     if labels.count() <= MAX_BROADCAST_ROWS:
@@ -245,7 +245,9 @@ def _with_measures(rows: DataFrame) -> DataFrame:
         return F.struct(*(values[name].cast("long").alias(name) for name in MEASURES))
 
     worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    measures = given(words_of(text), lambda words: given(worded, lambda lines: measure(words, lines)))
+    measures = given(
+        words_of(text), lambda words: given(worded, lambda lines: measure(words, lines))
+    )
     return with_columns_once(rows, {"measures": measures})
 
 
@@ -274,8 +276,9 @@ def _repeat_words(words: Column) -> Column:
 
     # Distinct hashes prove distinct windows, which spares most texts the sorting of strings.
     hashes = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(start))))
+    ordered = F.sort_array(F.transform(starts, spelled))
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
         .when(F.size(hashes) == F.size(words) - REPEAT_WINDOW + 1, 0)
-        .otherwise(given(given(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered))
+        .otherwise(given(given(ordered, repeated_starts), covered))
     )

@@ -26,7 +26,9 @@ MIN_SIMILARITY = 0.8
 
 # Articles, prepositions, conjunctions, pronouns and auxiliaries, by language.
 COMMON_WORDS = {
-    "en": "a an and are as at be by for from has have in is it of on that the this to was were with",
+    "en": (
+        "a an and are as at be by for from has have in is it of on that the this to was were with"
+    ),
     "de": "auf das dem den der des die ein eine für im in ist mit nicht sich sind und von war zu",
     "es": "a al con de del el en es la las los no para por que se su un una y",
     "fr": "à au dans de des du en est et il la le les par pas pour que qui sur un une",
@@ -58,7 +60,8 @@ class SpotSigs:
             whole = F.array_compact(F.array(F.when(text != "", F.xxhash64(text))))
             fallback = F.when(F.size(words) > 0, runs).otherwise(whole)
             return given(
-                self._chains(words), lambda found: F.when(F.size(found) > 0, found).otherwise(fallback)
+                self._chains(words),
+                lambda found: F.when(F.size(found) > 0, found).otherwise(fallback),
             )
 
         return F.sort_array(F.array_distinct(given(words, of_words)))
@@ -124,8 +127,11 @@ def signature_classes(
     sets = stored(sets, "signature-sets")
 
     size, partition = F.size("signatures"), length_partition(F.col("signatures"), threshold)
-    prefix = F.slice("signatures", 1, (size - F.ceil(threshold * size - _ROUNDING_ROOM) + 1).cast("int"))
-    places = F.transform(prefix, lambda s: F.array(*(F.xxhash64(s, partition + up) for up in (0, 1))))
+    least_shared = F.ceil(threshold * size - _ROUNDING_ROOM).cast("int")
+    prefix = F.slice("signatures", 1, size - least_shared + 1)
+    places = F.transform(
+        prefix, lambda s: F.array(*(F.xxhash64(s, partition + up) for up in (0, 1)))
+    )
     postings = sets.select("node", F.explode(F.flatten(places)).alias("list"))
     heads = postings.groupBy("list").agg(F.min("node").alias("head"), F.count("*").alias("length"))
     postings = stored(join_per_key(postings, heads.where("length > 1"), ["list"]), "postings")

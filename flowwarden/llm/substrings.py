@@ -14,6 +14,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +24,7 @@ import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowwarden.llm.batches import expand, portions, run_starts
 from flowwarden.llm.corpus import id_and_text, set_aside, text_or_empty, with_notes
@@ -42,7 +44,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = ("doc_id", "variant", "block")
 _SOURCE = ("source_doc_id", "source_variant", "source_block")
 _FACTOR = ("doc_id", "variant", "start", "length", "source_doc_id", "source_start")
-_POSTING = {"bucket": pa.int64(), "windows": pa.binary(), "blocks": pa.binary(), "pairs": pa.binary()}
+_POSTING = pa.schema(
+    {"bucket": pa.int64(), "windows": pa.binary(), "blocks": pa.binary(), "pairs": pa.binary()}
+)
 
 
 def duplicate_spans(
@@ -132,13 +136,12 @@ def _factors(docs: DataFrame, parser: "_Parser") -> tuple[DataFrame, Column]:
     # Where ids are unique, a constant serves as well as a hash and takes no room in the directory.
     variant = F.xxhash64(text_or_empty()) if ids_repeat else F.lit(0).cast("long")
     texts = texts.where("doc_id IS NOT NULL").withColumn("variant", variant)
-    buckets = max(math.ceil((size or 0) / _TEXT_BYTES_PER_BUCKET), 2 * task_count(docs.sparkSession))
+    buckets = max(
+        math.ceil((size or 0) / _TEXT_BYTES_PER_BUCKET), 2 * task_count(docs.sparkSession)
+    )
 
     pairs = (
-        texts.mapInArrow(
-            lambda batches: parser.post_windows(batches, buckets),
-            "bucket bigint, windows binary, blocks binary, pairs binary",
-        )
+        texts.mapInArrow(partial(parser.post_windows, buckets=buckets), from_arrow_schema(_POSTING))
         .groupBy("bucket")
         .applyInArrow(_pair_blocks, _longs(_BLOCK + _SOURCE))
         .distinct()
@@ -187,13 +190,14 @@ class _Parser:
             posted = np.flatnonzero(~redundant)
             bucket = (mix[posted] % buckets).astype(np.min_scalar_type(buckets))
             order = np.argsort(bucket, kind="stable")
-            bucket, windows, blocks = bucket[order], windows[posted[order]], blocks[:, posted[order]]
+            bucket, posted = bucket[order], posted[order]
+            windows, blocks = windows[posted], blocks[:, posted]
             rows = [
                 (int(bucket[low]), windows[low:high].tobytes(), _pack(blocks[:, low:high]), None)
                 for low, high in pairwise([*np.flatnonzero(run_starts(bucket)), len(bucket)])
             ]
             rows.append((batch["doc_id"][0].as_py() % buckets, None, None, _pack(pairs)))
-            yield pa.record_batch(list(zip(*rows, strict=True)), pa.schema(_POSTING))
+            yield pa.record_batch(list(zip(*rows, strict=True)), schema=_POSTING)
 
     def cut_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The words of each requested block, addressed to its reference block."""

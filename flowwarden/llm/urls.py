@@ -12,7 +12,7 @@ one task. Everything is Spark SQL.
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,7 +80,8 @@ def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -
         return (F.col("good") + weight * prior) / (F.col("labelled") + weight)
 
     corpus_purity = ((good or 0) + 1) / ((labelled or 0) + 2)
-    hosts = shapes.groupBy("host").agg(*_sums()).select("host", smoothed(corpus_purity).alias("prior"))
+    hosts = shapes.groupBy("host").agg(*_sums())
+    hosts = hosts.select("host", smoothed(corpus_purity).alias("prior"))
     templates = join_per_key(shapes.groupBy(*_NODE).agg(*_sums()), hosts, ["host"])
     templates = templates.select(*_NODE, smoothed(F.col("prior")).alias("purity"))
     judged = join_per_key(shapes.select(*_NODE, "shape"), templates, _NODE)
@@ -103,7 +104,10 @@ def judge_urls(pages: DataFrame, templates: DataFrame, rules: Sequence[UrlRule]
     judged = join_per_key(_located(work), templates, ["host", "shape"], "left")
     judged = with_columns_once(judged, {"fitting": _fitting_rule(rules)})
     learned = F.when(F.col("rejected"), "block").otherwise("allow")
-    outcome = {"rule": F.col("fitting.rule"), "verdict": F.coalesce("fitting.verdict", learned)}
+    outcome = {
+        "rule": F.concat("fitting.host", "fitting.path"),
+        "verdict": F.coalesce("fitting.verdict", learned),
+    }
     added = ("host", "path", "rule", "verdict", "template", "purity")
     return restore(judged.withColumns(outcome), *added)
 
@@ -145,9 +149,9 @@ def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame
     gap = (own_good * main - main_good * own) ** 2 * labelled
     spread = own * main * good * (labelled - good)
     stays = (gap > settings.min_z_score**2 * spread) | (F.col("branches") == 1)
-    steps = branches.select(*_NODE, "branch", F.when(stays, F.col("branch")).otherwise("*").alias("step"))
-    steps = join_per_key(children, steps, [*_NODE, "branch"]).select(*_NODE, "segment", "step")
-    walked = join_per_key(shapes, steps, [*_NODE, "segment"], "left")
+    step = F.when(stays, F.col("branch")).otherwise("*").alias("step")
+    steps = join_per_key(children, branches.select(*_NODE, "branch", step), [*_NODE, "branch"])
+    walked = join_per_key(shapes, steps.drop(*_COUNTS), [*_NODE, "segment"], "left")
     return walked.select(
         "host", "shape", *_COUNTS, F.concat_ws("/", "template", "step").alias("template")
     )
@@ -158,14 +162,13 @@ def _sums() -> list[Column]:
 
 
 def _fitting_rule(rules: Sequence[UrlRule]) -> Column:
-    """The name and verdict of the rule that decides a page, or null."""
-    ranked = sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict), reverse=True)
-    table = constant_array(
-        [
-            {"rule": r.host + r.path, "verdict": r.verdict, "domain": f".{r.host}", "prefix": r.path}
-            for r in ranked
-        ],
-        "struct<rule: string, verdict: string, domain: string, prefix: string>",
-    )
-    host, path = F.concat(F.lit("."), "host"), F.col("path")
-    return F.get(F.filter(table, lambda r: host.endswith(r["domain"]) & path.startswith(r["prefix"])), 0)
+    """The rule that decides a page, or null."""
+    ranked = sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict))
+    fields = "struct<verdict: string, host: string, path: string>"
+    table = constant_array([asdict(rule) for rule in reversed(ranked)], fields)
+
+    def fits(rule: Column) -> Column:
+        host, domain = (F.concat(F.lit("."), name) for name in (F.col("host"), rule["host"]))
+        return host.endswith(domain) & F.col("path").startswith(rule["path"])
+
+    return F.get(F.filter(table, fits), 0)
