@@ -6,7 +6,7 @@ plan stays short and a lost executor costs one step at most.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.operators.components import connected_stars
@@ -69,9 +69,9 @@ def attack_reach(predictions: DataFrame, internal_prefix: str = INTERNAL_PREFIX)
     onward, links = links.where(~from_inside), links.where(from_inside)
     link_count, steps, recent, recent_rows = links.count(), [], [], 0
     while True:
-        frontier, size = _improvements(onward, len(steps) + 1, recent)
+        frontier = _improvements(onward, len(steps) + 1, recent)
         steps.append(frontier)
-        if not size:
+        if not (size := frontier.count()):
             best = (F.min(name).alias(name) for name in ("reached_at", "hops"))
             return _together(steps).groupBy("host").agg(*best)
         recent, recent_rows = [*recent, frontier], recent_rows + size
@@ -84,17 +84,12 @@ def attack_reach(predictions: DataFrame, internal_prefix: str = INTERNAL_PREFIX)
         onward = onward.where("reached_at >= since")
 
 
-def _improvements(
-    last_links: DataFrame, hops: int, recent: list[DataFrame]
-) -> tuple[DataFrame, int]:
-    """The hosts that chains of ``hops`` links reach sooner than any before, and their number."""
+def _improvements(last_links: DataFrame, hops: int, recent: list[DataFrame]) -> DataFrame:
+    """The hosts that chains of ``hops`` links reach sooner than any before."""
     arrivals = last_links.select("host", "reached_at", F.lit(hops).alias("hops"))
     best = F.min(F.struct("reached_at", "hops")).alias("best")
-    earliest = _together([*recent, arrivals]).groupBy("host").agg(best)
-    improved = earliest.select("host", "best.*").where(F.col("hops") == hops)
-    counter = Observation()
-    frontier = stored(improved.observe(counter, F.count("*").alias("size")), "attack-frontier")
-    return frontier, counter.get["size"]
+    earliest = _together([*recent, arrivals]).groupBy("host").agg(best).select("host", "best.*")
+    return stored(earliest.where(F.col("hops") == hops), "attack-frontier")
 
 
 def _still_useful(links: DataFrame, recent: list[DataFrame], rows: int) -> DataFrame:
