@@ -45,6 +45,12 @@ def glue(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
     return cut(data, offsets[bounds])
 
 
+def interleave(ones: pa.Array, others: pa.Array, is_other: np.ndarray) -> pa.Array:
+    """Merge two arrays, each in its own order, as the mask says."""
+    order = np.where(is_other, len(ones) + np.cumsum(is_other), np.cumsum(~is_other)) - 1
+    return pa.concat_arrays([ones, others.cast(ones.type)]).take(order)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each item starts if they are laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -24,7 +24,7 @@ from flowwarden.llm.batches import (
     PORTION_BYTES,
     cut,
     flat,
-    offsets_of,
+    interleave,
     portion_bounds,
     portions,
     scramble,
@@ -89,13 +89,17 @@ def encode_documents(
     chunks = stored(texts.mapInArrow(list_chunks, listing), "chunks")
     first_of_shared = (
         chunks.groupBy("digest")
-        .agg(F.min(F.struct("document", "start", "size")).alias("first"), F.count("*").alias("uses"))
+        .agg(
+            F.min(F.struct("document", "start", "size")).alias("first"), F.count("*").alias("uses")
+        )
         .where("uses > 1")
         .select("first.*", "digest")
     )
     packed = texts.mapInArrow(_pack, f"document {DOCUMENT_KEY}, text binary")
     duties = stored(_per_document(first_of_shared, "size", "digest"), "chunk-duties")
-    encoded = with_notes(packed, duties, "inner").mapInArrow(encode_shared, "digest binary, ids binary")
+    encoded = with_notes(packed, duties, "inner").mapInArrow(
+        encode_shared, "digest binary, ids binary"
+    )
     uses = join_per_key(chunks, stored(encoded, "shared-chunks"), ["digest"])
     return with_notes(packed, stored(_per_document(uses, "ids"), "reused-chunks")).mapInArrow(
         assemble, "doc_id bigint, ids binary, n_chunks bigint, n_shared_chunks bigint"
@@ -141,8 +145,7 @@ def repair_joins(
     codec: Codec, data: np.ndarray, offsets: np.ndarray, joins: np.ndarray, tokens: np.ndarray
 ) -> pa.Array:
     """Each text's exact ids, given the ``tokens`` of all chunks and the byte offsets of joins."""
-    token_bytes = pc.binary_length(codec.spellings()).to_numpy()
-    token_edges = offsets_of(token_bytes[tokens])
+    token_edges = codec.token_edges(tokens)
     # A seam runs from one stop to another: a token edge that is also a word end or a text's edge.
     stops = np.flatnonzero(word_stops(data, offsets)[token_edges])
     places = token_edges[stops]
@@ -165,10 +168,10 @@ def repair_joins(
             ends = np.append(0, stops[high]), np.append(stops[low], len(tokens))
             between = _excerpts(tokens, *(ID_TYPE.itemsize * end for end in ends))
             is_seam = np.arange(len(between) + len(seams)) % 2 == 1
-            tokens = flat(_interleave(between, seams, is_seam))[0].view(ID_TYPE)
+            tokens = flat(interleave(between, seams, is_seam))[0].view(ID_TYPE)
             break
         low, high, reach = lower, higher, 2 * reach
-    return cut(tokens, ID_TYPE.itemsize * np.searchsorted(offsets_of(token_bytes[tokens]), offsets))
+    return codec.split_at(tokens, offsets)
 
 
 def _assemble(codec: Codec, batch: pa.RecordBatch, chunk_bytes: int | None) -> pa.RecordBatch:
@@ -178,7 +181,7 @@ def _assemble(codec: Codec, batch: pa.RecordBatch, chunk_bytes: int | None) -> p
     start, ready = batch["chunks"].flatten().flatten()
     row = pc.list_parent_indices(batch["chunks"]).to_numpy()
     shared = np.isin(cuts[:-1], offsets[row] + start.to_numpy())
-    ids, id_offsets = flat(_interleave(codec.encode(cut(data, cuts).filter(~shared)), ready, shared))
+    ids, id_offsets = flat(interleave(codec.encode(cut(data, cuts).filter(~shared)), ready, shared))
     first_chunks = np.searchsorted(cuts, offsets)
     joins = np.setdiff1d(cuts, offsets)
     return pa.record_batch(
@@ -200,11 +203,6 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arra
     return cut(data, np.column_stack([starts, ends]).ravel()).take(2 * np.arange(len(starts)))
 
 
-def _interleave(ones: pa.Array, others: pa.Array, is_other: np.ndarray) -> pa.Array:
-    order = np.where(is_other, len(ones) + np.cumsum(is_other), np.cumsum(~is_other)) - 1
-    return pa.concat_arrays([ones, others.cast(ones.type)]).take(order)
-
-
 def _per_document(chunks: DataFrame, *fields: str) -> DataFrame:
     """Each document's ``chunks`` in order. Repeated rows list the same chunks, and count once."""
     listed = F.sort_array(F.collect_list(F.struct("start", *fields))).alias("chunks")

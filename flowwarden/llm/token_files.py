@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -32,6 +31,7 @@ from flowwarden.llm.tokens import ID_TYPE, share_tokenizer
 from flowwarden.operators.ordered import OrderedGroups, sum_before
 from flowwarden.session import task_count
 from flowwarden.sources.storage import StoragePath, stored
+from flowwarden.sources.whole_files import open_folder
 
 FILE_BYTES = 128 << 20
 MAX_FILE_DOCUMENTS = 250_000
@@ -80,13 +80,13 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, part = tokenizer.codec(), TaskContext.get().partitionId()
-        width = 2 if max(codec.greatest_id(), end_id) < 1 << 16 else 4
-        file_system, root = FileSystem.from_uri(files_uri)
+        file_system, root = open_folder(files_uri)
         documents = chain.from_iterable(
             zip(some["doc_id"].to_pylist(), codec.encode(some["text"], end_id), strict=True)
             for some in portions(batches)
         )
         for serial, first in zip(count(), documents):
+            width = 2 if max(codec.greatest_id, end_id) < 1 << 16 else 4
             name = f"tokens-{part:06d}-{serial:05d}-{uuid.uuid4().hex}.zst"
             with file_system.open_output_stream(f"{root}/{name}", None, PORTION_BYTES) as sink:
                 totals = _write_file(sink, chain([first], documents), width, file_bytes)
@@ -102,8 +102,10 @@ def write_token_files(
     manifest.write.parquet(str(store / "manifest"))
 
 
-def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
-    """Read a store: ``doc_id``, ``start`` (the ids of all earlier documents), ``n_tokens``, ``ids``.
+def read_token_files(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+) -> DataFrame:
+    """Each document's ``doc_id``, ``start`` among the store's ids, ``n_tokens`` and ``ids``.
 
     With ``wanted``, a table with a ``doc_id`` column, only those documents' frames are fetched and
     unpacked; unknown and null ids select nothing. A damaged frame or seek table raises an error.
@@ -122,7 +124,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
         )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(files_uri)
+        file_system, root = open_folder(files_uri)
         for request in chain.from_iterable(batch.to_struct_array() for batch in batches):
             name, start, frames = request.as_py().values()
             with file_system.open_input_file(f"{root}/{name}") as source:

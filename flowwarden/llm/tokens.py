@@ -3,37 +3,46 @@
 import json
 import os
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from flowwarden.llm.batches import cut, flat, glue, portion_bounds
+from flowwarden.llm.batches import cut, flat, glue, interleave, offsets_of, portion_bounds
 from flowwarden.sources.storage import StoragePath
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 MAX_DEFINITION_BYTES = 64 << 20
 
-_CACHE_BYTES = 48 << 20
-_CACHE_ENTRY_BYTES = 120
 _LIBRARY_CALL_BYTES = 32 << 10
+_MAX_PLAIN_WORD_BYTES = 200
+# The pattern by which byte-level BPE splits a text before it merges.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The last byte but one of the UTF-8 form of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+# UTF-8 reaches this byte after Latin, Greek and Cyrillic, where Unicode still assigns letters and
+# two regular-expression engines may therefore disagree.
+_FIRST_UNSETTLED_BYTE = 0xD4
 
 
 @dataclass(frozen=True)
 class SharedTokenizer:
-    """A tokenizer on its way to tasks. It is ``byte_level`` if each token stands for fixed bytes."""
+    """A tokenizer on its way to tasks; ``byte_level`` if each token stands for fixed bytes."""
 
     definition: Broadcast
     byte_level: bool
+    ranked: bool
 
     def codec(self) -> "Codec":
-        return Codec(self.definition.value, self.byte_level)
+        return Codec(self.definition.value, self.byte_level, self.ranked)
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> SharedTokenizer:
@@ -46,7 +55,15 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> SharedToken
     text = StoragePath(spark, path).read_text() if "://" in path else Path(path).read_text("utf-8")
     if len(text.encode()) > MAX_DEFINITION_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer")
-    return SharedTokenizer(spark.sparkContext.broadcast(text), _is_byte_level(json.loads(text)))
+    return SharedTokenizer(spark.sparkContext.broadcast(text), *traits(text))
+
+
+@lru_cache(maxsize=4)
+def traits(definition: str) -> tuple[bool, bool]:
+    """Whether a tokenizer is byte-level, and whether its ids alone say how it merges."""
+    parsed = json.loads(definition)
+    byte_level = _is_byte_level(parsed)
+    return byte_level, byte_level and _is_ranked(parsed, Tokenizer.from_str(definition))
 
 
 def word_stops(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -55,42 +72,32 @@ def word_stops(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     The split pattern of byte-level BPE never joins a visible character to white space after it
     and never looks back, so the two sides of such a place are encoded independently.
     """
-    spaces = np.flatnonzero((data[2:] == 0x20) | (data[2:] == 0x0A)) + 2
-    last = data[spaces - 1]
-    maybe_space = (last <= 0x20) | ((last >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES))
+    breaks = np.flatnonzero(_is_break(data))
     stops = np.zeros(len(data) + 1, bool)
-    stops[spaces[~maybe_space]] = stops[offsets] = True
+    stops[breaks[_follows_word(data, breaks)]] = stops[offsets] = True
     return stops
 
 
 class Codec:
     """Encodes and decodes as the library does without special tokens, truncation or padding.
 
-    Where a byte-level tokenizer splits at word ends, the library sees each distinct word once and
-    Arrow does the rest.
+    With a ``ranked`` vocabulary each distinct word of a call is encoded once, and plain words are
+    merged by ``tiktoken``, which gives the same ids in a fifth of the time.
     """
 
-    def __init__(self, definition: str, byte_level: bool):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.byte_level = byte_level
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = byte_level and self._tokenizer.pre_tokenizer.use_regex
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-        self._spellings: pa.Array | None = None
+    def __init__(self, definition: str, byte_level: bool, ranked: bool):
+        self._definition, self.byte_level, self._ranked = definition, byte_level, ranked
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
         """The ids of each text, followed by ``end_id`` if there is one. Null reads as empty."""
         data, offsets = flat(texts)
-        if self._by_word:
+        if self._ranked and len(data):
             stops = np.flatnonzero(word_stops(data, offsets))
             words = cut(data, stops).dictionary_encode()
-            word_ids = self._recall(words.dictionary.to_pylist()).take(words.indices)
+            word_ids = self._encode_words(words.dictionary).take(words.indices)
             ids = glue(word_ids, np.searchsorted(stops, offsets))
         else:
-            ids = pa.array(self._ask_library(cut(data, offsets).to_pylist()), pa.binary())
+            ids = self._ask_library(cut(data, offsets))
         if end_id is None:
             return ids
         data, offsets = flat(ids)
@@ -102,48 +109,112 @@ class Codec:
         data, offsets = flat(ids)
         tokens, bounds = data.view(ID_TYPE), offsets // ID_TYPE.itemsize
         if self.byte_level:
-            spelled = self.spellings().take(np.minimum(tokens, len(self.spellings()) - 1))
+            spelled = self._spellings.take(np.minimum(tokens, len(self._spellings) - 1))
             texts = [text.decode(errors="replace") for text in glue(spelled, bounds).to_pylist()]
         else:
             rows = [row.tolist() for row in np.split(tokens, bounds[1:])[:-1]]
             texts = self._tokenizer.decode_batch(rows, skip_special_tokens=False)
         return pa.array(texts, pa.string())
 
+    def token_edges(self, tokens: np.ndarray) -> np.ndarray:
+        """The byte offsets between byte-level tokens, from 0 to the end of the last."""
+        return offsets_of(pc.binary_length(self._spellings).to_numpy().take(tokens))
+
+    def split_at(self, tokens: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Byte-level tokens as rows of ids, cut where their text reaches the byte ``offsets``."""
+        return cut(tokens, ID_TYPE.itemsize * np.searchsorted(self.token_edges(tokens), offsets))
+
+    @cached_property
     def greatest_id(self) -> int:
-        """The greatest id that a text can be given."""
         return max(self._tokenizer.get_vocab().values())
 
-    def spellings(self) -> pa.Array:
-        """The bytes of each id of a byte-level vocabulary, and none for the id after the last."""
-        if self._spellings is None:
-            # Byte-level vocabularies write visible Latin-1 bytes as they are and shift the others.
-            visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-            shifted = dict(enumerate(sorted(set(range(0x100)) - visible), start=0x100))
-            vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
-            added = self._tokenizer.get_added_tokens_decoder()
-            spelled = {id_: token.content.encode() for id_, token in added.items()}
-            for token, id_ in vocabulary.items():
-                if id_ not in added:
-                    spelled[id_] = token.translate(shifted).encode("latin-1")
-            self._spellings = pa.array([spelled.get(id_, b"") for id_ in range(max(spelled) + 2)])
-        return self._spellings
-
-    def _recall(self, words: list[bytes]) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        ids = self._ask_library(new)
-        self._known.update(zip(new, ids, strict=True))
-        self._known_bytes += sum(map(len, new + ids)) + _CACHE_ENTRY_BYTES * len(new)
-        return pa.array(list(map(self._known.get, words)), pa.binary())
-
-    def _ask_library(self, texts: list[bytes]) -> list[bytes]:
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _added(self) -> dict[int, bytes]:
+        added = self._tokenizer.get_added_tokens_decoder()
+        return {id_: token.content.encode() for id_, token in added.items()}
+
+    @cached_property
+    def _ranks(self) -> dict[bytes, int]:
+        # Byte-level vocabularies write visible Latin-1 bytes as they are and shift the others.
+        visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+        shifted = dict(enumerate(sorted(set(range(0x100)) - visible), start=0x100))
+        return {
+            token.translate(shifted).encode("latin-1"): id_
+            for token, id_ in self._tokenizer.get_vocab(with_added_tokens=False).items()
+            if id_ not in self._added
+        }
+
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        """The bytes of each id, and none for the id after the last."""
+        spelled = {id_: token for token, id_ in self._ranks.items()} | self._added
+        return pa.array([spelled.get(id_, b"") for id_ in range(max(spelled) + 2)], pa.binary())
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "plain-words", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+        )
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words stay apart when laid end to end, so one call merges them all."""
+        data, offsets = flat(words)
+        delicate = np.arange(256) >= _FIRST_UNSETTLED_BYTE
+        delicate[[token[0] for token in self._added.values()]] = True
+        plain = (
+            _is_break(data[offsets[:-1]])
+            & _follows_word(data, offsets[1:])
+            & (np.diff(offsets) <= _MAX_PLAIN_WORD_BYTES)
+            & ~np.logical_or.reduceat(delicate.take(data), offsets[:-1])
+        )
+        data, offsets = flat(words.filter(plain))
+        merged = self._merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+        others = self._ask_library(words.filter(~plain))
+        return interleave(self.split_at(merged, offsets), others, ~plain)
+
+    def _ask_library(self, texts: pa.Array) -> pa.Array:
         ids = []
-        for start, end in portion_bounds(np.fromiter(map(len, texts), int), _LIBRARY_CALL_BYTES):
-            some = [text.decode(errors="replace") for text in texts[start:end]]
+        for start, end in portion_bounds(pc.binary_length(texts).to_numpy(), _LIBRARY_CALL_BYTES):
+            some = [text.decode() for text in texts[start:end].to_pylist()]
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             ids += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        return ids
+        return pa.array(ids, pa.binary())
+
+
+def _is_break(data: np.ndarray) -> np.ndarray:
+    return (data == 0x20) | (data == 0x0A)
+
+
+def _follows_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is certainly no white space."""
+    last, before_last = (data.take(places - back, mode="clip") for back in (1, 2))
+    return (last > 0x20) & ~((last >= 0x80) & np.isin(before_last, _WIDE_SPACE_BYTES, kind="table"))
+
+
+def _is_ranked(definition: dict, tokenizer: Tokenizer) -> bool:
+    """Whether ids follow the merges and each token is its own encoding, in a splitting tokenizer.
+
+    Then two neighbours that spell a token are always the very pair that the token was merged from.
+    """
+    vocabulary, added = definition["model"]["vocab"], tokenizer.get_added_tokens_decoder()
+    made = [vocabulary["".join(merge).replace(" ", "")] for merge in definition["model"]["merges"]]
+    return (
+        tokenizer.pre_tokenizer.use_regex
+        and all(earlier < later for earlier, later in pairwise(made))
+        and all(len(token.content) > 1 and id_ not in made for id_, token in added.items())
+        and all(
+            id_ in added or len(tokenizer.model.tokenize(token)) == 1
+            for token, id_ in vocabulary.items()
+        )
+    )
 
 
 def _is_byte_level(definition: dict) -> bool:
