@@ -112,8 +112,8 @@ def signature_classes(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``class_id``: the least id that likenesses of ``threshold`` reach.
 
-    Equal sets are folded first. The others are listed under their length partition and their first
-    signatures, of which two alike sets must share one. Each list is compared with its first
+    Equal sets are folded first. The others are listed under their length partition and their
+    rarest signatures, of which two alike sets must share one. Each list is compared with its first
     member; only what is then outside the list's largest class is compared with the rest of it.
 
     Null and empty texts form one class. Every row is returned, also a repeated one or one without
@@ -126,13 +126,7 @@ def signature_classes(
     sets = rows.groupBy("node", "signatures").agg(F.min("doc_id").alias("least_id"))
     sets = stored(sets, "signature-sets")
 
-    size, partition = F.size("signatures"), length_partition(F.col("signatures"), threshold)
-    least_shared = F.ceil(threshold * size - _ROUNDING_ROOM).cast("int")
-    prefix = F.slice("signatures", 1, size - least_shared + 1)
-    places = F.transform(
-        prefix, lambda s: F.array(*(F.xxhash64(s, partition + up) for up in (0, 1)))
-    )
-    postings = sets.select("node", F.explode(F.flatten(places)).alias("list"))
+    postings = _postings(sets, threshold)
     heads = postings.groupBy("list").agg(F.min("node").alias("head"), F.count("*").alias("length"))
     postings = stored(join_per_key(postings, heads.where("length > 1"), ["list"]), "postings")
 
@@ -165,3 +159,26 @@ def signature_classes(
     names = classes.groupBy("root").agg(F.min("least_id").alias("class_id"))
     named = join_per_key(classes, names, ["root"])
     return join_per_key(rows, named, ["node"]).select("doc_id", "class_id")
+
+
+def _postings(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` with the lists that it is on. Boilerplate is common, and so makes no list."""
+    entries = sets.select(
+        "node",
+        length_partition(F.col("signatures"), threshold).alias("partition"),
+        F.ceil(threshold * F.size("signatures") - _ROUNDING_ROOM).cast("int").alias("needed"),
+        F.explode("signatures").alias("signature"),
+    )
+    shared = entries.groupBy("signature").count().where("count > 1")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"]
+    prefix = F.slice("shared", 1, F.size("shared") - F.col("needed") + 1)
+    lists = F.array(*(F.xxhash64("signature", F.col("partition") + above) for above in (0, 1)))
+    postings = (
+        join_per_key(entries, shared, ["signature"])
+        .groupBy("node", "partition", "needed")
+        .agg(rarest_first.alias("shared"))
+        .where("size(shared) >= needed")
+        .select("node", "partition", F.explode(prefix).alias("signature"))
+        .select("node", F.explode(lists).alias("list"))
+    )
+    return stored(postings, "prefixes")
