@@ -10,7 +10,7 @@ from flowwarden.operators.flows import assemble_flows, flow_features
 from flowwarden.operators.joins import broadcast_if_few, join_per_key
 from flowwarden.sources.drop_folders import read_captures
 from flowwarden.sources.storage import stored
-from flowwarden.sources.whole_files import name_after, with_content, write_files
+from flowwarden.sources.whole_files import name_after, with_content, write_and_list
 
 
 def export_evidence(
@@ -43,7 +43,7 @@ def export_evidence(
     cuts = contents.join(wanted.hint("shuffle_hash"), "source_file").withColumn(
         "content", captures.chosen_records(F.col("content"), F.col("packet_nos"))
     )
-    found = with_content(write_files(cuts.drop("packet_nos"), folder))
+    found = with_content(write_and_list(cuts.drop("packet_nos"), folder))
     return found.select(
         "source_file",
         "predicted_class",

@@ -77,34 +77,18 @@ def with_content(listing: DataFrame) -> DataFrame:
     return listing.mapInArrow(read, schema)
 
 
-def write_files(parts: DataFrame, folder: str, replace: bool = False) -> DataFrame:
+def write_files(parts: DataFrame, folder: str, replace: bool = False) -> None:
     """Write each run of rows with one ``file_path`` as one file, their ``content`` end to end.
 
     The rows of a file must follow each other in one partition. A file gets its name only when it
     is complete, and one that is already there is left as it is unless it is to be replaced.
-    Returns the listing of the files, with the other columns of each one's first row.
     """
-    uri = StoragePath(parts.sparkSession, folder).uri()
-    others = parts.drop("file_path", "content").schema
-    schema = StructType(StructType.fromDDL(LISTING_SCHEMA).fields + others.fields)
-    arrow_schema = to_arrow_schema(schema)
+    _compute(_writing(parts, folder, replace))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_folder(uri)
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for name, own in groupby(rows, itemgetter("file_path")):
-            first, path, unfinished = next(own), f"{root}/{name}", f"{root}/.{uuid.uuid4()}.part"
-            if replace or not _exists(file_system, path):
-                file_system.create_dir(posixpath.dirname(path))
-                with file_system.open_output_stream(unfinished, None, 1 << 16) as sink:
-                    sink.writelines(row["content"] for row in chain([first], own))
-                file_system.move(unfinished, path)
-            time, size = _version(file_system.get_file_info(path))
-            listed = first | {"arrived_at": time, "byte_count": size, "folder": uri}
-            yield pa.RecordBatch.from_pylist([listed], arrow_schema)
 
-    as_bytes = parts.withColumn("content", F.col("content").cast("binary"))
-    return stored(as_bytes.mapInArrow(write, schema), "written-files")
+def write_and_list(parts: DataFrame, folder: str) -> DataFrame:
+    """Like `write_files`; returns their listing, with the other columns of each one's first row."""
+    return stored(_writing(parts, folder, replace=False), "written-files")
 
 
 def move_files(listing: DataFrame, target: str) -> None:
@@ -145,12 +129,40 @@ def name_after(stem: Column, *identity: Column | str) -> Column:
     return F.format_string("%s-%016x", readable, F.xxhash64(stem, *identity))
 
 
+def _writing(parts: DataFrame, folder: str, replace: bool) -> DataFrame:
+    uri = StoragePath(parts.sparkSession, folder).uri()
+    others = parts.drop("file_path", "content").schema
+    schema = StructType(StructType.fromDDL(LISTING_SCHEMA).fields + others.fields)
+    arrow_schema = to_arrow_schema(schema)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = open_folder(uri)
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for name, own in groupby(rows, itemgetter("file_path")):
+            first, path, unfinished = next(own), f"{root}/{name}", f"{root}/.{uuid.uuid4()}.part"
+            if replace or not _exists(file_system, path):
+                file_system.create_dir(posixpath.dirname(path))
+                with file_system.open_output_stream(unfinished, None, 1 << 16) as sink:
+                    sink.writelines(row["content"] for row in chain([first], own))
+                file_system.move(unfinished, path)
+            time, size = _version(file_system.get_file_info(path))
+            listed = first | {"arrived_at": time, "byte_count": size, "folder": uri}
+            yield pa.RecordBatch.from_pylist([listed], arrow_schema)
+
+    as_bytes = parts.withColumn("content", F.col("content").cast("binary"))
+    return as_bytes.mapInArrow(write, schema)
+
+
 def _for_each_partition(rows: DataFrame, act: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         act(batches)
         return iter(())
 
-    rows.mapInArrow(run, "nothing int").write.format("noop").mode("append").save()
+    _compute(rows.mapInArrow(run, "nothing int"))
+
+
+def _compute(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()
 
 
 def _unchanged(

@@ -5,8 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowwarden.operators import service
 from flowwarden.sources.batch_tables import BatchTable
+from flowwarden.sources.storage import cached
 from flowwarden.streaming.copies import first_copies
-from flowwarden.streaming.job import DEFAULT_TRIGGER, UpsertJob, cached
+from flowwarden.streaming.job import DEFAULT_TRIGGER, UpsertJob
 
 _BEFORE_FIRST_BATCH = -1
 

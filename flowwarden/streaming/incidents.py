@@ -14,7 +14,8 @@ from flowwarden.operators import incidents
 from flowwarden.operators.incidents import ATTACK_KEYS, HOST_PAIR, INCIDENT_GAP, SCAN_HORIZON
 from flowwarden.operators.joins import join_per_key
 from flowwarden.sources.batch_tables import CompactedTable, KeyedTable
-from flowwarden.streaming.job import BatchwiseJob, cached
+from flowwarden.sources.storage import cached
+from flowwarden.streaming.job import BatchwiseJob
 from flowwarden.streaming.neighbourhood import Neighbourhood, event_hour
 
 _ATTACK = "src_ip string, dst_ip string, predicted_class string"

@@ -28,11 +28,11 @@ from flowwarden.schema import FEATURES
 from flowwarden.sources.batch_tables import BatchTable, CompactedTable, write_once
 from flowwarden.sources.day_files import CSV_OUTPUT, write_flow_csv
 from flowwarden.sources.drop_folders import read_captures, watch_flow_csv
-from flowwarden.sources.storage import StoragePath
+from flowwarden.sources.storage import StoragePath, cached
 from flowwarden.sources.tables import batch_bytes
 from flowwarden.sources.topics import Topic
 from flowwarden.sources.whole_files import list_files, move_files, name_after, with_content
-from flowwarden.streaming.job import DEFAULT_TRIGGER, BatchwiseJob, cached
+from flowwarden.streaming.job import DEFAULT_TRIGGER, BatchwiseJob
 
 log = logging.getLogger(__name__)
 

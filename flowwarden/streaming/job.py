@@ -169,15 +169,6 @@ def advance_state(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows at hand while they are read several times."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def start_all(queries: Iterable[StreamingQuery]) -> list[StreamingQuery]:
     """Start the queries of a generator, all or none."""
     with ExitStack() as undo:

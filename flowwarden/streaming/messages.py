@@ -11,8 +11,9 @@ from flowwarden.models.scoring import Classifier, model_agreement
 from flowwarden.operators.messages import check_messages, project_payload
 from flowwarden.schema import MESSAGE_SCHEMA
 from flowwarden.sources.batch_tables import BatchTable, CompactedTable
+from flowwarden.sources.storage import cached
 from flowwarden.streaming.copies import first_copies
-from flowwarden.streaming.job import BatchwiseJob, SummaryJob, advance_state, cached
+from flowwarden.streaming.job import BatchwiseJob, SummaryJob, advance_state
 
 
 class MessageGate(BatchwiseJob):

@@ -16,8 +16,9 @@ from flowwarden.operators.flows import (
 from flowwarden.operators.joins import join_per_key
 from flowwarden.schema import PACKET_SCHEMA
 from flowwarden.sources.batch_tables import CompactedTable, KeyedTable, SnapshotTable
+from flowwarden.sources.storage import cached
 from flowwarden.sources.tables import small_table
-from flowwarden.streaming.job import BatchwiseJob, cached
+from flowwarden.streaming.job import BatchwiseJob
 from flowwarden.streaming.neighbourhood import Neighbourhood, event_hour
 
 _SENSOR_CONNECTION = ["sensor", *CONNECTION]
