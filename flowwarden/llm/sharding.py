@@ -1,7 +1,7 @@
 """Shards of nearly equal bytes, by histogram sort (Kale and Krishnan, 1993).
 
-Each round counts, over all partitions, the exact bytes and rows below a set of probe keys, and
-the next round probes more finely wherever a shard boundary is still too far from its target. Only
+Each pass counts, over all partitions, the exact bytes and rows below a set of probe keys, and
+the next pass probes more finely wherever a shard boundary is still too far from its target. Only
 keys and sizes are read for that. The rows themselves are exchanged once, when all is settled.
 """
 
