@@ -25,6 +25,7 @@ from flowwarden.schema import PREDICTION_SCHEMA
 from flowwarden.session import SQL_DEFAULTS, build_session, preferring
 from flowwarden.sources.day_files import read_day_files
 from flowwarden.sources.drop_folders import read_captures
+from flowwarden.sources.storage import stored
 from flowwarden.sources.tables import read_flows_parquet, stream_parquet
 from flowwarden.sources.topics import (
     DEFAULT_BATCH_CAP,
@@ -85,7 +86,7 @@ def _train(spark: SparkSession, options: Options) -> None:
 
 def _tune(spark: SparkSession, options: Options) -> None:
     """Rank depths and sizes of the forest, validating on a part of the training rows."""
-    train, _ = train_test_split(usable_flows(_flows(spark, options)))
+    train, _ = train_test_split(stored(usable_flows(_flows(spark, options)), "usable-flows"))
     fitting, validation = train_test_split(train, train=0.8, seed=7)
     results = tune_forest(fitting, validation, options.depths, options.trees)
     _deliver(tuning_leaderboard(results), options)
