@@ -28,6 +28,7 @@ from pyspark.taskcontext import TaskContext
 from flowwarden.llm.batches import PORTION_BYTES, offsets_of, portion_bounds, portions
 from flowwarden.llm.corpus import document_key, id_and_text
 from flowwarden.llm.tokens import ID_TYPE, share_tokenizer
+from flowwarden.operators.joins import broadcast_if_few
 from flowwarden.operators.ordered import OrderedGroups, sum_before
 from flowwarden.session import task_count
 from flowwarden.sources.storage import StoragePath, stored
@@ -97,8 +98,10 @@ def write_token_files(
     keyed = id_and_text(docs).withColumns({"key": document_key(), "tie": F.spark_partition_id()})
     ordered = keyed.repartitionByRange(task_count(spark), "key", "tie").sortWithinPartitions("key")
     files = ordered.select("doc_id", "text").mapInArrow(write, from_arrow_schema(_WRITTEN))
-    in_order = OrderedGroups.of(stored(files, "token-files"), [], ["part", "serial"])
-    manifest = in_order.look_back(start=sum_before(F.col("n_tokens"))).rows
+    files = stored(files, "token-files")
+    sizes = OrderedGroups.of(files.drop("doc_ids"), [], ["part", "serial"])
+    starts = sizes.look_back(start=sum_before(F.col("n_tokens"))).rows.select("file", "start")
+    manifest = files.join(broadcast_if_few(starts, files.count()), "file")
     manifest.write.parquet(str(store / "manifest"))
 
 
