@@ -32,8 +32,9 @@ def link_within_cells(
     ``verify`` reads. Two members of a cell are compared if at least one is a resident.
 
     A cell above ``tile_rows`` rows, each counted by its ``weight``, is cut into tiles. These are
-    first linked by themselves, which connects most of a crowd of near copies. Whatever is then
-    outside the cell's largest group is compared with every tile, so no link is lost.
+    first linked by themselves, which connects most of a crowd of near copies. Any link still
+    missing has an end outside the cell's largest group, and an end that is a resident. The smaller
+    of these two sets is therefore compared with every tile, and no link is lost.
     """
     weight = F.lit(1) if weight is None else weight
     tile_counts = members.groupBy("cell").agg(F.ceil(F.sum(weight) / tile_rows).alias("tiles"))
@@ -61,15 +62,19 @@ def _share(shares: Column) -> Column:
 
 
 def _across_tiles(crowd: DataFrame, stars: DataFrame, weight: Column, tile_rows: int) -> DataFrame:
-    """New tiles, in which each strip of a cell's outsiders meets each of its tiles."""
+    """New tiles, in which each strip of a cell's searching rows meets each of its tiles."""
     crowd = stored(with_roots(crowd, stars.toDF("node", "root")), "crowds")
+    outsiders, residents = F.sum("load") - F.max("load"), F.sum("residents")
     largest = (
         crowd.groupBy("cell", "root")
-        .agg(F.sum(weight).alias("load"))
+        .agg(
+            F.sum(weight).alias("load"),
+            F.sum(weight * F.col("resident").cast("int")).alias("residents"),
+        )
         .groupBy("cell")
         .agg(
-            F.max_by("root", F.struct("load", "root")).alias("largest"),
-            F.ceil((F.sum("load") - F.max("load")) / tile_rows).alias("strips"),
+            F.when(outsiders < residents, F.max(F.struct("load", "root"))["root"]).alias("largest"),
+            F.ceil(F.least(outsiders, residents) / tile_rows).alias("strips"),
         )
     )
     tiles, strips = F.col("tiles"), F.col("strips")
@@ -82,7 +87,8 @@ def _across_tiles(crowd: DataFrame, stars: DataFrame, weight: Column, tile_rows:
 
     waiting = visits(strips, lambda strip: strip * tiles + F.col("tile"), False)
     searching = visits(tiles, lambda tile: _share(strips) * tiles + tile, True)
-    own = F.when(F.col("root") == F.col("largest"), waiting).otherwise(F.concat(waiting, searching))
+    searches = F.coalesce(F.col("root") != F.col("largest"), F.col("resident"))
+    own = F.when(searches, F.concat(waiting, searching)).otherwise(waiting)
     return (
         join_per_key(crowd, largest.where("strips > 0"), ["cell"])
         .withColumn("visit", F.explode(own))

@@ -32,6 +32,7 @@ SEED = 42
 _SEGMENT_BITS = 2
 _SEGMENT_MASK = (1 << _SEGMENT_BITS) - 1
 _SEGMENT_SHIFTS = range(0, 64, _SEGMENT_BITS)
+_EVEN_BITS = np.uint64(0x5555555555555555)
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
@@ -96,10 +97,17 @@ def hamming_distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count((left ^ right).view(np.uint64))
 
 
-def embed(fingerprints: np.ndarray) -> np.ndarray:
-    """One row of segment popcounts per fingerprint."""
-    segments = (fingerprints[:, None] >> np.array(_SEGMENT_SHIFTS)) & _SEGMENT_MASK
-    return np.bitwise_count(segments).view(np.int8)
+def manhattan_distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The distance between the segment popcounts of fingerprints, pair by pair.
+
+    Written in unary, as 00, 01 or 11, two counts differ in as many places as they are apart.
+    """
+
+    def unary_counts(fingerprints: np.ndarray) -> np.ndarray:
+        low, high = ((fingerprints.view(np.uint64) >> bit) & _EVEN_BITS for bit in (0, 1))
+        return (low | high) | (low & high) << 1
+
+    return np.bitwise_count(unary_counts(left) ^ unary_counts(right))
 
 
 def link_fingerprints(distinct: DataFrame, radius: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -109,7 +117,7 @@ def link_fingerprints(distinct: DataFrame, radius: int, tile_rows: int = TILE_RO
 
     def verify(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ones, others = (rows["node"].to_numpy()[side] for side in (left, right))
-        close = np.abs(embed(ones) - embed(others)).sum(axis=1) <= radius
+        close = manhattan_distance(ones, others) <= radius
         close[close] = hamming_distance(ones[close], others[close]) <= radius
         return close
 

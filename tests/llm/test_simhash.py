@@ -54,7 +54,9 @@ def test_odd_rows_short_texts_and_near_copies(spark):
 
 def test_the_embedding_never_overstates_a_distance():
     ones, others = np.random.default_rng(1).integers(-(2**63), 2**63, (2, 5_000))
-    manhattan = np.abs(simhash.embed(ones) - simhash.embed(others)).sum(axis=1)
+    counts = [np.bitwise_count(bits[:, None] >> np.arange(0, 64, 2) & 3) for bits in (ones, others)]
+    manhattan = np.abs(counts[0].astype(int) - counts[1]).sum(axis=1)
+    assert (manhattan == simhash.manhattan_distance(ones, others)).all()
     assert (manhattan <= simhash.hamming_distance(ones, others)).all()
 
 
