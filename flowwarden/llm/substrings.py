@@ -15,18 +15,16 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flowwarden.llm.batches import expand, portions, run_starts
+from flowwarden.llm.batches import cut, expand, flat, portions, run_starts
 from flowwarden.llm.corpus import id_and_text, set_aside, text_or_empty, with_notes
 from flowwarden.operators.once import with_columns_once
 from flowwarden.session import task_count
@@ -44,9 +42,13 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = ("doc_id", "variant", "block")
 _SOURCE = ("source_doc_id", "source_variant", "source_block")
 _FACTOR = ("doc_id", "variant", "start", "length", "source_doc_id", "source_start")
+# A posting holds a portion's entries for one bucket. Of the bytes that spell an entry's block, only
+# the ``varying`` ones travel with it, and the others are those of the ``template``.
 _POSTING = pa.schema(
-    {"bucket": pa.int64(), "windows": pa.binary(), "blocks": pa.binary(), "pairs": pa.binary()}
+    {"bucket": pa.int64()}
+    | dict.fromkeys(["windows", "blocks", "template", "varying", "pairs"], pa.binary())
 )
+_BLOCK_BYTES = 8 * len(_BLOCK)
 
 
 def duplicate_spans(
@@ -179,25 +181,23 @@ class _Parser:
     def post_windows(
         self, batches: Iterator[pa.RecordBatch], buckets: int
     ) -> Iterator[pa.RecordBatch]:
-        """The directory's entries, packed into one row per bucket and portion of text.
+        """The directory's entries, as postings.
 
         A window that an earlier document of the portion has is paired on the spot and not posted.
+        Much-used windows are kept for the next portion, so a hot one is posted about once a task.
         """
+        hot_windows, hot_blocks = np.empty(0, np.uint64), np.empty((len(_BLOCK), 0), np.int64)
         for batch in portions(batches, size=_INDEXED_BYTES):
             windows, mix, blocks = self._windows(batch)
+            windows, blocks = np.append(windows, hot_windows), np.hstack([blocks, hot_blocks])
             later, earlier, redundant = _match_windows(windows, blocks)
-            pairs = _distinct_pairs(blocks[:, later], blocks[:, earlier])
-            posted = np.flatnonzero(~redundant)
-            bucket = (mix[posted] % buckets).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            bucket, posted = bucket[order], posted[order]
-            windows, blocks = windows[posted], blocks[:, posted]
-            rows = [
-                (int(bucket[low]), windows[low:high].tobytes(), _pack(blocks[:, low:high]), None)
-                for low, high in pairwise([*np.flatnonzero(run_starts(bucket)), len(bucket)])
-            ]
-            rows.append((batch["doc_id"][0].as_py() % buckets, None, None, _pack(pairs)))
-            yield pa.record_batch(list(zip(*rows, strict=True)), schema=_POSTING)
+            if len(posted := np.flatnonzero(~redundant[: len(mix)])):
+                yield _postings(mix[posted] % buckets, windows[posted], blocks[:, posted])
+            pairs = _distinct_pairs(blocks[:, later], blocks[:, earlier]).T.tobytes()
+            row = {"bucket": batch["doc_id"][0].as_py() % buckets, "pairs": pairs}
+            yield pa.RecordBatch.from_pylist([row], _POSTING)
+            hot = np.flatnonzero(np.bincount(earlier) > 1)
+            hot_windows, hot_blocks = windows[hot], blocks[:, hot]
 
     def cut_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The words of each requested block, addressed to its reference block."""
@@ -259,13 +259,35 @@ class _Parser:
         return windows[whole], mix[whole] >> 32, blocks
 
 
+def _postings(bucket: np.ndarray, windows: np.ndarray, blocks: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, made without a step per row, since a large corpus has millions."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max())), kind="stable")
+    starts = np.flatnonzero(run_starts(bucket[order]))
+    bounds = np.append(starts, len(order))
+    spelled = np.ascontiguousarray(blocks.T).view(np.uint8)
+    varying = np.bitwise_or.reduce(blocks ^ blocks[:, :1], axis=1).view(np.uint8) > 0
+    columns = [
+        bucket[order[starts]].view(np.int64),
+        cut(windows[order], windows.itemsize * bounds),
+        cut(spelled[:, varying][order].ravel(), varying.sum() * bounds),
+        *(pa.repeat(shared.tobytes(), len(starts)) for shared in (spelled[0], varying)),
+        pa.nulls(len(starts), pa.binary()),
+    ]
+    return pa.record_batch(columns, schema=_POSTING)
+
+
 def _pair_blocks(postings: pa.Table) -> pa.Table:
     """Each block in a bucket with the earlier blocks that it is to be parsed against."""
-    windows = np.frombuffer(b"".join(postings["windows"].drop_null().to_pylist()), np.uint64)
-    blocks = _unpack(postings["blocks"], len(_BLOCK))
-    later, earlier, _ = _match_windows(windows, blocks)
+    windows, own_bytes, template, varying, pairs = (
+        flat(column.combine_chunks())[0] for column in postings.columns[1:]
+    )
+    sizes = pc.binary_length(postings["windows"]).drop_null().to_numpy() // 8
+    spelled = np.repeat(template.reshape(-1, _BLOCK_BYTES), sizes, axis=0)
+    spelled[np.repeat(varying.view(bool).reshape(-1, _BLOCK_BYTES), sizes, axis=0)] = own_bytes
+    blocks = spelled.view(np.int64).T
+    later, earlier, _ = _match_windows(windows.view(np.uint64), blocks)
     found = _distinct_pairs(blocks[:, later], blocks[:, earlier])
-    pairs = np.hstack([found, _unpack(postings["pairs"], len(found))])
+    pairs = np.hstack([found, pairs.view(np.int64).reshape(-1, len(found)).T])
     return pa.table(list(pairs), [*_BLOCK, *_SOURCE])
 
 
@@ -300,15 +322,6 @@ def _distinct_pairs(blocks: np.ndarray, sources: np.ndarray) -> np.ndarray:
     return pairs[:, run_starts(*pairs)]
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    return zstandard.compress(np.diff(numbers, prepend=0).tobytes(), 1)
-
-
-def _unpack(packed: pa.ChunkedArray, height: int) -> np.ndarray:
-    parts = [b"", *map(zstandard.decompress, packed.drop_null().to_pylist())]
-    return np.hstack([np.frombuffer(p, np.int64).reshape(height, -1).cumsum(axis=1) for p in parts])
-
-
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     batch = pa.record_batch({"text": texts.cast(pa.binary()), "spans": spans})
     outcome = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})

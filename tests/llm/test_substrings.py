@@ -1,14 +1,17 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowwarden.llm import substrings
 from flowwarden.llm.substrings import ReferenceBlock, duplicate_spans, remove_duplicate_spans
+from tests.builders import arrow_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import (
+    SCHEMA,
     documents,
     odd_rows,
     prose,
@@ -111,5 +114,14 @@ def test_no_reference_serves_all_holders_of_a_hot_window():
     assert np.bincount(earlier).max() == substrings.FAN_OUT
 
 
+def test_a_hot_passage_is_posted_once_by_a_task_and_still_cut_everywhere(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_INDEXED_BYTES", 1_000)
+    rows = [(i * 2**40, f"{prose(1, 13)} own{i}") for i in range(200)]
+    texts = arrow_table([(*row, 0) for row in rows], f"{SCHEMA}, variant bigint").to_batches()
+    postings = pa.Table.from_batches(substrings._Parser(13, 128).post_windows(texts, buckets=5))
+    assert len(b"".join(postings["windows"].drop_null().to_pylist())) == 8 * (len(rows) + 1)
+    assert_cut_as_by_hand(remove_duplicate_spans(documents(spark, rows)), rows, 13)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_duplicate_spans(documents(spark, [])).isEmpty()
