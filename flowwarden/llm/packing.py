@@ -21,7 +21,7 @@ from flowwarden.llm.corpus import id_and_text, set_aside
 from flowwarden.llm.tokens import ID_TYPE, share_tokenizer
 from flowwarden.sources.storage import stored
 
-PIECES_PER_LOT = 50_000
+PIECES_PER_LOT = 16_000
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACES = "sequence_id bigint, offset bigint"
 
@@ -65,9 +65,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, lot_size: int = PIECES_PER_LOT
     """Add to each piece its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     Pieces need ``doc_id``, ``piece`` and a ``length`` of 1 to ``capacity``. Further columns are
-    carried along unless they have the name of an added one. Pieces are dealt into lots with about
-    ``lot_size`` short pieces each, so every lot sees the corpus's mix of lengths. A lot streams
-    through the rule, longest piece first, and only its open sequences are held in memory.
+    carried along unless they have the name of an added one. Pieces are dealt into lots of about
+    ``lot_size``, so every lot sees the corpus's mix of lengths. Each lot streams through a task of
+    its own, longest piece first, and only its open sequences are held in memory.
 
     Repeated rows each get a place. The input partition takes part in choosing the lot, so that
     even they spread out; ties within a lot go by ``doc_id`` and ``piece``.
@@ -75,11 +75,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, lot_size: int = PIECES_PER_LOT
     work, restore = set_aside(pieces, "doc_id", "piece", "length")
     ticket = F.xxhash64("doc_id", "piece", "length", F.spark_partition_id())
     work = stored(work.withColumn("lot", ticket), "pieces")
-    totals = work.agg(F.count_if(F.col("length") < capacity), F.count("*")).first()
-    lots = max(1, math.ceil(max(totals[0], totals[1] / 4) / lot_size))
+    lots = max(1, math.ceil(work.count() / lot_size))
     queues = (
-        work.withColumn("lot", F.pmod("lot", F.lit(lots)))
-        .repartition(lots, "lot")
+        work.withColumn("lot", F.pmod("lot", F.lit(lots)).cast("int"))
+        .repartitionById(lots, "lot")
         .sortWithinPartitions("lot", F.desc("length"), "doc_id", "piece")
     )
 
