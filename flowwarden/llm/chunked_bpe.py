@@ -35,18 +35,23 @@ from flowwarden.operators.joins import join_per_key
 from flowwarden.sources.storage import stored
 
 CHUNK_BYTES = 512
+_ENCODED = "doc_id bigint, ids binary, n_chunks bigint, n_shared_chunks bigint"
 _WINDOW_BYTES = 16
 _GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_path: str | None = None, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``ids``, just as the tokenizer gives them for the whole text.
 
     No special tokens are added and nothing is truncated or padded. ``n_chunks`` counts the text's
     chunks, of about ``chunk_bytes``, and ``n_shared_chunks`` those that came ready encoded. With a
-    tokenizer that is not plain byte-level BPE, a chunk is a whole text.
+    tokenizer that is not plain byte-level BPE, a chunk is a whole text. A ``round_trip`` also adds
+    what `decode_documents` would, without a second Python worker and tokenizer in every task.
 
     A null or empty text has no ids. Every row is returned, also a repeated one or one without an
     id. Other columns are ignored, and an empty table stays empty.
@@ -82,7 +87,8 @@ def encode_documents(
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = tokenizer.codec()
         for batch in _unpacked(batches):
-            yield _assemble(codec, batch, chunk_bytes if codec.byte_level else None)
+            rows = _assemble(codec, batch, chunk_bytes if codec.byte_level else None)
+            yield _with_text(codec, rows) if round_trip else rows
 
     texts = keyed_texts(docs)
     listing = f"document {DOCUMENT_KEY}, start int, size int, digest binary"
@@ -101,9 +107,8 @@ def encode_documents(
         encode_shared, "digest binary, ids binary"
     )
     uses = join_per_key(chunks, stored(encoded, "shared-chunks"), ["digest"])
-    return with_notes(packed, stored(_per_document(uses, "ids"), "reused-chunks")).mapInArrow(
-        assemble, "doc_id bigint, ids binary, n_chunks bigint, n_shared_chunks bigint"
-    )
+    supplied = with_notes(packed, stored(_per_document(uses, "ids"), "reused-chunks"))
+    return supplied.mapInArrow(assemble, f"{_ENCODED}, text string" if round_trip else _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -118,7 +123,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = tokenizer.codec()
         for batch in portions(batches, "ids"):
-            yield batch.append_column("text", codec.decode(batch["ids"]))
+            yield _with_text(codec, batch)
 
     schema = work.withColumn("text", F.lit(None).cast("string")).schema
     return restore(work.mapInArrow(decode, schema), "text")
@@ -198,6 +203,10 @@ def _assemble(codec: Codec, batch: pa.RecordBatch, chunk_bytes: int | None) -> p
     )
 
 
+def _with_text(codec: Codec, encoded: pa.RecordBatch) -> pa.RecordBatch:
+    return encoded.append_column("text", codec.decode(encoded["ids"]))
+
+
 def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The bytes of ascending ranges that do not overlap."""
     return cut(data, np.column_stack([starts, ends]).ravel()).take(2 * np.arange(len(starts)))

@@ -6,7 +6,7 @@ They report digests in place of texts and ids, so that two runs or two systems c
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.llm.chunked_bpe import decode_documents, encode_documents
+from flowwarden.llm.chunked_bpe import encode_documents
 from flowwarden.llm.corpus import text_or_empty, words_of
 from flowwarden.llm.lines import remove_repeated_lines
 from flowwarden.llm.packing import cut_into_pieces, pack_pieces
@@ -87,7 +87,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document, reusing shared chunks, and decode it again."""
-    return decode_documents(encode_documents(_texts(spark, data_dir))).select(
+    return encode_documents(_texts(spark, data_dir), round_trip=True).select(
         "doc_id",
         (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
