@@ -8,10 +8,11 @@ are verified bit by bit.
 One grid over all axes would have tens of thousands of neighbours per cell. The axes are therefore
 shared out among ``radius // 2 + 1`` grids of unit cells. Two points within the radius are at most
 one step apart in one of these, so a point need only visit the cell below its own along each axis.
+With billions of points those cells fill up, and more grids of more axes take their place.
 """
 
-from collections.abc import Iterator
-from itertools import chain, repeat
+from collections.abc import Iterator, Sequence
+from itertools import chain, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,13 @@ _SEGMENT_MASK = (1 << _SEGMENT_BITS) - 1
 _SEGMENT_SHIFTS = range(0, 64, _SEGMENT_BITS)
 _EVEN_BITS = np.uint64(0x5555555555555555)
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
+# The chances that two random segments have the same count, and that one has a count above zero.
+_SAME_COUNT, _POSITIVE_COUNT = 3 / 8, 3 / 4
+_COMPARISONS_PER_SHUFFLED_ROW = 50
+_MAX_FURTHER_BLOCKS = 3
+
+# The axes of a grid, each named by the position of its segment's lowest bit.
+Grid = Sequence[int]
 
 
 def near_duplicate_groups(
@@ -110,8 +118,44 @@ def manhattan_distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count(unary_counts(left) ^ unary_counts(right))
 
 
-def link_fingerprints(distinct: DataFrame, radius: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Add to rows with distinct ``fingerprint`` values the ``root`` of their connected group."""
+def covering_grids(radius: int, further_blocks: int = 0) -> list[Grid]:
+    """Grids such that any two points within ``radius`` are at most one step apart in one of them.
+
+    Some share of the axes holds at most one of the steps. If the other axes are dealt into blocks,
+    leaving out the right ``radius - 1`` of these still leaves at most one step in all. So a share
+    can take ``further_blocks`` with it, provided that it is paired with every choice of them.
+    """
+    shares, grids = radius // 2 + 1, []
+    count = max(radius - 1, 0) + further_blocks
+    for share in range(shares):
+        own = _SEGMENT_SHIFTS[share::shares]
+        others = [axis for axis in _SEGMENT_SHIFTS if axis not in own]
+        blocks = [others[block::count] for block in range(count)]
+        grids += [tuple(chain(own, *chosen)) for chosen in combinations(blocks, further_blocks)]
+    return list(dict.fromkeys(grids))
+
+
+def cheapest_grids(radius: int, points: int) -> list[Grid]:
+    """The `covering_grids` that shuffle and compare least for so many random points."""
+
+    def cost(grid: Grid) -> float:
+        visits, residents = 1 + _POSITIVE_COUNT * len(grid), points * _SAME_COUNT ** len(grid)
+        return visits * (_COMPARISONS_PER_SHUFFLED_ROW + residents)
+
+    choices = (covering_grids(radius, further) for further in range(_MAX_FURTHER_BLOCKS + 1))
+    return min(choices, key=lambda grids: sum(map(cost, grids)))
+
+
+def link_fingerprints(
+    distinct: DataFrame,
+    radius: int,
+    tile_rows: int = TILE_ROWS,
+    grids: Sequence[Grid] | None = None,
+) -> DataFrame:
+    """Add to rows with distinct ``fingerprint`` values the ``root`` of their connected group.
+
+    All `covering_grids` give the same result; the default is the cheapest for the number of rows.
+    """
     if not 0 <= radius < 64:
         raise ValueError("The distance must be between 0 and 63 bits")
 
@@ -122,7 +166,8 @@ def link_fingerprints(distinct: DataFrame, radius: int, tile_rows: int = TILE_RO
         return close
 
     nodes = distinct.withColumn("node", F.col("fingerprint"))
-    roots = link_within_cells(_grid_cells(nodes, radius // 2 + 1), verify, tile_rows)
+    cells = _grid_cells(nodes, grids or cheapest_grids(radius, distinct.count()))
+    roots = link_within_cells(cells, verify, tile_rows)
     return with_roots(nodes, roots).drop("node")
 
 
@@ -157,22 +202,22 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return keyed_texts(docs).mapInArrow(fingerprint, f"document {DOCUMENT_KEY}, fingerprint bigint")
 
 
-def _grid_cells(nodes: DataFrame, grids: int) -> DataFrame:
+def _grid_cells(nodes: DataFrame, grids: Sequence[Grid]) -> DataFrame:
     """Each point as the resident of one cell per grid, and as a visitor of the cells below it."""
     counts = {
         f"axis_{shift}": F.bit_count(F.shiftrightunsigned("node", shift).bitwiseAND(_SEGMENT_MASK))
         for shift in _SEGMENT_SHIFTS
     }
     homes, cells = {}, []
-    for grid in range(grids):
-        axes = map(F.col, list(counts)[grid::grids])
-        strides = [(axis, grids * (_SEGMENT_BITS + 1) ** i) for i, axis in enumerate(axes)]
-        home = f"home_{grid}"
-        homes[home] = sum((axis.cast("long") * stride for axis, stride in strides), F.lit(grid))
+    for number, grid in enumerate(grids):
+        axes = (F.col(f"axis_{shift}") for shift in grid)
+        strides = [(axis, len(grids) * (_SEGMENT_BITS + 1) ** i) for i, axis in enumerate(axes)]
+        home = f"home_{number}"
+        homes[home] = sum((axis.cast("long") * stride for axis, stride in strides), F.lit(number))
         cells += [F.when(axis > 0, F.col(home) - stride) for axis, stride in strides]
     placed = nodes.withColumns(counts).withColumns(homes)
     return (
         placed.select("node", F.posexplode(F.array(*homes, *cells)).alias("place", "cell"))
         .where("cell IS NOT NULL")
-        .select("cell", "node", (F.col("place") < grids).alias("resident"))
+        .select("cell", "node", (F.col("place") < len(grids)).alias("resident"))
     )

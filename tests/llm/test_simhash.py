@@ -1,4 +1,5 @@
 import random
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -60,8 +61,32 @@ def test_the_embedding_never_overstates_a_distance():
     assert (manhattan <= simhash.hamming_distance(ones, others)).all()
 
 
-@pytest.mark.parametrize(("radius", "tile_rows"), [(3, 4_096), (3, 5), (1, 4_096), (6, 4_096)])
-def test_the_grid_join_finds_what_trying_all_pairs_finds(spark, radius, tile_rows):
+@pytest.mark.parametrize("radius", range(5))
+@pytest.mark.parametrize("further_blocks", range(4))
+def test_some_grid_sees_at_most_one_of_any_steps_within_the_radius(radius, further_blocks):
+    grids = list(map(set, simhash.covering_grids(radius, further_blocks)))
+    for steps in combinations_with_replacement(range(0, 64, 2), radius):
+        assert any(sum(axis in grid for axis in steps) <= 1 for grid in grids)
+
+
+def test_grids_get_finer_so_that_cells_stay_small():
+    assert simhash.cheapest_grids(3, 0) == simhash.covering_grids(3)
+    for points in (10**6, 10**8, 10**9, 10**10, 10**11, 10**12):
+        axes = min(map(len, simhash.cheapest_grids(3, points)))
+        assert points * (3 / 8) ** axes < 250
+
+
+@pytest.mark.parametrize(
+    ("radius", "tile_rows", "grids"),
+    [
+        (3, 4_096, None),
+        (3, 5, None),
+        (1, 4_096, None),
+        (6, 4_096, None),
+        (3, 4_096, simhash.cheapest_grids(3, 10**12)),
+    ],
+)
+def test_the_grid_join_finds_what_trying_all_pairs_finds(spark, radius, tile_rows, grids):
     rng, prints = random.Random(radius), [0, 2**64 - 1]
     for _ in range(400):
         start = rng.choice(prints) if rng.random() < 0.9 else rng.getrandbits(64)
@@ -71,7 +96,7 @@ def test_the_grid_join_finds_what_trying_all_pairs_finds(spark, radius, tile_row
     group = groups_of(len(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= radius)
     nodes = table(spark, [(signed(bits),) for bits in prints], "fingerprint bigint")
     assert_same_rows(
-        simhash.link_fingerprints(nodes, radius, tile_rows),
+        simhash.link_fingerprints(nodes, radius, tile_rows, grids),
         [(signed(bits), signed(prints[root])) for bits, root in zip(prints, group, strict=True)],
     )
 
