@@ -126,13 +126,16 @@ def _meter(spark: SparkSession, options: Options) -> None:
 
 def _publish(spark: SparkSession, options: Options) -> None:
     """Watch the flow inbox and publish every line as a message."""
-    publisher = InboxPublisher(spark, options.job_dir, _topic(spark, options), **_caps(options))
+    publisher = InboxPublisher(
+        spark, options.job_dir, _topic(spark, options), quoting=options.quoting, **_caps(options)
+    )
     _watch(publisher, options.inbox, options)
 
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Watch the flow inbox and append every line to a typed flow table."""
-    _watch(InboxLoader(spark, options.job_dir, **_caps(options)), options.inbox, options)
+    loader = InboxLoader(spark, options.job_dir, quoting=options.quoting, **_caps(options))
+    _watch(loader, options.inbox, options)
 
 
 def _detect(spark: SparkSession, options: Options) -> None:
@@ -204,7 +207,7 @@ def _deliver(result: DataFrame, options: Options) -> None:
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    names = ("flows", "output", "topic", "trigger", "files", "detector", "follower")
+    names = ("flows", "output", "topic", "trigger", "files", "csv", "detector", "follower")
     shared = {name: argparse.ArgumentParser(add_help=False) for name in names}
     shared["flows"].add_argument("flows", help="a folder of day files, or a Parquet table")
     shared["flows"].add_argument(
@@ -225,6 +228,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     shared["files"].add_argument("--max-bytes", type=int, help="bytes to consume at once")
     shared["files"].add_argument("--processed-dir", help="where to move the files that are done")
     shared["files"].add_argument("--failed-dir", help="where to move the files that are broken")
+    shared["csv"].add_argument("--quoting", action="store_true", help="cells may be in quotes")
     shared["follower"].add_argument("job", choices=list(_FOLLOWERS))
     detector = shared["detector"]
     detector.add_argument("--max-messages", type=int, default=DEFAULT_BATCH_CAP, help="0: no cap")
@@ -271,8 +275,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(_decode, "captures", "output")
     command(_evidence, "captures bundle evidence_dir", "output")
     command(_meter, "captures inbox job_dir", "trigger files")
-    command(_publish, "inbox job_dir", "topic trigger files")
-    command(_ingest, "inbox job_dir", "trigger files")
+    command(_publish, "inbox job_dir", "topic trigger files csv")
+    command(_ingest, "inbox job_dir", "trigger files csv")
     command(_detect, "bundle job_dir", "topic trigger detector")
     command(_guard, "captures bundle job_dir", "topic trigger detector")
     command(_follow, "log job_dir", "follower trigger")

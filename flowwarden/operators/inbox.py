@@ -2,7 +2,10 @@
 
 Meters differ in the order, padding and choice of their headers, and one bad line must keep its
 whole file back. Spark's CSV source binds cells by position and checks lines one by one, so the
-files are split here, with SQL expressions, and cells are bound by header name. Nothing is quoted.
+files are split here, with SQL expressions, and cells are bound by header name.
+
+Flow meters quote nothing, so by default a quote is a character like any other. With ``quoting``,
+a cell in double quotes may hold commas, line ends, which read as line feeds, and doubled quotes.
 """
 
 from collections.abc import Sequence
@@ -24,17 +27,40 @@ PUBLISHED = "published"
 _CELL_TYPES = ("int", "bigint", "double", "string")
 _INT, _BIGINT, _DOUBLE, _STRING = range(len(_CELL_TYPES))
 
+_QUOTED_CELL = r'"(?:[^"]++|"")*+"(?=[,\n]|\z)'
+_CELL = rf"(?:{_QUOTED_CELL}|[^,\n]*+)"
+_SOUND_CELL = rf'(?:{_QUOTED_CELL}|(?!")[^,\n]*+)'
+
+
+def _cells(line: Column, quoting: bool) -> Column:
+    if not quoting:
+        return F.split(line, ",")
+
+    def unquoted(cell: Column) -> Column:
+        inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inside).otherwise(cell)
+
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
+    return F.transform(written, unquoted)
+
+
+def _text() -> Column:
+    return F.replace(F.col("content").cast("string"), F.lit("\r\n"), F.lit("\n"))
+
 
-def _with_lines(files: DataFrame) -> DataFrame:
+def _with_lines(files: DataFrame, quoting: bool) -> DataFrame:
     """Replace ``content`` by the trimmed ``headers`` and the non-empty data ``lines``."""
-    text = F.replace(F.col("content").cast("string"), F.lit("\r\n"), F.lit("\n"))
-    split = with_columns_once(files, {"lines": F.array_remove(F.split(text, "\n"), "")})
-    headers = F.transform(F.split(F.get("lines", 0), ","), lambda header: F.trim(header))
+    if quoting:
+        lines = F.regexp_extract_all(_text(), F.lit(f"{_CELL}(?:,{_CELL})*+"), 0)
+    else:
+        lines = F.split(_text(), "\n")
+    split = with_columns_once(files, {"lines": F.array_remove(lines, "")})
+    headers = F.transform(_cells(F.get("lines", 0), quoting), lambda header: F.trim(header))
     parts = {"headers": headers, "lines": F.slice("lines", 2, F.size("lines"))}
     return with_columns_once(split.drop("content"), parts)
 
 
-def _with_cells(files: DataFrame, keep: Sequence[str], spread: bool) -> DataFrame:
+def _with_cells(files: DataFrame, keep: Sequence[str], spread: bool, quoting: bool) -> DataFrame:
     """One row per data line of files with ``lines``: its ``line_no``, from 1, and its ``cells``.
 
     Lines stay in the task that holds their file unless they are to be ``spread`` over all cores.
@@ -42,18 +68,25 @@ def _with_cells(files: DataFrame, keep: Sequence[str], spread: bool) -> DataFram
     lines = files.select(*keep, F.posexplode("lines").alias("place", "line"))
     if spread:
         lines = lines.repartition(files.sparkSession.sparkContext.defaultParallelism)
-    return lines.selectExpr(*keep, "place + 1L AS line_no", "split(line, ',') AS cells")
+    cells = _cells(F.col("line"), quoting).alias("cells")
+    return lines.select(*keep, F.expr("place + 1L AS line_no"), cells)
 
 
-def inspect_inbox_files(deliveries: DataFrame) -> DataFrame:
+def inspect_inbox_files(deliveries: DataFrame, quoting: bool = False) -> DataFrame:
     """Each delivery without its content, but with ``watched``, ``error`` and ``line_count``."""
-    overlong = F.expr("exists(lines, line -> substring_index(line, ',', size(headers)) != line)")
+    if quoting:
+        misquoted = ~_text().rlike(rf"\A{_SOUND_CELL}(?:[,\n]{_SOUND_CELL})*+\z")
+        overlong = F.exists("lines", lambda line: F.size(_cells(line, True)) > F.size("headers"))
+    else:
+        misquoted = F.lit(False)
+        overlong = F.expr("exists(lines, l -> substring_index(l, ',', size(headers)) != l)")
     error = (
         F.when(F.col("headers").isNull(), "no header line")
+        .when(F.col("misquoted"), "a quoted cell does not end with a quote")
         .when(F.size(F.array_distinct("headers")) < F.size("headers"), "a header is repeated")
         .when(overlong, "a line has more cells than the header")
     )
-    return _with_lines(deliveries).select(
+    return _with_lines(deliveries.withColumn("misquoted", misquoted), quoting).select(
         *deliveries.drop("content").columns,
         is_watched(SUFFIX).alias("watched"),
         error.alias("error"),
@@ -68,14 +101,17 @@ def inbox_ledger(inspected: DataFrame, taken: DataFrame | None = None) -> DataFr
 
 
 def inbox_flows(
-    files: DataFrame, features: Sequence[str] = FEATURES, spread: bool = False
+    files: DataFrame,
+    features: Sequence[str] = FEATURES,
+    spread: bool = False,
+    quoting: bool = False,
 ) -> DataFrame:
     """One typed flow per data line of sound files. Missing columns and cells are null."""
     keys = [key for key in live_keys(features) if key != "source_file"]
     # Headers are searched once per file, not once per line.
     places = F.transform(F.lit(keys), lambda key: F.array_position("headers", key).cast("int") - 1)
-    located = _with_lines(files).withColumn("places", places)
-    lines = _with_cells(located, ["file_path", "places"], spread)
+    located = _with_lines(files, quoting).withColumn("places", places)
+    lines = _with_cells(located, ["file_path", "places"], spread, quoting)
     members = (f"get(cells, places[{i}]) AS {quoted(key)}" for i, key in enumerate(keys))
     bound = lines.selectExpr(
         "line_no", f"struct(file_path AS source_file, {', '.join(members)}) AS fields"
@@ -84,7 +120,7 @@ def inbox_flows(
     return flows.select("source_file", *map(quoted, flows.drop("source_file").columns))
 
 
-def inbox_messages(files: DataFrame, spread: bool = False) -> DataFrame:
+def inbox_messages(files: DataFrame, spread: bool = False, quoting: bool = False) -> DataFrame:
     """One JSON ``message`` per data line of sound files, with its ``source_file`` and ``line_no``.
 
     A message has all of its file's headers. Cells travel as the text they were written in, so no
@@ -102,7 +138,8 @@ def inbox_messages(files: DataFrame, spread: bool = False) -> DataFrame:
         "keys": F.array_union("headers", F.lit(["source_file"])),
         "origin": F.when(own_column > 0, own_column - 1).otherwise(F.size("headers")),
     }
-    lines = _with_cells(_with_lines(files).withColumns(keys), ["file_path", *keys], spread)
+    keyed = _with_lines(files, quoting).withColumns(keys)
+    lines = _with_cells(keyed, ["file_path", *keys], spread, quoting)
     cells = with_columns_once(lines, {"cells": F.transform("cells", value)})
     values = F.transform(
         "keys",
@@ -112,9 +149,9 @@ def inbox_messages(files: DataFrame, spread: bool = False) -> DataFrame:
     return cells.select(F.col("file_path").alias("source_file"), "line_no", message)
 
 
-def infer_columns(files: DataFrame) -> DataFrame:
+def infer_columns(files: DataFrame, quoting: bool = False) -> DataFrame:
     """Every header of sound files, with its numbers of files and values and its narrowest type."""
-    parsed = _with_lines(files)
+    parsed = _with_lines(files, quoting)
     # A file with a header and nothing else still counts, through one line of empty cells.
     lines = parsed.select("headers", F.posexplode_outer("lines").alias("place", "line"))
     cells = lines.select(
@@ -122,7 +159,7 @@ def infer_columns(files: DataFrame) -> DataFrame:
         F.inline(
             F.arrays_zip(
                 F.col("headers").alias("header_name"),
-                F.split(F.coalesce("line", F.lit("")), ",").alias("cell"),
+                _cells(F.coalesce("line", F.lit("")), quoting).alias("cell"),
             )
         ),
     )

@@ -281,16 +281,20 @@ class CapturePublisher(CaptureIntake):
 
 
 class InboxIntake(FileIntake):
-    """Takes in flow CSV files."""
+    """Takes in flow CSV files, whose cells may stand in double quotes if ``quoting`` is on."""
 
     accepted = inbox.PUBLISHED
     ledger_counts = ("line_count",)
 
+    def __init__(self, spark: SparkSession, folder: str, quoting: bool = False, **caps):
+        super().__init__(spark, folder, **caps)
+        self.quoting = quoting
+
     def deliveries_in(self, path: str) -> DataFrame:
         return watch_flow_csv(self.spark, path)
 
     def inspect(self, deliveries: DataFrame) -> DataFrame:
-        return inbox.inspect_inbox_files(deliveries)
+        return inbox.inspect_inbox_files(deliveries, self.quoting)
 
     def decide(self, inspected: DataFrame, taken: DataFrame) -> DataFrame:
         return inbox.inbox_ledger(inspected, taken)
@@ -299,21 +303,22 @@ class InboxIntake(FileIntake):
 class InboxPublisher(InboxIntake):
     """Publishes every data line as one message."""
 
-    def __init__(self, spark: SparkSession, folder: str, topic: Topic, **caps):
-        super().__init__(spark, folder, **caps)
+    def __init__(self, spark: SparkSession, folder: str, topic: Topic, **options):
+        super().__init__(spark, folder, **options)
         self.topic = topic
 
     def consume(self, lot: Lot) -> None:
-        self.topic.publish(inbox.inbox_messages(lot.files, lot.lopsided), self.lot_name(lot))
+        messages = inbox.inbox_messages(lot.files, lot.lopsided, self.quoting)
+        self.topic.publish(messages, self.lot_name(lot))
 
 
 class InboxLoader(InboxIntake):
     """Appends every data line to a typed flow table."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, features: Sequence[str] = FEATURES, **caps
+        self, spark: SparkSession, folder: str, features: Sequence[str] = FEATURES, **options
     ):
-        super().__init__(spark, folder, **caps)
+        super().__init__(spark, folder, **options)
         self.features = features
         statistics = "".join(f", {quoted(name)} double" for name in features if name != "protocol")
         self.flows = BatchTable(
@@ -324,7 +329,7 @@ class InboxLoader(InboxIntake):
         )
 
     def consume(self, lot: Lot) -> None:
-        flows = inbox.inbox_flows(lot.files, self.features, lot.lopsided)
+        flows = inbox.inbox_flows(lot.files, self.features, lot.lopsided, self.quoting)
         write_once(self.flows.batch_folder(lot.batch_id) / f"lot={lot.number}", flows.write.parquet)
 
     def result(self) -> DataFrame:

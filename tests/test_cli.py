@@ -5,6 +5,7 @@ import pytest
 from flowwarden import cli
 from flowwarden.models.training import train_forest
 from flowwarden.sources.topics import FolderTopic
+from flowwarden.streaming.intake import InboxLoader
 from tests.builders import capture, frame, stored_rows
 
 CATCH_UP = ["--trigger", "available-now"]
@@ -41,6 +42,7 @@ def test_commands_chain_from_captures_to_an_archive(spark, small_data_dir, tmp_p
     run("follow", "timeline", out / "predictions/log", tmp_path / "timeline", *CATCH_UP)
     run("show", "timeline", tmp_path / "timeline", "--output", tmp_path / "minutes")
     run("decode", captures, "--output", tmp_path / "packets")
+    run("evidence", captures, bundle, tmp_path / "evidence", "--output", tmp_path / "cuts")
 
     minutes = spark.read.parquet(str(tmp_path / "minutes")).collect()
     assert sum(row.flow_count for row in minutes) == 2
@@ -48,6 +50,25 @@ def test_commands_chain_from_captures_to_an_archive(spark, small_data_dir, tmp_p
     assert FolderTopic(spark, str(tmp_path / "topic")).read().count() == 2
     archived = spark.read.parquet(str(tmp_path / "archive"))
     assert sorted(row.protocol for row in archived.collect()) == [6, 17]
+    no_attacks = archived.where("predicted_class != 'BENIGN'").isEmpty()
+    assert spark.read.parquet(str(tmp_path / "cuts")).isEmpty() == no_attacks
+
+
+def test_tuning_ranks_every_setting(spark, small_data_dir, tmp_path):
+    flows, grid = f"{small_data_dir}/labelled_flows.parquet", ["--depths", 1, 4, "--trees", 3]
+    run("tune", flows, "--format=parquet", *grid, "--output", tmp_path / "ranks")
+    assert spark.read.parquet(str(tmp_path / "ranks")).count() == 2
+
+
+def test_quoted_files_are_ingested_and_published_on_request(spark, tmp_path):
+    inbox, topic = tmp_path / "inbox", tmp_path / "topic"
+    inbox.mkdir()
+    (inbox / "a.csv").write_text('"Flow ID","Dst Port"\n"a,b","80"\n')
+    run("ingest", inbox, tmp_path / "loader", "--quoting", *CATCH_UP)
+    run("publish", inbox, tmp_path / "publisher", "--topic-dir", topic, "--quoting", *CATCH_UP)
+    (flow,) = InboxLoader(spark, str(tmp_path / "loader")).result().collect()
+    assert (flow.flow_id, flow.dst_port) == ("a,b", 80)
+    assert b'"Flow ID":"a,b"' in FolderTopic(spark, str(topic)).read().first().payload
 
 
 def test_a_topic_has_to_be_named(capsys):

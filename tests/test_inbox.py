@@ -1,5 +1,7 @@
 """The flow files and captures here, the broken ones included, are made up for the tests."""
 
+import csv
+import io
 import json
 import os
 import random
@@ -77,6 +79,39 @@ def test_a_message_has_every_header_and_explicit_nulls(spark):
     }
 
 
+def test_quoted_cells_come_back_as_they_were_written(spark):
+    rng, headers = random.Random(1), ["A", 'B,"b"', "C"]
+    lines = [
+        ["".join(rng.choices('a,"\né ', k=rng.randrange(5))) for _ in headers] for _ in range(3_000)
+    ]
+    lines.append(['",\n' * 20_000, "", ""])
+    contents = []
+    for style in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
+        csv.writer(written := io.StringIO(), quoting=style).writerows([headers, *lines])
+        contents.append(written.getvalue())
+    inspected = inbox.inspect_inbox_files(files(spark, *contents), quoting=True)
+    assert_same_rows(inspected.select("error", "line_count"), [(None, len(lines))] * 2)
+    published = rows_of(inbox.inbox_messages(files(spark, *contents), quoting=True))
+    assert len(published) == 2 * len(lines)
+    for name, line_no, message in published:
+        cells = dict(zip(headers, (cell or None for cell in lines[line_no - 1]), strict=True))
+        assert json.loads(message) == cells | {"source_file": name}
+
+
+def test_a_badly_quoted_file_fails_whole(spark):
+    misquoted = "a quoted cell does not end with a quote"
+    errors = {
+        'A,B\n1,"2\n3,4\n': misquoted,
+        'A,B\n"1"x,2': misquoted,
+        'A,B\n"1,2",3,""': "a line has more cells than the header",
+        'A,"A"': "a header is repeated",
+        "": "no header line",
+        'A,B\n\n5" disk,"1,2"': None,
+    }
+    inspected = inbox.inspect_inbox_files(files(spark, *errors), quoting=True)
+    assert_same_rows(inspected.select("delivery_id", "error"), list(enumerate(errors.values())))
+
+
 def test_a_column_gets_the_widest_type_that_its_cells_need(spark):
     contents = ["a,b,c,d,e\n+1,1,1,1\n-2147483648,2147483648,inf,1.0x", "f, a\n 1,7\n", "a,g\n"]
     assert_same_rows(
