@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.times import utc_date
+from flowwarden.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
 
@@ -19,24 +20,27 @@ def compact_prediction_log(
 ) -> DataFrame:
     """Archive the log's rows, or those of some ``dates``, and return the whole archive.
 
-    Only the dates that are written are replaced, so the job can be run again for any of them.
+    Only the dates that are written are replaced, so the job can be run again for any of them. Their
+    old folders are set aside, and only after the new ones have been counted against the log.
     Rebalancing gathers a quiet date into one file and cuts a busy one into many.
     """
     dated = predictions.withColumn("log_date", utc_date(F.col("processed_at")))
     if dates is not None:
         dated = _on_dates(dated, sorted(dates))
-    expected = _rows_per_date(dated)
-    (
-        dated.hint("rebalance", "log_date")
-        .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
-        .parquet(path, mode="overwrite", partitionBy="log_date")
-    )
-    archive = predictions.sparkSession.read.schema(dated.schema).parquet(path)
-    stored = _rows_per_date(archive.where(F.col("log_date").isin(list(expected))))
+    expected, spark = _rows_per_date(dated), predictions.sparkSession
+    archive = StoragePath(spark, path)
+    draft = archive.draft() / "dates"
+    writer = dated.hint("rebalance", "log_date").write.partitionBy("log_date")
+    writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(str(draft))
+    stored = _rows_per_date(spark.read.schema(dated.schema).parquet(str(draft)))
     if stored != expected:
-        raise RuntimeError(f"The archive holds {stored} rows per date, but the log has {expected}")
+        raise RuntimeError(f"{draft} holds {stored} rows per date, but the log has {expected}")
+    for name in draft.names():
+        if name.startswith("log_date="):
+            (draft / name).supersede(archive / name)
+    draft.parent.delete()
     log.info("Archived %d rows of %d dates in %s", sum(stored.values()), len(stored), path)
-    return archive
+    return spark.read.schema(dated.schema).parquet(path)
 
 
 def _on_dates(dated: DataFrame, dates: list[date]) -> DataFrame:

@@ -5,7 +5,6 @@ one checkpoint, so a table is kept in the same job folder as the checkpoint that
 """
 
 import json
-import uuid
 from collections import deque
 from collections.abc import Callable, Sequence
 
@@ -26,9 +25,9 @@ def write_once(folder: StoragePath, write: Callable[[str], None]) -> bool:
     """Make a folder appear whole or not at all. Returns False if it was there already."""
     if folder.exists():
         return False
-    pending = folder.parent / f"_pending-{uuid.uuid4().hex}"
-    write(str(pending))
-    pending.rename(folder)
+    draft = folder.parent.draft()
+    write(str(draft))
+    draft.rename(folder)
     return True
 
 

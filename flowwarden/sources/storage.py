@@ -1,6 +1,7 @@
 """Shared storage, reached through Hadoop so that HDFS and object stores work like local disks."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -35,6 +36,10 @@ class StoragePath:
         """Whether Spark's file sources pass over this name."""
         return self.location.rpartition("/")[2].startswith(("_", "."))
 
+    def draft(self) -> "StoragePath":
+        """An unused name in this folder, which Spark's file sources pass over."""
+        return self / f"_draft-{uuid.uuid4().hex}"
+
     def _open(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -89,6 +94,13 @@ class StoragePath:
         if not file_system.rename(source, destination):
             raise OSError(f"Could not rename {self} to {target}")
 
+    def supersede(self, target: "StoragePath") -> None:
+        """Take the name of ``target``. What was there is kept in ``_replaced``, beside it."""
+        if target.exists():
+            name = target._open()[1].getName()
+            target.rename(target.parent / f"_replaced/{name}-{time.time_ns()}")
+        self.rename(target)
+
     def delete(self) -> None:
         """Remove a folder. Only for folders that the caller wrote itself in this run."""
         file_system, path = self._open()

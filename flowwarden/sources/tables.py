@@ -92,9 +92,18 @@ def _spread(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_flows_parquet(flows: DataFrame, path: str) -> None:
-    """Replace a stored flow table. Statistics rarely repeat, so dictionaries are turned off."""
-    writer = flows.write.option("parquet.enable.dictionary", False)
-    writer.parquet(path, mode="overwrite", compression="snappy")
+    """Store a flow table. Statistics rarely repeat, so dictionaries are turned off.
+
+    An earlier table stays in place until the new one is complete, and is then set aside.
+    """
+    table = StoragePath(flows.sparkSession, path)
+    writer = flows.write.option("parquet.enable.dictionary", False).option("compression", "snappy")
+    if table.exists():
+        draft = table.parent.draft()
+        writer.parquet(str(draft))
+        draft.supersede(table)
+    else:
+        writer.parquet(path)
 
 
 def read_flows_parquet(spark: SparkSession, path: str) -> DataFrame:

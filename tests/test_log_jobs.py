@@ -176,3 +176,11 @@ def test_archiving_one_date_again_leaves_the_others_untouched(spark, tmp_path):
     assert sunday_file.exists()
     counts = [(date(2025, 3, 9), 1), (date(2025, 3, 10), 4)]
     assert_same_rows(archive.groupBy("log_date").count(), counts)
+    (set_aside,) = tmp_path.glob("_replaced/*/*.parquet")
+    assert pq.read_metadata(set_aside).num_rows == 3
+    assert not list(tmp_path.glob("_draft*"))
+
+
+def test_an_empty_log_makes_an_empty_archive(spark, tmp_path):
+    nothing = table(spark, [], PREDICTION_SCHEMA)
+    assert compact_prediction_log(nothing, str(tmp_path / "archive")).isEmpty()

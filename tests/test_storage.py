@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from flowwarden.session import preferring
 from flowwarden.sources.batch_tables import BatchTable, CompactedTable, KeyedTable, SnapshotTable
 from flowwarden.sources.storage import StoragePath, fresh_folder, shared_folder
-from flowwarden.sources.tables import collect_at_most
+from flowwarden.sources.tables import collect_at_most, read_flows_parquet, write_flows_parquet
 from tests.builders import table
 from tests.compare import assert_same_rows
 
@@ -73,7 +73,7 @@ def test_compaction_keeps_every_row_and_survives_a_crash_before_its_copy(spark,
     stored = CompactedTable(spark, str(tmp_path), SCHEMA, cluster_by="value", compact_every=2)
     for batch_id in range(4):
         stored.append(batch_id, table(spark, [("a", batch_id)] * 2, SCHEMA))
-    (tmp_path / "_pending-crashed").mkdir()
+    (tmp_path / "_draft-crashed").mkdir()
     assert_same_rows(stored.read(), [("a", value) for value in range(4)] * 2)
     stored.append(4, table(spark, [("b", 4)], SCHEMA))
     assert (stored.read().count(), stored.read(before=3).count()) == (9, 6)
@@ -122,3 +122,15 @@ def test_a_snapshot_table_deletes_only_old_snapshots_of_its_own(spark, tmp_path)
     assert stored.snapshots.batch_ids() == [0, 2, 3]
     assert_same_rows(stored.read(), [("a", 3)])
     assert_same_rows(stored.read(before=3), [("a", 2)])
+
+
+def test_a_table_outlasts_a_failed_rewrite_and_is_kept_after_a_good_one(spark, tmp_path):
+    path = str(tmp_path / "flows")
+    write_flows_parquet(table(spark, [("a", 1)], SCHEMA), path)
+    old = read_flows_parquet(spark, path)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_flows_parquet(old.selectExpr("key", "1 div (value - 1) AS value"), path)
+    write_flows_parquet(old.selectExpr("key", "value + 1 AS value"), f"{path}/")
+    assert_same_rows(read_flows_parquet(spark, path), [("a", 2)])
+    (set_aside,) = tmp_path.glob("_replaced/flows-*")
+    assert_same_rows(read_flows_parquet(spark, str(set_aside)), [("a", 1)])
