@@ -82,7 +82,8 @@ def encode_documents(
             start, size, digest = batch["chunks"].flatten().flatten()
             start = start.to_numpy() + offsets[pc.list_parent_indices(batch["chunks"]).to_numpy()]
             ids = codec.encode(_excerpts(data, start, start + size.to_numpy()))
-            yield pa.record_batch({"digest": digest, "ids": ids})
+            narrowed = _retyped(ids, ID_TYPE, codec.narrow_type)
+            yield pa.record_batch({"digest": digest, "ids": narrowed})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = tokenizer.codec()
@@ -183,7 +184,8 @@ def _assemble(codec: Codec, batch: pa.RecordBatch, chunk_bytes: int | None) -> p
     """Encode the chunks that did not come encoded, and mend the joins."""
     data, offsets = flat(batch["text"])
     cuts = chunk_cuts(data, offsets, chunk_bytes)
-    start, ready = batch["chunks"].flatten().flatten()
+    start, narrowed = batch["chunks"].flatten().flatten()
+    ready = _retyped(narrowed, codec.narrow_type, ID_TYPE)
     row = pc.list_parent_indices(batch["chunks"]).to_numpy()
     shared = np.isin(cuts[:-1], offsets[row] + start.to_numpy())
     ids, id_offsets = flat(interleave(codec.encode(cut(data, cuts).filter(~shared)), ready, shared))
@@ -207,6 +209,11 @@ def _with_text(codec: Codec, encoded: pa.RecordBatch) -> pa.RecordBatch:
     return encoded.append_column("text", codec.decode(encoded["ids"]))
 
 
+def _retyped(ids: pa.Array, old: np.dtype, new: np.dtype) -> pa.Array:
+    data, offsets = flat(ids)
+    return cut(data.view(old).astype(new), offsets // old.itemsize * new.itemsize)
+
+
 def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The bytes of ascending ranges that do not overlap."""
     return cut(data, np.column_stack([starts, ends]).ravel()).take(2 * np.arange(len(starts)))
@@ -214,8 +221,8 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arra
 
 def _per_document(chunks: DataFrame, *fields: str) -> DataFrame:
     """Each document's ``chunks`` in order. Repeated rows list the same chunks, and count once."""
-    listed = F.sort_array(F.collect_list(F.struct("start", *fields))).alias("chunks")
-    return chunks.select("document", "start", *fields).distinct().groupBy("document").agg(listed)
+    listed = F.sort_array(F.collect_set(F.struct("start", *fields))).alias("chunks")
+    return chunks.groupBy("document").agg(listed)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

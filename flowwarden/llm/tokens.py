@@ -128,6 +128,11 @@ class Codec:
     def greatest_id(self) -> int:
         return max(self._tokenizer.get_vocab().values())
 
+    @property
+    def narrow_type(self) -> np.dtype:
+        """The 16-bit type if it holds all of this tokenizer's ids, and otherwise `ID_TYPE`."""
+        return np.dtype("<u2") if self.greatest_id < 1 << 16 else ID_TYPE
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
