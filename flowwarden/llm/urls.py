@@ -13,6 +13,7 @@ one task. Everything is Spark SQL.
 import string
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,8 @@ class TreeSettings:
     min_pages: int = 5
     # Branches stay apart from this many standard errors on; 2.58 is the two-sided 1% level.
     min_z_score: float = 2.58
-    # Segments below this depth are one wildcard, ``**``.
+    # Where too few pages or labels are left to tell paths apart, segments below this depth are one
+    # wildcard, ``**``. Everywhere else the tree grows as deep as the paths go.
     max_depth: int = 6
     # How many labels the purity of the level above is worth in smoothing.
     prior_labels: float = 5.0
@@ -68,11 +70,14 @@ def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -
         F.count("good").alias("labelled"),
         F.count_if("good").alias("good"),
     )
-    shapes = stored(shapes.withColumn("template", F.lit("")), "path-shapes")
+    start = {"template": F.lit(""), "rest": F.col("shape")}
+    shapes = stored(shapes, "path-shapes").withColumns(start)
     depth, labelled, good = shapes.agg(F.max(F.size("shape")), *_sums()[1:]).first()
-    for level in range(min(depth or 0, settings.max_depth)):
-        shapes = stored(_descend(shapes, level, settings), "path-shapes")
-    tail = F.when(F.size("shape") > settings.max_depth, "/**").when(F.size("shape") == 0, "/")
+    for _ in range(min(depth or 0, settings.max_depth)):
+        shapes = stored(_descend(shapes, settings), "path-shapes")
+    if (depth or 0) > settings.max_depth:
+        shapes = _descend_while_divisible(shapes, settings)
+    tail = F.when(F.size("rest") > 0, "/**").when(F.size("shape") == 0, "/")
     shapes = shapes.withColumn("template", F.concat_ws("", "template", tail))
 
     def smoothed(prior: Column | float) -> Column:
@@ -129,9 +134,37 @@ def _located(pages: DataFrame) -> DataFrame:
     return with_columns_once(pages, parts)
 
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend each shape's template by the branch that its segment at ``level`` belongs to."""
-    shapes = shapes.withColumn("segment", F.get("shape", level))
+def _descend_while_divisible(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Walk on below each node whose pages and labels could still keep two branches apart."""
+    # A squared z-score is at most the number of labels, and 0 if they all agree.
+    divisible = (
+        (F.col("pages") > settings.min_pages)
+        & (F.col("labelled") > settings.min_z_score**2)
+        & F.col("good").between(1, F.col("labelled") - 1)
+        & (F.col("first") != F.col("last"))
+    )
+    # Segments that all paths of a node share are passed in one step, however many they are.
+    shared = F.array_position(F.zip_with("first", "last", lambda a, b: a.eqNullSafe(b)), False) - 1
+    passed = {
+        "template": F.concat_ws("/", "template", F.slice("rest", 1, F.col("shared"))),
+        "rest": F.slice("rest", F.col("shared") + 1, F.size("rest")),
+    }
+    settled = []
+    while not shapes.isEmpty():
+        ends = F.min("rest").alias("first"), F.max("rest").alias("last")
+        nodes = shapes.where("size(rest) > 0").groupBy(*_NODE).agg(*_sums(), *ends)
+        nodes = nodes.where(divisible).select(*_NODE, shared.cast("int").alias("shared"))
+        marked = stored(join_per_key(shapes, nodes, _NODE, "left"), "path-shapes")
+        goes_on = F.col("shared").isNotNull() & (F.size("rest") > 0)
+        settled.append(marked.where(~goes_on))
+        shapes = marked.where(goes_on).withColumns(passed)
+        shapes = stored(_descend(shapes, settings), "path-shapes")
+    return reduce(lambda rows, more: rows.unionByName(more), settled)
+
+
+def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend each shape's template by the branch that the first of its ``rest`` belongs to."""
+    shapes = shapes.withColumn("segment", F.get("rest", 0))
     children = shapes.where("segment IS NOT NULL").groupBy(*_NODE, "segment").agg(*_sums())
     pooled = F.when(F.col("pages") < settings.min_pages, "{rare}").otherwise(F.col("segment"))
     children = stored(children.withColumn("branch", pooled), "path-segments")
@@ -152,9 +185,9 @@ def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame
     step = F.when(stays, F.col("branch")).otherwise("*").alias("step")
     steps = join_per_key(children, branches.select(*_NODE, "branch", step), [*_NODE, "branch"])
     walked = join_per_key(shapes, steps.drop(*_COUNTS), [*_NODE, "segment"], "left")
-    return walked.select(
-        "host", "shape", *_COUNTS, F.concat_ws("/", "template", "step").alias("template")
-    )
+    template = F.concat_ws("/", "template", "step").alias("template")
+    rest = F.slice("rest", 2, F.size("rest")).alias("rest")
+    return walked.select("host", "shape", *_COUNTS, template, rest)
 
 
 def _sums() -> list[Column]:

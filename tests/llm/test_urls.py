@@ -69,6 +69,34 @@ def test_variables_are_generalised_like_branches_merged_and_impure_templates_rej
     )
 
 
+def test_sections_are_told_apart_however_deep_they_first_differ(spark):
+    stem, long_stem = "/a/b/c/d/e/f", "/x" * 300
+    rows = [
+        *section(f"http://a.test{stem}/docs/{{n}}", 1.0, 60),
+        *section(f"http://a.test{stem}/spam/{{n}}", 0.0),
+        *section(f"http://a.test{stem}", 1.0),
+        *section(f"http://b.test{long_stem}/docs/new", 1.0, 60),
+        *section(f"http://b.test{long_stem}/docs/old", 0.0),
+        *section(f"http://b.test{long_stem}/spam", 0.0),
+        *section(f"http://b.test{long_stem}", 1.0),
+        *section(f"http://c.test{stem}/{{slug}}", None),
+    ]
+    pages = table(spark, rows, PAGES)
+    assert_same_rows(
+        judge_urls(pages, learn_templates(pages)).groupBy("host", "template", "verdict").count(),
+        [
+            ("a.test", f"{stem}/*/**", "allow", 60),
+            ("a.test", f"{stem}/spam/**", "block", 40),
+            ("a.test", stem, "allow", 40),
+            ("b.test", f"{long_stem}/*/*", "allow", 60),
+            ("b.test", f"{long_stem}/*/old", "block", 40),
+            ("b.test", f"{long_stem}/spam", "block", 40),
+            ("b.test", long_stem, "allow", 40),
+            ("c.test", f"{stem}/**", "allow", 40),
+        ],
+    )
+
+
 def test_an_empty_table_stays_empty(spark):
     pages = table(spark, [], PAGES)
     assert judge_urls(pages, learn_templates(pages)).isEmpty()
