@@ -47,28 +47,46 @@ class SpotSigs:
     def signatures(self, text: Column) -> Column:
         """The sorted, distinct 64-bit signatures of a text. Case and punctuation do not count.
 
-        The chain starts at the next content word and is cut short by the end of the text. A text
-        that yields no chain falls back on its runs of ``chain`` words, and one without letters or
-        digits on a hash of itself, so unrelated lists do not all look the same. Only a null or
-        empty text has no signature.
+        The chain starts at the next content word and is cut short by the end of the text. A stretch
+        without anchors that has room for two chains adds its runs of ``chain`` words, whatever the
+        rest of the text holds; shorter ones, such as menus, add none. A text that yields neither
+        falls back on all its runs, and one without letters or digits on a hash of itself, so
+        unrelated lists do not all look the same. Only a null or empty text has no signature.
         """
         text = F.coalesce(text, F.lit(""))
         words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
         def of_words(words: Column) -> Column:
-            runs = F.transform(words, lambda _, i: F.xxhash64(F.slice(words, i + 1, self.chain)))
             whole = F.array_compact(F.array(F.when(text != "", F.xxhash64(text))))
-            fallback = F.when(F.size(words) > 0, runs).otherwise(whole)
+            fallback = F.when(F.size(words) > 0, self._runs(words)).otherwise(whole)
+
+            def of_spots(spots: Column) -> Column:
+                return F.concat(self._chains(words, spots), self._stretches(words, spots))
+
             return given(
-                self._chains(words),
+                given(self._spots(words), of_spots),
                 lambda found: F.when(F.size(found) > 0, found).otherwise(fallback),
             )
 
         return F.sort_array(F.array_distinct(given(words, of_words)))
 
-    def _chains(self, words: Column) -> Column:
+    def _spots(self, words: Column) -> Column:
+        anchors = sorted(self.anchors)
+        return F.array_compact(F.transform(words, lambda word, i: F.when(word.isin(anchors), i)))
+
+    def _runs(self, words: Column) -> Column:
+        return F.transform(words, lambda _, i: F.xxhash64(F.slice(words, i + 1, self.chain)))
+
+    def _stretches(self, words: Column, spots: Column) -> Column:
+        def between(before: Column, after: Column) -> Column:
+            length = F.coalesce(after, F.size(words)) - before - 1
+            runs = given(F.slice(words, before + 2, length), self._runs)
+            return F.when(length >= 2 * self.chain * self.distance, runs)
+
+        return F.flatten(F.array_compact(F.zip_with(F.array_prepend(spots, -1), spots, between)))
+
+    def _chains(self, words: Column, spots: Column) -> Column:
         anchors = sorted(self.anchors)
-        spots = F.array_compact(F.transform(words, lambda word, i: F.when(word.isin(anchors), i)))
 
         def along(content: Column) -> Column:
             # Every word before a spot is either an earlier anchor or a content word.
