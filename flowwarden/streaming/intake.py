@@ -25,13 +25,20 @@ from flowwarden.operators.joins import broadcast_if_few
 from flowwarden.operators.messages import encode_flows
 from flowwarden.operators.ordered import OrderedGroups, sum_before
 from flowwarden.schema import FEATURES
+from flowwarden.session import preferring
 from flowwarden.sources.batch_tables import BatchTable, CompactedTable, write_once
 from flowwarden.sources.day_files import CSV_OUTPUT, write_flow_csv
 from flowwarden.sources.drop_folders import read_captures, watch_flow_csv
 from flowwarden.sources.storage import StoragePath, cached
 from flowwarden.sources.tables import batch_bytes
 from flowwarden.sources.topics import Topic
-from flowwarden.sources.whole_files import list_files, move_files, name_after, with_content
+from flowwarden.sources.whole_files import (
+    FILE_BATCHES,
+    list_files,
+    move_files,
+    name_after,
+    with_content,
+)
 from flowwarden.streaming.job import DEFAULT_TRIGGER, BatchwiseJob
 
 log = logging.getLogger(__name__)
@@ -96,6 +103,10 @@ class FileIntake(BatchwiseJob):
     def consume(self, lot: Lot) -> None:
         """Do the job's work on some accepted files. Doing so twice must change nothing."""
 
+    def start(self, stream: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+        with preferring(stream.sparkSession, FILE_BATCHES):
+            return super().start(stream, trigger)
+
     def watch(
         self,
         path: str,
