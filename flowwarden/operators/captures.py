@@ -2,16 +2,17 @@
 
 A record's place in a capture depends on the lengths of all records before it, which SQL cannot
 express. Tasks therefore walk their captures in Python and read the header fields of all packets
-of a batch at once with NumPy. Parallelism comes from the number of files.
+of a megabyte of captures at once with NumPy. Parallelism comes from the number of files.
 """
 
 import struct
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -32,6 +33,7 @@ _MAGIC_NUMBERS = {
 _FILE_HEADER, _RECORD_HEADER, _ETHERNET_HEADER = 24, 16, 14
 _MIN_IP_HEADER, _MIN_TCP_HEADER, _DATAGRAM_HEADER = 20, 20, 8
 _LONGEST_HEADERS = 128
+_PORTION_BYTES = 1 << 20
 _LINK_ETHERNET, _ETHER_TYPE_IPV4, _FRAGMENT_OFFSET = 1, 0x0800, 0x1FFF
 
 _DECODED = pa.schema(
@@ -79,7 +81,7 @@ def _find_records(content: bytes) -> _Layout:
 
 
 class _Records:
-    """All records of a batch of captures, as arrays with one entry per record."""
+    """All records of some captures, as arrays with one entry per record."""
 
     def __init__(self, contents: pa.Array):
         files = contents.to_pylist()
@@ -136,6 +138,16 @@ class _Records:
         }
 
 
+def _portions(contents: pa.Array) -> Iterator[slice]:
+    """Runs of whole captures, each with less than ``_PORTION_BYTES`` before its last one.
+
+    Decoding takes several times a capture's size, which is too much for a whole batch at once.
+    """
+    sizes = pc.binary_length(contents).fill_null(0).to_numpy()
+    _, firsts = np.unique((np.cumsum(sizes) - sizes) // _PORTION_BYTES, return_index=True)
+    return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)]))
+
+
 def _decode_captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         records = _Records(batch["content"])
@@ -148,6 +160,10 @@ def _decode_captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _inspect_all(contents: pa.Array) -> pa.Array:
+    return pa.concat_arrays([_inspect(contents[part]) for part in _portions(contents)])
+
+
+def _inspect(contents: pa.Array) -> pa.Array:
     records = _Records(contents)
     packets = np.bincount(records.file[records.decodable()], minlength=len(contents))
     errors = [

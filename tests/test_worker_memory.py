@@ -41,3 +41,10 @@ def test_files_reach_their_writer_a_few_megabytes_at_a_time(spark, tmp_path):
     files = spark.range(FILES, numPartitions=1).withColumns(columns)
     write_files(refusing_large_batches(files), str(tmp_path))
     assert [path.read_bytes() for path in tmp_path.iterdir()] == [CONTENT] * FILES
+
+
+def test_inspecting_a_batch_takes_less_memory_than_the_batch():
+    contents = pa.array([b"", *[CONTENT] * FILES, CONTENT[:-1]])
+    found, peak = with_peak_bytes(lambda: captures._inspect_all(contents))
+    assert found.field("packet_count").to_pylist() == [0, *[PACKETS] * FILES, 0]
+    assert peak < contents.nbytes
