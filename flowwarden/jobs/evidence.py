@@ -8,9 +8,10 @@ from flowwarden.operators import captures
 from flowwarden.operators.detections import only_attacks
 from flowwarden.operators.flows import assemble_flows, flow_features
 from flowwarden.operators.joins import broadcast_if_few, join_per_key
+from flowwarden.session import preferring
 from flowwarden.sources.drop_folders import read_captures
 from flowwarden.sources.storage import stored
-from flowwarden.sources.whole_files import name_after, with_content, write_and_list
+from flowwarden.sources.whole_files import FILE_BATCHES, name_after, with_content, write_and_list
 
 
 def export_evidence(
@@ -23,7 +24,21 @@ def export_evidence(
     result has each file's ``source_file``, ``predicted_class``, ``flow_count`` and
     ``evidence_file``, and its ``packet_count``, ``byte_count`` and ``content_md5`` as read back.
     """
-    processed = _processed(read_captures(spark, source) if isinstance(source, str) else source)
+    deliveries = read_captures(spark, source) if isinstance(source, str) else source
+    with preferring(spark, FILE_BATCHES):
+        found = with_content(write_and_list(_cuts(_processed(deliveries), model), folder))
+    return found.select(
+        "source_file",
+        "predicted_class",
+        "flow_count",
+        captures.inspection(F.col("content"))["packet_count"].alias("packet_count"),
+        "byte_count",
+        F.md5("content").alias("content_md5"),
+        F.col("file_path").alias("evidence_file"),
+    )
+
+
+def _cuts(processed: DataFrame, model: Classifier) -> DataFrame:
     # No connection is larger than its capture, which one task has to hold anyway.
     placed = stored(assemble_flows(captures.decode_headers(processed), split_hot=False), "placed")
     scored = predict(model, flow_features(placed))
@@ -43,16 +58,7 @@ def export_evidence(
     cuts = contents.join(wanted.hint("shuffle_hash"), "source_file").withColumn(
         "content", captures.chosen_records(F.col("content"), F.col("packet_nos"))
     )
-    found = with_content(write_and_list(cuts.drop("packet_nos"), folder))
-    return found.select(
-        "source_file",
-        "predicted_class",
-        "flow_count",
-        captures.inspection(F.col("content"))["packet_count"].alias("packet_count"),
-        "byte_count",
-        F.md5("content").alias("content_md5"),
-        F.col("file_path").alias("evidence_file"),
-    )
+    return cuts.drop("packet_nos")
 
 
 def _processed(deliveries: DataFrame) -> DataFrame:

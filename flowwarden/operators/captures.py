@@ -176,6 +176,16 @@ def _inspect(contents: pa.Array) -> pa.Array:
     )
 
 
+def _choose_all(contents: pa.Array, numbers: pa.Array) -> pa.Array:
+    def choose(whole: bytes, chosen: list[int]) -> bytes:
+        edges = [0, *_find_records(whole).starts, len(whole)]
+        return b"".join(whole[edges[no] : edges[no + 1]] for no in (0, *chosen))
+
+    rows = zip(contents, numbers, strict=True)
+    cuts = [pa.array([choose(whole.as_py(), chosen.as_py())]) for whole, chosen in rows]
+    return pa.concat_arrays(cuts)
+
+
 def decode_headers(captures: DataFrame) -> DataFrame:
     """`decode_packets` with the addresses as numbers, which are cheaper to shuffle and sort."""
     watched = captures.where(is_watched(SUFFIX)).select("capture_id", "file_path", "content")
@@ -217,15 +227,7 @@ def inspection(content: Column) -> Column:
 
 def chosen_records(content: Column, packet_nos: Column) -> Column:
     """A sound capture cut down to its header and the records with the given numbers."""
-
-    def choose(contents: pa.Array, numbers: pa.Array) -> pa.Array:
-        cuts = []
-        for whole, chosen in zip(contents.to_pylist(), numbers.to_pylist(), strict=True):
-            edges = [0, *_find_records(whole).starts, len(whole)]
-            cuts.append(b"".join(whole[edges[no] : edges[no + 1]] for no in (0, *chosen)))
-        return pa.array(cuts, pa.binary())
-
-    return F.arrow_udf(choose, "binary")(content, packet_nos)
+    return F.arrow_udf(_choose_all, "binary")(content, packet_nos)
 
 
 def inspect_captures(deliveries: DataFrame) -> DataFrame:

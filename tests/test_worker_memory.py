@@ -48,3 +48,10 @@ def test_inspecting_a_batch_takes_less_memory_than_the_batch():
     found, peak = with_peak_bytes(lambda: captures._inspect_all(contents))
     assert found.field("packet_count").to_pylist() == [0, *[PACKETS] * FILES, 0]
     assert peak < contents.nbytes
+
+
+def test_records_are_cut_out_of_one_capture_at_a_time():
+    contents, numbers = pa.array([CONTENT] * FILES), pa.array([[1, 2]] * FILES)
+    cuts, peak = with_peak_bytes(lambda: captures._choose_all(contents, numbers))
+    assert cuts.to_pylist() == [capture([frame() + bytes(30)] * 2)] * FILES
+    assert peak < 10 * len(CONTENT)
