@@ -149,7 +149,7 @@ def _portions(contents: pa.Array) -> Iterator[slice]:
 
 
 def _decode_captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole[part] for whole in batches for part in _portions(whole["content"])):
         records = _Records(batch["content"])
         origin = {
             "capture_id": batch["capture_id"].take(records.file),

@@ -55,3 +55,15 @@ def test_records_are_cut_out_of_one_capture_at_a_time():
     cuts, peak = with_peak_bytes(lambda: captures._choose_all(contents, numbers))
     assert cuts.to_pylist() == [capture([frame() + bytes(30)] * 2)] * FILES
     assert peak < 10 * len(CONTENT)
+
+
+def test_decoding_a_batch_takes_less_memory_than_the_batch():
+    ids = list(range(FILES))
+    batch = pa.record_batch(
+        {"capture_id": ids, "file_path": [f"{i}.pcap" for i in ids], "content": [CONTENT] * FILES}
+    )
+    parts, peak = with_peak_bytes(lambda: list(captures._decode_captures(iter([batch]))))
+    packets = pa.concat_batches(parts)
+    assert packets["capture_id"].to_pylist() == [i for i in ids for _ in range(PACKETS)]
+    assert packets["packet_no"].to_pylist() == list(range(1, PACKETS + 1)) * FILES
+    assert peak < batch.nbytes
