@@ -1,26 +1,46 @@
 """Proving that what is published to a topic comes out of it again."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.operators.inbox import PUBLISHED
 from flowwarden.operators.messages import project_payload
-from flowwarden.sources.batch_tables import write_once
+from flowwarden.sources.batch_tables import CompactedTable, write_once
 from flowwarden.sources.storage import StoragePath
 from flowwarden.sources.topics import DEFAULT_BATCH_CAP, Topic
 from flowwarden.streaming.intake import InboxPublisher
-from flowwarden.streaming.job import UpsertJob
+from flowwarden.streaming.job import BatchwiseJob
+
+# Counting fewer messages than this takes less time than a further task and its shuffle.
+_MESSAGES_PER_TASK = 25_000
+
 
+class TopicTally(BatchwiseJob):
+    """The messages consumed so far, per source file.
 
-class TopicTally(UpsertJob):
-    """The messages consumed so far, per source file."""
+    Each batch stores its own counts, which are added up on reading. A running count would cost a
+    task and a commit for every partition of its state, however few messages a batch has.
+    """
 
     schema = "source_file string, consumed_count bigint"
-    keys = ("source_file",)
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        files = project_payload(stream, []).select("fields.source_file")
-        return files.groupBy("source_file").agg(F.count("*").alias("consumed_count"))
+    def __init__(self, spark: SparkSession, folder: str, max_messages: int | None = None):
+        super().__init__(spark, folder)
+        self.max_messages = max_messages
+        self.counts = CompactedTable(spark, self.path("counts"), self.schema, "source_file")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.max_messages:
+            batch = batch.coalesce(math.ceil(self.max_messages / _MESSAGES_PER_TASK))
+        files = project_payload(batch, []).select("fields.source_file")
+        counts = files.groupBy("source_file").agg(F.count("*").alias("consumed_count"))
+        self.counts.append(batch_id, counts)
+
+    def result(self) -> DataFrame:
+        total = F.sum("consumed_count").alias("consumed_count")
+        return self.counts.read().groupBy("source_file").agg(total)
 
 
 def check_delivery(
@@ -33,7 +53,8 @@ def check_delivery(
     ``folder`` does not count.
     """
     spark = deliveries.sparkSession
-    consumer, messages = TopicTally(spark, f"{folder}/consumer"), topic.subscribe(max_messages)
+    consumer = TopicTally(spark, f"{folder}/consumer", max_messages)
+    messages = topic.subscribe(max_messages)
     earlier = StoragePath(spark, f"{folder}/earlier")
     write_once(earlier, lambda path: consumer.catch_up(messages).write.parquet(path))
     ledger = InboxPublisher(spark, f"{folder}/publisher", topic).catch_up(deliveries)
