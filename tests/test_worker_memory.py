@@ -57,6 +57,14 @@ def test_records_are_cut_out_of_one_capture_at_a_time():
     assert peak < 10 * len(CONTENT)
 
 
+def test_a_backlog_of_captures_is_published_a_few_megabytes_at_a_time(spark, tmp_path):
+    deliveries = [(i, f"{i}.pcap", at(i), CONTENT) for i in range(FILES)]
+    stream = Feed(spark, tmp_path / "feed", TABLE_SCHEMAS["captures"]).add(deliveries)
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    CapturePublisher(spark, str(tmp_path / "job"), topic).catch_up(refusing_large_batches(stream))
+    assert topic.read().count() == FILES
+
+
 def test_decoding_a_batch_takes_less_memory_than_the_batch():
     ids = list(range(FILES))
     batch = pa.record_batch(
